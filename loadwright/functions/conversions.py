@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     CharType,
     DataType,
     DateType,
+    DecimalType,
     FractionalType,
     IntegralType,
     NumericType,
@@ -27,7 +28,7 @@ from loadwright.functions.sql_text import identifier, literal
 NULL_TOKENS = ("NULL", "null", "")
 
 DATE_FORM = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-NUMBER_FORM = r"^-?[0-9]+(\.[0-9]+)?\z"
+NUMBER_FORM = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
 
 def storage_type(declared: DataType) -> DataType:
@@ -37,68 +38,96 @@ def storage_type(declared: DataType) -> DataType:
 
 @dataclass(frozen=True)
 class Conversion:
-    """How the column `name`, now of type `source`, becomes type `declared`."""
+    """How the column `name`, now of type `source`, becomes type `declared`.
+
+    The expressions are kept short on purpose. Those of all a table's columns end up in one generated
+    method, and the JVM does not compile a method of more than 8,000 bytes.
+    """
 
     name: str
     declared: DataType
     source: DataType = StringType()
     null_tokens: tuple[str, ...] = ()
 
-    def violation(self) -> Column:
-        """`too_long`, `bad_date`, `bad_number`, `overflow` or `bad_value`; null if the value fits."""
-        return F.expr(self._case({test: literal(reason) for reason, test in self._tests()}, "string(NULL)"))
+    def fits(self) -> Column:
+        """Whether the value is missing or can be converted. Never null."""
+        return F.expr(f"NOT ({self._misfit()})")
+
+    def violation(self, prefix: str = "") -> Column:
+        """`prefix` and `too_long`, `bad_date`, `bad_number`, `overflow` or `bad_value`; null if it fits."""
+        *earlier, last = self._tests().items() or [("", "")]
+        reason = literal(prefix + last[0])
+        for name, test in reversed(earlier):
+            reason = f"if({test}, {literal(prefix + name)}, {reason})"
+        return F.expr(f"if({self._misfit()}, {reason}, NULL)")
 
     def unchecked(self) -> Column:
-        """The converted value, for rows that are already known to have no violation."""
-        return self._named(self._cast())
+        """The converted value, for rows that are already known to fit."""
+        return self._named(self._value())
 
     def or_null(self) -> Column:
         """The converted value, or null where it does not fit."""
-        return self._named(self._case({test: "NULL" for _, test in self._tests()}, self._cast()))
+        return self._named(f"if({self._misfit()}, NULL, {self._value()})")
 
     def or_fail(self) -> Column:
         """The converted value; one that does not fit fails the Spark job. The error omits the value."""
-        errors = {test: f"raise_error({literal(f'{self.name}:{reason}')})" for reason, test in self._tests()}
-        return self._named(self._case(errors, self._cast()))
+        message = literal(f"a value of {self.name} does not fit {self.declared.simpleString()}")
+        return self._named(f"if({self._misfit()}, raise_error({message}), {self._value()})")
+
+    def _tests(self) -> dict[str, str]:
+        """The condition for each reason, in order of precedence, given that the value is not missing."""
+        column, from_text = identifier(self.name), isinstance(self.source, StringType)
+        if isinstance(self.declared, VarcharType | CharType):
+            return {"too_long": f"char_length({self._cast()}) > {self.declared.length}"}
+        if self.declared in (self.source, StringType()):
+            return {}
+        lost = f"{self._cast()} IS NULL"
+        if from_text and isinstance(self.declared, DateType):
+            return {"bad_date": f"{column} NOT RLIKE {literal(DATE_FORM)} OR {lost}"}
+        if from_text and isinstance(self.declared, IntegralType | DecimalType):
+            return {
+                "bad_number": f"{column} NOT RLIKE {literal(NUMBER_FORM)}",
+                "overflow": f"octet_length({column}) > {_safe_digits(self.declared)} AND {lost}",
+            }
+        return {"overflow" if isinstance(self.source, NumericType) else "bad_value": lost}
+
+    def _misfit(self) -> str:
+        """Whether there is a value that fails a test. Never null."""
+        if not self._tests():
+            return "false"
+        failing = f"{identifier(self.name)} IS NOT NULL AND ({' OR '.join(self._tests().values())})"
+        limit = getattr(self.declared, "length", -1)
+        token_would_fail = self._is_token() and any(len(token) > limit for token in self.null_tokens)
+        return f"{failing} AND NOT {self._is_token()}" if token_would_fail else failing
+
+    def _is_token(self) -> str | None:
+        if self.null_tokens and isinstance(self.source, StringType):
+            return f"array_contains(array({', '.join(map(literal, self.null_tokens))}), {identifier(self.name)})"
+        return None
 
     def _value(self) -> str:
-        column = identifier(self.name)
-        if not (self.null_tokens and isinstance(self.source, StringType)):
-            return column
-        return f"if({column} IN ({', '.join(map(literal, self.null_tokens))}), NULL, {column})"
+        return f"if({self._is_token()}, NULL, {self._cast()})" if self._is_token() else self._cast()
 
     def _cast(self) -> str:
-        value, stored = self._value(), storage_type(self.declared)
+        value, stored = identifier(self.name), storage_type(self.declared)
         if stored == self.source:
             return value
         if isinstance(stored, IntegralType) and isinstance(self.source, StringType | FractionalType):
             # By way of a decimal, so that 3.0 is 3 and halves go away from zero instead of being cut off.
-            value = f"try_cast({value} AS decimal(20, 0))"
+            value = f"try_cast({value} AS decimal({_safe_digits(stored) + 1}, 0))"
         return f"try_cast({value} AS {stored.simpleString()})"
 
-    def _tests(self) -> list[tuple[str, str]]:
-        """Pairs of a reason and the condition for it, in order of precedence. Null meets none."""
-        value, from_text = self._value(), isinstance(self.source, StringType)
-        if isinstance(self.declared, VarcharType | CharType):
-            return [("too_long", f"char_length({self._cast()}) > {self.declared.length}")]
-        if self.declared in (self.source, StringType()):
-            return []
-        lost = f"{value} IS NOT NULL AND {self._cast()} IS NULL"
-        if isinstance(self.declared, DateType) and from_text:
-            return [("bad_date", f"{value} NOT RLIKE {literal(DATE_FORM)} OR {lost}")]
-        if isinstance(self.declared, NumericType) and from_text:
-            return [("bad_number", f"{value} NOT RLIKE {literal(NUMBER_FORM)}"), ("overflow", lost)]
-        return [("overflow" if isinstance(self.declared, NumericType) else "bad_value", lost)]
-
     def _named(self, expression: str) -> Column:
         return F.expr(f"{expression} AS {identifier(self.name)}")
 
-    @staticmethod
-    def _case(branches: dict[str, str], otherwise: str) -> str:
-        whens = " ".join(f"WHEN {test} THEN {result}" for test, result in branches.items())
-        return f"CASE {whens} ELSE {otherwise} END" if branches else otherwise
-
 
 def real_date(name: str) -> Column:
     """The text column `name` as a date if it is a real day written exactly yyyy-MM-dd, else null."""
     return Conversion(name, DateType()).or_null()
+
+
+def _safe_digits(number: IntegralType | DecimalType) -> int:
+    """A number with no more digits than this fits the type, even if it is rounded up."""
+    if isinstance(number, DecimalType):
+        return number.precision - number.scale - 1
+    return {"tinyint": 2, "smallint": 4, "int": 9, "bigint": 18}[number.simpleString()]

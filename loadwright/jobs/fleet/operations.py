@@ -56,7 +56,7 @@ def site_summary(tickets: DataFrame, routes: DataFrame) -> DataFrame:
 def down_spells(routes: DataFrame) -> DataFrame:
     """Each vehicle's unbroken runs of DOWN reports, and the time of the report that ended each."""
     reports = (
-        routes.dropna(subset=["vehicle_id", "updated_timestamp", "vehicle_status"])
+        routes.where("vehicle_id IS NOT NULL AND updated_timestamp IS NOT NULL AND vehicle_status IS NOT NULL")
         .select("vehicle_id", *VERSION_ORDER, (F.col("vehicle_status") == DOWN).alias("is_down"))
         .distinct()
     )

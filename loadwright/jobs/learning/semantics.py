@@ -11,11 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.functions.text import default_if_blank
 from loadwright.operators.columns import normalize_nulls, stringify_columns
+from loadwright.operators.ordering import top_per_group
 from loadwright.operators.partitioning import fill_cores
 from loadwright.operators.profiling import per_table
 from loadwright.operators.skew import lookup_join
-from loadwright.operators.versions import latest_per_key
 from loadwright.scratch import snapshot
 from loadwright.sources.tables import literal_table, read_tables
 from loadwright.warehouse import Warehouse
@@ -39,6 +40,8 @@ NAME_HINTS = {
     "code": "cd|code",
     "category": "status|type|category|method|event",
     "flag": "flag|lock|enabled",
+    "free_text": "note|description|comment",
+    "name": "name|nm|title",
 }
 PERSONAL_TAGS = ("email", "phone", "postal_code", "street_address", "person_name", "user_account")
 UNTAGGED = "unknown"
@@ -46,20 +49,26 @@ UNTAGGED = "unknown"
 MIN_LIKENESS = 0.75
 
 COLUMN = ["table_name", "column_name"]
+# Applied in turn to a value whose letters and digits are masked as A, a and 9.
+SHAPE_STEPS = {
+    r"\b(?=[Aa]*+9)(?=9*+[Aa])[Aa9]++": "x",
+    r"A++": "A",
+    r"a++": "a",
+    r"( [Aa]++)(?: [Aa]++)++": "$1",
+    r"9{7,}+": "999999",
+}
+
+
+def masked(text: Column) -> Column:
+    """A whole value with its letters and digits masked. Truth values are told apart from other words."""
+    return F.when(text.isin("True", "False", "true", "false"), "?").otherwise(F.mask(text, *map(F.lit, "Aa9")))
 
 
-def value_shape(text: Column) -> Column:
-    """What a whole value looks like: `Ann Lee` is `Aa`, `2024-01-31` is `9999-99-99`, `b2@c.org` is `x@a.a`."""
-    steps = {
-        r"\b(?=[\p{L}]*+[0-9])(?=[0-9]*+\p{L})[\p{L}0-9]++": "\u0000",
-        r"\p{Lu}++": "A",
-        r"[\p{L}&&\P{Lu}]++": "a",
-        r"(?<=[Aa])(?: [Aa]++)++": "",
-        r"(?<=[0-9]{6})[0-9]++": "",
-    }
-    for pattern, replacement in steps.items():
-        text = F.regexp_replace(text, pattern, replacement)
-    return F.translate(text, "\u0000012345678", "x999999999")
+def shape_of(mask: Column) -> Column:
+    """What a value looks like: `Ann Lee` is `Aa Aa`, `2024-01-31` is `9999-99-99`, `b2@c.org` is `x@a.a`."""
+    for pattern, replacement in SHAPE_STEPS.items():
+        mask = F.regexp_replace(mask, pattern, replacement)
+    return mask
 
 
 def name_tag(name: Column) -> Column:
@@ -75,7 +84,10 @@ def shape_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
         texts = stringify_columns(normalize_nulls(rows), null_text=None)
         return texts.unpivot([], None, "column_name", "value").dropna()
 
-    counts = snapshot(per_table(tables, cells).groupBy(*COLUMN, value_shape(F.col("value")).alias("shape")).count()).rows
+    # Masks are cheap and few, so the patterns run once per mask instead of once per value.
+    masks = per_table(tables, cells).groupBy(*COLUMN, masked(F.col("value")).alias("mask")).count()
+    shapes = masks.groupBy(*COLUMN, shape_of(F.col("mask")).alias("shape")).agg(F.sum("count").alias("count"))
+    counts = snapshot(shapes).rows
     totals = counts.groupBy(COLUMN).agg(F.sum("count").alias("total"))
     return lookup_join(counts, totals, COLUMN).selectExpr(*COLUMN, "shape", "count / total AS share")
 
@@ -83,9 +95,9 @@ def shape_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
 def semantic_tags(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's `semantic_tag`, the `evidence` for it, its values' `likeness` to it, and if it is personal.
 
-    A tag's profile is the mean shape distribution of the columns that are named for it. Likeness is the
-    Bhattacharyya coefficient of two distributions: 1 if they are equal, 0 if they share no shape. Columns
-    are compared with the few profiles, never with each other.
+    A tag's profile is the greatest share that each shape has in any other column named for that tag, and
+    likeness is how much of a column's own shares fits under the profile. Columns are compared with those
+    few profiles, never with each other. Values alone decide only if they resemble exactly one tag.
     """
     spark = next(iter(tables.values())).sparkSession
     names = [{"table_name": table, "column_name": name} for table, rows in tables.items() for name in rows.columns]
@@ -93,22 +105,29 @@ def semantic_tags(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = columns.withColumn("named", name_tag(F.col("column_name")))
     shares = snapshot(shape_shares(tables).join(columns, COLUMN)).rows
 
-    weights = shares.where("named IS NOT NULL").groupBy(F.col("named").alias("tag"), "shape").agg(F.sum("share").alias("weight"))
-    teachers = weights.groupBy("tag").agg(F.sum("weight").alias("teachers"))
-    profiles = lookup_join(weights, teachers, ["tag"]).selectExpr("tag", "shape", "weight / teachers AS usual_share")
+    teachers = shares.dropna(subset="named").select("named", "shape", "share", F.struct(*COLUMN))
+    # Two per shape, so that one is left when a column is not allowed to teach itself.
+    profiles = top_per_group(
+        teachers.toDF("tag", "shape", "taught", "teacher"), ["tag", "shape"], [F.desc("taught"), "teacher"], 2, "rank"
+    )
     likeness = (
         shares.join(profiles, "shape")
-        .where("named IS NULL OR named = tag")
+        .where((F.col("teacher") != F.struct(*COLUMN)) & (F.coalesce("named", "tag") == F.col("tag")))
+        .groupBy(*COLUMN, "tag", "shape")
+        .agg(F.max(F.least("share", "taught")).alias("overlap"))
         .groupBy(*COLUMN, "tag")
-        .agg(F.expr("round(sum(sqrt(share * usual_share)), 6) AS likeness"))
+        .agg(F.round(F.sum("overlap"), 6).alias("likeness"))
+    )
+    alike = F.collect_list(F.when(F.col("likeness") >= MIN_LIKENESS, F.col("tag")))
+    by_values = likeness.groupBy(COLUMN).agg(
+        F.when(F.array_size(alike) == 1, F.get(alike, 0)).alias("resembled"), F.max("likeness").alias("likeness")
     )
-    is_alike, is_named = F.col("likeness") >= MIN_LIKENESS, F.isnotnull("named")
-    tag = F.coalesce("named", F.when(is_alike, F.col("tag")), F.lit(UNTAGGED))
-    evidence = F.when(is_named & is_alike, "name and values").when(is_named, "name").when(is_alike, "values")
-    return columns.join(latest_per_key(likeness, COLUMN, ["likeness"]), COLUMN, "left").select(
+    tag = F.coalesce("named", "resembled", F.lit(UNTAGGED))
+    evidence = F.concat_ws(" and ", F.when(F.isnotnull("named"), "name"), F.when(F.isnotnull("resembled"), "values"))
+    return columns.join(by_values, COLUMN, "left").select(
         *COLUMN,
         tag.alias("semantic_tag"),
-        evidence.otherwise("none").alias("evidence"),
+        default_if_blank(evidence, "none").alias("evidence"),
         F.coalesce("likeness", F.lit(0.0)).alias("likeness"),
         tag.isin(*PERSONAL_TAGS).alias("is_personal"),
     )

@@ -105,3 +105,5 @@ FROM (
     FROM catalog_assets WHERE is_job
 )
 """
+
+FIRST_JOB_PAGE = f"SELECT job_id, item_name, connection_type FROM ({JOB_PAGES}) WHERE page_no = 0"

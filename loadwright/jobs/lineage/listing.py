@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.jobs.lineage.catalog import read_catalog
-from loadwright.operators.ordering import OrderedGroups
+from loadwright.operators.ordering import OrderedGroups, sorted_page
 
 PAGE_SIZE = 100
 
@@ -26,6 +26,13 @@ def job_pages(assets: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def job_listing_page(spark: SparkSession, source_dir: str, *, page: int = 0, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Fetch one page of the catalog's jobs, ascending by name, without sorting or numbering the rest."""
+    jobs = read_catalog(spark, source_dir).where("is_job")
+    listed = jobs.selectExpr("asset_id AS job_id", "item_name", "connection_type")
+    return sorted_page(listed, [F.asc_nulls_last("item_name"), "job_id"], page, page_size)
+
+
 def job_listing_pages(spark: SparkSession, source_dir: str, *, page_size: int = PAGE_SIZE) -> DataFrame:
     """Number all catalog jobs into stable pages of 100, ascending by name."""
     return job_pages(read_catalog(spark, source_dir), page_size)

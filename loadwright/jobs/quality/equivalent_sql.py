@@ -127,7 +127,7 @@ WITH rules AS (
 ), resolved AS (
     SELECT job_id, rule_no, rule.comparison, rule.threshold, count(named.asset_id) AS n,
            if(n = 1, min(named.asset_id), NULL) AS target_id,
-           if(n = 1, nullif(min(quality_score), 'NaN'::DOUBLE), NULL) AS metric
+           if(n = 1, min(quality_score) FILTER (NOT isnan(quality_score)), NULL) AS metric
     FROM rules LEFT JOIN named USING (job_id, rule_no) WHERE rule IS NOT NULL GROUP BY 1, 2, 3, 4
 )
 SELECT job_id, rule_no, target_id, metric,
@@ -145,6 +145,16 @@ SELECT asset_id AS job_id, count(outcome) AS rule_count,
 FROM catalog_assets LEFT JOIN ({RULE_VERDICTS}) v ON v.job_id = asset_id WHERE is_job GROUP BY asset_id
 """
 
+INPUT_COVERAGE = f"""
+SELECT input.asset_id, input.item_name, count(DISTINCT reader) AS reading_jobs,
+       count(DISTINCT v.job_id) AS gated_jobs, reading_jobs - gated_jobs AS ungated_jobs
+FROM (SELECT *, unnest(downstream_ids) AS reader FROM catalog_assets WHERE asset_group = 'data') input
+JOIN catalog_assets job ON job.asset_id = reader AND job.is_job
+LEFT JOIN ({RULE_VERDICTS}) v
+  ON v.job_id = reader AND target_id = input.asset_id AND outcome IN ('passed', 'failed')
+GROUP BY 1, 2
+"""
+
 _COMPLETENESS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS size, 100 * avg(list_count(cells) / len(cells)) AS metric

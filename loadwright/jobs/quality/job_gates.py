@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.jobs.lineage.catalog import read_catalog
+from loadwright.jobs.lineage.catalog import lineage_links, read_catalog
 from loadwright.operators.gates import PASSED, gate_outcome
 from loadwright.operators.skew import lookup_join
 
@@ -68,6 +68,28 @@ def run_decisions(assets: DataFrame) -> DataFrame:
     )
 
 
+def input_coverage(assets: DataFrame) -> DataFrame:
+    """Per table that feeds jobs: how many it feeds, and how many of those test it with a rule that works."""
+    read_by_job = (
+        lineage_links(assets.where("asset_group = 'data'"))
+        .toDF("target_id", "job_id")
+        .join(assets.where("is_job").selectExpr("asset_id AS job_id"), "job_id")
+    )
+    tested = (
+        rule_verdicts(assets)
+        .where(F.col("outcome").isin(PASSED, "failed"))
+        .selectExpr("target_id", "job_id", "true AS is_tested")
+        .distinct()
+    )
+    return (
+        read_by_job.join(tested, ["target_id", "job_id"], "left")
+        .groupBy(F.col("target_id").alias("asset_id"))
+        .agg(F.count("*").alias("reading_jobs"), F.count("is_tested").alias("gated_jobs"))
+        .join(assets.select("asset_id", "item_name"), "asset_id")
+        .selectExpr("asset_id", "item_name", "reading_jobs", "gated_jobs", "reading_jobs - gated_jobs AS ungated_jobs")
+    )
+
+
 def quality_gate_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test every job's threshold rules against the quality score of the table that each rule names."""
     return rule_verdicts(read_catalog(spark, source_dir))
@@ -76,3 +98,8 @@ def quality_gate_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def gated_job_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decide for every job whether its quality gates let it run."""
     return run_decisions(read_catalog(spark, source_dir))
+
+
+def gate_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show which tables are read by jobs that would run on them untested, whatever their quality."""
+    return input_coverage(read_catalog(spark, source_dir))

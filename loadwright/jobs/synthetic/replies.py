@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.json_text import is_strict_json, json_objects, member_integer, member_text, object_members
 from loadwright.jobs.staging.landings import LANDINGS_TABLE, of_feed
 from loadwright.operators.partitioning import fill_cores
-from loadwright.scratch import snapshot
+from loadwright.scratch import snapshot, temporary_scratch
 from loadwright.sources.jdbc import Database
 from loadwright.sources.tables import read_table
 from loadwright.warehouse import Warehouse
@@ -88,8 +88,8 @@ def sample_records_load(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     target = warehouse.target("sample_customers", destination)
-    parsed = snapshot(parsed_replies(_replies(spark, source_dir)))
-    try:
+    with temporary_scratch():
+        parsed = snapshot(parsed_replies(_replies(spark, source_dir)))
         records = customer_records(parsed.rows)
         warehouse.stage("sample_customers").export(records, compression="none", allow_empty=False)
         unusable = parsed.rows.where("array_size(objects) = 0").selectExpr(
@@ -97,8 +97,6 @@ def sample_records_load(
         )
         set_aside = warehouse.quarantine("sample_replies").append(unusable, run_id)
         inserted = target.append(records, run_id)
-    finally:
-        parsed.discard()
     log.info("inserted %d records into %s and set %d replies aside", inserted, target, set_aside)
     return target.read()
 

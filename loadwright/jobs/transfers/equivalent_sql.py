@@ -34,3 +34,26 @@ SELECT * REPLACE (
 """
 
 CUSTOMER_TICKETS_OF_TWO_DAYS = f"{CUSTOMER_TICKETS} UNION ALL {CUSTOMER_TICKETS}"
+
+_UNCHANGED = "0::BIGINT, 0::BIGINT"
+_ROUNDED = """
+    count(*) FILTER (abs(round({0})) >= 1e10), count(*) FILTER (abs(round({0})) < 1e10 AND round({0}) <> {0})
+"""
+_LAKEHOUSE_TYPES = {
+    "quantity": ("int", _UNCHANGED),
+    **dict.fromkeys(["price_per_item", "total_amount", "payment_amount"], ("decimal(10,0)", _ROUNDED)),
+    **dict.fromkeys(
+        """order_item_id order_id product_name customer_id order_date order_status payment_id payment_date
+           payment_method""".split(),
+        ("string", _UNCHANGED),
+    ),
+}
+_LOSSES = " UNION ALL ".join(
+    f"SELECT '{name}', '{kind}', count({name}), {losses.format(name)} FROM extracted"
+    for name, (kind, losses) in _LAKEHOUSE_TYPES.items()
+)
+
+LOSSES_TO_WHOLE_UNITS = f"""
+WITH extracted AS MATERIALIZED ({ORDER_PAYMENTS})
+SELECT * FROM ({_LOSSES}) losses(column_name, declared_type, value_count, failing_values, altered_values)
+"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,11 +47,12 @@ class DeclaredSchema:
 
 def reasons(rows: DataFrame, declared: DeclaredSchema) -> Column:
     """Every failing column as `column:reason`, joined by commas; empty text for a row that conforms."""
-    failures = [
-        F.concat(F.lit(f"{name}:"), conversion.violation())
-        for name, conversion in declared.conversions(rows).items()
-    ]
-    return F.concat_ws(",", *failures)
+    return F.concat_ws(",", *(to.violation(f"{name}:") for name, to in declared.conversions(rows).items()))
+
+
+def conforms(rows: DataFrame, declared: DeclaredSchema) -> Column:
+    """Whether every declared column fits. Cheaper than `reasons`, and never null."""
+    return reduce(operator.and_, (conversion.fits() for conversion in declared.conversions(rows).values()))
 
 
 def as_declared(rows: DataFrame, declared: DeclaredSchema) -> DataFrame:
@@ -59,12 +62,12 @@ def as_declared(rows: DataFrame, declared: DeclaredSchema) -> DataFrame:
 
 def conforming_rows(rows: DataFrame, declared: DeclaredSchema) -> DataFrame:
     """The rows in which every declared column fits, converted."""
-    return as_declared(rows.where(reasons(rows, declared) == ""), declared)
+    return as_declared(rows.where(conforms(rows, declared)), declared)
 
 
 def rejected_rows(rows: DataFrame, declared: DeclaredSchema) -> DataFrame:
     """Exactly the rows that `conforming_rows` leaves out, untouched and with their `reasons`."""
-    return rows.withColumn(REASONS, reasons(rows, declared)).where(F.col(REASONS) != "")
+    return rows.where(~conforms(rows, declared)).withColumn(REASONS, reasons(rows, declared))
 
 
 def conform_strictly(rows: DataFrame, declared: DeclaredSchema) -> DataFrame:

@@ -49,12 +49,13 @@ def strong_components(edges: DataFrame) -> DataFrame:
     candidates = _trim(without_self_loops(edges))
     while candidates.count:
         extremes = snapshot(_least_both_ways(candidates.rows)).rows
-        groups = groups.union(extremes.where("label.up = label.down").selectExpr("node", "label.up"))
-        undecided = label_ends(candidates.rows, extremes.where("label.up != label.down"))
-        candidates = snapshot(undecided.where("src_label = dst_label").select("src", "dst"))
+        agreeing = label_ends(candidates.rows, extremes).where("src_label = dst_label")
+        within_group = F.expr("src_label.up = src_label.down")
+        groups = groups.union(agreeing.where(within_group).select("src", "src_label.up"))
+        candidates = snapshot(agreeing.where(~within_group).select("src", "dst"))
         if candidates.count:
             candidates = _trim(candidates.rows, candidates.count)
-    return groups
+    return snapshot(groups.distinct()).rows
 
 
 def _least_nearby(links: DataFrame) -> DataFrame:

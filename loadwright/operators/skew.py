@@ -16,10 +16,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.partitioning import tasks_to_fill_cores
+from loadwright.operators.partitioning import estimated_bytes, tasks_to_fill_cores
 from loadwright.session import rows_per_task, shuffle_width
 
 LANE = "lane"
+# Distinct rows take at least this much room in a file, so smaller inputs need not be searched for hot groups.
+MIN_BYTES_PER_ROW = 2
 
 
 def key_fanout(sides: Sequence[DataFrame], key: str) -> DataFrame:
@@ -43,6 +45,8 @@ def key_fanout(sides: Sequence[DataFrame], key: str) -> DataFrame:
 
 def hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of groups too large for one task; None if there are none."""
+    if estimated_bytes(rows) < MIN_BYTES_PER_ROW * rows_per_task(rows.sparkSession):
+        return None
     fingerprint = F.xxhash64(*keys)
     hot = _heaviest(rows.groupBy(fingerprint.alias("fingerprint")).count(), "count")
     return fingerprint.isin([group.fingerprint for group in hot]) if hot else None

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +16,8 @@ from loadwright.operators.counting import RowCounter
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[OwnFolder]] = ContextVar("scratch folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder below `spark.checkpoint.dir`; a temporary one only for a local session without it."""
@@ -23,7 +28,22 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
             raise SpecError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="loadwright-"))
         shared = context.getCheckpointDir()
-    return OwnFolder(Location(spark, shared), f"loadwright-{label}")
+    folder = OwnFolder(Location(spark, shared), f"loadwright-{label}")
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that it made. Its lazy results end with it."""
+    made: list[OwnFolder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 @dataclass(frozen=True)

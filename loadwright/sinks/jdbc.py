@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.errors import LoadError
-from loadwright.scratch import Snapshot, snapshot
+from loadwright.scratch import Snapshot, snapshot, temporary_scratch
 from loadwright.sinks.base import Target
 from loadwright.sources.jdbc import Database, scan_table
 
@@ -64,15 +64,13 @@ class JdbcTable(Target):
     def _write(self, rows: DataFrame, schema: StructType, load_id: str) -> int:
         # The rows are fixed first, so that every attempt sends the same ones, and so that the limit on
         # connections does not throttle the stages that compute them.
-        ready = snapshot(rows)
-        try:
+        with temporary_scratch():
+            ready = snapshot(rows)
             for _ in range(STAGING_ATTEMPTS):
                 if self._load_through_staging(ready, load_id):
                     return ready.count
                 log.warning("a retried task repeated rows on their way to %s; staging them again", self)
-            raise LoadError(f"could not stage exactly {ready.count} rows for {self}")
-        finally:
-            ready.discard()
+        raise LoadError(f"could not stage exactly {ready.count} rows for {self}")
 
     def _load_through_staging(self, ready: Snapshot, load_id: str) -> bool:
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"

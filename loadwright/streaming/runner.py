@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from loadwright.files import Location
 from loadwright.operators.partitioning import FULL_SPLIT_BYTES
-from loadwright.scratch import snapshot
+from loadwright.scratch import snapshot, temporary_scratch
 from loadwright.session import scoped_settings, shuffle_width
 from loadwright.sinks.base import Target
 from loadwright.sinks.folder import FolderTable
@@ -100,11 +100,8 @@ class StreamJob:
 
         def write_snapshot(batch: DataFrame, load_id: str) -> None:
             saved = snapshot(batch, spark=self.spark)
-            try:
-                if saved.count:
-                    write(saved.rows, load_id)
-            finally:
-                saved.discard()
+            if saved.count:
+                write(saved.rows, load_id)
 
         return write_snapshot
 
@@ -142,10 +139,15 @@ class StreamJob:
             with (checkpoint / "identity").publishing() as draft:
                 (draft / "id").write_text(uuid.uuid4().hex[:12])
         identity = (checkpoint / "identity" / "id").read_text()
+
+        def write(batch: DataFrame, number: int) -> None:
+            with temporary_scratch():
+                flow.write(batch, f"{identity}-{number:010d}")
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             flow.stream.writeStream.outputMode(flow.mode)
-            .foreachBatch(lambda batch, number: flow.write(batch, f"{identity}-{number:010d}"))
+            .foreachBatch(write)
             .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
             .start()

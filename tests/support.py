@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -85,3 +91,34 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was actually run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def partition_sizes(result: DataFrame) -> list[int]:
+    return [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, at_call: int = 1, after: bool = False) -> Iterator[None]:
+    """Raise `Stop` before, or `after`, the given call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != at_call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stop
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, interrupted)
+        yield
