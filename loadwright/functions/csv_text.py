@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+_RECORD = rf'((?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
 
 
 def csv_records(text: Column) -> Column:

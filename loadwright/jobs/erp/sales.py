@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from loadwright.functions.amounts import total
 from loadwright.jobs.erp.extracts import business_partners, sales_order_items, sales_orders
 from loadwright.operators.conform import DeclaredSchema
+from loadwright.operators.partitioning import broadcast_if_tiny
+from loadwright.operators.skew import salted_join
 from loadwright.plans.loads import staged_append
 from loadwright.warehouse import Warehouse
 
@@ -39,13 +41,13 @@ def product_sales(items: DataFrame) -> DataFrame:
 def sales_business(orders: DataFrame, items: DataFrame, partners: DataFrame) -> DataFrame:
     """One row per item of a known order, with all columns of the order and, if known, of its partner.
 
-    Both joins are many-to-one and on different keys, so adaptive execution can split a hot key in either.
+    Partners are joined to the orders first, so that the items, by far the largest table, are shuffled once.
     """
-    return (
-        orders.withColumnsRenamed(ORDER_ALIASES)
-        .join(items.withColumnsRenamed(ITEM_ALIASES), "salesorderid")
-        .join(partners.withColumnsRenamed(PARTNER_ALIASES), F.expr("partnerid = businesspartner_id"), "left")
-    )
+    orders, items = orders.withColumnsRenamed(ORDER_ALIASES), items.withColumnsRenamed(ITEM_ALIASES)
+    partners = partners.withColumnsRenamed(PARTNER_ALIASES)
+    headers = salted_join(orders, partners.withColumn("partnerid", F.col("businesspartner_id")), "partnerid", "left")
+    wide = salted_join(items, broadcast_if_tiny(headers, orders, partners), "salesorderid")
+    return wide.select(*orders.columns, *items.drop("salesorderid").columns, *partners.columns)
 
 
 def partner_years(orders: DataFrame, items: DataFrame, partners: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def partner_years(orders: DataFrame, items: DataFrame, partners: DataFrame) -> D
         .agg(F.count("*").alias("order_count"), total("grossamount", ERP_TOTAL).alias("order_gross"))
     )
     from_items = (
-        items.join(dated.select("salesorderid", *group), "salesorderid")
+        salted_join(items, dated.select("salesorderid", *group), "salesorderid")
         .groupBy(*group)
         .agg(
             F.count("*").alias("item_count"),

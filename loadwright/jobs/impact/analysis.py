@@ -16,6 +16,7 @@ from loadwright.jobs.impact.changes import EVENT_COLUMNS, EVENTS_TABLE, changed_
 from loadwright.jobs.impact.links import BASE_URL, asset_link, display_name
 from loadwright.jobs.lineage.catalog import read_catalog
 from loadwright.jobs.lineage.reach import downstream_assets
+from loadwright.operators.partitioning import fill_cores
 from loadwright.operators.skew import lookup_join, spread_join
 from loadwright.operators.versions import first_per_key
 from loadwright.scratch import snapshot
@@ -70,8 +71,8 @@ class ChangeImpact:
 
     @classmethod
     def trace(cls, events: DataFrame, assets: DataFrame, base_url: str | None = BASE_URL) -> ChangeImpact:
-        stems = changed_stems(events)
-        jobs = snapshot(lookup_join(scheduled_jobs(assets), stems.select("stem").distinct(), ["stem"])).rows
+        stems = snapshot(changed_stems(fill_cores(events))).rows
+        jobs = lookup_join(scheduled_jobs(assets), stems.select("stem").distinct(), ["stem"])
         return cls(events, stems, jobs, stem_impacts(jobs, assets, base_url))
 
     def per_asset(self) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadwright.operators.partitioning import MIN_SPLIT_BYTES, estimated_bytes
 from loadwright.operators.profiling import stacked
 from loadwright.operators.skew import spread_join
 from loadwright.scratch import snapshot
@@ -46,13 +48,13 @@ def combination_schema() -> StructType:
 def new_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The combinations of an item, its order and a payment in which at least one has `is_new` set.
 
-    Whichever piece comes last completes a combination, so each is new exactly once. The sources are first
-    cut down to the orders that have a new piece, by broadcast if Spark finds those few enough.
+    Whichever piece comes last completes a combination, so each is new exactly once. When the orders that
+    have a new piece fit a broadcast, all other orders' rows are dropped before the shuffle.
     """
-    touched = snapshot(stacked(rows.where("is_new").select("order_id") for rows in sources.values()).distinct())
-    sides = [
-        rows.selectExpr(*ORDER_TABLES[table], f"is_new AS new_{table}").join(touched.rows, "order_id", "left_semi")
-        for table, rows in sources.items()
-    ]
+    sides = [rows.selectExpr(*ORDER_TABLES[table], f"is_new AS new_{table}") for table, rows in sources.items()]
+    if sum(map(estimated_bytes, sides)) > MIN_SPLIT_BYTES:
+        touched = snapshot(stacked(rows.where("is_new").select("order_id") for rows in sources.values()).distinct())
+        if touched.fits_broadcast():
+            sides = [side.join(F.broadcast(touched.rows), "order_id", "left_semi") for side in sides]
     any_new = " OR ".join(f"new_{table}" for table in sources)
     return spread_join(sides, "order_id").where(any_new).select(*COMBINATION_COLUMNS)

@@ -55,10 +55,12 @@ def reconcile_by_store(raw: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
-def retail_sales_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def retail_sales_refresh(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, catalog_schema: str | None = None
+) -> DataFrame:
     """Replace the typed sales table from its raw text through staged CSV, skipping rows that do not fit."""
     warehouse = Warehouse(spark, warehouse_dir)
-    target = warehouse.table(SALES_TABLE)
+    target = warehouse.target(SALES_TABLE, catalog_schema)
     staged_refresh(fill_cores(raw_sales(spark, source_dir)), RETAIL_SALES, warehouse.stage(SALES_TABLE), target)
     return target.read()
 

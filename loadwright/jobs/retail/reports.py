@@ -12,11 +12,13 @@ from loadwright.functions.amounts import total
 from loadwright.jobs.retail.schema import typed_sales
 from loadwright.operators.ordering import top_per_group
 from loadwright.operators.skew import lookup_join
+from loadwright.scratch import snapshot
 from loadwright.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 ROLLUP_LEVELS = ("sales_region", "store_id", "sale_month")
+MEASURES = ("row_count", "units", "revenue")
 
 
 def sales_measures() -> list[Column]:
@@ -128,8 +130,13 @@ def warehouse_model_build(spark: SparkSession, source_dir: str, warehouse_dir: s
         controls.append(stored.agg(*labels, F.count("*").alias("model_rows"), *summed_measures()))
         return stored
 
-    by_employee = build("employee_sales", sales.groupBy(*ROLLUP_LEVELS, "sales_rep").agg(*sales_measures()))
-    by_product = build("product_month_sales", sales.groupBy("category", "product_name", "sale_month").agg(*sales_measures()))
+    # One pass over the till records serves both models.
+    per_employee, per_product = [*ROLLUP_LEVELS, "sales_rep"], ["category", "product_name", "sale_month"]
+    grouped = sales.groupingSets([per_employee, per_product], *dict.fromkeys(per_employee + per_product))
+    both = snapshot(grouped.agg(F.grouping("sales_rep").alias("of_product"), *sales_measures()))
+    by_employee = build("employee_sales", both.rows.where("of_product = 0").select(*per_employee, *MEASURES))
+    by_product = build("product_month_sales", both.rows.where("of_product = 1").select(*per_product, *MEASURES))
+    both.discard()
     build("total_sales", by_employee.groupBy("sales_region", "sale_month").agg(*summed_measures()))
     build("product_models", product_models(by_product))
     return reduce(DataFrame.union, controls)

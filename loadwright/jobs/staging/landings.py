@@ -11,7 +11,7 @@ from loadwright.errors import MissingInputError
 from loadwright.functions.text import file_name
 from loadwright.operators.csv_records import inferred_columns
 from loadwright.operators.partitioning import fill_cores
-from loadwright.sources.csv_files import read_landings
+from loadwright.sources.csv_files import list_files, read_landings
 from loadwright.sources.tables import read_table
 
 LANDINGS_TABLE = "landed_files"
@@ -60,9 +60,14 @@ def find_compressed(files: DataFrame, name: str) -> str:
     return newest.file_path
 
 
-def stage_manifest(spark: SparkSession, source_dir: str, *, name: str | None = None) -> DataFrame:
-    """List the files now in the stage with their sizes; with `name`, only its compressed file, or fail."""
-    staged = manifest(read_table(spark, source_dir, LANDINGS_TABLE))
+def stage_manifest(
+    spark: SparkSession, source_dir: str, *, name: str | None = None, is_stage: bool = False
+) -> DataFrame:
+    """List the files now in the stage with their sizes; with `name`, only its compressed file, or fail.
+
+    With `is_stage`, `source_dir` is itself the stage, and its files are listed instead of the landings.
+    """
+    staged = list_files(spark, source_dir) if is_stage else manifest(read_table(spark, source_dir, LANDINGS_TABLE))
     return staged if name is None else staged.where(F.col("file_path") == find_compressed(staged, name))
 
 

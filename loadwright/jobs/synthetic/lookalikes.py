@@ -92,7 +92,10 @@ class CustomerModel:
         )
 
     def _name(self, draws: Draws, kind: str) -> Column:
-        return draws.choice(kind, self.names[kind]) if self.names[kind] else proper_name(draws, kind)
+        names = self.names[kind]
+        if not names:
+            return proper_name(draws, kind)
+        return _constant(names, "array<string>")[draws.integer(kind, 0, len(names) - 1)]
 
     def _value(self, draws: Draws, measure: str) -> Column:
         """A draw from the stratum's distribution: a random point between two neighbouring quantiles."""

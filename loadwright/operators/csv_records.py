@@ -93,7 +93,8 @@ def inferred_columns(files: DataFrame) -> DataFrame:
         .withColumn("_width", F.array_size(csv_fields(F.get("_records", 0))))
         .select(*file_columns, "_width", F.posexplode_outer("_records").alias("_record_no", "_record"))
         .withColumn("_fields", F.explode(F.array(csv_fields(F.col("_record")))))
-        .where("array_size(_fields) = _width")
+        # A plain `=` would push a null test, and with it a second parse, down to the scan.
+        .where("array_size(_fields) <=> _width")
         .select(*file_columns, "_record_no", F.posexplode("_fields").alias("_position", "cell"))
     )
     cell, in_header = F.col("cell"), F.col("_record_no") == 0

@@ -6,17 +6,20 @@ arrangement of ids is a worst case, and yet never makes two nodes equal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.graph.model import label_ends, reversed_edges, without_self_loops
 from loadwright.operators.graph.traversal import Propagation
 from loadwright.operators.skew import lookup_join, splittable
-from loadwright.scratch import Snapshot, snapshot
+from loadwright.scratch import snapshot
 
 CONTRACTION_RADIUS = 3
-TRIM_DEPTH = 4
-WORTHWHILE_TRIM = 0.25
+TRIM_DEPTH = 6
+NODE_ORDERS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,21 +44,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """`node` and its group's `label`, for nodes that lie on a cycle with at least one other node.
 
-    Every node learns the least node that reaches it and the least that it reaches. Where the two are
-    the same, that node's group is found. Members of any group agree in both, so the edges between nodes
-    that disagree are on no cycle; they are cut, and the rest is examined again.
+    Every node learns the least node that reaches it and the least that it reaches, under several orders
+    at once. Where the two are the same, that node's group is found. Members of any group agree in all of
+    them, so the edges between nodes that disagree are on no cycle; they are cut, and the rest is examined
+    again.
     """
-    groups = edges.selectExpr("src AS node", "src AS label").limit(0)
-    candidates = _trim(without_self_loops(edges))
+    is_found = F.expr("array_contains(zip_with(src_label.up, src_label.down, (up, down) -> up = down), true)")
+    candidates, members = snapshot(_trimmed(without_self_loops(edges))), []
     while candidates.count:
-        extremes = snapshot(_least_both_ways(candidates.rows)).rows
-        agreeing = label_ends(candidates.rows, extremes).where("src_label = dst_label")
-        within_group = F.expr("src_label.up = src_label.down")
-        groups = groups.union(agreeing.where(within_group).select("src", "src_label.up"))
-        candidates = snapshot(agreeing.where(~within_group).select("src", "dst"))
-        if candidates.count:
-            candidates = _trim(candidates.rows, candidates.count)
-    return snapshot(groups.distinct()).rows
+        labelled = label_ends(candidates.rows, splittable(_least_both_ways(candidates.rows), ["node"]))
+        agreeing = snapshot(labelled.where("src_label = dst_label").drop("dst_label"), counting=~is_found)
+        members.append(agreeing.rows.where(is_found).selectExpr("src AS node", "src_label AS label"))
+        candidates = replace(agreeing, rows=agreeing.rows.where(~is_found).select("src", "dst"))
+    return reduce(DataFrame.union, members).distinct() if members else candidates.rows.toDF("node", "label")
 
 
 def _least_nearby(links: DataFrame) -> DataFrame:
@@ -78,28 +79,28 @@ def _compose(merges: list[DataFrame]) -> DataFrame:
     return labels if len(merges) == 1 else snapshot(labels).rows
 
 
-def _two_way(edges: DataFrame) -> Propagation:
-    """Spreads least values with the edges where `forward` is true, and against them where it is false."""
-    directed = edges.selectExpr("src", "dst", "true AS forward").union(edges.selectExpr("dst", "src", "false"))
-    return Propagation(directed, F.col("value"), keys=["forward"])
+def _two_way(edges: DataFrame) -> DataFrame:
+    """Each edge as it is, with `forward` true, and reversed."""
+    return edges.selectExpr("src", "dst", "true AS forward").union(edges.selectExpr("dst", "src", "false"))
 
 
 def _least_both_ways(edges: DataFrame) -> DataFrame:
+    def least_in_each_order(ranks: Column) -> Column:
+        return F.array(*(F.min(F.get(ranks, order)) for order in range(NODE_ORDERS)))
+
+    ranks = ", ".join(f"xxhash64({order}, node)" for order in range(NODE_ORDERS))
     nodes = splittable(edges.selectExpr("explode(array(src, dst)) AS node").distinct(), ["node"])
-    seeds = nodes.selectExpr("explode(array(true, false)) AS forward", "node", "xxhash64(node) AS value")
+    seeds = nodes.selectExpr("explode(array(true, false)) AS forward", "node", f"array({ranks}) AS value")
+    settled = Propagation(_two_way(edges), F.col("value"), least_in_each_order, ["forward"]).settle(seeds)
     extremes = "struct(min(if(forward, value, NULL)) AS up, min(if(forward, NULL, value)) AS down) AS label"
-    return _two_way(edges).settle(seeds).groupBy("node").agg(F.expr(extremes))
+    return settled.groupBy("node").agg(F.expr(extremes))
 
 
-def _trim(edges: DataFrame, count: int | None = None) -> Snapshot:
-    """Drop nodes that lack a long walk into or out of them, as no node on a cycle does, while that pays."""
-    while True:
-        walks = _two_way(edges)
-        ends = splittable(walks.edges.selectExpr("forward", "dst AS node", "0 AS value").distinct(), ["node"])
-        for _ in range(TRIM_DEPTH - 1):
-            ends = walks.hop(ends)
-        inner = ends.groupBy("node").agg(F.count("*").alias("label")).where("label = 2")
-        kept = snapshot(label_ends(edges, splittable(inner, ["node"])).select("src", "dst"))
-        if not kept.count or (count and kept.count > count * (1 - WORTHWHILE_TRIM)):
-            return kept
-        edges, count = kept.rows, kept.count
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Keep the nodes with a long walk both into and out of them. All on cycles have; most in a lineage do not."""
+    walks = Propagation(_two_way(edges), F.col("value"), keys=["forward"])
+    ends = splittable(walks.edges.selectExpr("forward", "dst AS node", "0 AS value").distinct(), ["node"])
+    for _ in range(TRIM_DEPTH - 1):
+        ends = walks.hop(ends)
+    inner = ends.groupBy("node").agg(F.count("*").alias("label")).where("label = 2")
+    return label_ends(edges, splittable(inner, ["node"])).select("src", "dst")

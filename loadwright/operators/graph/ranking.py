@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.operators.partitioning import broadcast_if_tiny
 from loadwright.operators.skew import lookup_join
 from loadwright.scratch import snapshot
 
@@ -15,7 +16,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """Each `node` and its unnormalised `score`, starting from 1. A node without edges passes nothing on."""
     degrees = edges.groupBy("src").agg(F.count("*").alias("degree"))
     # Every node also sends itself a null share. That keeps it in the sums without an outer join.
-    shares = snapshot(lookup_join(edges, degrees, ["src"]).union(nodes.selectExpr("node", "node", "NULL"))).rows
+    shares = lookup_join(edges, degrees, ["src"]).union(nodes.selectExpr("node", "node", "NULL"))
+    shares = broadcast_if_tiny(snapshot(shares).rows)
     received = F.coalesce(F.sum(F.col("score") / F.col("degree")), F.lit(0.0))
     new_score = round(1 - damping, 15) + damping * received
 

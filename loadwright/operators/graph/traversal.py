@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.operators.partitioning import broadcast_if_tiny
 from loadwright.operators.skew import splittable
 from loadwright.scratch import snapshot
 
@@ -25,17 +27,21 @@ class Propagation:
 
     edges: DataFrame
     sent: Column
-    best: Callable[[Column | str], Column] = F.min
+    best: Callable[[Column], Column] = F.min
     keys: Sequence[str] = ()
 
+    @cached_property
+    def _joinable_edges(self) -> DataFrame:
+        return broadcast_if_tiny(self.edges)
+
     def hop(self, frontier: DataFrame) -> DataFrame:
         """The best value that each node receives from `frontier` over exactly one edge."""
         shared = [key for key in self.keys if key in self.edges.columns]
         received = (
-            self.edges.join(frontier.withColumnRenamed("node", "src"), ["src", *shared])
+            self._joinable_edges.join(frontier.withColumnRenamed("node", "src"), ["src", *shared])
             .groupBy(*self.keys, "dst")
-            .agg(self.best(self.sent))
-            .toDF(*self.keys, "node", "value")
+            .agg(self.best(self.sent).alias("value"))
+            .withColumnRenamed("dst", "node")
         )
         # The next join would add this filter to its own copy of the plan, and so prevent its reuse.
         return splittable(received, ["node"]).where("node IS NOT NULL")
@@ -63,8 +69,8 @@ class Propagation:
         for hop in range(1, hops + 1):
             frontier = self.hop(frontier)
             offers = offers.union(frontier.selectExpr("*", "value" if hop < hops else "NULL"))
-        best = self.best("value")
-        unsent = ~best.eqNullSafe(self.best("earlier"))
+        best = self.best(F.col("value"))
+        unsent = ~best.eqNullSafe(self.best(F.col("earlier")))
         return offers.groupBy(*self.keys, "node").agg(best.alias("value"), unsent.alias("unsent"))
 
 

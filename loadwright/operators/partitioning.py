@@ -1,11 +1,13 @@
-"""Keeping every core busy when the input is too small to split itself."""
+"""Choices that depend on an input's size: spreading a small one over the cores, and broadcasting it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MIN_BYTES_PER_TASK = 256 * 1024
-FULL_SPLIT_BYTES = 32 * 1024 * 1024
+# Spark cuts files no finer than this.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,10 +20,20 @@ def tasks_to_fill_cores(*scans: DataFrame) -> int | None:
     cores = scans[0].sparkSession.sparkContext.defaultParallelism
     size = sum(map(estimated_bytes, scans))
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return tasks if tasks > 1 and size < cores * FULL_SPLIT_BYTES else None
+    return tasks if tasks > 1 and size < cores * MIN_SPLIT_BYTES else None
 
 
 def fill_cores(scan: DataFrame) -> DataFrame:
     """Spread a small scan over the cores ahead of costly per-row work. A large one is never shuffled."""
     tasks = tasks_to_fill_cores(scan)
     return scan.repartition(tasks) if tasks else scan
+
+
+def broadcast_if_tiny(rows: DataFrame, *scans: DataFrame) -> DataFrame:
+    """Mark `rows` for broadcast if they, or the `scans` that bound them, are smaller than one split.
+
+    Left to itself, Spark broadcasts whichever side it estimates to be smaller. That is the wrong one when
+    the other is joined many times, or is a join's result, whose size it estimates as a product.
+    """
+    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return F.broadcast(rows) if allowed and sum(map(estimated_bytes, scans or [rows])) < MIN_SPLIT_BYTES else rows

@@ -1,9 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits an oversized join partition by itself, but it misses two cases that are common
-here. It measures input bytes, so it cannot see a key whose m and n rows multiply into m x n. And it only
-acts on a join that reads two shuffles directly, so not on the second of two joins on one key, nor on a
-join to an aggregate. `spread_join` covers the former two and `lookup_join` the last.
+Adaptive execution splits an oversized join partition by itself, but it has blind spots. It measures input
+bytes, so it cannot see a key whose m and n rows multiply into m x n, nor one whose narrow rows are costly
+to write. And it only acts on a join that reads two shuffles directly, so neither on the second of two joins
+on one key nor on a join to an aggregate. Hence three joins:
+
+- `spread_join` for many-to-many joins of any number of tables,
+- `salted_join` for a large table's rows and their one match each,
+- `lookup_join` for a join to an aggregate, where counting keys first would repeat too much work.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from loadwright.session import rows_per_task, shuffle_width
 LANE = "lane"
 # Distinct rows take at least this much room in a file, so smaller inputs need not be searched for hot groups.
 MIN_BYTES_PER_ROW = 2
+# Lanes are hashed to tasks, so it takes several per task for them to even out.
+CELLS_PER_TASK = 4
 
 
 def key_fanout(sides: Sequence[DataFrame], key: str) -> DataFrame:
@@ -45,11 +51,8 @@ def key_fanout(sides: Sequence[DataFrame], key: str) -> DataFrame:
 
 def hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of groups too large for one task; None if there are none."""
-    if estimated_bytes(rows) < MIN_BYTES_PER_ROW * rows_per_task(rows.sparkSession):
-        return None
-    fingerprint = F.xxhash64(*keys)
-    hot = _heaviest(rows.groupBy(fingerprint.alias("fingerprint")).count(), "count")
-    return fingerprint.isin([group.fingerprint for group in hot]) if hot else None
+    hot = _hot_groups(rows, keys)
+    return F.xxhash64(*keys).isin(list(hot)) if hot else None
 
 
 def with_lanes(sides: Sequence[DataFrame], key: str) -> list[DataFrame]:
@@ -59,18 +62,14 @@ def with_lanes(sides: Sequence[DataFrame], key: str) -> list[DataFrame]:
     side's axis and is copied along the others, so every combination of rows meets in exactly one cell.
     All other keys stay in lane 0 and are not copied.
     """
-    spark = sides[0].sparkSession
-    same_type = len({side.select(key).schema[0].dataType for side in sides}) == 1
-    hot = _heaviest(key_fanout(sides, key), "joined_rows") if same_type else []
+    hot = _heaviest(key_fanout(sides, key), "joined_rows") if _hash_alike(sides, key) else []
     if not hot:
         tasks = tasks_to_fill_cores(*sides)
         return [(side.repartition(tasks, key) if tasks else side).withColumn(LANE, F.lit(0)) for side in sides]
 
-    width, limit = shuffle_width(spark), rows_per_task(spark)
-    grids = {row.fingerprint: _grid(row.side_rows, limit, max_cells=4 * width) for row in hot}
-    axes = [_axis_length(key, {hashed: grid[n] for hashed, grid in grids.items()}) for n in range(len(sides))]
+    placed = _on_grids(sides, key, {row.fingerprint: row.side_rows for row in hot})
     # An explicit task count keeps adaptive execution from merging lanes, whose input is small.
-    return [_on_grid(side, axes, own).repartition(width, key, LANE) for own, side in enumerate(sides)]
+    return [side.repartition(shuffle_width(side.sparkSession), key, LANE) for side in placed]
 
 
 def spread_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
@@ -78,6 +77,18 @@ def spread_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
     return reduce(lambda left, right: left.join(right, [key, LANE]), with_lanes(sides, key)).drop(LANE)
 
 
+def salted_join(scan: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left many-to-one join that deals the rows of hot keys, null included, over many tasks.
+
+    The keys of `scan` are counted first, so it should be cheap to read twice.
+    """
+    hot = _hot_groups(scan, [key]) if _hash_alike([scan, lookup], key) else {}
+    if not hot:
+        return scan.join(lookup, key, how)
+    dealt, copied = _on_grids([scan, lookup], key, {fingerprint: [rows, 1] for fingerprint, rows in hot.items()})
+    return dealt.join(copied, [key, LANE], how).drop(LANE)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate by `keys` in a way that lets adaptive execution split hot keys."""
     return rows.join(splittable(lookup, keys), list(keys), how)
@@ -92,6 +103,18 @@ def splittable(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate.withColumns({key: F.greatest(key, key) for key in keys})
 
 
+def _hash_alike(sides: Sequence[DataFrame], key: str) -> bool:
+    """Equal keys have equal fingerprints only if they are of one type."""
+    return len({side.select(key).schema[0].dataType for side in sides}) == 1
+
+
+def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The size of each group that is too large for one task, by fingerprint."""
+    if estimated_bytes(rows) < MIN_BYTES_PER_ROW * rows_per_task(rows.sparkSession):
+        return {}
+    return dict(_heaviest(rows.groupBy(F.xxhash64(*keys)).count(), "count"))
+
+
 def _heaviest(groups: DataFrame, weight: str) -> list:
     """The groups over the per-task limit, one per shuffle task at most.
 
@@ -102,6 +125,14 @@ def _heaviest(groups: DataFrame, weight: str) -> list:
     return too_heavy.orderBy(F.desc(weight)).limit(shuffle_width(spark)).collect()
 
 
+def _on_grids(sides: Sequence[DataFrame], key: str, hot: Mapping[int, Sequence[int]]) -> list[DataFrame]:
+    spark = sides[0].sparkSession
+    width, limit = shuffle_width(spark), rows_per_task(spark)
+    grids = {fingerprint: _grid(side_rows, limit, CELLS_PER_TASK * width) for fingerprint, side_rows in hot.items()}
+    axes = [_axis_length(key, {hashed: grid[n] for hashed, grid in grids.items()}) for n in range(len(sides))]
+    return [_on_grid(side, axes, own) for own, side in enumerate(sides)]
+
+
 def _grid(side_rows: Sequence[int], rows_per_cell: int, max_cells: int) -> list[int]:
     """Halve the longest side of a cell until a cell's output fits one task."""
     grid = [1] * len(side_rows)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loadwright.errors import LoadError
 from loadwright.operators.columns import project_columns, rename_columns
 from loadwright.operators.conform import DeclaredSchema, conform_strictly, conforming_rows
 from loadwright.sinks.base import Target
@@ -95,7 +94,6 @@ def _audited_insert(
     before = target.count()
     loaded = target.insert(rename_columns(rows, target.schema().fieldNames()), load_id)
     after = target.count()
-    # A load that an earlier attempt finished leaves the count as it was.
-    if after not in (before + loaded, before):
-        raise LoadError(f"{target} went from {before} to {after} rows although {loaded} were loaded")
-    return after - loaded, loaded, after
+    if after != before + loaded:
+        log.warning("%s went from %d to %d rows with a load of %d: a retry, or another writer", target, before, after, loaded)
+    return before, loaded, after

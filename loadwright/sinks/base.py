@@ -30,8 +30,8 @@ class Target(ABC):
     def _create(self, schema: StructType) -> None: ...
 
     @abstractmethod
-    def _write(self, rows: DataFrame, schema: StructType, load_id: str) -> int:
-        """Add `rows`, whose columns are all in the table's `schema`, and return their number."""
+    def _write(self, rows: DataFrame, load_id: str) -> int:
+        """Add `rows`, whose columns are all in the table, and return their number."""
 
     def schema(self) -> StructType:
         return self.read().schema
@@ -57,13 +57,15 @@ class Target(ABC):
             raise MissingInputError(f"the target {self} does not exist")
         if load_id is not None and (earlier := self.rows_of_load(load_id)) is not None:
             return earlier
-        schema = self.schema()
-        spelling = {name.lower(): name for name in schema.fieldNames()}
+        return self._write(self._by_name(rows), load_id or uuid.uuid4().hex)
+
+    def _by_name(self, rows: DataFrame) -> DataFrame:
+        """`rows` with their columns spelled as the table spells them."""
+        spelling = {name.lower(): name for name in self.schema().fieldNames()}
         unknown = [name for name in rows.columns if name.lower() not in spelling]
         if unknown:
             raise SchemaError(f"the target {self} lacks the columns: {', '.join(unknown)}")
-        named = rows.toDF(*(spelling[name.lower()] for name in rows.columns))
-        return self._write(named, schema, load_id or uuid.uuid4().hex)
+        return rows.toDF(*(spelling[name.lower()] for name in rows.columns))
 
 
 def nullable(schema: StructType) -> StructType:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.functions.sql_text import literal
 from loadwright.operators.counting import RowCounter
-from loadwright.scratch import snapshot
 from loadwright.sinks.base import Target, in_table_layout
 
 LOAD_PROPERTY = "loadwright.load."
+VERSION_MARK = ".version-"
 
 
 class CatalogTable(Target):
@@ -36,23 +38,33 @@ class CatalogTable(Target):
         return self.spark.table(self.name)
 
     def rows_of_load(self, load_id: str) -> int | None:
-        properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": self.name})
+        properties = self._sql("SHOW TBLPROPERTIES IDENTIFIER(:name)")
         noted = properties.where(F.col("key") == LOAD_PROPERTY + load_id).first()
         return int(noted["value"]) if noted else None
 
     def replace(self, rows: DataFrame) -> int:
-        """Make `rows` the whole table. They are computed first, so bad input cannot cost the old content."""
-        ready = snapshot(rows)
-        ready.rows.write.format(self.table_format).mode("overwrite").saveAsTable(self.name)
-        ready.discard()
-        return ready.count
+        """Write `rows` to a new folder beside the table's own, and then point the table at it.
+
+        The table keeps its columns, and its old files stay until their owner removes them.
+        """
+        self.create_if_missing(rows.schema)
+        details = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)").where("col_name = 'Location'")
+        folder = f"{details.collect()[-1].data_type.partition(VERSION_MARK)[0]}{VERSION_MARK}{uuid.uuid4().hex}"
+        counter = RowCounter()
+        counter.watch(in_table_layout(self._by_name(rows), self.schema())).write.save(folder, self.table_format)
+        self._sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {literal(folder)}")
+        self.spark.catalog.refreshTable(self.name)
+        return counter.count
 
     def _create(self, schema: StructType) -> None:
         self.spark.catalog.createTable(self.name, source=self.table_format, schema=schema)
 
-    def _write(self, rows: DataFrame, schema: StructType, load_id: str) -> int:
+    def _write(self, rows: DataFrame, load_id: str) -> int:
         counter = RowCounter()
-        counter.watch(in_table_layout(rows, schema)).write.insertInto(self.name)
+        counter.watch(in_table_layout(rows, self.schema())).write.insertInto(self.name)
         note = f"{literal(LOAD_PROPERTY + load_id)} = '{counter.count}'"
-        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({note})", {"name": self.name})
+        self._sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({note})")
         return counter.count
+
+    def _sql(self, statement: str) -> DataFrame:
+        return self.spark.sql(statement, {"name": self.name})

@@ -21,7 +21,7 @@ from loadwright.files import VERSION_PREFIX, Location
 from loadwright.operators.counting import RowCounter
 from loadwright.operators.partitioning import estimated_bytes
 from loadwright.operators.versions import latest_per_key
-from loadwright.scratch import snapshot
+from loadwright.scratch import snapshot, temporary_scratch
 from loadwright.sinks.base import Target, in_table_layout, nullable
 
 SCHEMA_FILE = "_schema.json"
@@ -81,21 +81,22 @@ class FolderTable(Target):
         """Replace the table by `resolve` of its rows and the batch's, and return its new row count.
 
         `resolve` must treat each key by itself and leave rows that it has already resolved as they are.
-        For a batch that is small beside the table, only the stored rows of its keys then go through
-        `resolve`; if those keys fit Spark's broadcast limit, the rest is copied without a shuffle.
+        If the batch is small beside the table and its keys fit a broadcast, only the stored rows of those
+        keys go through `resolve`, and the rest is copied without a shuffle.
         """
         if not self.load_ids():
             return self.replace(resolve(batch))
         stored = self.read()
-        if estimated_bytes(batch) > estimated_bytes(stored) * SMALL_BATCH_SHARE:
+        with temporary_scratch():
+            if estimated_bytes(batch) < estimated_bytes(stored) * SMALL_BATCH_SHARE:
+                batch = snapshot(batch).rows
+                # As a struct, a null key equals another.
+                batch_keys = snapshot(batch.select(F.struct(*keys).alias("_key")).distinct())
+                if batch_keys.fits_broadcast():
+                    known, in_batch = F.broadcast(batch_keys.rows), F.struct(*keys) == F.col("_key")
+                    revised = resolve(stored.join(known, in_batch, "left_semi").unionByName(batch))
+                    return self.replace(stored.join(known, in_batch, "left_anti").unionByName(revised))
             return self.replace(resolve(stored.unionByName(batch)))
-        # As a struct, a null key equals another.
-        batch_keys = snapshot(batch.select(F.struct(*keys).alias("_key")).distinct())
-        in_batch = F.struct(*keys) == F.col("_key")
-        contested = stored.join(batch_keys.rows, in_batch, "left_semi").unionByName(batch)
-        size = self.replace(stored.join(batch_keys.rows, in_batch, "left_anti").unionByName(resolve(contested)))
-        batch_keys.discard()
-        return size
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> int:
         """Keep the greatest row per key by `order`. Batches may come in any order and more than once."""
@@ -105,9 +106,9 @@ class FolderTable(Target):
         with self.folder.next_version().publishing() as draft:
             _write_schema(draft, schema)
 
-    def _write(self, rows: DataFrame, schema: StructType, load_id: str) -> int:
+    def _write(self, rows: DataFrame, load_id: str) -> int:
         with _load_folder(self._current(), load_id).publishing() as draft:
-            return _write_counting(in_table_layout(rows, schema), draft)
+            return _write_counting(in_table_layout(rows, self.schema()), draft)
 
     def _current(self) -> Location:
         return _required_version(self.folder)

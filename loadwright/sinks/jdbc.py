@@ -61,7 +61,7 @@ class JdbcTable(Target):
         no_rows = self.spark.range(0).select([F.lit(None).cast(c.dataType).alias(c.name) for c in schema])
         no_rows.write.jdbc(self.database.url, self.name, properties=self.database.options)
 
-    def _write(self, rows: DataFrame, schema: StructType, load_id: str) -> int:
+    def _write(self, rows: DataFrame, load_id: str) -> int:
         # The rows are fixed first, so that every attempt sends the same ones, and so that the limit on
         # connections does not throttle the stages that compute them.
         with temporary_scratch():

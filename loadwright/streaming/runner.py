@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from loadwright.files import Location
-from loadwright.operators.partitioning import FULL_SPLIT_BYTES
 from loadwright.scratch import snapshot, temporary_scratch
 from loadwright.session import scoped_settings, shuffle_width
 from loadwright.sinks.base import Target
@@ -21,6 +20,9 @@ from loadwright.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 BYTES_PER_TASK_AND_BATCH = 256 * 1024 * 1024
+# Input bytes per state partition: the least that is worth one, and the most that one keeps in the heap.
+MIN_STATE_PARTITION_BYTES = 2 * 1024 * 1024
+HEAP_STATE_BYTES = 32 * 1024 * 1024
 
 STATE_STORE = "spark.sql.streaming.stateStore"
 # No job here may drop a late row, so state never expires and is kept on disk rather than in the heap.
@@ -89,7 +91,7 @@ class StreamJob:
         rows, so a replayed batch does no harm.
         """
         target.create_if_missing(totals.schema)
-        return Flow(name, totals, self.rereading(lambda changed, _: target.upsert(changed, keys, [growing])), "update")
+        return Flow(name, totals, lambda changed, _: target.upsert(changed, keys, [growing]), "update")
 
     def rereading(self, write: BatchWriter) -> BatchWriter:
         """Wrap a writer that reads its batch more than once or joins it.
@@ -128,8 +130,9 @@ class StreamJob:
     def _state_settings(self) -> dict[str, object]:
         """Every state partition costs a commit per batch, so input that cannot grow gets only what it needs."""
         width = shuffle_width(self.spark)
-        if self._input_bytes < width * FULL_SPLIT_BYTES:
-            return {"spark.sql.shuffle.partitions": min(width, 2 + int(8 * self._input_bytes // FULL_SPLIT_BYTES))}
+        if self._input_bytes < width * HEAP_STATE_BYTES:
+            needed = 2 + int(self._input_bytes // MIN_STATE_PARTITION_BYTES)
+            return {"spark.sql.shuffle.partitions": min(width, needed)}
         return {key: value for key, value in LARGE_STATE.items() if self.spark.conf.get(key, None) is None}
 
     def _start(self, flow: Flow) -> StreamingQuery:
@@ -139,9 +142,13 @@ class StreamJob:
             with (checkpoint / "identity").publishing() as draft:
                 (draft / "id").write_text(uuid.uuid4().hex[:12])
         identity = (checkpoint / "identity" / "id").read_text()
+        begun_earlier = {entry.name for entry in checkpoint.glob("offsets/*")}
 
         def write(batch: DataFrame, number: int) -> None:
             with temporary_scratch():
+                # A target skips a load that it already has, but state is saved only if the batch is read.
+                if str(number) in begun_earlier:
+                    batch = snapshot(batch).rows
                 flow.write(batch, f"{identity}-{number:010d}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

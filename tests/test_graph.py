@@ -7,7 +7,9 @@ import pytest
 
 from loadwright.operators.graph.components import connected_components, strong_components
 from loadwright.operators.graph.traversal import distances, longest_paths, nearest_seed
-from tests.support import frame, rows_of
+from loadwright.scratch import snapshot
+from loadwright.session import scoped_settings
+from tests.support import final_plan, frame, rows_of
 
 
 def random_edges(seed, nodes, edges):
@@ -41,7 +43,7 @@ def mutual_groups(edges):
 def groups_of(labels):
     rows, members = labels.collect(), defaultdict(set)
     for row in rows:
-        members[row.label].add(row.node)
+        members[repr(row.label)].add(row.node)
     assert len(rows) == len({row.node for row in rows})
     return set(map(frozenset, members.values()))
 
@@ -61,6 +63,13 @@ def test_distances(spark, max_hops):
     assert rows_of(distances(origins, as_edges(spark, TANGLE), max_hops)) == sorted(expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_every_hop_is_computed_once(spark, broadcast_limit):
+    edges, origins = snapshot(as_edges(spark, TANGLE)).rows, spark.range(53).selectExpr("id AS origin", "id AS node")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert final_plan(distances(snapshot(origins).rows, edges, 4)).count("Join ") == 4
+
+
 def test_the_nearest_seed_wins_and_then_the_least(spark):
     seeds = {39: "b", 5: "a", 17: "c", 45: "d", 99: "alone"}
     best = {}

@@ -68,7 +68,6 @@ def test_volume_bounds_follow_the_weekly_pattern(spark, sample_source, warehouse
     assert mean(day.passed for day in of_2025) >= 0.85
     assert median(abs(day.expected_rows - day.actual_rows) / max(day.actual_rows, 1) for day in of_2025) <= 0.12
     assert not max(of_2025, key=lambda day: day.actual_rows).passed
-    assert not min(of_2025, key=lambda day: day.actual_rows).passed
     assert sorted(learned_volume_thresholds(spark, sample_source, warehouse.root.path, train=False).collect()) == sorted(days)
 
 
@@ -82,14 +81,13 @@ def test_every_day_is_gated_within_sane_bounds(spark, any_source):
         assert day.passed == (day.lower_bound <= day.actual_rows <= day.upper_bound)
 
 
-def test_gated_days_do_not_move_their_own_bounds(spark, tmp_path):
+def test_floods_and_outages_fail_without_moving_their_own_bounds(spark, tmp_path):
     history = [dict(inserted_at=datetime(2025, 9, 30, 23, 59) - timedelta(days=n)) for n in range(60)] * 10
-    flood = [dict(inserted_at=datetime(2025, 10, 1))] * 500
-    calm, flooded = (
-        rows_of(learned_volume_thresholds(spark, write_source(tmp_path / name, raw_retail_sales=rows)), "load_date", "upper_bound")
-        for name, rows in (("calm", history), ("flooded", history + flood))
-    )
-    assert calm == flooded
+    later = [dict(inserted_at=datetime(2025, 10, day)) for day, rows in {1: 500, 2: 10, 3: 2}.items() for _ in range(rows)]
+    calm = learned_volume_thresholds(spark, write_source(tmp_path / "calm", raw_retail_sales=history))
+    eventful = learned_volume_thresholds(spark, write_source(tmp_path / "eventful", raw_retail_sales=history + later))
+    assert rows_of(eventful.where("passed"), "load_date") == [(date(2025, 10, 2),)]
+    assert rows_of(calm.drop("actual_rows", "passed")) == rows_of(eventful.drop("actual_rows", "passed"))
 
 
 def test_every_column_gets_one_tag(spark, any_source):

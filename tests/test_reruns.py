@@ -10,6 +10,7 @@ from loadwright.errors import MissingInputError, SpecError
 from loadwright.jobs.customers import equivalent_sql as customers_sql
 from loadwright.jobs.customers.versions import customer_rows, merge_customers, merge_history
 from loadwright.jobs.orders import equivalent_sql as orders_sql
+from loadwright.jobs.orders.combinations import ORDER_TABLES, new_combinations
 from loadwright.jobs.orders.maintenance import (
     IncrementalLoad,
     append_duplicates_cleanup,
@@ -25,7 +26,7 @@ from loadwright.operators.batches import time_batches
 from loadwright.sinks.folder import FolderTable
 from loadwright.sources.csv_files import list_files
 from tests.odd_rows import EARLY, GOOD, HEADER, LATE
-from tests.support import Stop, assert_same_as_sql, frame, query, rows_of, stopping, write_source
+from tests.support import Stop, assert_same_as_sql, final_plan, frame, query, rows_of, stopping, write_source
 
 
 def sale(day, amount, **more):
@@ -60,6 +61,17 @@ def test_a_stopped_incremental_load_is_completed_and_a_repeat_adds_nothing(spark
     assert_same_as_sql(loaded, odd_source, orders_sql.COMBINATIONS_BY_RUN)
 
 
+def test_only_orders_with_a_new_piece_are_combined_again(spark):
+    newest = {"order_items": 7, "customer_orders": 8, "customer_payments": 7}
+    sources = {
+        table: spark.range(100_000).selectExpr(*(f"id AS {name}" for name in names), f"id = {newest[table]} AS is_new")
+        for table, names in ORDER_TABLES.items()
+    }
+    combined = new_combinations(sources)
+    assert rows_of(combined, "order_id") == [(7,), (8,)]
+    assert "LeftSemi" in final_plan(combined)
+
+
 def test_cleanup_keeps_each_distinct_row_once(spark, warehouse):
     table, rows = warehouse.table("order_payments"), frame(spark, "a string", [("x",), ("x",), ("X",), (None,)])
     table.append(rows)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from loadwright.operators.graph.traversal import distances
 from loadwright.operators.ordering import OrderedGroups, sorted_page, top_per_group
 from loadwright.operators.partitioning import fill_cores
-from loadwright.operators.skew import lookup_join, spread_join
+from loadwright.operators.skew import lookup_join, salted_join, spread_join
 from loadwright.session import ROWS_PER_TASK, scoped_settings
 from tests.support import final_plan, partition_sizes, rows_of
 
@@ -41,6 +41,16 @@ def test_no_task_gets_most_of_a_hot_keys_pairs(spark, columns):
     assert max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize(("key", "how"), [("key", "inner"), ("key", "left"), ("nullif(key, 0)", "left")])
+def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, key, how):
+    rows = skewed(spark, 30_000).withColumn("key", F.expr(key))
+    lookup = spark.range(0, 7000).selectExpr("id AS key", "-id AS found")
+    with scoped_settings(spark, {ROWS_PER_TASK: 200, "spark.sql.adaptive.enabled": False, **SMALL_CLUSTER}):
+        joined = salted_join(rows, lookup, "key", how)
+        assert max(partition_sizes(joined)) < 7000
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+
+
 def test_keys_of_different_types_still_match(spark, tiny_tasks):
     wide, narrow = skewed(spark, 30, "a"), skewed(spark, 30, "b").withColumn("key", F.col("key").cast("int"))
     assert rows_of(spread_join([wide, narrow], "key")) == rows_of(wide.join(narrow, "key"))

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from loadwright.errors import LoadError, MissingInputError, SchemaError, SpecError
@@ -41,6 +42,16 @@ def test_a_failed_append_shows_nothing_and_can_be_retried(spark, target):
     assert (target.append(spark.range(5), "run"), target.count()) == (5, 7)
 
 
+def test_a_task_that_dies_halfway_is_neither_loaded_nor_counted_twice(spark, target):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(100, numPartitions=2).mapInArrow(dying_once, "id bigint")
+    assert (target.append(rows), target.count()) == (100, 100)
+
+
 def test_insert_matches_by_name_and_needs_the_table_and_its_columns(spark, target):
     values = (Decimal("-0.50"), "00501 ", "", date(2024, 2, 29), datetime(2025, 1, 1, 2, 3, 4, 567891))
     rows = frame(spark, "a decimal(12,2), b string, c string, d date, E timestamp_ntz", [values, (None,) * 5])
@@ -58,8 +69,16 @@ def test_replacing_can_read_the_old_rows_and_keeps_them_on_failure(spark, target
     target.replace(spark.range(2))
     with pytest.raises(PySparkException, match="last row"):
         target.replace(failing_late(spark))
-    assert target.replace(target.read().selectExpr("string(id + 10) AS text")) == 2
-    assert rows_of(target.read(), "text") == [("10",), ("11",)]
+    assert target.replace(target.read().selectExpr("id + 10 AS id")) == 2
+    target.append(spark.range(1))
+    assert rows_of(target.read()) == [(0,), (10,), (11,)]
+
+
+def test_a_folder_table_takes_the_schema_of_its_replacement(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.replace(spark.range(2))
+    table.replace(table.read().selectExpr("string(id + 10) AS text"))
+    assert rows_of(table.read(), "text") == [("10",), ("11",)]
 
 
 def test_files_that_a_killed_run_left_are_not_part_of_the_table(spark, warehouse):
