@@ -14,6 +14,7 @@ from loadwright.sources.tables import read_tables
 from loadwright.streaming.runner import Flow, StreamJob
 from loadwright.warehouse import Warehouse
 
+RELATED_TABLES = ("customer_addresses", "customer_orders", "customer_payments", "support_tickets")
 TICKET_COLUMNS = """
     ticket_id string, customer_id string, issue_type string, description string, ticket_date string,
     resolution_status string
@@ -64,7 +65,7 @@ def enriched_tickets(tickets: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customer_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Combine addresses, orders, payments and tickets into one row per customer, free of join fan-out."""
-    related = read_tables(spark, source_dir, ["customer_addresses", "customer_orders", "customer_payments", "support_tickets"])
+    related = read_tables(spark, source_dir, RELATED_TABLES)
     return overview(customer_rows(spark, source_dir), *related.values())
 
 

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 # The latest row wins; among rows of one instant, the greatest.
 VERSION_ORDER = ("inserted_at", *ATTRIBUTES)
 YEAR_ENDS = (datetime(2025, 1, 1),)
+LAST_FULL_EXTRACT = datetime(2025, 7, 1)
 
 
 def customer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,6 +113,6 @@ def customer_history(
     return warehouse.table("customer_history").read()
 
 
-def customer_snapshot_diff(spark: SparkSession, source_dir: str, *, since: datetime = datetime(2025, 7, 1)) -> DataFrame:
+def customer_snapshot_diff(spark: SparkSession, source_dir: str, *, since: datetime = LAST_FULL_EXTRACT) -> DataFrame:
     """List the customers added or changed since an earlier extract, so that only they need shipping."""
     return changes_since(customer_rows(spark, source_dir), since)

@@ -75,4 +75,5 @@ def column_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Reads the tables `definition_edits` and `column_links`; `column_impacts` describes them.
     """
-    return column_impacts(read_table(spark, source_dir, "definition_edits"), read_table(spark, source_dir, "column_links"))
+    edits = read_table(spark, source_dir, "definition_edits")
+    return column_impacts(edits, read_table(spark, source_dir, "column_links"))

@@ -11,7 +11,11 @@ from loadwright.warehouse import Warehouse
 
 # The report's layout.
 ASSET_LINE = "- [%s](%s)\n"
-FILE_SECTION = "### File: %1$s\n**Job:** %1$s\n\n#### Directly Impacted (%2$d)\n%3$s\n#### Indirectly Impacted (%4$d)\n%5$s\n\n"
+FILE_SECTION = (
+    "### File: %1$s\n**Job:** %1$s\n\n"
+    "#### Directly Impacted (%2$d)\n%3$s\n"
+    "#### Indirectly Impacted (%4$d)\n%5$s\n\n"
+)
 COLLAPSED_BODY = (
     "<details>\n"
     "<summary><b>Impact Analysis (%d total impacts - %d files changed) - Click to expand</b></summary>\n\n"
@@ -35,11 +39,12 @@ def markdown_reports(impact: ChangeImpact) -> DataFrame:
             for kind in ("direct", "indirect")
         )
     )
+    section = F.format_string(FILE_SECTION, "stem", "direct_count", "direct", "indirect_count", "indirect")
     sections = (
         stem_counts(impact.jobs, impact.impacts)
         .join(lists, "stem", "left")
         .fillna("", ["direct", "indirect"])
-        .withColumn("section", F.format_string(FILE_SECTION, "stem", "direct_count", "direct", "indirect_count", "indirect"))
+        .withColumn("section", section)
         .drop("direct", "indirect")
     )
     events = impact.per_event(impact.per_file(sections), _concatenated(F.col("section"), ["stem"]).alias("body"))

@@ -53,7 +53,8 @@ def fill_categories(sales: DataFrame, products: DataFrame) -> DataFrame:
     """)
     return (
         sales.join(products.select("product_name", "known_category", "predicted_category"), "product_name", "left")
-        .withColumns({"category": F.coalesce("category", "known_category", "predicted_category"), "category_source": source})
+        .withColumn("category_source", source)
+        .withColumn("category", F.coalesce("category", "known_category", "predicted_category"))
         .select(*sales.columns, "category_source")
     )
 

@@ -138,5 +138,6 @@ def column_semantic_tagging(
 ) -> DataFrame:
     """Learn what each column means, such as email, phone or amount, and store it as the catalog's tags."""
     tags = Warehouse(spark, warehouse_dir).table("column_tags")
-    tags.replace(semantic_tags({name: fill_cores(rows) for name, rows in read_tables(spark, source_dir, tables).items()}))
+    scans = {name: fill_cores(rows) for name, rows in read_tables(spark, source_dir, tables).items()}
+    tags.replace(semantic_tags(scans))
     return tags.read()

@@ -76,7 +76,7 @@ def domain_failures(rows: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
     A row's id is its first column.
     """
     findings = [
-        F.when(_fails(name, check), F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")))
+        F.when(_fails(name, check), F.expr(f"struct('{name}' AS column_name, string({name}) AS value)"))
         for name, check in checks.items()
     ]
     row_id = rows[0].cast("string").alias("row_id")
@@ -141,11 +141,7 @@ def referential_integrity_audit(spark: SparkSession, source_dir: str) -> DataFra
     """Count the rows that the transfers' joins drop: null keys, orphans and parents without children."""
     names = [name for parent, (_, children) in RELATIONS.items() for name in (parent, *children)]
     tables = read_tables(spark, source_dir, names)
-    findings = stacked(
-        orphans({name: tables[name] for name in children}, tables[parent], key).withColumn("parent_table", F.lit(parent))
-        for parent, (key, children) in RELATIONS.items()
-    )
-    return findings.select("child_table", "parent_table", *findings.drop("child_table", "parent_table").columns)
+    return stacked(orphans(tables, parent, children, key) for parent, (key, children) in RELATIONS.items())
 
 
 def value_domain_checks(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -33,7 +33,8 @@ def rule_verdicts(assets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("named"), F.min(scored).alias("target"))
     )
     id_rules = rules.where("asset_id IS NOT NULL").join(by_id, "asset_id", "left")
-    name_rules = lookup_join(rules.where("asset_id IS NULL").select(*test, "table_ref.*"), by_name, TABLE_NAME_PARTS, "left")
+    without_id = rules.where("asset_id IS NULL").select(*test, "table_ref.*")
+    name_rules = lookup_join(without_id, by_name, TABLE_NAME_PARTS, "left")
     resolved = id_rules.select(*test, "named", "target").union(name_rules.select(*test, "named", "target"))
 
     named, score = F.col("named"), F.col("target.quality_score")

@@ -14,7 +14,7 @@ from loadwright.functions.amounts import MONEY_TOTAL, total
 from loadwright.jobs.retail.schema import RETAIL_SALES, raw_sales, typed_sales
 from loadwright.jobs.staging.landings import retail_landings
 from loadwright.operators.conform import conforming_rows, rejected_rows
-from loadwright.operators.csv_records import judged_records
+from loadwright.operators.csv_records import checked_records
 from loadwright.operators.partitioning import fill_cores
 from loadwright.plans.loads import staged_refresh
 from loadwright.session import concurrently
@@ -118,7 +118,7 @@ def retail_sales_merge(
     if not files:
         raw = raw_sales(spark, source_dir)
         _merge(warehouse, "source", "inserted_at", conforming_rows(raw, RETAIL_SALES), rejected_rows(raw, RETAIL_SALES))
-    with judged_records(retail_landings(spark, source_dir, files), RETAIL_SALES).cached() as records:
+    with checked_records(retail_landings(spark, source_dir, files), RETAIL_SALES).cached() as records:
         _merge(warehouse, "stage", "landed_at", records.good("landed_at"), records.bad())
     return warehouse.table(MERGED_TABLE).read()
 

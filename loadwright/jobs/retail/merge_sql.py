@@ -1,12 +1,12 @@
 """The merged till records in DuckDB's SQL. It builds on both the retail and the staging statements."""
 
 from loadwright.jobs.retail.equivalent_sql import FIELDS, TYPED_SALES
-from loadwright.jobs.staging.equivalent_sql import JUDGED_RECORDS
+from loadwright.jobs.staging.equivalent_sql import CHECKED_RECORDS
 
 MERGED_RECORDS = f"""
 SELECT * FROM (
     SELECT {", ".join(FIELDS)}, 'source' AS origin, inserted_at AS arrived_at FROM ({TYPED_SALES})
-    UNION ALL SELECT {", ".join(FIELDS)}, 'stage', landed_at FROM ({JUDGED_RECORDS}) WHERE good
+    UNION ALL SELECT {", ".join(FIELDS)}, 'stage', landed_at FROM ({CHECKED_RECORDS}) WHERE good
 )
 WHERE record_id IS NOT NULL
 QUALIFY row_number() OVER (

@@ -15,7 +15,7 @@ FROM (
 )
 """
 
-JUDGED_RECORDS = f"""
+CHECKED_RECORDS = f"""
 SELECT file_id, file_path, landed_at, record_no, len(fields) = 11 AND {REASONS} = '' AS good, {TYPED_FIELDS}
 FROM (
     SELECT *, {", ".join(f"fields[{n}] AS {name}" for n, name in enumerate(FIELDS, start=1))}
@@ -23,10 +23,10 @@ FROM (
 )
 """
 
-GOOD_RECORDS = f"SELECT file_id, {', '.join(FIELDS)} FROM ({JUDGED_RECORDS}) WHERE good"
+GOOD_RECORDS = f"SELECT file_id, {', '.join(FIELDS)} FROM ({CHECKED_RECORDS}) WHERE good"
 
 RECORDS_OF_CLEAN_FILES = f"""
-SELECT file_id, {", ".join(FIELDS)} FROM ({JUDGED_RECORDS}) QUALIFY bool_and(good) OVER (PARTITION BY file_id)
+SELECT file_id, {", ".join(FIELDS)} FROM ({CHECKED_RECORDS}) QUALIFY bool_and(good) OVER (PARTITION BY file_id)
 """
 
 FIRST_LANDINGS = """
@@ -40,7 +40,7 @@ SELECT * EXCLUDE (landed_at), (sum(loaded_rows) OVER in_order - loaded_rows)::BI
 FROM (
     SELECT file_id, landed_at, count(good) AS staged_rows, count(*) FILTER (good) AS loaded_rows,
            count(*) FILTER (NOT good) AS rejected_rows, min(record_no) FILTER (NOT good) AS first_bad_record
-    FROM landed_files LEFT JOIN ({JUDGED_RECORDS}) USING (file_id, landed_at)
+    FROM landed_files LEFT JOIN ({CHECKED_RECORDS}) USING (file_id, landed_at)
     WHERE feed = 'retail' GROUP BY ALL
 )
 WINDOW in_order AS (ORDER BY landed_at, file_id)

@@ -19,7 +19,7 @@ from loadwright.jobs.staging.landings import (
     of_feed,
     retail_landings,
 )
-from loadwright.operators.csv_records import judged_records
+from loadwright.operators.csv_records import checked_records
 from loadwright.operators.ordering import OrderedGroups
 from loadwright.plans.file_loads import load_skipping_errors, load_whole_files
 from loadwright.sources.csv_files import as_landings
@@ -29,7 +29,7 @@ from loadwright.warehouse import Warehouse
 
 def load_audit(landings: DataFrame) -> DataFrame:
     """Each landing's record counts, and the target's size around it if all are loaded in landing order."""
-    counts = judged_records(landings.select(*LANDING_ORDER, "file_text"), RETAIL_SALES).counts()
+    counts = checked_records(landings.select(*LANDING_ORDER, "file_text"), RETAIL_SALES).counts()
     running = OrderedGroups.of(counts, [], LANDING_ORDER).with_running_total("rows_after", F.col("loaded_rows"))
     return running.rows.select(
         *counts.drop("landed_at").columns,
@@ -49,7 +49,7 @@ def staged_load_skip_errors(
     """Append the good records of the staged retail files, and quarantine the bad ones with their reasons."""
     warehouse = Warehouse(spark, warehouse_dir)
     target = warehouse.table("staged_sales")
-    records = judged_records(retail_landings(spark, source_dir, files), RETAIL_SALES)
+    records = checked_records(retail_landings(spark, source_dir, files), RETAIL_SALES)
     load_skipping_errors(records, "file_id", target, warehouse.quarantine("staged_sales"), run_id)
     return target.read()
 
@@ -65,7 +65,7 @@ def staged_load_strict(
     """Append each staged retail file whole or not at all, and report the files that a bad record kept out."""
     warehouse = Warehouse(spark, warehouse_dir)
     target = warehouse.table("staged_sales_strict")
-    records = judged_records(retail_landings(spark, source_dir, files), RETAIL_SALES)
+    records = checked_records(retail_landings(spark, source_dir, files), RETAIL_SALES)
     load_whole_files(records, "file_id", target, warehouse.quarantine("aborted_files"), run_id)
     return target.read()
 
@@ -100,7 +100,7 @@ def stream_ingest_new_files(
         landings = landings.dropDuplicates(["file_path"])
 
     def load(batch: DataFrame, load_id: str) -> None:
-        records = judged_records(batch, RETAIL_SALES)
+        records = checked_records(batch, RETAIL_SALES)
         load_skipping_errors(records, "file_path", target, warehouse.quarantine("ingested_sales"), load_id)
 
     target.create_if_missing(StructType([landings.schema["file_path"], *RETAIL_SALES.storage]))

@@ -45,10 +45,11 @@ def parsed_replies(replies: DataFrame) -> DataFrame:
         .when(is_strict_json(span), "salvaged")
         .otherwise("extraction_failed")
     )
+    document = F.expr("CASE status WHEN 'parsed' THEN file_text WHEN 'salvaged' THEN _span ELSE '[]' END")
     return (
         replies.withColumn("_span", F.regexp_extract(text, FIRST_TO_LAST_BRACKET, 1))
         .withColumn("status", status)
-        .withColumn("_json", F.expr("CASE status WHEN 'parsed' THEN file_text WHEN 'salvaged' THEN _span ELSE '[]' END"))
+        .withColumn("_json", document)
         .withColumn("objects", json_objects(F.col("_json")))
         .drop("_span", "_json")
     )

@@ -1,4 +1,4 @@
-"""CSV files that are rows of a table: splitting them into records, judging those, and inferring types.
+"""CSV files that are rows of a table: splitting them into records, checking those, and inferring types.
 
 `files` has a `file_text` column. Its other columns identify the file and are passed on to its records.
 """
@@ -22,7 +22,7 @@ INTEGER_FORM = r"^-?[0-9]{1,18}\z"
 
 
 @dataclass(frozen=True)
-class JudgedRecords:
+class CheckedRecords:
     """Records as text, each with its `record_no` from 1 and its `reasons`, which are empty if it is good.
 
     A file without records has one row in which both are null, so that it is still accounted for.
@@ -52,7 +52,7 @@ class JudgedRecords:
         )
 
     @contextmanager
-    def cached(self) -> Iterator[JudgedRecords]:
+    def cached(self) -> Iterator[CheckedRecords]:
         """Parse only once for all the writes of a block. What a lost executor held is parsed again."""
         self.rows.persist()
         try:
@@ -61,15 +61,16 @@ class JudgedRecords:
             self.rows.unpersist()
 
 
-def judged_records(files: DataFrame, declared: DeclaredSchema) -> JudgedRecords:
-    """Bind the fields of every record after the header to `declared` by position, and judge them."""
+def checked_records(files: DataFrame, declared: DeclaredSchema) -> CheckedRecords:
+    """Bind the fields of every record after the header to `declared` by position, and check them."""
     file_columns = _file_columns(files)
     split = files.withColumn("_records", csv_records(F.col("file_text"))).selectExpr(
         *file_columns, "posexplode_outer(slice(_records, 2, array_size(_records))) AS (_position, record_text)"
     )
     # Yielding the fields from a generator stops Catalyst from copying the parser into every filter above.
     fields = split.withColumn("_fields", F.explode(F.array(csv_fields(F.col("record_text")))))
-    texts = fields.selectExpr("*", *(f"get(_fields, {n}) AS {identifier(name)}" for n, name in enumerate(declared.names)))
+    by_position = [f"get(_fields, {n}) AS {identifier(name)}" for n, name in enumerate(declared.names)]
+    texts = fields.selectExpr("*", *by_position)
     is_complete = F.array_size("_fields") == len(declared.names)
     verdict = F.when(is_complete, reasons(texts, declared)).when(~is_complete, WRONG_FIELD_COUNT)
     rows = texts.withColumn(REASONS, verdict).select(
@@ -79,7 +80,7 @@ def judged_records(files: DataFrame, declared: DeclaredSchema) -> JudgedRecords:
         *declared.names,
         REASONS,
     )
-    return JudgedRecords(rows, file_columns, declared)
+    return CheckedRecords(rows, file_columns, declared)
 
 
 def inferred_columns(files: DataFrame) -> DataFrame:

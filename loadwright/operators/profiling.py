@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -77,12 +77,12 @@ def key_duplicates(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def orphans(children: Mapping[str, DataFrame], parent: DataFrame, key: str) -> DataFrame:
+def orphans(tables: Mapping[str, DataFrame], parent: str, children: Sequence[str], key: str) -> DataFrame:
     """Per `child_table`, what an inner join to `parent` would drop on either side.
 
     All tables are counted per key in one aggregate. There is no join for a hot key to skew or multiply.
     """
-    sides = [*children.values(), parent]
+    sides = [tables[name] for name in (*children, parent)]
     keys = stacked(rows.selectExpr(f"{identifier(key)} AS key", f"{n} AS side") for n, rows in enumerate(sides))
     per_key = keys.groupBy("key").agg(
         F.expr(f"bool_or(side = {len(children)}) AS in_parent"),
@@ -91,6 +91,7 @@ def orphans(children: Mapping[str, DataFrame], parent: DataFrame, key: str) -> D
     findings = [
         f"""struct(
             {literal(name)} AS child_table,
+            {literal(parent)} AS parent_table,
             coalesce(sum(rows_{n}), 0) AS child_rows,
             coalesce(sum(rows_{n}) FILTER (WHERE key IS NULL), 0) AS null_key_rows,
             coalesce(sum(rows_{n}) FILTER (WHERE key IS NOT NULL AND NOT in_parent), 0) AS orphan_rows,

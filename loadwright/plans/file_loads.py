@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from loadwright.operators.csv_records import JudgedRecords
+from loadwright.operators.csv_records import CheckedRecords
 from loadwright.operators.skew import lookup_join
 from loadwright.operators.versions import first_per_key
 from loadwright.plans.loads import LoadReport
@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 
 def load_skipping_errors(
-    records: JudgedRecords, file_key: str, target: Target, quarantine: Target, load_id: str | None = None
+    records: CheckedRecords, file_key: str, target: Target, quarantine: Target, load_id: str | None = None
 ) -> LoadReport:
     """Append the good records with their `file_key` to `target`, and the bad ones to `quarantine`."""
     with records.cached():
@@ -25,7 +25,7 @@ def load_skipping_errors(
 
 
 def load_whole_files(
-    records: JudgedRecords, file_key: str, target: Target, aborted_files: Target, load_id: str | None = None
+    records: CheckedRecords, file_key: str, target: Target, aborted_files: Target, load_id: str | None = None
 ) -> None:
     """Append the files that have no bad record to `target`, and the first bad one of each other file."""
     with records.cached():

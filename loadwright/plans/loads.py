@@ -95,5 +95,5 @@ def _audited_insert(
     loaded = target.insert(rename_columns(rows, target.schema().fieldNames()), load_id)
     after = target.count()
     if after != before + loaded:
-        log.warning("%s went from %d to %d rows with a load of %d: a retry, or another writer", target, before, after, loaded)
+        log.warning("%s grew by %d rows instead of %d: a retry, or another writer", target, after - before, loaded)
     return before, loaded, after

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import logging
+import os
 import uuid
 
 import pytest
@@ -13,13 +14,10 @@ from tests.odd_rows import TABLES, write_odd_source
 from tests.support import data_dir, write_source
 
 
-def pytest_addoption(parser):
-    parser.addoption("--thorough", action="store_true", help="also run every job on sf0.01 and on empty tables")
-
-
 def pytest_generate_tests(metafunc):
+    """Jobs run on the odd rows; with TEST_THOROUGH set, on the sample tables and on empty ones as well."""
     if "any_source" in metafunc.fixturenames:
-        kinds = ["odd", "sample", "empty"] if metafunc.config.getoption("thorough", False) else ["odd"]
+        kinds = ["odd", "sample", "empty"] if os.environ.get("TEST_THOROUGH") else ["odd"]
         metafunc.parametrize("any_source", kinds, indirect=True)
 
 

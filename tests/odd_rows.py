@@ -130,7 +130,8 @@ def _events() -> list[dict]:
 def _landings() -> list[dict]:
     texts = [*(("retail", text) for text in CSV_TEXTS), *(("sample", text) for text in REPLY_TEXTS), ("other", "é")]
     return [
-        dict(file_id=-1 - n, feed=feed, file_path=f"odd{n // 2}.GZ", landed_at=(MIDDLE, EARLY)[n % 3 == 0], file_text=text)
+        dict(file_id=-1 - n, feed=feed, file_path=f"odd{n // 2}.GZ", file_text=text)
+        | dict(landed_at=MIDDLE if n % 3 else EARLY)
         for n, (feed, text) in enumerate(texts)
     ]
 
@@ -145,6 +146,8 @@ def _with_texts(key: str, column: str, **fixed: object) -> list[dict]:
 
 _DOUBLES = [None, NAN, INFINITY, -INFINITY, 1.005, -2.675, 2.5, 1e13, 9999999999999.99, 3e9]
 _AMOUNTS = [None, *map(Decimal, ["12.50", "-12.50", "0.00", "0.49", "1000.01"])]
+_PAYMENTS = [dict(payment_id=f"p{n}", order_id=f"o{n // 5}", payment_amount=_AMOUNTS[n % 6]) for n in range(18)]
+_TRUCK_TICKETS = [dict(ticket_no=-n, site_cd=("hot", "None", None)[n % 3]) for n in range(1, 10)]
 
 ODD_ROWS = {
     "crm_customers": _customers(),
@@ -154,13 +157,12 @@ ODD_ROWS = {
         + [dict(order_id=f"d{n}", customer_id=f"d{n}", order_date=day) for n, day in enumerate(AWKWARD_DATES)]
     ),
     "order_items": 2 * _with_texts("order_item_id", "product_name", order_id="o1", quantity=2**31 - 1),
-    "customer_payments": 2
-    * _stored_in_turn([dict(payment_id=f"p{n}", order_id=f"o{n // 5}", payment_amount=_AMOUNTS[n % 6]) for n in range(18)]),
+    "customer_payments": 2 * _stored_in_turn(_PAYMENTS),
     "support_tickets": 2 * _with_texts("ticket_id", "description", customer_id=""),
     "raw_retail_sales": 2 * _sales(),
     "landed_files": _landings(),
     "customer_rcp": 2 * _routes(),
-    "truck_tickets": 2 * _stored_in_turn([dict(ticket_no=-n, site_cd=("hot", "None", None)[n % 3]) for n in range(1, 10)]),
+    "truck_tickets": 2 * _stored_in_turn(_TRUCK_TICKETS),
     "catalog_assets": _assets(),
     "change_events": _events(),
     "orders": [dict(o_orderkey=-1 - n, o_totalprice=price, o_orderstatus="") for n, price in enumerate(_DOUBLES)],

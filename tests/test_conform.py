@@ -11,7 +11,7 @@ from loadwright.errors import SchemaError
 from loadwright.functions.conversions import NULL_TOKENS, Conversion
 from loadwright.operators.columns import normalize_nulls, project_columns, stringify_columns
 from loadwright.operators.conform import DeclaredSchema, conform_strictly
-from loadwright.operators.csv_records import judged_records
+from loadwright.operators.csv_records import checked_records
 from loadwright.session import scoped_settings
 from tests.support import frame, rows_of
 
@@ -57,7 +57,7 @@ def test_a_bad_record_does_not_affect_its_neighbours(spark):
         '2",2024-01-02,3.0,1',
         "i,2024-01-02,1,1,1",
     ]
-    records = judged_records(frame(spark, "file int, file_text string", [(1, "\n".join(lines))]), DECLARED)
+    records = checked_records(frame(spark, "file int, file_text string", [(1, "\n".join(lines))]), DECLARED)
     assert rows_of(records.good()) == [
         ('2"', DAY, 3, Decimal("1.00")),
         ("a", DAY, 3, Decimal("9.99")),
@@ -94,6 +94,7 @@ def test_disguised_nulls_become_null(spark):
 
 
 def test_values_as_report_text(spark):
-    rows = frame(spark, "flag boolean, at timestamp_ntz", [(True, datetime(2025, 3, 9, 2, 30, 0, 120000)), (None, None)])
+    moment = datetime(2025, 3, 9, 2, 30, 0, 120000)
+    rows = frame(spark, "flag boolean, at timestamp_ntz", [(True, moment), (None, None)])
     assert rows_of(stringify_columns(rows)) == [("None", "None"), ("True", "2025-03-09 02:30:00.120000")]
     assert rows_of(stringify_columns(rows, null_text=None))[0] == (None, None)

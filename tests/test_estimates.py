@@ -85,7 +85,8 @@ def test_sketches_hold_beyond_their_exact_range(spark):
 
 
 def test_the_preview_draws_up_to_five_true_rows_of_every_store(spark, any_source):
-    source = Counter(query(any_source, f"SELECT store_id, {', '.join(estimates.PREVIEW_COLUMNS)} FROM raw_retail_sales"))
+    columns = ", ".join(estimates.PREVIEW_COLUMNS)
+    source = Counter(query(any_source, f"SELECT store_id, {columns} FROM raw_retail_sales"))
     sizes = Counter(row[0] for row in source.elements())
     picks = estimates.stratified_preview_sample(spark, any_source).collect()
     assert Counter((pick[0], *pick[3:]) for pick in picks) <= source

@@ -87,12 +87,14 @@ def test_the_longest_path_outweighs_shortcuts(spark):
 
 def test_components_of_a_sparse_graph(spark):
     edges = random_edges(2, 120, 80)
-    assert groups_of(connected_components(as_edges(spark, edges))) == mutual_groups(edges + [edge[::-1] for edge in edges])
+    both_ways = edges + [edge[::-1] for edge in edges]
+    assert groups_of(connected_components(as_edges(spark, edges))) == mutual_groups(both_ways)
 
 
 def test_components_of_a_very_long_chain_and_a_star(spark):
     edges = chain(0, 2000) + [(3000, n) for n in range(3000, 4000)] + [(5000, 5000)]
-    assert groups_of(connected_components(as_edges(spark, edges))) == {frozenset(range(2001)), frozenset(range(3000, 4000))}
+    expected = {frozenset(range(2001)), frozenset(range(3000, 4000))}
+    assert groups_of(connected_components(as_edges(spark, edges))) == expected
 
 
 @pytest.mark.parametrize(

@@ -45,7 +45,8 @@ def test_a_pushed_event_becomes_a_report(spark, tmp_path):
     event = tmp_path / "push.json"
     event.write_text(json.dumps({"event_id": 1, "commits": [{"modified": ["dags/a.py", "b.py"]}]}, indent=2))
     source = write_source(tmp_path / "source", catalog_assets=assets)
-    assert rows_of(impact_report(spark, source, events_json=str(event), base_url="http://q.example")) == [(1, EXPECTED_REPORT)]
+    reports = impact_report(spark, source, events_json=str(event), base_url="http://q.example")
+    assert rows_of(reports) == [(1, EXPECTED_REPORT)]
 
 
 def test_a_missing_catalog_is_an_error_and_not_an_empty_report(spark, tmp_path):
@@ -57,7 +58,7 @@ def test_a_missing_catalog_is_an_error_and_not_an_empty_report(spark, tmp_path):
     ("base_url", "link"),
     [
         ("https://q.example:8443/a/b?org=1#top", "https://q.example:8443/observe/pipeline/task/null/run?org=1#top"),
-        *((unusable, "#") for unusable in (None, "", "q.example/home", "https://", "https://q.example:port", "http://a b")),
+        *((unusable, "#") for unusable in (None, "", "q.example/home", "https://", "https://q:port", "http://a b")),
     ],
 )
 def test_a_link_replaces_only_the_path_of_a_usable_address(spark, base_url, link):
@@ -89,7 +90,7 @@ models:
 """
 
 
-@pytest.mark.parametrize(("path", "text"), [("orders.sql", TABLE_DEFINITION), ("orders.yml", MODEL_FILE)], ids=["sql", "yml"])
+@pytest.mark.parametrize(("path", "text"), [("a.sql", TABLE_DEFINITION), ("a.yml", MODEL_FILE)], ids=["sql", "yml"])
 def test_columns_are_read_from_definitions(spark, path, text):
     found = spark.range(1).select(F.inline(declared_columns(F.lit(path), F.lit(text))))
     assert rows_of(found) == [("amount", "decimal(10, 2)"), ("id", "bigint"), ("note", "varchar(50)")]
@@ -97,11 +98,15 @@ def test_columns_are_read_from_definitions(spark, path, text):
 
 def test_changed_columns_are_followed_through_renames_and_cycles(spark, tmp_path):
     edits = [
-        (1, "t.sql", "t", "CREATE TABLE t (a int, b int, same decimal(5,2))", "create table t (a text, c int, SAME DECIMAL(5, 2))"),
+        (
+            *(1, "t.sql", "t"),
+            "CREATE TABLE t (a int, b int, same decimal(5,2))",
+            "create table t (a text, c int, SAME DECIMAL(5, 2))",
+        ),
         (2, "u.sql", "u", "CREATE TABLE u (z date)", None),
         (3, "notes.md", "t", "CREATE TABLE t (a int)", None),
     ]
-    links = [("t", "A", "u", "x"), ("u", "x", "v", "y"), ("v", "y", "u", "x"), ("t", "same", "u", "s"), ("t", "b", "v", "y")]
+    links = [tuple(link.split()) for link in ("t A u x", "u x v y", "v y u x", "t same u s", "t b v y")]
     edit_columns = "event_id int, file_path string, asset_id string, text_before string, text_after string"
     frame(spark, edit_columns, edits).write.parquet(f"{tmp_path}/definition_edits.parquet")
     link_columns = "src_asset_id string, src_column string, dst_asset_id string, dst_column string"

@@ -29,12 +29,14 @@ def test_issue_types_are_learned_from_training_tickets_only(spark, sample_source
     predictions = ticket_issue_classifier(spark, sample_source, warehouse.root.path)
     assert held_out_accuracy(predictions, "known_issue", "predicted_issue") >= 0.8
     predicted = rows_of(predictions, "ticket_id", "predicted_issue")
-    assert [row[:1] for row in predicted] == query(sample_source, "SELECT DISTINCT ticket_id FROM support_tickets ORDER BY 1")
+    ticket_ids = query(sample_source, "SELECT DISTINCT ticket_id FROM support_tickets ORDER BY 1")
+    assert [row[:1] for row in predicted] == ticket_ids
     assert {issue for _, issue in predicted} == set(ISSUE_TYPES)
 
     relabelled = F.expr("if(inserted_at < TIMESTAMP_NTZ '2025-09-01', issue_type, 'Other')")
     tickets = read_table(spark, sample_source, "support_tickets")
-    tickets = tickets.withColumns({"issue_type": relabelled, "description": F.translate("description", "aeiou", "AEIOU")})
+    recased = F.translate("description", "aeiou", "AEIOU")
+    tickets = tickets.withColumns({"issue_type": relabelled, "description": recased})
     tickets.write.parquet(f"{tmp_path}/support_tickets.parquet")
     for train in (False, True):
         again = ticket_issue_classifier(spark, str(tmp_path), warehouse.root.path, train=train)
@@ -42,7 +44,10 @@ def test_issue_types_are_learned_from_training_tickets_only(spark, sample_source
 
 
 def test_one_wordless_training_ticket_is_enough_and_none_gives_null(spark, tmp_path):
-    unseen = [dict(ticket_id="a", issue_type="billing", inserted_at=EARLY), dict(ticket_id="b", issue_type="Other", inserted_at=LATE)]
+    unseen = [
+        dict(ticket_id="a", issue_type="billing", inserted_at=EARLY),
+        dict(ticket_id="b", issue_type="Other", inserted_at=LATE),
+    ]
     untrained = ticket_issue_classifier(spark, write_source(tmp_path / "none", support_tickets=unseen))
     assert rows_of(untrained) == [("a", "unlabelled", None, None), ("b", "test", "Other", None)]
     lone = dict(ticket_id="c", issue_type="Billing", inserted_at=EARLY)
@@ -53,11 +58,13 @@ def test_one_wordless_training_ticket_is_enough_and_none_gives_null(spark, tmp_p
 def test_categories_are_learned_from_names_and_never_overwritten(spark, sample_source, warehouse):
     products = retail_category_imputation(spark, sample_source, warehouse.root.path)
     assert held_out_accuracy(products, "known_category", "predicted_category") >= 0.8
-    assert_same_as_sql(products.select("product_name", "known_category", "missing_rows", "split"), sample_source, KNOWN_CATEGORIES)
+    known = products.select("product_name", "known_category", "missing_rows", "split")
+    assert_same_as_sql(known, sample_source, KNOWN_CATEGORIES)
 
     filled = warehouse.table("retail_sales_categorised").read()
     as_given = filled.withColumn("category", F.expr("if(category_source = 'given', category, NULL)"))
-    assert_same_as_sql(as_given.drop("category_source"), sample_source, f"SELECT * EXCLUDE (sale_month) FROM ({TYPED_SALES})")
+    unfilled = f"SELECT * EXCLUDE (sale_month) FROM ({TYPED_SALES})"
+    assert_same_as_sql(as_given.drop("category_source"), sample_source, unfilled)
     assert filled.where("category IS NULL AND product_name IS NOT NULL").isEmpty()
     assert {"known", "predicted"} < {source for (source,) in rows_of(filled, "category_source")}
 
@@ -68,22 +75,25 @@ def test_volume_bounds_follow_the_weekly_pattern(spark, sample_source, warehouse
     assert mean(day.passed for day in of_2025) >= 0.85
     assert median(abs(day.expected_rows - day.actual_rows) / max(day.actual_rows, 1) for day in of_2025) <= 0.12
     assert not max(of_2025, key=lambda day: day.actual_rows).passed
-    assert sorted(learned_volume_thresholds(spark, sample_source, warehouse.root.path, train=False).collect()) == sorted(days)
+    from_stored_bounds = learned_volume_thresholds(spark, sample_source, warehouse.root.path, train=False)
+    assert sorted(from_stored_bounds.collect()) == sorted(days)
 
 
 def test_every_day_is_gated_within_sane_bounds(spark, any_source):
-    volumes = dict(query(any_source, "SELECT inserted_at::DATE AS day, count(*) FROM raw_retail_sales WHERE day >= '2025-10-01' GROUP BY 1"))
+    per_day = "SELECT inserted_at::DATE AS day, count(*) FROM raw_retail_sales WHERE day >= '2025-10-01' GROUP BY 1"
+    volumes = dict(query(any_source, per_day))
     quarter = [date(2025, 10, 1) + timedelta(days=n) for n in range(92)]
     days = learned_volume_thresholds(spark, any_source).collect()
     assert sorted(day[:2] for day in days) == sorted((dict.fromkeys(quarter, 0) | volumes).items())
     for day in days:
-        assert 0 <= day.expected_rows / 2 <= day.lower_bound <= day.expected_rows <= day.upper_bound <= 2 * day.expected_rows
+        assert 0 <= day.expected_rows / 2 <= day.lower_bound <= day.expected_rows
+        assert day.expected_rows <= day.upper_bound <= 2 * day.expected_rows
         assert day.passed == (day.lower_bound <= day.actual_rows <= day.upper_bound)
 
 
 def test_floods_and_outages_fail_without_moving_their_own_bounds(spark, tmp_path):
     history = [dict(inserted_at=datetime(2025, 9, 30, 23, 59) - timedelta(days=n)) for n in range(60)] * 10
-    later = [dict(inserted_at=datetime(2025, 10, day)) for day, rows in {1: 500, 2: 10, 3: 2}.items() for _ in range(rows)]
+    later = [dict(inserted_at=datetime(2025, 10, day)) for day in [1] * 500 + [2] * 10 + [3] * 2]
     calm = learned_volume_thresholds(spark, write_source(tmp_path / "calm", raw_retail_sales=history))
     eventful = learned_volume_thresholds(spark, write_source(tmp_path / "eventful", raw_retail_sales=history + later))
     assert rows_of(eventful.where("passed"), "load_date") == [(date(2025, 10, 2),)]
@@ -100,7 +110,8 @@ def test_every_column_gets_one_tag(spark, any_source):
 def test_columns_with_meaningless_names_are_tagged_by_their_values(spark, sample_source, odd_source):
     tables = read_tables(spark, sample_source, ["crm_customers", "customer_addresses", "raw_retail_sales"])
     unseen = read_tables(spark, odd_source, ["crm_customers", "customer_addresses", "customer_payments"])
-    tables["people"] = unseen["crm_customers"].where("length(customer_id) = 36").select("email", "phone_number", "last_name").toDF("a", "b", "c")
+    people = unseen["crm_customers"].where("length(customer_id) = 36")
+    tables["people"] = people.select("email", "phone_number", "last_name").toDF("a", "b", "c")
     tables["places"] = unseen["customer_addresses"].select("street", "postal_code").toDF("d", "e")
     tables["money"] = unseen["customer_payments"].select("payment_date", "inserted_at").toDF("f", "g")
     tags = semantic_tags(tables).where("length(column_name) = 1")

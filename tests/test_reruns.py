@@ -140,11 +140,13 @@ def test_named_gzipped_files_load_like_landed_ones(spark, warehouse, tmp_path):
     assert find_compressed(list_files(spark, str(stage)), "dirty.csv").endswith("/stage/dirty.csv.gz")
 
     named = dict(files=["clean.csv.gz", "dirty.csv.gz"])
-    assert rows_of(staged_load_skip_errors(spark, stage, warehouse.root.path, **named), "sales_region") == [("West",)] * 2
+    loaded = staged_load_skip_errors(spark, stage, warehouse.root.path, **named)
+    assert rows_of(loaded, "sales_region") == [("West",)] * 2
     assert rows_of(warehouse.quarantine("staged_sales").read(), "record_text") == [("bad",), ("worse",)]
     assert staged_load_strict(spark, stage, warehouse.root.path, **named).count() == 1
     (aborted,) = warehouse.quarantine("aborted_files").read().collect()
-    assert (Path(aborted.file_path).name, aborted.record_no, aborted.reasons) == ("dirty.csv.gz", 2, "record:field_count")
+    assert aborted.file_path.endswith("/dirty.csv.gz")
+    assert (aborted.record_no, aborted.reasons) == (2, "record:field_count")
 
 
 def test_a_load_finds_its_own_compressed_file_or_fails(spark, tmp_path):
@@ -165,5 +167,6 @@ def test_a_blocked_flow_keeps_what_it_published_before(spark, odd_source, empty_
 def test_every_counted_domain_failure_is_exported(spark, odd_source, warehouse):
     counts = value_domain_checks(spark, odd_source, warehouse.root.path).where("failed_rows > 0")
     exported = warehouse.table("failed_rows").read()
-    assert rows_of(exported.groupBy("table_name", "column_name").count()) == rows_of(counts.drop("row_count", "null_rows"))
+    per_column = exported.groupBy("table_name", "column_name").count()
+    assert rows_of(per_column) == rows_of(counts.drop("row_count", "null_rows"))
     assert ("customer_orders", "o5", "total_amount", "1000.01") in rows_of(exported)

@@ -73,7 +73,8 @@ def test_a_hubs_edges_are_split_in_a_traversal(spark):
 @pytest.mark.parametrize("keys", [["key"], []], ids=["by key", "whole table"])
 def test_sliced_groups_equal_plain_windows(spark, tiny_tasks, keys):
     rows = skewed(spark, 300, "position").withColumn("value", F.expr("nullif(position % 7, 0)"))
-    value, kept, window = F.col("value"), F.expr("position NOT BETWEEN 60 AND 200"), Window.partitionBy(*keys).orderBy("position")
+    value, kept = F.col("value"), F.expr("position NOT BETWEEN 60 AND 200")
+    window = Window.partitionBy(*keys).orderBy("position")
     groups = OrderedGroups.of(rows, keys, ["position"])
     assert groups.sliced.groupBy(*keys, "_slice").count().agg(F.max("count")).first()[0] < 60
 

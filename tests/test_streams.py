@@ -69,7 +69,8 @@ def test_each_path_is_ingested_from_exactly_one_of_its_landings(spark, any_sourc
     for path, *values in result.collect():
         loaded[path][tuple(values)] += 1
 
-    landings = dict(query(any_source, "SELECT file_path, list(file_id) FROM landed_files WHERE feed = 'retail' GROUP BY 1"))
+    per_path = "SELECT file_path, list(file_id) FROM landed_files WHERE feed = 'retail' GROUP BY 1"
+    landings = dict(query(any_source, per_path))
     assert loaded.keys() <= landings.keys()
     assert all(loaded[path] in [by_landing[file_id] for file_id in ids] for path, ids in landings.items())
     assert len(warehouse.table("ingested_sales").load_ids()) == (3 if landings else 1)

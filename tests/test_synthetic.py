@@ -53,7 +53,8 @@ def test_the_population_is_valid_related_and_uniform(spark, sample_source, wareh
             assert parents <= set(column(parent, "row_id"))
             assert len(parents) == pytest.approx(0.632 * size, rel=0.07)
 
-    for kind, first in {"customers": (2024, 1), "orders": (2025, 1), "payments": (2025, 7), "tickets": (2025, 7)}.items():
+    first_months = {"customers": (2024, 1), "orders": (2025, 1), "payments": (2025, 7), "tickets": (2025, 7)}
+    for kind, first in first_months.items():
         days = column(kind, "event_date")
         assert (min(days).timetuple()[:2], max(days).timetuple()[:2]) == (first, (2025, 12))
     assert Counter(column("orders", "label")) == dict.fromkeys(domain.ORDER_STATUSES, pytest.approx(size / 4, rel=0.2))
@@ -81,7 +82,8 @@ def test_a_population_depends_on_its_seed_and_not_on_its_split(spark):
 
 def test_another_day_adds_to_the_population_and_a_retry_does_not(spark, empty_source, warehouse):
     for day in (1, 2, 2):
-        source_population(spark, empty_source, warehouse.root.path, row_counts={"customers": 3}, as_of=date(2025, 1, day))
+        options = dict(row_counts={"customers": 3}, as_of=date(2025, 1, day))
+        source_population(spark, empty_source, warehouse.root.path, **options)
     ids = rows_of(warehouse.table("crm_customers").read(), "customer_id")
     assert len(ids) == len(set(ids)) == 6
 
@@ -94,7 +96,8 @@ def test_lookalikes_resemble_the_customers_without_copying_them(spark, sample_so
     for position, name in enumerate(["customer_status", "loyalty_points", "join_date"]):
         assert largest_gap([row[name] for row in made], [row[position] for row in real]) < 0.06
 
-    taken = {value for row in query(sample_source, f"SELECT {', '.join(IDENTIFIERS)} FROM crm_customers") for value in row}
+    identifiers = query(sample_source, f"SELECT {', '.join(IDENTIFIERS)} FROM crm_customers")
+    taken = {value for row in identifiers for value in row}
     for row in made:
         assert None not in row and row.first_name and row.last_name and row.email.count("@") == 1
         assert re.search(r"x[1-9][0-9]{2}$", row.phone_number) and date.fromisoformat(row.join_date)
@@ -118,7 +121,8 @@ def test_nothing_to_learn_from_fails_without_writing(spark, empty_source, wareho
 
 
 def replies(folder, *texts):
-    landed = [dict(file_id=n, feed="sample", file_path="r", landed_at=EARLY, file_text=text) for n, text in enumerate(texts)]
+    landing = dict(feed="sample", file_path="reply.txt", landed_at=EARLY)
+    landed = [landing | dict(file_id=n, file_text=text) for n, text in enumerate(texts)]
     return write_source(folder, landed_files=landed)
 
 
@@ -129,7 +133,8 @@ def test_unusable_replies_are_set_aside_and_existing_rows_are_kept(spark, wareho
     assert rows_of(loaded, "customer_id") == [("a",)] * 2
     assert rows_of(read_inferred(spark, warehouse.stage("sample_customers").current().path), "customer_id") == [("a",)]
     set_aside = warehouse.quarantine("sample_replies").read_load("first")
-    assert rows_of(set_aside, "file_text", "reason") == [("No.", "no_json"), ("[]", "no_records"), ("[oops]", "extraction_failed")]
+    reasons = dict(rows_of(set_aside, "file_text", "reason"))
+    assert reasons == {"No.": "no_json", "[]": "no_records", "[oops]": "extraction_failed"}
 
 
 def test_replies_without_any_record_fail_without_writing(spark, warehouse, tmp_path):

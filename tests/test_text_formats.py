@@ -19,7 +19,7 @@ from loadwright.functions.json_text import is_strict_json, json_objects, member_
 from loadwright.sources.csv_files import MALFORMED_RECORD, read_inferred, read_staged
 from tests.support import frame, in_order, rows_of
 
-generated = settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+generated = settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 tricky_text = st.text(alphabet='a é,"\\\r\n\t#\'\x00😀', max_size=6)
 
 
@@ -43,7 +43,8 @@ def test_csv_text_splits_into_what_was_written(spark, records, ending, quoting):
     text = io.StringIO()
     csv.writer(text, lineterminator=ending, quoting=quoting).writerows(records)
     texts = frame(spark, "text string", [(text.getvalue(),), (text.getvalue().removesuffix(ending),)])
-    assert [row[0] for row in texts.select(F.transform(csv_records(F.col("text")), csv_fields)).collect()] == [records] * 2
+    parsed = texts.select(F.transform(csv_records(F.col("text")), csv_fields))
+    assert [row[0] for row in parsed.collect()] == [records] * 2
 
 
 def test_long_fields_and_records_do_not_overflow_the_stack(spark):
@@ -70,8 +71,8 @@ def _python_accepts(text: str) -> bool:
 )
 def test_strict_json_agrees_with_python(spark, token_lists):
     texts = {"".join(tokens) for tokens in token_lists}
-    judged = frame(spark, "text string", [(text,) for text in texts]).select("text", is_strict_json(F.col("text")))
-    assert dict(judged.collect()) == {text: _python_accepts(text) for text in texts}
+    checked = frame(spark, "text string", [(text,) for text in texts]).select("text", is_strict_json(F.col("text")))
+    assert dict(checked.collect()) == {text: _python_accepts(text) for text in texts}
 
 
 def test_json_members_keep_strings_and_numbers_apart(spark):

@@ -129,7 +129,8 @@ def test_the_route_replica_needs_all_its_columns(spark, odd_source, warehouse, t
 def test_reverse_sync_keeps_values_and_existing_rows_in_a_database(spark, odd_source, warehouse, database):
     addresses = read_table(spark, odd_source, "customer_addresses")
     warehouse.target("erp_addresses", database).append(addresses.select(addresses.columns[::-1]))
-    synced = reverse_sync(spark, odd_source, table="customer_addresses", target_table="erp_addresses", destination=database)
+    names = dict(table="customer_addresses", target_table="erp_addresses")
+    synced = reverse_sync(spark, odd_source, **names, destination=database)
     assert rows_of(synced, *addresses.columns) == rows_of(addresses.union(addresses))
 
 
