@@ -55,11 +55,10 @@ class Conversion:
 
     def violation(self, prefix: str = "") -> Column:
         """`prefix` and `too_long`, `bad_date`, `bad_number`, `overflow` or `bad_value`; null if it fits."""
-        *earlier, last = self._tests().items() or [("", "")]
-        reason = literal(prefix + last[0])
-        for name, test in reversed(earlier):
-            reason = f"if({test}, {literal(prefix + name)}, {reason})"
-        return F.expr(f"if({self._misfit()}, {reason}, NULL)")
+        reason = None
+        for name, test in reversed(self._tests().items()):
+            reason = f"if({test}, {literal(prefix + name)}, {reason})" if reason else literal(prefix + name)
+        return F.expr(f"if({self._misfit()}, {reason}, NULL)" if reason else "string(NULL)")
 
     def unchecked(self) -> Column:
         """The converted value, for rows that are already known to fit."""

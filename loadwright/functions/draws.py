@@ -41,6 +41,14 @@ class Draws:
         index = self._integer(topic, 0, len(options) - 1)
         return F.expr(f"array({', '.join(map(literal, options))})[int({index})]")
 
+    def letters(self, topic: str, alphabets: Sequence[str]) -> Column:
+        """Text with one character from each of the `alphabets` in turn."""
+        picks = [
+            f"substr({literal(alphabet)}, int({self._integer(f'{topic} {n}', 1, len(alphabet))}), 1)"
+            for n, alphabet in enumerate(alphabets)
+        ]
+        return F.expr(" || ".join(picks))
+
     def day_within(self, topic: str, months: int, as_of: date) -> Column:
         """A day of the `months` months that end with `as_of`."""
         last = f"DATE '{as_of.isoformat()}'"

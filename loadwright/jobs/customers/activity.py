@@ -11,6 +11,7 @@ from loadwright.jobs.customers.domain import ATTRIBUTES, UNRESOLVED_STATUSES
 from loadwright.jobs.customers.versions import current_customers, customer_rows
 from loadwright.scratch import snapshot
 from loadwright.sources.tables import read_tables
+from loadwright.streaming.dedup import first_arrivals
 from loadwright.streaming.runner import Flow, StreamJob
 from loadwright.warehouse import Warehouse
 
@@ -79,7 +80,7 @@ def stream_customer_tickets(
     warehouse = Warehouse(spark, warehouse_dir)
     job = StreamJob(warehouse, "enriched_tickets", every)
     target, unknown = warehouse.table("enriched_tickets"), warehouse.quarantine("tickets_without_customer")
-    tickets = job.read_table(source_dir, "support_tickets", TICKET_COLUMNS).dropDuplicates(["ticket_id"])
+    tickets = first_arrivals(job.read_table(source_dir, "support_tickets", TICKET_COLUMNS), ["ticket_id"])
     customers = snapshot(current_customers(customer_rows(spark, source_dir)))
 
     def enrich(batch: DataFrame, load_id: str) -> None:

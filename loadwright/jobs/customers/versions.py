@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from loadwright.jobs.customers.domain import ATTRIBUTES
 from loadwright.operators.batches import time_batches, wall_clock
 from loadwright.operators.columns import project_columns
-from loadwright.operators.skew import lookup_join
 from loadwright.operators.versions import latest_per_key, version_history
+from loadwright.scratch import snapshot, temporary_scratch
 from loadwright.sources.tables import read_table
 from loadwright.warehouse import Warehouse
 
@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 # The latest row wins; among rows of one instant, the greatest.
 VERSION_ORDER = ("inserted_at", *ATTRIBUTES)
+SIGHTING = ("customer_id", "inserted_at")
 YEAR_ENDS = (datetime(2025, 1, 1),)
 LAST_FULL_EXTRACT = datetime(2025, 7, 1)
 
@@ -69,14 +70,17 @@ def merge_history(batch: DataFrame, warehouse: Warehouse) -> None:
     matter again. So all sightings are kept in a table of their own, and extracts may come in any order.
     """
     sightings, history = warehouse.table("customer_sightings"), warehouse.table("customer_history")
-    identified = batch.where("customer_id IS NOT NULL")
-    sightings.append_missing(identified.distinct())
+    identified = batch.where("customer_id IS NOT NULL").distinct()
     if not history.exists():
-        history.replace(version_history(sightings.read(), "customer_id", "inserted_at"))
+        sightings.append(identified)
+        history.replace(version_history(sightings.read(), *SIGHTING))
         return
-    mentioned = identified.select("customer_id").distinct()
-    revised = version_history(lookup_join(sightings.read(), mentioned, ["customer_id"]), "customer_id", "inserted_at")
-    history.replace(lookup_join(history.read(), mentioned, ["customer_id"], "left_anti").unionByName(revised))
+    with temporary_scratch():
+        ids = snapshot(identified.select("customer_id").distinct())
+        mentioned = F.broadcast(ids.rows) if ids.fits_broadcast() else ids.rows
+        sightings.append(identified.subtract(sightings.read().join(mentioned, "customer_id", "left_semi")))
+        revised = version_history(sightings.read().join(mentioned, "customer_id", "left_semi"), *SIGHTING)
+        history.replace(history.read().join(mentioned, "customer_id", "left_anti").unionByName(revised))
 
 
 def customer_upsert(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from loadwright.functions.amounts import total
 from loadwright.jobs.erp.extracts import business_partners, sales_order_items, sales_orders
 from loadwright.operators.conform import DeclaredSchema
-from loadwright.operators.partitioning import broadcast_if_tiny
 from loadwright.operators.skew import salted_join
 from loadwright.plans.loads import staged_append
 from loadwright.warehouse import Warehouse
@@ -46,7 +45,7 @@ def sales_business(orders: DataFrame, items: DataFrame, partners: DataFrame) ->
     orders, items = orders.withColumnsRenamed(ORDER_ALIASES), items.withColumnsRenamed(ITEM_ALIASES)
     partners = partners.withColumnsRenamed(PARTNER_ALIASES)
     headers = salted_join(orders, partners.withColumn("partnerid", F.col("businesspartner_id")), "partnerid", "left")
-    wide = salted_join(items, broadcast_if_tiny(headers, orders, partners), "salesorderid")
+    wide = salted_join(items, headers, "salesorderid", lookup_scans=[orders, partners])
     return wide.select(*orders.columns, *items.drop("salesorderid").columns, *partners.columns)
 
 

@@ -20,6 +20,7 @@ from loadwright.operators.partitioning import fill_cores
 from loadwright.operators.skew import lookup_join, spread_join
 from loadwright.operators.versions import first_per_key
 from loadwright.scratch import snapshot
+from loadwright.streaming.dedup import first_arrivals
 from loadwright.streaming.runner import Flow, StreamJob
 from loadwright.warehouse import Warehouse
 
@@ -183,12 +184,12 @@ def stream_change_impacts(
     job, target = StreamJob(warehouse, "change_impacts", every), warehouse.table("live_impact_counts")
     jobs = scheduled_jobs(assets)
     counts = snapshot(stem_counts(jobs, stem_impacts(jobs, assets, base_url=None)))
-    stems = changed_stems(job.read_table(source_dir, EVENTS_TABLE, EVENT_COLUMNS))
+    events = first_arrivals(job.read_table(source_dir, EVENTS_TABLE, EVENT_COLUMNS), ["event_id"])
 
     def counted(batch: DataFrame) -> DataFrame:
-        return batch.join(counts.rows, "stem").select("event_id", *counts.rows.columns)
+        return changed_stems(batch).join(counts.rows, "stem").select("event_id", *counts.rows.columns)
 
-    target.create_if_missing(counted(stems).schema)
-    job.run(Flow("events", stems, job.rereading(lambda batch, load_id: target.insert(counted(batch), load_id))))
+    target.create_if_missing(counted(events).schema)
+    job.run(Flow("events", events, job.rereading(lambda batch, load_id: target.insert(counted(batch), load_id))))
     counts.discard()
     return target.read()

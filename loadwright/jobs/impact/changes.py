@@ -45,7 +45,7 @@ def changed_paths(events: DataFrame) -> DataFrame:
 
 
 def changed_stems(events: DataFrame) -> DataFrame:
-    """Each `event_id` with each distinct job file `stem` that it touches. Works on a stream too."""
+    """Each `event_id` with each distinct job file `stem` that it touches."""
     return changed_paths(events).select("event_id", "stem").where("stem IS NOT NULL").distinct()
 
 

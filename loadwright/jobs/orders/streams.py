@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.jobs.orders.combinations import ORDER_TABLES, combination_schema, declared_columns, new_combinations
+from loadwright.streaming.dedup import first_arrivals
 from loadwright.streaming.runner import Flow, StreamJob
 from loadwright.warehouse import Warehouse
 
@@ -20,7 +21,7 @@ def stream_payment_dedup(
     job, target = StreamJob(warehouse, "payments", every), warehouse.table("payments")
     columns = f"{declared_columns('customer_payments')}, inserted_at timestamp_ntz"
     payments = job.read_table(source_dir, "customer_payments", columns)
-    job.run(job.appending("payments", payments.dropDuplicates(["payment_id"]), target))
+    job.run(job.appending("payments", first_arrivals(payments, ["payment_id"]), target))
     return target.read()
 
 
@@ -51,5 +52,5 @@ def stream_order_payments(
         target.insert(new_combinations(sources), load_id)
 
     target.create_if_missing(combination_schema())
-    job.run(Flow("pieces", arrivals.dropDuplicates(["source_table", "source_id"]), combine))
+    job.run(Flow("pieces", first_arrivals(arrivals, ["source_table", "source_id"]), combine))
     return target.read()

@@ -23,6 +23,7 @@ from loadwright.operators.csv_records import checked_records
 from loadwright.operators.ordering import OrderedGroups
 from loadwright.plans.file_loads import load_skipping_errors, load_whole_files
 from loadwright.sources.csv_files import as_landings
+from loadwright.streaming.dedup import first_arrivals
 from loadwright.streaming.runner import Flow, StreamJob
 from loadwright.warehouse import Warehouse
 
@@ -97,7 +98,7 @@ def stream_ingest_new_files(
         landings = as_landings(job.read_texts(source_dir, pattern))
     else:
         landings = of_feed(job.read_table(source_dir, LANDINGS_TABLE, LANDINGS_COLUMNS), "retail")
-        landings = landings.dropDuplicates(["file_path"])
+        landings = first_arrivals(landings, ["file_path"])
 
     def load(batch: DataFrame, load_id: str) -> None:
         records = checked_records(batch, RETAIL_SALES)

@@ -17,7 +17,7 @@ from loadwright.jobs.customers import domain
 from loadwright.jobs.synthetic.values import email_address, phone_number, proper_name, word
 from loadwright.operators.batches import wall_clock
 from loadwright.operators.profiling import per_table
-from loadwright.session import concurrently, rows_per_task
+from loadwright.session import concurrently, rows_per_task, shuffle_width
 from loadwright.sources.jdbc import Database
 from loadwright.sources.tables import read_table
 from loadwright.warehouse import Warehouse
@@ -55,8 +55,8 @@ TICKET_COMPLAINTS = ("does not work.", "is wrong.", "is late.", "cannot be found
 
 
 def row_numbers(spark: SparkSession, count: int) -> DataFrame:
-    """`id` from 0 to `count` - 1, in tasks of bounded size."""
-    return spark.range(count, numPartitions=count // rows_per_task(spark) + 1)
+    """`id` from 0 to `count` - 1, in as many tasks as are worth having and the cluster can use."""
+    return spark.range(count, numPartitions=min(count // rows_per_task(spark) + 1, shuffle_width(spark)))
 
 
 @dataclass(frozen=True)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from loadwright.functions.draws import Draws
 from loadwright.jobs.customers.domain import PHONE_EXTENSION
 
-SYLLABLES = tuple(consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou")
+SYLLABLE = ("bdfgklmnprstvz", "aeiou")
 
 
 def word(draws: Draws, topic: str, syllables: int = 3) -> Column:
     """A pronounceable word in lower case."""
-    return F.concat(*(draws.choice(f"{topic} {n}", SYLLABLES) for n in range(syllables)))
+    return draws.letters(topic, SYLLABLE * syllables)
 
 
 def proper_name(draws: Draws, topic: str, syllables: int = 3) -> Column:

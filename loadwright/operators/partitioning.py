@@ -29,11 +29,12 @@ def fill_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if tasks else scan
 
 
-def broadcast_if_tiny(rows: DataFrame, *scans: DataFrame) -> DataFrame:
-    """Mark `rows` for broadcast if they, or the `scans` that bound them, are smaller than one split.
-
-    Left to itself, Spark broadcasts whichever side it estimates to be smaller. That is the wrong one when
-    the other is joined many times, or is a join's result, whose size it estimates as a product.
-    """
-    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return F.broadcast(rows) if allowed and sum(map(estimated_bytes, scans or [rows])) < MIN_SPLIT_BYTES else rows
+def is_tiny(*scans: DataFrame) -> bool:
+    """Whether the scans together are smaller than one split, in a session that allows broadcasts."""
+    allowed = scans[0].sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return allowed and sum(map(estimated_bytes, scans)) < MIN_SPLIT_BYTES
+
+
+def broadcast_if_tiny(scan: DataFrame) -> DataFrame:
+    """For a table that one plan joins many times. Spark itself would broadcast each smaller partner anew."""
+    return F.broadcast(scan) if is_tiny(scan) else scan

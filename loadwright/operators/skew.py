@@ -13,25 +13,57 @@ on one key nor on a join to an aggregate. Hence three joins:
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loadwright.operators.partitioning import estimated_bytes, tasks_to_fill_cores
+from loadwright.operators.partitioning import estimated_bytes, is_tiny, tasks_to_fill_cores
 from loadwright.session import rows_per_task, shuffle_width
 
 LANE = "lane"
 # Distinct rows take at least this much room in a file, so smaller inputs need not be searched for hot groups.
 MIN_BYTES_PER_ROW = 2
 # Lanes are hashed to tasks, so it takes several per task for them to even out.
-CELLS_PER_TASK = 4
+LANES_PER_TASK = 4
+
+
+@dataclass(frozen=True)
+class _HotKeys:
+    """The keys whose work exceeds `limit` rows: each one's rows per side, by the key's fingerprint."""
+
+    side_rows: Mapping[int, Sequence[int]]
+    limit: float
+
+    @classmethod
+    def among(cls, keys: DataFrame) -> _HotKeys | None:
+        """Pick them from per-key counts. The limit is a share of the total, which bounds their number."""
+        spark = keys.sparkSession
+        floor, lanes, observed = rows_per_task(spark), LANES_PER_TASK * shuffle_width(spark), Observation()
+        weighed = keys.observe(observed, F.sum("joined_rows").alias("total")).where(F.col("joined_rows") > floor)
+        heaviest = weighed.orderBy(F.desc("joined_rows")).limit(lanes).collect()
+        limit = max(floor, observed.get["total"] / lanes) if heaviest else floor
+        hot = {key.fingerprint: key.side_rows for key in heaviest if key.joined_rows > limit}
+        return cls(hot, limit) if hot else None
+
+    def spread(self, sides: Sequence[DataFrame], key: str) -> list[DataFrame]:
+        """Give every row of the sides its `lane`. Sides beyond those that were counted are only copied."""
+        grids = {fingerprint: self._grid(rows) for fingerprint, rows in self.side_rows.items()}
+        axes = [_axis_length(key, dict(zip(grids, lengths))) for lengths in zip(*grids.values())]
+        return [_on_grid(side, axes, own) for own, side in enumerate(sides)]
+
+    def _grid(self, side_rows: Sequence[int]) -> list[int]:
+        """Halve the longest side of a cell until a cell's output is within the limit."""
+        grid = [1] * len(side_rows)
+        while math.prod(side_rows) > self.limit * math.prod(grid):
+            grid[max(range(len(grid)), key=lambda n: side_rows[n] / grid[n])] *= 2
+        return grid
 
 
 def key_fanout(sides: Sequence[DataFrame], key: str) -> DataFrame:
-    """Per key that is on all sides: its `fingerprint`, its `side_rows` and their product `joined_rows`.
+    """Per non-null key: its `fingerprint`, its `side_rows` and their product `joined_rows`.
 
     Only an 8-byte hash of the key and its counts are shuffled, and the join itself is never run.
     """
@@ -39,20 +71,18 @@ def key_fanout(sides: Sequence[DataFrame], key: str) -> DataFrame:
         side.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("fingerprint"), F.lit(n).alias("side"))
         for n, side in enumerate(sides)
     ]
-    counts = [F.count_if(F.col("side") == n) for n in range(len(sides))]
-    product = reduce(operator.mul, [count.cast("double") for count in counts])
+    counts = [f"count_if(side = {n})" for n in range(len(sides))]
     return (
         reduce(DataFrame.union, tagged)
         .groupBy("fingerprint")
-        .agg(F.array(*counts).alias("side_rows"), product.alias("joined_rows"))
-        .where("joined_rows > 0")
+        .agg(F.expr(f"array({', '.join(counts)}) AS side_rows"), F.expr(f"1D * {' * '.join(counts)} AS joined_rows"))
     )
 
 
 def hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of groups too large for one task; None if there are none."""
     hot = _hot_groups(rows, keys)
-    return F.xxhash64(*keys).isin(list(hot)) if hot else None
+    return F.xxhash64(*keys).isin(list(hot.side_rows)) if hot else None
 
 
 def with_lanes(sides: Sequence[DataFrame], key: str) -> list[DataFrame]:
@@ -62,14 +92,12 @@ def with_lanes(sides: Sequence[DataFrame], key: str) -> list[DataFrame]:
     side's axis and is copied along the others, so every combination of rows meets in exactly one cell.
     All other keys stay in lane 0 and are not copied.
     """
-    hot = _heaviest(key_fanout(sides, key), "joined_rows") if _hash_alike(sides, key) else []
-    if not hot:
-        tasks = tasks_to_fill_cores(*sides)
-        return [(side.repartition(tasks, key) if tasks else side).withColumn(LANE, F.lit(0)) for side in sides]
-
-    placed = _on_grids(sides, key, {row.fingerprint: row.side_rows for row in hot})
-    # An explicit task count keeps adaptive execution from merging lanes, whose input is small.
-    return [side.repartition(shuffle_width(side.sparkSession), key, LANE) for side in placed]
+    hot = _HotKeys.among(key_fanout(sides, key)) if _hash_alike(sides, key) else None
+    if hot:
+        # An explicit task count keeps adaptive execution from merging lanes, whose input is small.
+        return [side.repartition(shuffle_width(side.sparkSession), key, LANE) for side in hot.spread(sides, key)]
+    tasks = tasks_to_fill_cores(*sides)
+    return [(side.repartition(tasks, key) if tasks else side).withColumn(LANE, F.lit(0)) for side in sides]
 
 
 def spread_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
@@ -77,15 +105,20 @@ def spread_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
     return reduce(lambda left, right: left.join(right, [key, LANE]), with_lanes(sides, key)).drop(LANE)
 
 
-def salted_join(scan: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    scan: DataFrame, lookup: DataFrame, key: str, how: str = "inner", lookup_scans: Sequence[DataFrame] = ()
+) -> DataFrame:
     """An inner or left many-to-one join that deals the rows of hot keys, null included, over many tasks.
 
-    The keys of `scan` are counted first, so it should be cheap to read twice.
+    The keys of `scan` are counted first, so it should be cheap to read twice. A tiny lookup is broadcast
+    instead; if it is itself a join, `lookup_scans` are the tables that bound its size.
     """
-    hot = _hot_groups(scan, [key]) if _hash_alike([scan, lookup], key) else {}
+    if is_tiny(*lookup_scans or [lookup]):
+        return scan.join(F.broadcast(lookup), key, how)
+    hot = _hot_groups(scan, [key]) if _hash_alike([scan, lookup], key) else None
     if not hot:
         return scan.join(lookup, key, how)
-    dealt, copied = _on_grids([scan, lookup], key, {fingerprint: [rows, 1] for fingerprint, rows in hot.items()})
+    dealt, copied = hot.spread([scan, lookup], key)
     return dealt.join(copied, [key, LANE], how).drop(LANE)
 
 
@@ -108,37 +141,11 @@ def _hash_alike(sides: Sequence[DataFrame], key: str) -> bool:
     return len({side.select(key).schema[0].dataType for side in sides}) == 1
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The size of each group that is too large for one task, by fingerprint."""
+def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> _HotKeys | None:
     if estimated_bytes(rows) < MIN_BYTES_PER_ROW * rows_per_task(rows.sparkSession):
-        return {}
-    return dict(_heaviest(rows.groupBy(F.xxhash64(*keys)).count(), "count"))
-
-
-def _heaviest(groups: DataFrame, weight: str) -> list:
-    """The groups over the per-task limit, one per shuffle task at most.
-
-    A group that misses that list has less than an even share of the work and needs no splitting.
-    """
-    spark = groups.sparkSession
-    too_heavy = groups.where(F.col(weight) > rows_per_task(spark))
-    return too_heavy.orderBy(F.desc(weight)).limit(shuffle_width(spark)).collect()
-
-
-def _on_grids(sides: Sequence[DataFrame], key: str, hot: Mapping[int, Sequence[int]]) -> list[DataFrame]:
-    spark = sides[0].sparkSession
-    width, limit = shuffle_width(spark), rows_per_task(spark)
-    grids = {fingerprint: _grid(side_rows, limit, CELLS_PER_TASK * width) for fingerprint, side_rows in hot.items()}
-    axes = [_axis_length(key, {hashed: grid[n] for hashed, grid in grids.items()}) for n in range(len(sides))]
-    return [_on_grid(side, axes, own) for own, side in enumerate(sides)]
-
-
-def _grid(side_rows: Sequence[int], rows_per_cell: int, max_cells: int) -> list[int]:
-    """Halve the longest side of a cell until a cell's output fits one task."""
-    grid = [1] * len(side_rows)
-    while math.prod(side_rows) > rows_per_cell * math.prod(grid) and math.prod(grid) < max_cells:
-        grid[max(range(len(grid)), key=lambda n: side_rows[n] / grid[n])] *= 2
-    return grid
+        return None
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("fingerprint")).count()
+    return _HotKeys.among(sizes.selectExpr("fingerprint", "array(count) AS side_rows", "count AS joined_rows"))
 
 
 def _axis_length(key: str, lengths: Mapping[int, int]) -> Column:

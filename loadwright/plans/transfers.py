@@ -11,13 +11,13 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from loadwright.errors import LoadError
+from loadwright.errors import LoadError, error_message
 from loadwright.plans.loads import LoadReport, direct_append, staged_append
 from loadwright.plans.specs import SpecFile, TransferSpec
 from loadwright.session import concurrently
 from loadwright.sinks.base import Target
 from loadwright.sinks.folder import FolderTable
-from loadwright.sources.jdbc import Database, error_message
+from loadwright.sources.jdbc import Database
 from loadwright.sources.tables import literal_table
 from loadwright.warehouse import Warehouse
 
@@ -29,6 +29,7 @@ AUDIT_COLUMNS = """
     preview array<map<string, string>>, error string, finished_at timestamp
 """
 NOTHING_LOADED = LoadReport(0, 0, 0, 0)
+TRANSFER_FAILURES = (LoadError, PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,12 @@ class Transfers:
 
     def run(self, name: str, run_id: str) -> LoadReport:
         """Run one spec. A new `run_id` appends the whole source again; a repeated one loads nothing twice."""
-        report = self._load(self.specs.spec(name), run_id)
+        try:
+            report = self._load(self.specs.spec(name), run_id)
+        except TRANSFER_FAILURES as error:
+            log.error("transfer %s failed in run %s: %s", name, run_id, error_message(error))
+            self._record(name, run_id, "failed", NOTHING_LOADED, error_message(error))
+            raise
         self._record(name, run_id, "loaded", report)
         return report
 
@@ -66,13 +72,9 @@ class Transfers:
 
     def _attempt(self, name: str, run_id: str) -> str | None:
         try:
-            report = self._load(self.specs.spec(name), run_id)
-        except (LoadError, PySparkException, Py4JJavaError) as error:
-            message = error_message(error)
-            log.error("transfer %s failed in run %s: %s", name, run_id, message)
-            self._record(name, run_id, "failed", NOTHING_LOADED, message)
-            return message
-        self._record(name, run_id, "loaded", report)
+            self.run(name, run_id)
+        except TRANSFER_FAILURES as error:
+            return error_message(error)
         return None
 
     def _load(self, spec: TransferSpec, run_id: str) -> LoadReport:

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 ROWS_PER_TASK = "spark.loadwright.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 250_000
+DEFAULT_ROWS_PER_TASK = 50_000
 CONCURRENT_ACTIONS = 4
 
 # Defaults for sessions that this library starts. They affect speed only, never results.
@@ -36,7 +36,7 @@ def build_session(app_name: str = "loadwright", settings: Mapping[str, str] | No
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """How many rows one key may put into one task before it is treated as hot and split."""
+    """The fewest rows that are worth a task of their own. A key with no more than this is never split."""
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
-from loadwright.errors import SpecError
+from loadwright.errors import SpecError, error_message
 
 FETCH_SIZE = 10_000
 
@@ -123,12 +123,6 @@ def scan_table(
     return spark.read.jdbc(database.url, table, predicates=ranges, properties=database.options)
 
 
-def error_message(error: Exception) -> str:
-    """What went wrong, without the Java stack trace."""
-    message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-    return (message or type(error).__name__).strip().splitlines()[0]
-
-
 def _cut_points(transaction: Transaction, table: str, column: str, numeric: bool, readers: int) -> list[str]:
     """SQL literals that divide `column` into even ranges, found and ordered by the database itself."""
     step = int(transaction.first_value(f"SELECT COUNT({column}) FROM {table}")) // readers

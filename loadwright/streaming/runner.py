@@ -18,7 +18,8 @@ from loadwright.sinks.folder import FolderTable
 from loadwright.sources.tables import table_path
 from loadwright.warehouse import Warehouse
 
-REPLAY_BATCHES = 3
+# A backlog is worked off in this many batches or more, so that a stop does not cost all of it.
+BACKLOG_BATCHES = 3
 BYTES_PER_TASK_AND_BATCH = 256 * 1024 * 1024
 # Input bytes per state partition: the least that is worth one, and the most that one keeps in the heap.
 MIN_STATE_PARTITION_BYTES = 2 * 1024 * 1024
@@ -62,22 +63,23 @@ class StreamJob:
         self._input_bytes: float = 0
 
     def read_table(self, source_dir: str, name: str, columns: str) -> DataFrame:
-        """A source table as a stream. A folder is watched for new files; a single file is replayed in parts."""
+        """A source table as a stream. A folder is watched for new files; a single file is replayed once."""
         source = Location(self.spark, table_path(source_dir, name))
         if not source.is_file():
-            return self._watching().schema(columns).parquet(source.path)
+            return self._watching(source).schema(columns).parquet(source.path)
         self._input_bytes += source.size_bytes()
         parts = self.folder / "replay" / name
         if not parts.exists():
             rows = self.spark.read.schema(columns).parquet(source.path)
             with parts.publishing() as draft:
-                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / REPLAY_BATCHES)).parquet(draft.path)
-        per_batch = math.ceil(len(parts.glob("*.parquet")) / REPLAY_BATCHES)
+                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(draft.path)
+        per_batch = math.ceil(len(parts.glob("*.parquet")) / BACKLOG_BATCHES)
         return self.spark.readStream.schema(columns).option("maxFilesPerTrigger", per_batch).parquet(parts.path)
 
     def read_texts(self, folder: str, pattern: str) -> DataFrame:
         """The files below `folder` whose names match `pattern`, as a stream of whole texts."""
-        return self._watching().options(pathGlobFilter=pattern, recursiveFileLookup=True).text(folder, wholetext=True)
+        reader = self._watching(Location(self.spark, folder))
+        return reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).text(folder, wholetext=True)
 
     def appending(self, name: str, stream: DataFrame, target: Target) -> Flow:
         """A flow that appends every row of `stream` to `target` exactly once."""
@@ -121,9 +123,11 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
-    def _watching(self) -> DataStreamReader:
+    def _watching(self, folder: Location) -> DataStreamReader:
         self._input_bytes = math.inf
         limit = BYTES_PER_TASK_AND_BATCH * shuffle_width(self.spark)
+        if not self.every:
+            limit = min(limit, folder.size_bytes() // BACKLOG_BATCHES + 1)
         # By default Spark ignores a new file whose time stamp is a week behind the newest.
         return self.spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
 

@@ -14,6 +14,7 @@ from loadwright.jobs.staging.equivalent_sql import GOOD_RECORDS
 from loadwright.jobs.staging.loads import stream_ingest_new_files
 from loadwright.session import scoped_settings
 from loadwright.sinks.folder import FolderTable
+from loadwright.streaming.dedup import first_arrivals
 from tests.odd_rows import GOOD, HEADER
 from tests.support import add_source_file, assert_same_as_sql, query, rows_of, stopping
 from tests.test_equivalent_sql import STATEMENTS
@@ -60,6 +61,16 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, odd_source, warehouse,
         assert_same_as_sql(warehouse.quarantine(name).read(), source, sql)
 
 
+def test_redelivered_rows_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    rows.write.parquet(f"{tmp_path}/rows")
+    stream = first_arrivals(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/rows"), ["key"])
+    running = stream.writeStream.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/c")
+    running.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 20_002
+    assert running.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 50
+
+
 def test_each_path_is_ingested_from_exactly_one_of_its_landings(spark, any_source, warehouse):
     by_landing, loaded = defaultdict(Counter), defaultdict(Counter)
     for file_id, *values in query(any_source, GOOD_RECORDS):
