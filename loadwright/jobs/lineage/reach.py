@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from loadwright.jobs.lineage.catalog import lineage_graph, lineage_links, read_catalog
 from loadwright.jobs.quality.job_gates import run_decisions
 from loadwright.operators.graph.model import reversed_edges, without_self_loops
+from loadwright.operators.graph.reach import Reach
 from loadwright.operators.graph.traversal import distances, nearest_seed
-from loadwright.operators.skew import splittable
+from loadwright.operators.skew import lookup_join
 
 IMPACT_DEPTH = 3
 REPORT_GROUP = "report"
@@ -32,20 +33,26 @@ def downstream_assets(jobs: DataFrame, assets: DataFrame, max_depth: int = IMPAC
 def blast_radius(assets: DataFrame) -> DataFrame:
     """Per job: all the assets it reaches, those too deep for an impact report, the reports, and the depth."""
     graph = lineage_graph(assets, "is_job", "asset_group")
-    jobs = graph.nodes.where("is_job").selectExpr("node AS job", "node", "asset_id AS job_id")
+    jobs = graph.nodes.where("is_job").selectExpr("node", "asset_id AS job_id")
     reports = graph.nodes.where(F.col("asset_group") == REPORT_GROUP).selectExpr("node", "true AS is_report")
+    reach = Reach.search(jobs, graph.edges)
+    # Assets that the same jobs reach at the same distance are counted together before the jobs are told apart.
+    alike = (
+        reach.arrivals.join(reports, "node", "left")
+        .groupBy("block", "value", "distance")
+        .agg(F.count("*").alias("assets"), F.count("is_report").alias("reports"))
+    )
     measured = (
-        distances(jobs.select("job", "node"), graph.edges)
-        .join(reports, "node", "left")
-        .groupBy("job")
+        reach.per_origin(alike, ["distance", "assets", "reports"])
+        .groupBy("job_id")
         .agg(
-            F.count("*").alias("reach_count"),
-            F.count_if(F.col("distance") > IMPACT_DEPTH).alias("beyond_three"),
-            F.count("is_report").alias("report_count"),
+            F.sum("assets").alias("reach_count"),
+            F.sum(F.when(F.col("distance") > IMPACT_DEPTH, F.col("assets"))).alias("beyond_three"),
+            F.sum("reports").alias("report_count"),
             F.max("distance").alias("max_depth"),
         )
     )
-    return jobs.join(measured, "job", "left").drop("job", "node").fillna(0)
+    return jobs.select("job_id").join(measured, "job_id", "left").fillna(0)
 
 
 def root_sources(assets: DataFrame) -> DataFrame:
@@ -54,11 +61,10 @@ def root_sources(assets: DataFrame) -> DataFrame:
     edges = without_self_loops(graph.edges)
     reports = graph.nodes.where(F.col("asset_group") == REPORT_GROUP)
     roots = graph.nodes.join(edges.selectExpr("dst AS node").distinct(), "node", "left_anti")
-    return (
-        distances(reports.selectExpr("node AS report", "node"), reversed_edges(edges))
-        .join(splittable(roots, ["node"]), "node")
-        .join(reports.selectExpr("node AS report", "asset_id AS report_id"), "report")
-        .selectExpr("report_id", "asset_id AS root_id", "distance", "item_name AS root_name")
+    reach = Reach.search(reports.selectExpr("node", "asset_id AS report_id"), reversed_edges(edges))
+    at_roots = lookup_join(reach.arrivals, roots, ["node"])
+    return reach.per_origin(at_roots, ["asset_id", "distance", "item_name"]).selectExpr(
+        "report_id", "asset_id AS root_id", "distance", "item_name AS root_name"
     )
 
 

@@ -6,7 +6,6 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from loadwright.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PUBLISH_FLOWS = str(Path(__file__).with_name("publish_flows.json"))
+PUBLISH_FLOWS = "builtin:publish_flows"
 RULE_COLUMNS = "flow string, rule_no int, table_name string, comparison string, threshold double"
 
 

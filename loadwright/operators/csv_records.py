@@ -91,15 +91,16 @@ def inferred_columns(files: DataFrame) -> DataFrame:
     file_columns = _file_columns(files)
     cells = (
         files.withColumn("_records", csv_records(F.col("file_text")))
-        .withColumn("_width", F.array_size(csv_fields(F.get("_records", 0))))
-        .select(*file_columns, "_width", F.posexplode_outer("_records").alias("_record_no", "_record"))
+        .withColumn("_header", csv_fields(F.get("_records", 0)))
+        .select(*file_columns, "_header", F.posexplode_outer("_records").alias("_record_no", "_record"))
         .withColumn("_fields", F.explode(F.array(csv_fields(F.col("_record")))))
         # A plain `=` would push a null test, and with it a second parse, down to the scan.
-        .where("array_size(_fields) <=> _width")
-        .select(*file_columns, "_record_no", F.posexplode("_fields").alias("_position", "cell"))
+        .where("array_size(_fields) <=> array_size(_header)")
+        .select(*file_columns, "_header", "_record_no", F.posexplode("_fields").alias("_position", "cell"))
+        .selectExpr("*", "_position + 1 AS column_no", "_header[_position] AS column_name")
     )
-    cell, in_header = F.col("cell"), F.col("_record_no") == 0
-    is_value = ~in_header & ~cell.isin(*NULL_TOKENS)
+    cell = F.col("cell")
+    is_value = (F.col("_record_no") > 0) & ~cell.isin(*NULL_TOKENS)
     values = F.count_if(is_value)
     narrowest = (
         F.when(values == 0, "empty")
@@ -108,12 +109,8 @@ def inferred_columns(files: DataFrame) -> DataFrame:
         .when(F.count_if(is_value & real_date("cell").isNotNull()) == values, "date")
         .otherwise("string")
     )
-    return cells.groupBy(*file_columns, (F.col("_position") + 1).alias("column_no")).agg(
-        # A list, though it has just the one name: a string `max` would make Spark sort all cells.
-        F.collect_list(F.when(in_header, cell))[0].alias("column_name"),
-        narrowest.alias("inferred_type"),
-        values.alias("value_count"),
-    )
+    per_column = cells.groupBy(*file_columns, "column_no", "column_name")
+    return per_column.agg(narrowest.alias("inferred_type"), values.alias("value_count"))
 
 
 def _file_columns(files: DataFrame) -> tuple[str, ...]:

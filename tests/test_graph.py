@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from loadwright.operators.graph.components import connected_components, strong_components
+from loadwright.operators.graph.reach import Reach
 from loadwright.operators.graph.traversal import distances, longest_paths, nearest_seed
 from loadwright.scratch import snapshot
 from loadwright.session import scoped_settings
@@ -63,6 +64,16 @@ def test_distances(spark, max_hops):
     assert rows_of(distances(origins, as_edges(spark, TANGLE), max_hops)) == sorted(expected)
 
 
+def test_origins_share_rows_behind_a_hub_and_can_be_told_apart_again(spark):
+    edges = TANGLE + [(n, 39) for n in range(100, 250)]
+    origins = spark.range(250, numPartitions=2).selectExpr("id AS origin", "id AS node")
+    expected = [(origin, *found) for origin in range(250) for found in search(edges, origin).items() if found[1]]
+    reach = Reach.search(origins, as_edges(spark, edges))
+    pairs = reach.per_origin(reach.arrivals, ["node", "distance"])
+    assert rows_of(pairs, "origin", "node", "distance") == sorted(expected)
+    assert reach.arrivals.count() < len(expected) / 4
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", -1])
 def test_every_hop_is_computed_once(spark, broadcast_limit):
     edges, origins = snapshot(as_edges(spark, TANGLE)).rows, spark.range(53).selectExpr("id AS origin", "id AS node")
