@@ -9,6 +9,7 @@ from loadwright.functions.amounts import total
 from loadwright.functions.conversions import real_date
 from loadwright.jobs.customers.domain import ATTRIBUTES, UNRESOLVED_STATUSES
 from loadwright.jobs.customers.versions import current_customers, customer_rows
+from loadwright.operators.key_filter import KeyFilter
 from loadwright.scratch import snapshot
 from loadwright.sources.tables import read_tables
 from loadwright.streaming.dedup import first_arrivals
@@ -84,7 +85,8 @@ def stream_customer_tickets(
     customers = snapshot(current_customers(customer_rows(spark, source_dir)))
 
     def enrich(batch: DataFrame, load_id: str) -> None:
-        target.insert(enriched_tickets(batch, customers.rows), load_id)
+        wanted = KeyFilter.of(batch, ["customer_id"], customers.rows)
+        target.insert(enriched_tickets(batch, wanted.touched(customers.rows) if wanted else customers.rows), load_id)
         # Comparing with what was just written spares a second pass over the customers.
         unknown.append(batch.join(target.read_load(load_id), "ticket_id", "left_anti"), load_id)
 

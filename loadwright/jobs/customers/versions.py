@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from loadwright.jobs.customers.domain import ATTRIBUTES
 from loadwright.operators.batches import time_batches, wall_clock
 from loadwright.operators.columns import project_columns
+from loadwright.operators.key_filter import KeyFilter
 from loadwright.operators.versions import latest_per_key, version_history
-from loadwright.scratch import snapshot, temporary_scratch
+from loadwright.scratch import temporary_scratch
 from loadwright.sources.tables import read_table
 from loadwright.warehouse import Warehouse
 
@@ -21,7 +22,6 @@ log = logging.getLogger(__name__)
 
 # The latest row wins; among rows of one instant, the greatest.
 VERSION_ORDER = ("inserted_at", *ATTRIBUTES)
-SIGHTING = ("customer_id", "inserted_at")
 YEAR_ENDS = (datetime(2025, 1, 1),)
 LAST_FULL_EXTRACT = datetime(2025, 7, 1)
 
@@ -71,16 +71,13 @@ def merge_history(batch: DataFrame, warehouse: Warehouse) -> None:
     """
     sightings, history = warehouse.table("customer_sightings"), warehouse.table("customer_history")
     identified = batch.where("customer_id IS NOT NULL").distinct()
-    if not history.exists():
-        sightings.append(identified)
-        history.replace(version_history(sightings.read(), *SIGHTING))
-        return
+    sightings.create_if_missing(identified.schema)
     with temporary_scratch():
-        ids = snapshot(identified.select("customer_id").distinct())
-        mentioned = F.broadcast(ids.rows) if ids.fits_broadcast() else ids.rows
-        sightings.append(identified.subtract(sightings.read().join(mentioned, "customer_id", "left_semi")))
-        revised = version_history(sightings.read().join(mentioned, "customer_id", "left_semi"), *SIGHTING)
-        history.replace(history.read().join(mentioned, "customer_id", "left_anti").unionByName(revised))
+        mentioned = KeyFilter.of(identified, ["customer_id"], sightings.read()) if history.exists() else None
+        relevant = mentioned.touched if mentioned else lambda rows: rows
+        sightings.insert(identified.subtract(relevant(sightings.read())))
+        revised = version_history(relevant(sightings.read()), "customer_id", "inserted_at")
+        history.replace(mentioned.untouched(history.read()).unionByName(revised) if mentioned else revised)
 
 
 def customer_upsert(

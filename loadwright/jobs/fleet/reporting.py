@@ -39,8 +39,7 @@ def ticket_route_pairs(tickets: DataFrame, routes: DataFrame, limit: int | None
         stringify_columns(project_columns(rows, names).where("site_cd IS NOT NULL"))
         for rows, names in ((tickets, PAIR_TICKET_COLUMNS), (routes, ["site_cd", *PAIR_ROUTE_COLUMNS]))
     ]
-    # Under a limit each task stops after that many rows, so there is no fan-out to spread.
-    pairs = spread_join(sides, "site_cd") if limit is None else sides[0].join(sides[1], "site_cd").limit(limit)
+    pairs = spread_join(sides, "site_cd") if limit is None else _some_pairs(*sides, limit)
     return pairs.select(*PAIR_TICKET_COLUMNS, *PAIR_ROUTE_COLUMNS)
 
 
@@ -77,6 +76,13 @@ def customer_truck_full_join(spark: SparkSession, source_dir: str) -> DataFrame:
     return ticket_route_pairs(*_tickets_and_routes(spark, source_dir))
 
 
+def _some_pairs(tickets: DataFrame, routes: DataFrame, limit: int) -> DataFrame:
+    """Every shared site gives at least one pair, so only the rows of `limit` such sites need joining."""
+    ticketed, routed = (side.select("site_cd").distinct() for side in (tickets, routes))
+    sites = ticketed.join(routed, "site_cd").orderBy("site_cd").limit(limit)
+    return tickets.join(sites, "site_cd").join(routes.join(sites, "site_cd"), "site_cd").limit(limit)
+
+
 def _tickets_and_routes(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, source_dir, "truck_tickets"), read_table(spark, source_dir, "customer_rcp")
 

@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.operators.partitioning import MIN_SPLIT_BYTES, estimated_bytes
+from loadwright.operators.key_filter import KeyFilter
 from loadwright.operators.profiling import stacked
 from loadwright.operators.skew import spread_join
-from loadwright.scratch import snapshot
 
 COMBINATION_COLUMNS = {
     "order_item_id": "string",
@@ -52,9 +50,8 @@ def new_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
     have a new piece fit a broadcast, all other orders' rows are dropped before the shuffle.
     """
     sides = [rows.selectExpr(*ORDER_TABLES[table], f"is_new AS new_{table}") for table, rows in sources.items()]
-    if sum(map(estimated_bytes, sides)) > MIN_SPLIT_BYTES:
-        touched = snapshot(stacked(rows.where("is_new").select("order_id") for rows in sources.values()).distinct())
-        if touched.fits_broadcast():
-            sides = [side.join(F.broadcast(touched.rows), "order_id", "left_semi") for side in sides]
+    new_pieces = stacked(rows.where("is_new").select("order_id") for rows in sources.values())
+    if changed := KeyFilter.of(new_pieces, ["order_id"], *sides):
+        sides = [changed.touched(side) for side in sides]
     any_new = " OR ".join(f"new_{table}" for table in sources)
     return spread_join(sides, "order_id").where(any_new).select(*COMBINATION_COLUMNS)

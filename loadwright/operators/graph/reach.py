@@ -12,6 +12,8 @@ from loadwright.operators.graph.traversal import HOPS_PER_SNAPSHOT, Propagation
 from loadwright.scratch import snapshot
 
 BLOCK_SIZE = 64
+# Each snapshot holds only new arrivals. In a deep graph they are merged now and then, to keep plans short.
+SNAPSHOTS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,8 @@ class Reach:
             if not new.count:
                 return cls(numbered.drop("node"), arrivals.where("distance > 0"))
             frontier, depth = new.rows.where(on_last_hop).drop("hop"), depth + HOPS_PER_SNAPSHOT
+            if depth % (SNAPSHOTS_PER_MERGE * HOPS_PER_SNAPSHOT) == 0:
+                arrivals = snapshot(arrivals).rows
 
     def per_origin(self, packed: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The `columns` of `packed` once for each origin in its `block` and `value`, with that origin's own.

@@ -15,8 +15,6 @@ from loadwright.files import Location, OwnFolder
 from loadwright.operators.counting import RowCounter
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 500_000
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _made_in_block: ContextVar[list[OwnFolder]] = ContextVar("scratch folders")
 
@@ -56,10 +54,6 @@ class Snapshot:
     count: int
     folder: OwnFolder
 
-    def fits_broadcast(self) -> bool:
-        """Whether the rows, as counted and measured, are few enough to send to every executor."""
-        return self.count <= MAX_BROADCAST_ROWS and self.folder.size_bytes() <= MAX_BROADCAST_BYTES
-
     def discard(self) -> None:
         """Free the storage. Nothing that still reads `rows` may run afterwards."""
         self.folder.discard()

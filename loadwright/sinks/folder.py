@@ -13,12 +13,12 @@ from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.errors import MissingInputError
 from loadwright.files import VERSION_PREFIX, Location
 from loadwright.operators.counting import RowCounter
+from loadwright.operators.key_filter import KeyFilter
 from loadwright.operators.partitioning import estimated_bytes
 from loadwright.operators.versions import latest_per_key
 from loadwright.scratch import snapshot, temporary_scratch
@@ -90,12 +90,9 @@ class FolderTable(Target):
         with temporary_scratch():
             if estimated_bytes(batch) < estimated_bytes(stored) * SMALL_BATCH_SHARE:
                 batch = snapshot(batch).rows
-                # As a struct, a null key equals another.
-                batch_keys = snapshot(batch.select(F.struct(*keys).alias("_key")).distinct())
-                if batch_keys.fits_broadcast():
-                    known, in_batch = F.broadcast(batch_keys.rows), F.struct(*keys) == F.col("_key")
-                    revised = resolve(stored.join(known, in_batch, "left_semi").unionByName(batch))
-                    return self.replace(stored.join(known, in_batch, "left_anti").unionByName(revised))
+                if changed := KeyFilter.of(batch, keys, stored):
+                    revised = resolve(changed.touched(stored).unionByName(batch))
+                    return self.replace(changed.untouched(stored).unionByName(revised))
             return self.replace(resolve(stored.unionByName(batch)))
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> int:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.session import concurrently
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Where the table `name` lies. It may be one file or a folder of them."""
@@ -21,7 +24,8 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, source_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Several tables by name, each opened once."""
-    return {name: read_table(spark, source_dir, name) for name in dict.fromkeys(names)}
+    readers = {name: partial(read_table, spark, source_dir, name) for name in names}
+    return dict(zip(readers, concurrently(spark, readers.values()), strict=True))
 
 
 def literal_table(spark: SparkSession, records: Iterable[Mapping[str, object]], columns: str) -> DataFrame:

@@ -29,7 +29,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "America/New_York",
@@ -57,8 +59,8 @@ def database() -> Database:
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Makes a key with more than five rows hot, so that small inputs take the paths of huge ones."""
-    with scoped_settings(spark, {ROWS_PER_TASK: 5}):
+    """Makes small inputs take the paths of huge ones: nothing counts as tiny, and six rows can make a key hot."""
+    with scoped_settings(spark, {ROWS_PER_TASK: 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

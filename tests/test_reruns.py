@@ -41,7 +41,7 @@ def files_in(warehouse):
     return sorted(Path(warehouse.root.path).rglob("*"))
 
 
-def test_customer_extracts_may_come_in_any_order_and_twice(spark, odd_source, warehouse):
+def test_customer_extracts_may_come_in_any_order_and_twice(spark, odd_source, warehouse, tiny_tasks):
     cutoffs = [datetime(2024, 9, 1), datetime(2025, 1, 1)]
     first, second, third = time_batches(customer_rows(spark, odd_source), "inserted_at", cutoffs)
     for batch in (third, first, second, third):
@@ -61,7 +61,7 @@ def test_a_stopped_incremental_load_is_completed_and_a_repeat_adds_nothing(spark
     assert_same_as_sql(loaded, odd_source, orders_sql.COMBINATIONS_BY_RUN)
 
 
-def test_only_orders_with_a_new_piece_are_combined_again(spark):
+def test_only_orders_with_a_new_piece_are_combined_again(spark, monkeypatch):
     newest = {"order_items": 7, "customer_orders": 8, "customer_payments": 7}
     sources = {
         table: spark.range(100_000).selectExpr(*(f"id AS {name}" for name in names), f"id = {newest[table]} AS is_new")
@@ -71,6 +71,11 @@ def test_only_orders_with_a_new_piece_are_combined_again(spark):
     assert rows_of(combined, "order_id") == [(7,), (8,)]
     assert "LeftSemi" in final_plan(combined)
 
+    monkeypatch.setattr("loadwright.operators.key_filter.MAX_BROADCAST_HASHES", 1)
+    without_broadcast = new_combinations(sources)
+    assert rows_of(without_broadcast) == rows_of(combined)
+    assert "LeftSemi" not in final_plan(without_broadcast)
+
 
 def test_cleanup_keeps_each_distinct_row_once(spark, warehouse):
     table, rows = warehouse.table("order_payments"), frame(spark, "a string", [("x",), ("x",), ("X",), (None,)])

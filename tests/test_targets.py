@@ -90,7 +90,7 @@ def test_files_that_a_killed_run_left_are_not_part_of_the_table(spark, warehouse
 
 
 @pytest.mark.parametrize("stored_keys", [3, 50_000], ids=["large batch", "small batch"])
-def test_upsert_keeps_the_greatest_version_of_each_key(spark, warehouse, stored_keys):
+def test_upsert_keeps_the_greatest_version_of_each_key(spark, warehouse, tiny_tasks, stored_keys):
     table = warehouse.table("versions")
     table.upsert(spark.range(stored_keys).selectExpr("nullif(id, 0) AS key", "5 AS version"), ["key"], ["version"])
     batch = snapshot(frame(spark, "key bigint, version int", [(None, 6), (1, 4), (2, 7), (2, 8), (-1, 1)]).coalesce(1))
