@@ -77,7 +77,9 @@ class Conversion:
         """The condition for each reason, in order of precedence, given that the value is not missing."""
         column, from_text = identifier(self.name), isinstance(self.source, StringType)
         if isinstance(self.declared, VarcharType | CharType):
-            return {"too_long": f"char_length({self._cast()}) > {self.declared.length}"}
+            # The length in bytes is known without reading the text, and settles nearly every case.
+            text, limit = self._cast(), self.declared.length
+            return {"too_long": f"octet_length({text}) > {limit} AND char_length({text}) > {limit}"}
         if self.declared in (self.source, StringType()):
             return {}
         lost = f"{self._cast()} IS NULL"

@@ -53,6 +53,7 @@ def partner_years(orders: DataFrame, items: DataFrame, partners: DataFrame) -> D
     """Orders, items, products and amounts per partner and year. Orders without items do not count.
 
     Order amounts are summed from the orders themselves, because the wide table repeats them on every item.
+    As in that table, an empty company name is null.
     """
     group = ["partnerid", "order_year"]
     dated = orders.withColumn("order_year", F.year("createdat"))
@@ -61,8 +62,9 @@ def partner_years(orders: DataFrame, items: DataFrame, partners: DataFrame) -> D
         .groupBy(*group)
         .agg(F.count("*").alias("order_count"), total("grossamount", ERP_TOTAL).alias("order_gross"))
     )
+    sold = items.select("salesorderid", "productid", "grossamount")
     from_items = (
-        salted_join(items, dated.select("salesorderid", *group), "salesorderid")
+        salted_join(sold, dated.select("salesorderid", *group), "salesorderid")
         .groupBy(*group)
         .agg(
             F.count("*").alias("item_count"),
@@ -75,7 +77,7 @@ def partner_years(orders: DataFrame, items: DataFrame, partners: DataFrame) -> D
         from_orders.unionByName(from_items, allowMissingColumns=True)
         .groupBy(*group)
         .agg(*(F.max(name).alias(name) for name in measures))
-        .join(partners.select("partnerid", "companyname"), "partnerid", "left")
+        .join(partners.selectExpr("partnerid", "nullif(companyname, '') AS companyname"), "partnerid", "left")
         .select(*group, "companyname", *measures)
     )
 

@@ -47,7 +47,9 @@ class DeclaredSchema:
 
 def reasons(rows: DataFrame, declared: DeclaredSchema) -> Column:
     """Every failing column as `column:reason`, joined by commas; empty text for a row that conforms."""
-    return F.concat_ws(",", *(to.violation(f"{name}:") for name, to in declared.conversions(rows).items()))
+    violations = F.array(*(to.violation(f"{name}:") for name, to in declared.conversions(rows).items()))
+    # Unlike `concat_ws`, this stays out of the scan's generated method, which it would make too large.
+    return F.array_join(F.array_compact(violations), ",")
 
 
 def conforms(rows: DataFrame, declared: DeclaredSchema) -> Column:

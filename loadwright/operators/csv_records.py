@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.conversions import NULL_TOKENS, NUMBER_FORM, real_date
 from loadwright.functions.csv_text import csv_fields, csv_records
 from loadwright.functions.sql_text import identifier
-from loadwright.operators.conform import REASONS, DeclaredSchema, as_declared, reasons
+from loadwright.operators.conform import REASONS, DeclaredSchema, as_declared, conforms, reasons
 
 WRONG_FIELD_COUNT = "record:field_count"
 INTEGER_FORM = r"^-?[0-9]{1,18}\z"
@@ -72,7 +72,11 @@ def checked_records(files: DataFrame, declared: DeclaredSchema) -> CheckedRecord
     by_position = [f"get(_fields, {n}) AS {identifier(name)}" for n, name in enumerate(declared.names)]
     texts = fields.selectExpr("*", *by_position)
     is_complete = F.array_size("_fields") == len(declared.names)
-    verdict = F.when(is_complete, reasons(texts, declared)).when(~is_complete, WRONG_FIELD_COUNT)
+    verdict = (
+        F.when(is_complete & conforms(texts, declared), "")
+        .when(is_complete, reasons(texts, declared))
+        .when(~is_complete, WRONG_FIELD_COUNT)
+    )
     rows = texts.withColumn(REASONS, verdict).select(
         *file_columns,
         (F.col("_position") + 1).cast("bigint").alias("record_no"),

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -19,16 +19,19 @@ CONCURRENT_ACTIONS = 4
 
 # Defaults for sessions that this library starts. They affect speed only, never results.
 TUNING = {
+    # Split a skewed join even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Do not fuse a wide table's conversions into a method that the JVM would only interpret.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Let the hops of a graph loop share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
 def build_session(app_name: str = "loadwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. `settings` and whatever spark-submit passed win over `TUNING`."""
-    conf = SparkConf().setAppName(app_name).set("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = SparkSession.builder.config(conf=conf.setAll(list((settings or {}).items()))).getOrCreate()
+    given = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=given).getOrCreate()
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

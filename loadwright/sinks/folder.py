@@ -99,6 +99,10 @@ class FolderTable(Target):
         """Keep the greatest row per key by `order`. Batches may come in any order and more than once."""
         return self.merge(batch, keys, lambda rows: latest_per_key(rows, keys, order))
 
+    def superseded(self) -> list[Location]:
+        """The folders that are no longer part of the table, for a retention job to remove."""
+        return self.folder.glob(f"{VERSION_PREFIX}*")[:-1]
+
     def _create(self, schema: StructType) -> None:
         with self.folder.next_version().publishing() as draft:
             _write_schema(draft, schema)
@@ -118,14 +122,10 @@ class PartitionedTable:
         self.folder = folder
         self.partition_column = partition_column
 
-    def exists(self) -> bool:
-        return self.folder.latest_version() is not None
-
     def read(self) -> DataFrame:
         """The rows as of now. A filter on the partition column prunes folders."""
         schema = _read_schema(_required_version(self.folder))
-        oldest_first = self.folder.glob(f"{VERSION_PREFIX}*/{self.partition_column}=*")
-        current = {partition.name: partition.path for partition in oldest_first}
+        current = {partition.name: partition.path for partition in self._oldest_first()}
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*current.values()).select(schema.fieldNames())
 
@@ -138,6 +138,15 @@ class PartitionedTable:
             for value in also_empty:
                 (draft / f"{self.partition_column}={quote(value, safe=' ')}").make_folder()
 
+    def superseded(self) -> list[Location]:
+        """The folders that are no longer part of the table, for a retention job to remove."""
+        partitions = self._oldest_first()
+        current = {partition.name: partition for partition in partitions}
+        return [partition for partition in partitions if current[partition.name] is not partition]
+
+    def _oldest_first(self) -> list[Location]:
+        return self.folder.glob(f"{VERSION_PREFIX}*/{self.partition_column}=*")
+
 
 def _required_version(folder: Location) -> Location:
     current = folder.latest_version()

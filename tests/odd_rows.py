@@ -165,13 +165,16 @@ ODD_ROWS = {
     "truck_tickets": 2 * _stored_in_turn(_TRUCK_TICKETS),
     "catalog_assets": _assets(),
     "change_events": _events(),
-    "orders": [dict(o_orderkey=-1 - n, o_totalprice=price, o_orderstatus="") for n, price in enumerate(_DOUBLES)],
+    "orders": [
+        dict(o_orderkey=-1 - n, o_custkey=-(n % 3) or None, o_totalprice=price, o_orderstatus="")
+        for n, price in enumerate(_DOUBLES)
+    ],
     "lineitem": [
         dict(l_orderkey=-1 - n, l_partkey=-n or None, l_quantity=price, l_extendedprice=price, l_tax=tax)
         for n, price in enumerate(_DOUBLES)
         for tax in (0.005, NAN)
     ],
-    "customer": [],
+    "customer": [dict(c_custkey=-1, c_name="", c_mktsegment=" ")],
 }
 TABLES = tuple(ODD_ROWS)
 

@@ -83,7 +83,9 @@ def add_source_file(folder: Path, name: str, records: list[dict]) -> str:
     """Add one more file to a source table that is a growing folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(source_table(name, records), table / f"part-{len(list(table.iterdir()))}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(source_table(name, records), table / ".arriving")
+    (table / ".arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

@@ -7,6 +7,10 @@ import re
 import pytest
 
 from loadwright.jobs.registry import JOBS
+from loadwright.jobs.retail.schema import RETAIL_SALES, raw_sales, typed_sales
+from loadwright.jobs.staging.landings import retail_landings
+from loadwright.operators.conform import rejected_rows
+from loadwright.operators.csv_records import checked_records
 from loadwright.session import scoped_settings
 
 # Jobs that write nothing, so that their whole work is in the plan of their result.
@@ -18,6 +22,12 @@ READ_ONLY_JOBS = """
     retail_sales_rollup sales_rep_ranking sample_reply_audit stage_manifest stratified_preview_sample
     top_products_by_region vehicle_down_spells
 """.split()
+# The per-row work of the jobs that do write.
+LOAD_STEPS = {
+    "typed sales": typed_sales,
+    "rejected sales": lambda spark, source: rejected_rows(raw_sales(spark, source), RETAIL_SALES),
+    "checked records": lambda spark, source: checked_records(retail_landings(spark, source), RETAIL_SALES).rows,
+}
 LARGEST_COMPILED_METHOD = 8000
 
 
@@ -26,7 +36,7 @@ def explain(spark, sample_source):
     def plans(job: str) -> dict[str, str]:
         texts = {}
         with scoped_settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
-            result = JOBS[job](spark, sample_source)
+            result = (JOBS | LOAD_STEPS)[job](spark, sample_source)
             for mode in ("formatted", "codegen"):
                 with contextlib.redirect_stdout(io.StringIO()) as printed:
                     result.explain(mode)
@@ -36,7 +46,7 @@ def explain(spark, sample_source):
     return plans
 
 
-@pytest.mark.parametrize("job", READ_ONLY_JOBS)
+@pytest.mark.parametrize("job", [*READ_ONLY_JOBS, *LOAD_STEPS])
 def test_work_stays_in_compiled_jvm_code_and_in_equi_joins(explain, job):
     plans = explain(job)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|BroadcastExchange", plans["formatted"])

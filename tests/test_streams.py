@@ -2,7 +2,9 @@
 
 import gzip
 import os
+import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,6 +63,29 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, odd_source, warehouse,
         assert_same_as_sql(warehouse.quarantine(name).read(), source, sql)
 
 
+def test_a_continuous_job_takes_up_new_files_until_it_is_stopped(spark, warehouse, tmp_path):
+    def wait_for(payments):
+        deadline = time.monotonic() + 60
+        while warehouse.table("payments").count() != payments:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    source = add_source_file(tmp_path / "source", "customer_payments", [dict(payment_id="a")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_payment_dedup"], spark, source, warehouse.root.path, every="1 second")
+        try:
+            wait_for(1)
+            add_source_file(tmp_path / "source", "customer_payments", [dict(payment_id="a"), dict(payment_id="b")])
+            wait_for(2)
+            (active,) = spark.streams.active
+            active.processAllAvailable()
+            assert "rocksdbSstFileSize" in active.recentProgress[0].stateOperators[0].customMetrics
+        finally:
+            for active in spark.streams.active:
+                active.stop()
+    assert rows_of(running.result(), "payment_id") == [("a",), ("b",)]
+
+
 def test_redelivered_rows_are_thinned_out_before_the_shuffle(spark, tmp_path):
     rows = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     rows.write.parquet(f"{tmp_path}/rows")

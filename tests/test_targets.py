@@ -79,6 +79,7 @@ def test_a_folder_table_takes_the_schema_of_its_replacement(spark, warehouse):
     table.replace(spark.range(2))
     table.replace(table.read().selectExpr("string(id + 10) AS text"))
     assert rows_of(table.read(), "text") == [("10",), ("11",)]
+    assert [old.name for old in table.superseded()] == ["version=00000001"]
 
 
 def test_files_that_a_killed_run_left_are_not_part_of_the_table(spark, warehouse):
@@ -107,6 +108,7 @@ def test_partitions_are_replaced_without_touching_others(spark, warehouse):
     table.replace_partitions(frame(spark, columns, [("02", 20), ("04", 40)]), also_empty=["02", "03"])
     assert rows_of(table.read()) == [(None, 4), ("01", 1), ("02", 20), ("04", 40)]
     assert {path: path.stat().st_mtime_ns for path in before} == before
+    assert [old.name for old in table.superseded()] == ["month=02", "month=03"]
 
 
 def test_a_folder_is_never_published_over_another(warehouse):
@@ -124,6 +126,19 @@ def test_temporary_scratch_removes_only_what_its_block_made(spark):
     assert (kept.folder.exists(), passing.folder.exists()) == (True, False)
 
 
+def test_without_a_checkpoint_folder_only_a_local_session_makes_its_own(spark, monkeypatch, tmp_path):
+    context = spark.sparkContext
+    folders = [None]
+    monkeypatch.setattr("loadwright.scratch.CHECKPOINT_DIR", "spark.some.unset.key")
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    monkeypatch.setattr(context, "getCheckpointDir", lambda: folders[-1])
+    monkeypatch.setattr(context, "setCheckpointDir", folders.append)
+    with monkeypatch.context() as on_cluster, pytest.raises(SpecError, match="all executors share"):
+        on_cluster.setattr(context, "master", "yarn")
+        snapshot(spark.range(1))
+    assert snapshot(spark.range(1)).folder.path.startswith(str(tmp_path))
+
+
 def test_rows_that_a_retried_task_repeated_never_reach_the_database_table(spark, database, monkeypatch):
     table, fill, stagings = JdbcTable(spark, database, "numbers"), JdbcTable._fill, []
 
