@@ -10,6 +10,7 @@ from loadwright.jobs.erp.extracts import business_partners, sales_order_items, s
 from loadwright.operators.conform import DeclaredSchema
 from loadwright.operators.skew import salted_join
 from loadwright.plans.loads import staged_append
+from loadwright.sources.jdbc import Database
 from loadwright.warehouse import Warehouse
 
 ERP_TOTAL = "decimal(25,2)"
@@ -83,19 +84,29 @@ def partner_years(orders: DataFrame, items: DataFrame, partners: DataFrame) -> D
 
 
 def product_sales_load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, run_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    destination: Database | str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Total the order items per product and append the totals to the warehouse through staged CSV."""
     totals = product_sales(sales_order_items(spark, source_dir))
-    return _load(Warehouse(spark, warehouse_dir), "product_sales", totals, run_id)
+    return _load(Warehouse(spark, warehouse_dir), destination, "product_sales", totals, run_id)
 
 
 def sales_business_load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, run_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    destination: Database | str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Flatten orders, items and business partners and append them to the warehouse through staged CSV."""
     wide = sales_business(*_erp_tables(spark, source_dir))
-    return _load(Warehouse(spark, warehouse_dir), "sales_business", wide, run_id)
+    return _load(Warehouse(spark, warehouse_dir), destination, "sales_business", wide, run_id)
 
 
 def partner_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,9 +118,11 @@ def _erp_tables(spark: SparkSession, source_dir: str) -> list[DataFrame]:
     return [extract(spark, source_dir) for extract in (sales_orders, sales_order_items, business_partners)]
 
 
-def _load(warehouse: Warehouse, name: str, rows: DataFrame, run_id: str | None) -> DataFrame:
+def _load(
+    warehouse: Warehouse, destination: Database | str | None, name: str, rows: DataFrame, run_id: str | None
+) -> DataFrame:
     """Append by position to the target, whose own schema decides what a bad row is."""
-    target = warehouse.table(name)
+    target = warehouse.target(name, destination)
     target.create_if_missing(rows.schema)
     staged_append(rows, DeclaredSchema(target.schema()), warehouse.stage(name), target, run_id)
     return target.read()

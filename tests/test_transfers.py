@@ -1,6 +1,7 @@
 """Specs, audits and retries, and the loads that SQL alone cannot check."""
 
 import json
+import uuid
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -12,7 +13,10 @@ from loadwright.errors import LoadError, SchemaError, SpecError
 from loadwright.jobs.erp.sales import sales_business
 from loadwright.jobs.fleet import equivalent_sql as fleet_sql
 from loadwright.jobs.fleet.reporting import customer_rcp_replica, customer_truck_load
+from loadwright.jobs.retail.equivalent_sql import CONFORMING_SALES
+from loadwright.jobs.retail.loads import retail_sales_refresh
 from loadwright.jobs.transfers.databases import reverse_sync
+from loadwright.jobs.transfers.equivalent_sql import ORDER_PAYMENTS_IN_WHOLE_UNITS
 from loadwright.jobs.transfers.loads import order_payments_lakehouse_load, run_transfer_specs
 from loadwright.jobs.transfers.preflight import csv_type_drift, transfer_preflight
 from loadwright.plans.transfers import Transfers
@@ -113,6 +117,16 @@ def test_type_drift_finds_the_leading_zeros_that_inference_would_drop(spark, tmp
     assert rows_of(drift.where("altered_values + failing_values > 0")) == [("postal_code", "int", 2, 0, 1)]
 
 
+def test_loads_and_refreshes_reach_a_catalog_schema(spark, odd_source):
+    schema = f"s_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE SCHEMA {schema}")
+    for _ in range(2):
+        order_payments_lakehouse_load(spark, odd_source, destination=schema, run_id="today")
+        retail_sales_refresh(spark, odd_source, catalog_schema=schema)
+    assert_same_as_sql(spark.table(f"{schema}.order_payments_lakehouse"), odd_source, ORDER_PAYMENTS_IN_WHOLE_UNITS)
+    assert_same_as_sql(spark.table(f"{schema}.retail_sales"), odd_source, CONFORMING_SALES)
+
+
 def test_the_route_replica_reaches_a_database_once(spark, odd_source, database):
     for _ in range(2):
         replica = customer_rcp_replica(spark, odd_source, destination=database, run_id="today")
