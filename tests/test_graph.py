@@ -74,6 +74,11 @@ def test_origins_share_rows_behind_a_hub_and_can_be_told_apart_again(spark):
     assert reach.arrivals.count() < len(expected) / 4
 
 
+def test_a_search_has_no_depth_limit_and_stops_on_a_long_cycle(spark):
+    reach = Reach.search(spark.range(1).selectExpr("id AS node"), as_edges(spark, chain(0, 37) + [(37, 2)]))
+    assert rows_of(reach.arrivals, "node", "distance") == [(n, n) for n in range(1, 38)]
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", -1])
 def test_every_hop_is_computed_once(spark, broadcast_limit):
     edges, origins = snapshot(as_edges(spark, TANGLE)).rows, spark.range(53).selectExpr("id AS origin", "id AS node")

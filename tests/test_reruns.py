@@ -154,6 +154,15 @@ def test_named_gzipped_files_load_like_landed_ones(spark, warehouse, tmp_path):
     assert (aborted.record_no, aborted.reasons) == (2, "record:field_count")
 
 
+def test_a_named_correction_file_is_merged_into_the_stored_table(spark, warehouse, tmp_path):
+    sales = [sale("2024-01-02", "9"), sale("2024-01-02", "7", record_id="R2")]
+    source = write_source(tmp_path / "source", raw_retail_sales=sales, landed_files=[])
+    retail.retail_sales_merge(spark, source, warehouse.root.path)
+    (tmp_path / "fix.csv").write_text(f"{HEADER}\n{GOOD}\n")
+    merged = retail.retail_sales_merge(spark, str(tmp_path), warehouse.root.path, files=["fix.csv"])
+    assert rows_of(merged, "record_id", "total_amount", "origin") == [("R1", 2.5, "stage"), ("R2", 7, "source")]
+
+
 def test_a_load_finds_its_own_compressed_file_or_fails(spark, tmp_path):
     source = write_source(tmp_path, landed_files=[landing(1, "x/a.csv.gz"), landing(2, "x/b.csv")])
     assert rows_of(stage_manifest(spark, source, name="a.csv"), "file_id") == [(1,)]

@@ -86,6 +86,13 @@ def test_a_continuous_job_takes_up_new_files_until_it_is_stopped(spark, warehous
     assert rows_of(running.result(), "payment_id") == [("a",), ("b",)]
 
 
+def test_a_backlog_in_a_folder_is_worked_off_in_several_batches(spark, warehouse, tmp_path):
+    for number in range(6):
+        source = add_source_file(tmp_path / "source", "customer_payments", [dict(payment_id=f"p{number % 4}")])
+    assert JOBS["stream_payment_dedup"](spark, source, warehouse.root.path).count() == 4
+    assert len(warehouse.table("payments").load_ids()) >= 3
+
+
 def test_redelivered_rows_are_thinned_out_before_the_shuffle(spark, tmp_path):
     rows = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     rows.write.parquet(f"{tmp_path}/rows")
