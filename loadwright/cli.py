@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 
+from pyspark.sql import DataFrame
+
 from loadwright.errors import LoadError
 from loadwright.jobs.registry import JOBS
 from loadwright.operators import gates
@@ -19,28 +21,31 @@ from loadwright.sources.jdbc import Database
 
 log = logging.getLogger("loadwright")
 
+Job = Callable[..., DataFrame]
+
 DATABASE_PREFIX = "env:"
 SHOWN_ROWS = 20
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job. The exit code is 1 if it fails for a reason of its own, such as a gate or a bad spec."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        _run(**vars(build_parser().parse_args(arguments)))
+        _run(**vars(build_parser(jobs).parse_args(arguments)))
     except LoadError as error:
         log.error("%s", error)
         return 1
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadwright", description="Run one job.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(job=job)
         types = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter, types[parameter.name])
@@ -49,10 +54,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(job: str, output: str | None, require_passed: bool, **options: object) -> None:
-    spark = build_session(f"loadwright {job}")
+def _run(job: Job, output: str | None, require_passed: bool, **options: object) -> None:
+    spark = build_session(f"loadwright {job.__name__}")
     with temporary_scratch():
-        result = JOBS[job](spark, **options)
+        result = job(spark, **options)
         if output:
             result.write.parquet(output)
         else:

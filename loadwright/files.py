@@ -72,6 +72,11 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. An existing `target` is never replaced."""
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise LoadError(f"could not publish {target}: is another run writing to the same place?")
+
     def latest_version(self) -> Location | None:
         """The highest-numbered `version=N` subfolder, if there is one."""
         versions = self.glob(f"{VERSION_PREFIX}*")
@@ -91,8 +96,7 @@ class Location:
         draft = OwnFolder(Location(self.spark, self.path.rpartition("/")[0] or "."), "_draft")
         try:
             yield draft
-            if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-                raise LoadError(f"could not publish {self}: is another run writing to the same place?")
+            draft.move_to(self)
         except BaseException:
             draft.discard()
             raise

@@ -49,11 +49,13 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Group `rows` by `keys`. With no keys the whole table is one group."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_from: int | None = None
+    ) -> OrderedGroups:
+        """Group `rows` by `keys`, slicing groups of `hot_from` rows. With no keys the whole table is one group."""
         small, large = None, rows
         if keys:
-            is_hot = hot_group_test(rows, keys)
+            is_hot = hot_group_test(rows, keys, hot_from)
             if is_hot is None:
                 return cls(tuple(keys), tuple(order), rows, None)
             small, large = rows.where(~is_hot), rows.where(is_hot)
@@ -94,6 +96,16 @@ class OrderedGroups:
             combine=lambda own, carried: own if carried is None else own + F.coalesce(carried, F.lit(0)),
         )
 
+    def with_latest(self, name: str, value: Column) -> OrderedGroups:
+        """Add the group's last non-null `value` up to and including this row."""
+        return self._with_column(
+            name,
+            within=lambda rows: F.last(value, True).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
+            summary=F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))),
+            across=lambda lasts, slices: F.last(lasts, True).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
+            combine=lambda own, carried: own if carried is None else F.coalesce(own, carried),
+        )
+
     def _with_neighbour(self, name: str, value: Column, shift: Callable, outermost: Callable) -> OrderedGroups:
         # The box tells a neighbour whose value is null from no neighbour in this slice.
         boxed = F.struct(value.alias("value"))

@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators.partitioning import estimated_bytes, is_tiny, tasks_to_fill_cores
@@ -28,6 +28,9 @@ LANE = "lane"
 MIN_BYTES_PER_ROW = 2
 # Lanes are hashed to tasks, so it takes several per task for them to even out.
 LANES_PER_TASK = 4
+# Hot groups are found in a sample, which holds this many rows of a group that is just large enough to count.
+SAMPLED_ROWS = 64
+MIN_FAIR_SHARE = 256
 
 
 @dataclass(frozen=True)
@@ -38,10 +41,9 @@ class _HotKeys:
     limit: float
 
     @classmethod
-    def among(cls, keys: DataFrame) -> _HotKeys | None:
+    def among(cls, keys: DataFrame, floor: int) -> _HotKeys | None:
         """Pick them from per-key counts. The limit is a share of the total, which bounds their number."""
-        spark = keys.sparkSession
-        floor, lanes, observed = rows_per_task(spark), LANES_PER_TASK * shuffle_width(spark), Observation()
+        lanes, observed = LANES_PER_TASK * shuffle_width(keys.sparkSession), Observation()
         weighed = keys.observe(observed, F.sum("joined_rows").alias("total")).where(F.col("joined_rows") > floor)
         heaviest = weighed.orderBy(F.desc("joined_rows")).limit(lanes).collect()
         limit = max(floor, observed.get["total"] / lanes) if heaviest else floor
@@ -79,9 +81,14 @@ def key_fanout(sides: Sequence[DataFrame], key: str) -> DataFrame:
     )
 
 
-def hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of groups too large for one task; None if there are none."""
-    hot = _hot_groups(rows, keys)
+def fair_share(spark: SparkSession, row_count: int) -> int:
+    """The size from which a group stands out when `row_count` rows are shuffled."""
+    return min(rows_per_task(spark), MIN_FAIR_SHARE) + row_count // (LANES_PER_TASK * shuffle_width(spark))
+
+
+def hot_group_test(rows: DataFrame, keys: Sequence[str], floor: int | None = None) -> Column | None:
+    """A condition that holds for the rows of the largest groups, of about `floor` rows or more; None without any."""
+    hot = _hot_groups(rows, keys, floor)
     return F.xxhash64(*keys).isin(list(hot.side_rows)) if hot else None
 
 
@@ -92,10 +99,11 @@ def with_lanes(sides: Sequence[DataFrame], key: str) -> list[DataFrame]:
     side's axis and is copied along the others, so every combination of rows meets in exactly one cell.
     All other keys stay in lane 0 and are not copied.
     """
-    hot = _HotKeys.among(key_fanout(sides, key)) if _hash_alike(sides, key) else None
+    spark = sides[0].sparkSession
+    hot = _HotKeys.among(key_fanout(sides, key), rows_per_task(spark)) if _hash_alike(sides, key) else None
     if hot:
         # An explicit task count keeps adaptive execution from merging lanes, whose input is small.
-        return [side.repartition(shuffle_width(side.sparkSession), key, LANE) for side in hot.spread(sides, key)]
+        return [side.repartition(shuffle_width(spark), key, LANE) for side in hot.spread(sides, key)]
     tasks = tasks_to_fill_cores(*sides)
     return [(side.repartition(tasks, key) if tasks else side).withColumn(LANE, F.lit(0)) for side in sides]
 
@@ -141,11 +149,14 @@ def _hash_alike(sides: Sequence[DataFrame], key: str) -> bool:
     return len({side.select(key).schema[0].dataType for side in sides}) == 1
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> _HotKeys | None:
-    if estimated_bytes(rows) < MIN_BYTES_PER_ROW * rows_per_task(rows.sparkSession):
+def _hot_groups(rows: DataFrame, keys: Sequence[str], floor: int | None = None) -> _HotKeys | None:
+    floor = floor or rows_per_task(rows.sparkSession)
+    if estimated_bytes(rows) < MIN_BYTES_PER_ROW * floor:
         return None
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("fingerprint")).count()
-    return _HotKeys.among(sizes.selectExpr("fingerprint", "array(count) AS side_rows", "count AS joined_rows"))
+    fraction = min(1.0, SAMPLED_ROWS / floor)
+    sample = rows.select(F.xxhash64(*keys).alias("fingerprint")).sample(fraction, seed=0)
+    sizes = sample.groupBy("fingerprint").agg((F.count("*") / fraction).alias("joined_rows"))
+    return _HotKeys.among(sizes.withColumn("side_rows", F.array("joined_rows")), floor)
 
 
 def _axis_length(key: str, lengths: Mapping[int, int]) -> Column:

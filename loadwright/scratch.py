@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -66,8 +66,17 @@ def snapshot(rows: DataFrame, counting: Column | None = None, spark: SparkSessio
     the optimizer sees its true size instead of an estimate that grows with every join of a loop.
     `spark` is the session that reads the rows back, by default their own.
     """
-    spark = spark or rows.sparkSession
+    return _store(rows, scratch_folder(spark or rows.sparkSession, "snapshot"), counting)
+
+
+def settle(spark: SparkSession, build: Callable[[], DataFrame], counting: Column | None = None) -> Snapshot:
+    """A snapshot of the rows that `build` returns. The scratch folders that it used on the way are freed."""
     folder = scratch_folder(spark, "snapshot")
+    with temporary_scratch():
+        return _store(build(), folder, counting)
+
+
+def _store(rows: DataFrame, folder: OwnFolder, counting: Column | None) -> Snapshot:
     counter = RowCounter(counting)
     counter.watch(rows).write.parquet(folder.path)
-    return Snapshot(spark.read.schema(rows.schema).parquet(folder.path), counter.count, folder)
+    return Snapshot(folder.spark.read.schema(rows.schema).parquet(folder.path), counter.count, folder)
