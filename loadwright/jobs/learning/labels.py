@@ -46,17 +46,14 @@ def product_examples(sales: DataFrame) -> DataFrame:
 
 def fill_categories(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Give rows without a category their product's known one, else the predicted one, and say which."""
-    source = F.expr("""
-        CASE WHEN category IS NOT NULL THEN 'given'
-             WHEN known_category IS NOT NULL THEN 'known'
-             WHEN predicted_category IS NOT NULL THEN 'predicted' END
-    """)
-    return (
-        sales.join(products.select("product_name", "known_category", "predicted_category"), "product_name", "left")
-        .withColumn("category_source", source)
-        .withColumn("category", F.coalesce("category", "known_category", "predicted_category"))
-        .select(*sales.columns, "category_source")
+    source = F.when(F.isnotnull("known_category"), "known").when(F.isnotnull("predicted_category"), "predicted")
+    filled = (
+        sales.where("category IS NULL")
+        .join(products.select("product_name", "known_category", "predicted_category"), "product_name", "left")
+        .withColumn("category", F.coalesce("known_category", "predicted_category"))
+        .select(*sales.columns, source)
     )
+    return sales.where("category IS NOT NULL").withColumn("category_source", F.lit("given")).union(filled)
 
 
 def held_out_accuracy(predictions: DataFrame, known: str, predicted: str) -> float | None:

@@ -1,7 +1,8 @@
 """Working out what columns mean from their names and the shapes of their values.
 
 Columns with telling names teach the job what each kind of value looks like in these sources. That then
-confirms or weakens their own tags, and tags columns whose names give nothing away.
+confirms or weakens their own tags, and tags columns whose names give nothing away. Emails and phone numbers are
+unmistakable, so a column that mostly holds them is tagged for them whatever its name says.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ NAME_HINTS = {
     "timestamp": "at|timestamp|dtm",
     "date": "date|day",
     "amount": "amount|price|cost|revenue",
+    "measure": "(efficiency|ratio|percent|score)(_.*)?",
     "quantity": "quantity|points|count",
     "identifier": "id|key|no",
     "code": "cd|code",
@@ -43,6 +45,12 @@ NAME_HINTS = {
     "free_text": "note|description|comment",
     "name": "name|nm|title",
 }
+# What the masks of unmistakable values look like.
+VALUE_FORMS = {
+    "email": r"^\s*[^\s@]++@[^\s@]+\.[Aa]{2,}\s*$",
+    "phone": r"^(?:\+9{10,15}|(?:\+?9{1,3}[ .-]?)?(?:\(9{3,4}\) ?|9{3,4}[ .-])9{3,4}[ .-]9{4})(?: ?a{1,3}\.? ?9+)?$",
+}
+MIN_FORM_SHARE = 0.5
 PERSONAL_TAGS = ("email", "phone", "postal_code", "street_address", "person_name", "user_account")
 UNTAGGED = "unknown"
 # How alike a column's values must be to a tag's for that alone to decide.
@@ -65,10 +73,11 @@ def masked(text: Column) -> Column:
 
 
 def shape_of(mask: Column) -> Column:
-    """What a value looks like: `Ann Lee` is `Aa Aa`, `2024-01-31` is `9999-99-99`, `b2@c.org` is `x@a.a`."""
+    """What a value looks like: `Ann Lee` is `Aa Aa`, `2024-01-31` is `9999-99-99`, `b2@c.org` is `email`."""
+    forms = [F.when(mask.rlike(form), tag) for tag, form in VALUE_FORMS.items()]
     for pattern, replacement in SHAPE_STEPS.items():
         mask = F.regexp_replace(mask, pattern, replacement)
-    return mask
+    return F.coalesce(*forms, mask)
 
 
 def name_tag(name: Column) -> Column:
@@ -102,8 +111,15 @@ def semantic_tags(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     names = [{"table_name": table, "column_name": name} for table, rows in tables.items() for name in rows.columns]
     columns = literal_table(spark, names, "table_name string, column_name string")
-    columns = columns.withColumn("named", name_tag(F.col("column_name")))
-    shares = snapshot(shape_shares(tables).join(columns, COLUMN)).rows
+    measured = snapshot(shape_shares(tables)).rows
+    unmistakable = measured.where(F.col("shape").isin(*VALUE_FORMS) & (F.col("share") > MIN_FORM_SHARE))
+    suggested = name_tag(F.col("column_name"))
+    columns = snapshot(
+        columns.join(unmistakable.toDF(*COLUMN, "form", "form_share"), COLUMN, "left").withColumn(
+            "named", F.when(F.coalesce("form", suggested) == suggested, suggested)
+        )
+    ).rows
+    shares = measured.join(columns, COLUMN)
 
     teachers = shares.dropna(subset="named").select("named", "shape", "share", F.struct(*COLUMN))
     # Two per shape, so that one is left when a column is not allowed to teach itself.
@@ -122,13 +138,14 @@ def semantic_tags(tables: Mapping[str, DataFrame]) -> DataFrame:
     by_values = likeness.groupBy(COLUMN).agg(
         F.when(F.array_size(alike) == 1, F.get(alike, 0)).alias("resembled"), F.max("likeness").alias("likeness")
     )
-    tag = F.coalesce("named", "resembled", F.lit(UNTAGGED))
-    evidence = F.concat_ws(" and ", F.when(F.isnotnull("named"), "name"), F.when(F.isnotnull("resembled"), "values"))
+    tag = F.coalesce("form", "named", "resembled", F.lit(UNTAGGED))
+    from_values = F.coalesce("form", "resembled").isNotNull()
+    evidence = F.concat_ws(" and ", F.when(F.isnotnull("named"), "name"), F.when(from_values, "values"))
     return columns.join(by_values, COLUMN, "left").select(
         *COLUMN,
         tag.alias("semantic_tag"),
         default_if_blank(evidence, "none").alias("evidence"),
-        F.coalesce("likeness", F.lit(0.0)).alias("likeness"),
+        F.coalesce("form_share", "likeness", F.lit(0.0)).alias("likeness"),
         tag.isin(*PERSONAL_TAGS).alias("is_personal"),
     )
 

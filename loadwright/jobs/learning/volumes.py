@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from loadwright.operators.batches import wall_clock
 from loadwright.sources.tables import literal_table
 from loadwright.warehouse import Warehouse
 
-LOOKBACK_DAYS = 52 * 7
+HALF_WEIGHT_DAYS = 26 * 7
 MIN_DAYS_FOR_TREND = 4 * 7
 # A day this many times above or below its weekday's usual volume is a peak or an outage, not a lesson.
 OUTLIER_FACTOR = 2
@@ -33,10 +33,9 @@ def daily_volumes(rows: DataFrame) -> DataFrame:
 def learn_volumes(rows: DataFrame, as_of: date) -> DataFrame:
     """Per weekday: the volume expected at `as_of`, its growth per day, and the tolerated deviations.
 
-    Spark reduces the year before `as_of` to one number per day, and the curve is fitted to those numbers.
+    Spark reduces all the history before `as_of` to one number per day, and the curve is fitted to those numbers.
     """
-    stored_at, start = F.col("inserted_at"), as_of - timedelta(days=LOOKBACK_DAYS)
-    history = daily_volumes(rows.where((stored_at >= wall_clock(start)) & (stored_at < wall_clock(as_of))))
+    history = daily_volumes(rows.where(F.col("inserted_at") < wall_clock(as_of)))
     return literal_table(rows.sparkSession, _fit(dict(history.collect()), as_of), MODEL_COLUMNS)
 
 
@@ -79,20 +78,29 @@ def learned_volume_thresholds(
 
 
 def _fit(volumes: Mapping[date, int], as_of: date) -> list[dict[str, object]]:
-    """Volume is the weekday's median times a straight trend that is fitted to the ordinary days."""
-    offsets = np.arange((min(volumes, default=as_of) - as_of).days, 0)
-    actual = np.array([volumes.get(as_of + timedelta(days=int(offset)), 0) for offset in offsets], dtype=float)
-    weekdays = (as_of.weekday() + offsets) % 7
-    overall = np.median(actual) if len(actual) else 0.0
-    usual = np.array([np.median(actual[weekdays == day]) if day in weekdays else overall for day in range(7)])
+    """Volume is the weekday's median times a straight trend that is fitted to the ordinary days.
 
+    Recent days weigh more. A day without rows counts as 0, unless its whole week had none.
+    """
+    counted = {(day - as_of).days: rows for day, rows in volumes.items()} or {-1: 0}
+    weeks = np.unique(np.array(list(counted)) // 7)
+    offsets = (7 * weeks[:, None] + np.arange(7)).ravel()
+    offsets = offsets[(offsets >= min(counted)) & (offsets <= max(counted))]
+    actual = np.array([counted.get(offset, 0) for offset in offsets], dtype=float)
+    weekdays, weights = (as_of.weekday() + offsets) % 7, 1 / (1 + ((offsets[-1] - offsets) / HALF_WEIGHT_DAYS) ** 2)
+
+    def median(days: np.ndarray | slice) -> float:
+        return np.quantile(actual[days], 0.5, weights=weights[days], method="inverted_cdf")
+
+    usual = np.array([median(weekdays == day if day in weekdays else slice(None)) for day in range(7)])
     relative = np.divide(actual, usual[weekdays], out=np.zeros_like(actual), where=usual[weekdays] > 0)
     ordinary = (relative > 1 / OUTLIER_FACTOR) & (relative < OUTLIER_FACTOR)
-    offsets, relative = offsets[ordinary], relative[ordinary]
+    offsets, relative, weights = offsets[ordinary], relative[ordinary], weights[ordinary]
     slope, level, margin = 0.0, 1.0, MAX_EXCESS
     if len(offsets) >= MIN_DAYS_FOR_TREND:
-        slope, level = np.polyfit(offsets, relative, 1)
-        margin = max(MIN_MARGIN, TOLERATED_DEVIATIONS * np.std(relative - (level + slope * offsets)))
+        slope, level = np.polyfit(offsets, relative, 1, w=np.sqrt(weights))
+        variance = np.average((relative - (level + slope * offsets)) ** 2, weights=weights)
+        margin = max(MIN_MARGIN, TOLERATED_DEVIATIONS * np.sqrt(variance))
     return [
         {
             "weekday": day,

@@ -16,7 +16,7 @@ from loadwright.jobs.customers.domain import ATTRIBUTES, CUSTOMER_STATUSES, LOYA
 from loadwright.jobs.customers.versions import customer_rows
 from loadwright.jobs.synthetic.population import row_numbers
 from loadwright.jobs.synthetic.values import email_address, phone_number, proper_name
-from loadwright.operators.ordering import top_per_group
+from loadwright.operators.ordering import OrderedGroups
 from loadwright.operators.profiling import stacked
 from loadwright.scratch import snapshot
 from loadwright.warehouse import Warehouse
@@ -24,7 +24,6 @@ from loadwright.warehouse import Warehouse
 IDENTIFIERS = ("customer_id", "email", "phone_number")
 NAME_COLUMNS = ("first_name", "last_name")
 QUANTILE_STEPS = 200
-COMMON_NAMES = 1000
 # A name that fewer people share could point to one of them, so it is not learned.
 MIN_NAME_BEARERS = 3
 GOLDEN_RATIO = 0.6180339887498949
@@ -32,13 +31,14 @@ GOLDEN_RATIO = 0.6180339887498949
 
 @dataclass(frozen=True)
 class CustomerModel:
-    """Per status, its size and the quantiles of its points and join days; and the common names.
+    """Per status, its size and the quantiles of its points and join days; and all names that are not rare.
 
-    The model's size is fixed, whatever the size of the table that it was learned from.
+    The names stay a table of `kind`, `name` and a `number` from 1, to which the draws are joined.
     """
 
     statuses: list[Row]
-    names: dict[str, list[str]]
+    names: DataFrame
+    name_counts: dict[str, int]
 
     @classmethod
     def learn(cls, customers: DataFrame) -> CustomerModel:
@@ -65,8 +65,9 @@ class CustomerModel:
             .agg(F.count_distinct("customer_id").alias("bearers"))
             .where(F.col("bearers") >= MIN_NAME_BEARERS)
         )
-        common = top_per_group(bearers, ["kind"], [F.desc("bearers"), "name"], COMMON_NAMES, "rank").collect()
-        return cls(learned, {kind: sorted(row.name for row in common if row.kind == kind) for kind in NAME_COLUMNS})
+        ordered = OrderedGroups.of(snapshot(bearers).rows, ["kind"], ["name"]).with_running_total("number", F.lit(1))
+        names = snapshot(ordered.rows.drop("bearers")).rows
+        return cls(learned, names, dict(names.groupBy("kind").count().collect()))
 
     @property
     def training_rows(self) -> int:
@@ -78,7 +79,9 @@ class CustomerModel:
         position = F.col("id") * GOLDEN_RATIO % 1 * self.training_rows
         ends = list(accumulate(status.size for status in self.statuses))
         stratum = sum(((position >= end).cast("int") for end in ends[:-1]), F.lit(0))
-        people = numbers.withColumns({"stratum": stratum, **{kind: self._name(draws, kind) for kind in NAME_COLUMNS}})
+        people = numbers.withColumn("stratum", stratum)
+        for kind in NAME_COLUMNS:
+            people = self._with_name(people, draws, kind)
         statuses = F.lit([status.customer_status for status in self.statuses])
         return people.withColumns(
             {
@@ -91,11 +94,12 @@ class CustomerModel:
             }
         )
 
-    def _name(self, draws: Draws, kind: str) -> Column:
-        names = self.names[kind]
-        if not names:
-            return proper_name(draws, kind)
-        return _constant(names, "array<string>")[draws.integer(kind, 0, len(names) - 1)]
+    def _with_name(self, people: DataFrame, draws: Draws, kind: str) -> DataFrame:
+        if kind not in self.name_counts:
+            return people.withColumn(kind, proper_name(draws, kind))
+        names = self.names.where(F.col("kind") == kind).select("number", F.col("name").alias(kind))
+        drawn = people.withColumn("number", draws.integer(kind, 1, self.name_counts[kind]))
+        return drawn.join(names, "number").drop("number")
 
     def _value(self, draws: Draws, measure: str) -> Column:
         """A draw from the stratum's distribution: a random point between two neighbouring quantiles."""

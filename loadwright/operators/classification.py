@@ -1,40 +1,49 @@
-"""Naive Bayes over the words of a text."""
+"""Naive Bayes over the words of a text, with a vocabulary of any size."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.errors import MissingInputError
 from loadwright.files import Location
+from loadwright.operators.skew import lookup_join, salted_join
+from loadwright.scratch import snapshot
 
-# The model, which every task holds, is this many numbers per label at most.
-VOCABULARY_SIZE = 2**16
 SMOOTHING = 0.1
+# Every text has this word, so its rows bring each label's prior to each text.
+CONSTANT_WORD = ""
+# Sums of decimals do not depend on the order of their terms.
+LOG_ODDS = "decimal(18, 9)"
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Predicts a label from a text alone, ignoring case. Without a `model` every prediction is null.
+    """Predicts a label from a text alone, ignoring case. Without training examples every prediction is null.
 
-    Training sums word counts per label, which tasks do for their own rows first, so a dominant label is no
-    bottleneck. Scoring needs no shuffle.
+    `weights` has a row for each `word` and `label` seen together, with the `gain` in log probability over a word
+    that the label never had. One row per word `is_first`, and those of the constant word hold that `unseen` log
+    probability. The table is never collected; texts are joined to it word by word, with frequent words salted.
     """
 
-    model: PipelineModel | None
+    weights: DataFrame
 
     @classmethod
     def train(cls, examples: DataFrame, text: str, label: str) -> TextClassifier:
-        prepared = examples.select(_words(text).alias("_words"), F.col(label).alias("_label")).persist()
-        try:
-            return cls(None if prepared.isEmpty() else _pipeline().fit(prepared))
-        finally:
-            prepared.unpersist()
+        uses = examples.select(F.explode(_words(F.col(text))).alias("word"), F.col(label).alias("label"))
+        counts = snapshot(uses.groupBy("word", "label").count()).rows
+        vocabulary = snapshot(counts.groupBy("word").agg(F.min("label").alias("first_label")))
+        totals = counts.groupBy(F.lit(CONSTANT_WORD).alias("word"), "label").agg(F.sum("count").alias("total"))
+
+        count, is_constant = F.col("count"), F.col("word") == CONSTANT_WORD
+        gain = F.log1p(count / SMOOTHING) + F.when(is_constant, F.log(count + SMOOTHING)).otherwise(0)
+        unseen = F.log(SMOOTHING / (F.col("total") + SMOOTHING * vocabulary.count))
+        weights = counts.join(vocabulary.rows, "word").join(totals, ["word", "label"], "left")
+        is_first = (F.col("label") == F.col("first_label")).alias("is_first")
+        columns = "word", "label", gain.cast(LOG_ODDS).alias("gain"), unseen.alias("unseen"), is_first
+        return cls(snapshot(weights.select(*columns)).rows)
 
     @classmethod
     def load(cls, folder: Location) -> TextClassifier:
@@ -42,41 +51,30 @@ class TextClassifier:
         latest = folder.latest_version()
         if latest is None:
             raise MissingInputError(f"no model has been saved in {folder}")
-        return cls(PipelineModel.load(latest.path))
+        return cls(folder.spark.read.parquet(latest.path))
 
     def save(self, folder: Location) -> None:
-        """Add the model to `folder` as its latest version."""
-        if self.model:
+        """Add the model to `folder` as its latest version, unless it has learned nothing."""
+        if not self.weights.isEmpty():
             with folder.next_version().publishing() as draft:
-                self.model.save(draft.path)
+                self.weights.write.parquet(draft.path)
 
     def predict(self, rows: DataFrame, text: str, prediction: str) -> DataFrame:
         """`rows` with the column `prediction`. A text without known words gets the most likely label."""
-        if self.model is None:
-            return rows.withColumn(prediction, F.lit(None).cast("string"))
-        indexer, vectorizer, bayes = self.model.stages
-        scored = bayes.transform(vectorizer.transform(rows.withColumn("_words", _words(text))))
-        return scored.select(*rows.columns, F.lit(indexer.labels)[F.col("_predicted").cast("int")].alias(prediction))
-
-
-def _words(text: str) -> Column:
-    """The distinct words of the whole text, and a constant one so that the vocabulary is never empty."""
+        keyed = rows.withColumn("_text", F.unhex(F.md5(F.coalesce(text, F.lit("")))))
+        uses = snapshot(keyed.dropDuplicates(["_text"]).select("_text", F.explode(_words(F.col(text))).alias("word")))
+        per_label = (
+            salted_join(uses.rows, self.weights, "word")
+            .groupBy("_text", "label")
+            .agg(F.sum("gain").alias("gain"), F.max("unseen").alias("unseen"), F.count_if("is_first").alias("known"))
+        )
+        score = F.col("gain") + F.col("unseen") * F.sum("known").over(Window.partitionBy("_text"))
+        ranked = per_label.select("_text", F.struct(-score, "label").alias("rank"))
+        best = ranked.groupBy("_text").agg(F.min("rank")["label"].alias(prediction))
+        return lookup_join(keyed, best, ["_text"], "left").drop("_text")
+
+
+def _words(text: Column) -> Column:
+    """The distinct words of the whole text, and the constant one."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_append(F.array_distinct(words), "")
-
-
-def _pipeline() -> Pipeline:
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="_label", outputCol="_class", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(
-                featuresCol="_counts",
-                labelCol="_class",
-                predictionCol="_predicted",
-                rawPredictionCol="",
-                probabilityCol="",
-                smoothing=SMOOTHING,
-            ),
-        ]
-    )
+    return F.array_append(F.array_distinct(words), CONSTANT_WORD)

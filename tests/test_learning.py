@@ -11,9 +11,11 @@ from loadwright.jobs.learning.labels import held_out_accuracy, retail_category_i
 from loadwright.jobs.learning.semantics import column_semantic_tagging, semantic_tags
 from loadwright.jobs.learning.volumes import learned_volume_thresholds
 from loadwright.jobs.retail.equivalent_sql import TYPED_SALES
+from loadwright.jobs.synthetic.lookalikes import lookalike_customers
+from loadwright.operators.classification import TextClassifier
 from loadwright.sources.tables import read_table, read_tables
 from tests.odd_rows import EARLY, LATE
-from tests.support import assert_same_as_sql, query, rows_of, write_source
+from tests.support import assert_same_as_sql, frame, query, rows_of, write_source
 
 KNOWN_CATEGORIES = f"""
 SELECT product_name, first(category ORDER BY category IS NULL, n DESC, category) AS known_category,
@@ -125,3 +127,37 @@ def test_columns_with_meaningless_names_are_tagged_by_their_values(spark, sample
         "f": "date",
         "g": "timestamp",
     }
+
+
+def test_history_older_than_a_year_shapes_the_bounds(spark, tmp_path):
+    history = [dict(inserted_at=datetime(2024, 1, 1) + timedelta(days=n)) for n in range(60)] * 10
+    days = learned_volume_thresholds(spark, write_source(tmp_path, raw_retail_sales=history))
+    assert {round(day.expected_rows) for day in days.collect()} == {10}
+
+
+def test_every_word_of_a_large_vocabulary_counts(spark):
+    examples = spark.range(200_000).selectExpr("concat('the w', id) AS name", "string(id % 2) AS label")
+    predicted = TextClassifier.train(examples, "name", "label").predict(examples, "name", "predicted")
+    assert predicted.where("label = predicted").count() == 200_000
+
+
+def test_every_name_with_three_bearers_can_be_drawn(spark):
+    customers = spark.range(3 * 1_200 + 2).selectExpr(
+        *(f"string(id) AS {name}" for name in ("customer_id", "email", "phone_number")),
+        *("'Ann' AS first_name", "concat('N', id DIV 3) AS last_name", "'2024-01-01' AS join_date"),
+        *("'Active' AS customer_status", "5 AS loyalty_points"),
+    )
+    drawn = lookalike_customers(customers, seed=0, count=30_000).select("last_name").distinct()
+    assert {name for (name,) in drawn.collect()} == {f"N{n}" for n in range(1_200)}
+
+
+def test_emails_and_phones_are_personal_whatever_their_column_is_called(spark):
+    # Made-up contact details.
+    rows = [(f"user{n}@mail.test", f"a.b{n}@mail.test", f"(555) 010-{n:04}", f"{n}.5") for n in range(20)]
+    columns = "contact_id string, login_name string, contact_no string, route_efficiency_at_start string"
+    assert rows_of(semantic_tags({"t": frame(spark, columns, rows)}), "column_name", "semantic_tag", "is_personal") == [
+        ("contact_id", "email", True),
+        ("contact_no", "phone", True),
+        ("login_name", "email", True),
+        ("route_efficiency_at_start", "measure", False),
+    ]
