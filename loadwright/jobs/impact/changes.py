@@ -20,9 +20,14 @@ SCHEDULED = "scheduler"
 
 
 def read_events(spark: SparkSession, source_dir: str, events_json: str | None = None) -> DataFrame:
-    """The table of change events, or those in the JSON files at `events_json`, which must all be readable."""
+    """The table of change events, or those in the JSON files at `events_json`, which must all be readable.
+
+    A push event as a code host sends it has no `event_id`, and gets one from its file and its content.
+    """
     if events_json:
-        return spark.read.schema(EVENT_COLUMNS).json(events_json, multiLine=True, mode="FAILFAST")
+        events = spark.read.schema(EVENT_COLUMNS).json(events_json, multiLine=True, mode="FAILFAST")
+        derived_id = F.xxhash64("_metadata.file_path", "changed_list", "commits")
+        return events.withColumn("event_id", F.coalesce("event_id", derived_id))
     return read_table(spark, source_dir, EVENTS_TABLE)
 
 

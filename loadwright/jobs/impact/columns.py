@@ -2,53 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadwright.functions.definitions import declared_columns
 from loadwright.operators.graph.traversal import distances
+from loadwright.operators.partitioning import fill_cores
 from loadwright.operators.skew import lookup_join, spread_join
 from loadwright.scratch import snapshot
 from loadwright.sources.tables import read_table
 
-_TYPE = r"([a-z]\w*(?:\s*\([\d\s,]*\))?)"
-# A column's name and type in `CREATE TABLE t (name type, ...)`, and in a model file's list of columns.
-SQL_DECLARATION = rf"""[(,]\s*+(?!(?:constraint|primary|foreign|unique|check)\b)["`\[]?(\w+)["`\]]?\s+{_TYPE}"""
-MODEL_DECLARATION = rf"""-\s*name:\s*["']?(\w+)["']?(?:[^\n]*+\n(?!\s*-\s*name:))+?\s*data_type:\s*["']?{_TYPE}"""
-SQL_NOISE = r"(?s)--[^\n]*|/\*.*?\*/|'[^']*'|\bcheck\s*\((?:[^()]++|\([^()]*+\))*+\)"
-MODEL_NOISE = r"#[^\n]*"
-
-
-def declared_columns(path: Column, text: Column) -> Column:
-    """The `name` and `type` of each column that a `.sql` or `.yml` file declares, in lower case."""
-
-    def matches(noise: str, declaration: str) -> Column:
-        code = F.regexp_replace(F.lower(text), noise, " ")
-        names, types = (F.regexp_extract_all(code, F.lit(declaration), group) for group in (1, 2))
-        return F.arrays_zip(names.alias("name"), types.alias("type"))
-
-    is_table_definition = path.endswith(".sql") & text.rlike(r"(?i)\bcreate\s[\w\s]*?table\s[^(]*\(")
-    return F.when(is_table_definition, matches(SQL_NOISE, SQL_DECLARATION)).when(
-        path.rlike(r"\.ya?ml\z"), matches(MODEL_NOISE, MODEL_DECLARATION)
-    )
+EDIT = ("edit_id", "event_id", "file_path", "asset_id")
 
 
 def column_changes(edits: DataFrame) -> DataFrame:
     """The columns that each edit `added`, `dropped` or `retyped`, with their types before and after.
 
-    `edits` has `event_id`, `file_path`, the `asset_id` that the file defines, and `text_before` and
-    `text_after`, which are null for a file that is new or deleted.
+    `edits` has `edit_id`, `event_id`, `file_path`, the `asset_id` that the file defines, and `text_before` and
+    `text_after`, which are blank for a file that is new or deleted. If the columns of either text cannot all be
+    told, as under `SELECT *`, the edit gets one `unparsed` row instead, for a person to look at.
     """
-    edit = ["event_id", "file_path", "asset_id"]
-    declarations = edits.unpivot(edit, ["text_before", "text_after"], "side", "text").select(
-        *edit, "side", F.inline(declared_columns(F.col("file_path"), F.col("text")))
+    changed = fill_cores(edits).where("text_before IS DISTINCT FROM text_after")
+    mentions = changed.unpivot(list(EDIT), ["text_before", "text_after"], "side", "text").select(
+        *EDIT, "side", F.posexplode(declared_columns(F.col("file_path"), F.col("text"))).alias("position", "column")
+    )
+    old, new = (
+        F.max_by("column", F.when(F.col("side") == side, F.col("position"))) for side in ("text_before", "text_after")
+    )
+    was_there, is_there = old["is_present"].eqNullSafe(True), new["is_present"].eqNullSafe(True)
+    change = (
+        F.when(F.bool_or(F.isnull("column.name")), "unparsed")
+        .when(is_there & ~was_there, "added")
+        .when(was_there & ~is_there, "dropped")
+        .when(~old["type"].eqNullSafe(new["type"]), "retyped")
     )
-    spelled = F.regexp_replace("type", r"\s", "")
-    types = declarations.groupBy(*edit, F.col("name").alias("column_name")).agg(
-        F.max(F.when(F.col("side") == "text_before", spelled)).alias("old_type"),
-        F.max(F.when(F.col("side") == "text_after", spelled)).alias("new_type"),
+    compared = mentions.groupBy(*EDIT, F.col("column.name").alias("column_name")).agg(
+        old["type"].alias("old_type"), new["type"].alias("new_type"), change.alias("change_type")
     )
-    change = F.expr("CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'dropped' ELSE 'retyped' END")
-    return types.where("old_type IS DISTINCT FROM new_type").withColumn("change_type", change)
+    is_unparsed = F.bool_or(F.isnull("column_name")).over(Window.partitionBy(*EDIT))
+    marked = compared.where("change_type IS NOT NULL").withColumn("is_unparsed", is_unparsed)
+    return marked.where("column_name IS NULL OR NOT is_unparsed").drop("is_unparsed")
 
 
 def column_impacts(edits: DataFrame, column_links: DataFrame) -> DataFrame:
@@ -62,7 +55,8 @@ def column_impacts(edits: DataFrame, column_links: DataFrame) -> DataFrame:
         return F.struct(F.col(asset).alias("asset_id"), F.lower(name).alias("name"))
 
     changes = snapshot(column_changes(edits).withColumn("origin", column_of("asset_id", "column_name"))).rows
-    links = column_links.select([column_of(f"{end}_asset_id", f"{end}_column").alias(end) for end in ("src", "dst")])
+    ends = [column_of(f"{end}_asset_id", f"{end}_column").alias(end) for end in ("src", "dst")]
+    links = column_links.dropna().select(ends)
     derived = distances(changes.selectExpr("origin", "origin AS node").distinct(), links).selectExpr(
         "origin", "node.asset_id AS affected_asset_id", "node.name AS affected_column", "distance AS depth"
     )

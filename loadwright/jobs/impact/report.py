@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.jobs.impact.analysis import ChangeImpact, stem_counts, trace_changes
 from loadwright.jobs.impact.links import BASE_URL
+from loadwright.scratch import snapshot
 from loadwright.warehouse import Warehouse
 
 # The report's layout.
@@ -33,7 +34,8 @@ REPORT = (
 def markdown_reports(impact: ChangeImpact) -> DataFrame:
     """One `report` per event. Nothing is gathered beyond the text of a single report."""
     line = F.format_string(ASSET_LINE, "display_name", "link")
-    lists = impact.impacts.groupBy("stem").agg(
+    impacts = snapshot(impact.impacts).rows
+    lists = impacts.groupBy("stem").agg(
         *(
             _concatenated(line, ["depth", "asset_id"], F.col("kind") == kind).alias(kind)
             for kind in ("direct", "indirect")
@@ -41,7 +43,7 @@ def markdown_reports(impact: ChangeImpact) -> DataFrame:
     )
     section = F.format_string(FILE_SECTION, "stem", "direct_count", "direct", "indirect_count", "indirect")
     sections = (
-        stem_counts(impact.jobs, impact.impacts)
+        stem_counts(impact.jobs, impacts)
         .join(lists, "stem", "left")
         .fillna("", ["direct", "indirect"])
         .withColumn("section", section)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from loadwright.jobs.impact.columns import column_change_impact, declared_columns
+from loadwright.functions.definitions import declared_columns
+from loadwright.jobs.impact.analysis import impact_summary
+from loadwright.jobs.impact.columns import column_change_impact, column_changes
 from loadwright.jobs.impact.links import asset_link
 from loadwright.jobs.impact.report import impact_report
 from tests.support import frame, rows_of, write_source
@@ -93,7 +95,9 @@ models:
 @pytest.mark.parametrize(("path", "text"), [("a.sql", TABLE_DEFINITION), ("a.yml", MODEL_FILE)], ids=["sql", "yml"])
 def test_columns_are_read_from_definitions(spark, path, text):
     found = spark.range(1).select(F.inline(declared_columns(F.lit(path), F.lit(text))))
-    assert rows_of(found) == [("amount", "decimal(10, 2)"), ("id", "bigint"), ("note", "varchar(50)")]
+    assert rows_of(found.where("type IS NULL"), "name") == [("untyped",)] * path.endswith("ml")
+    typed = rows_of(found.where("type IS NOT NULL"), "name", "type")
+    assert typed == [("amount", "decimal(10,2)"), ("id", "bigint"), ("note", "varchar(50)")]
 
 
 def test_changed_columns_are_followed_through_renames_and_cycles(spark, tmp_path):
@@ -108,14 +112,47 @@ def test_changed_columns_are_followed_through_renames_and_cycles(spark, tmp_path
     ]
     links = [tuple(link.split()) for link in ("t A u x", "u x v y", "v y u x", "t same u s", "t b v y")]
     edit_columns = "event_id int, file_path string, asset_id string, text_before string, text_after string"
-    frame(spark, edit_columns, edits).write.parquet(f"{tmp_path}/definition_edits.parquet")
+    numbered = frame(spark, edit_columns, edits).withColumn("edit_id", F.col("event_id"))
+    numbered.write.parquet(f"{tmp_path}/definition_edits.parquet")
     link_columns = "src_asset_id string, src_column string, dst_asset_id string, dst_column string"
     frame(spark, link_columns, links).write.parquet(f"{tmp_path}/column_links.parquet")
-    assert rows_of(column_change_impact(spark, str(tmp_path)).drop("file_path", "asset_id")) == [
+    assert rows_of(column_change_impact(spark, str(tmp_path)).drop("edit_id", "file_path", "asset_id")) == [
         (1, "a", "int", "text", "retyped", "u", "x", 1),
         (1, "a", "int", "text", "retyped", "v", "y", 2),
         (1, "b", "int", None, "dropped", "u", "x", 2),
         (1, "b", "int", None, "dropped", "v", "y", 1),
         (1, "c", None, "int", "added", None, None, None),
         (2, "z", "date", None, "dropped", None, None, None),
+        (3, None, None, None, "unparsed", None, None, None),
     ]
+
+
+def test_queries_views_alterations_and_plain_lists_are_understood(spark):
+    table = "create table t (a array<int>, `b, c` struct<x:int, y:decimal(6, 2)> comment 'no (real; one', unique (a));"
+    query = "with r as (select * from s) select distinct s.a, coalesce(b, 'x, from') b{} from r s"
+    model = "models:\n  - name: t\n    columns:\n    - a  # it's kept\n{}    tags:\n      - daily\n"
+    cases = [
+        ("sql", query.format(', (select 1 from u) "from"'), query.format(" -- , c\n"), ("from", "dropped", None)),
+        ("sql", "create view v as select a, b from s", "CREATE VIEW v AS SELECT B FROM s", ("a", "dropped", None)),
+        ("sql", table, f"{table} alter table t drop column `b, c`;", ("b, c", "dropped", None)),
+        ("sql", table, f"{table} ALTER TABLE t ADD COLUMN d map<int, int>", ("d", "added", "map<int,int>")),
+        ("sql", table, f"{table} alter table t alter column a type date;", ("a", "retyped", "date")),
+        ("sql", table, table.replace("array<int>", "array<string>"), ("a", "retyped", "array<string>")),
+        ("sql", " ", "create table t as select cast(a as int) x from s", ("x", "added", "int")),
+        ("yml", model.format("    - b\n"), model.format(""), ("b", "dropped", None)),
+        ("sql", "select a from s", "select s.*, 1 as b from s", (None, "unparsed", None)),
+        ("sql", table, "call rebuild('t');", (None, "unparsed", None)),
+        ("sql", table, f"{table} alter table t rename column a to z;", (None, "unparsed", None)),
+    ]
+    columns = "edit_id int, event_id int, asset_id string, file_path string, text_before string, text_after string"
+    edits = frame(spark, columns, [(n, 1, "t", f"t.{case[0]}", *case[1:3]) for n, case in enumerate(cases)] * 2)
+    changes = rows_of(column_changes(edits), "edit_id", "column_name", "change_type", "new_type")
+    assert changes == [(n, *case[3]) for n, case in enumerate(cases)]
+
+
+def test_a_push_event_without_an_id_has_its_impacts_counted(spark, tmp_path):
+    job = dict(asset_id="j", item_name="load", is_job=True, connection_type="scheduler", downstream_ids=["t"])
+    source = write_source(tmp_path, catalog_assets=[job, dict(asset_id="t", item_name="t", is_job=False)])
+    (tmp_path / "push.json").write_text(json.dumps({"commits": [{"modified": ["dags/load.py"]}]}))
+    summary = impact_summary(spark, source, events_json=f"{tmp_path}/push.json")
+    assert rows_of(summary, "total_direct", "jobs_matched") == [(1, 1)]
