@@ -39,7 +39,10 @@ class Reach:
         arrivals, depth = frontier.withColumn("distance", F.lit(0)), 0
         while True:
             on_last_hop = F.col("hop") == HOPS_PER_SNAPSHOT
-            new = snapshot(_first_arrivals(spreading, arrivals, frontier), counting=on_last_hop)
+            # Blocks whose search has ended receive nothing more, so their arrivals need not be shuffled again.
+            searching = snapshot(frontier.select("block").distinct()).rows
+            earlier = arrivals.join(searching, "block", "left_semi")
+            new = snapshot(_first_arrivals(spreading, earlier, frontier), counting=on_last_hop)
             arrivals = arrivals.union(new.rows.withColumn("hop", F.col("hop") + depth))
             if not new.count:
                 return cls(numbered.drop("node"), arrivals.where("distance > 0"))
