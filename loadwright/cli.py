@@ -17,13 +17,12 @@ from loadwright.jobs.registry import JOBS
 from loadwright.operators import gates
 from loadwright.scratch import temporary_scratch
 from loadwright.session import build_session
-from loadwright.sources.jdbc import Database
+from loadwright.sources.jdbc import DATABASE_PREFIX, Database
 
 log = logging.getLogger("loadwright")
 
 Job = Callable[..., DataFrame]
 
-DATABASE_PREFIX = "env:"
 SHOWN_ROWS = 20
 
 

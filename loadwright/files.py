@@ -49,6 +49,9 @@ class Location:
     def size_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def modified_at(self) -> int:
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from loadwright.jobs.customers.domain import ATTRIBUTES
 from loadwright.operators.batches import time_batches, wall_clock
 from loadwright.operators.columns import project_columns
-from loadwright.operators.key_filter import KeyFilter
 from loadwright.operators.versions import latest_per_key, version_history
 from loadwright.scratch import temporary_scratch
 from loadwright.sources.tables import read_table
@@ -59,25 +58,24 @@ def changes_since(rows: DataFrame, since: datetime) -> DataFrame:
 def merge_customers(batch: DataFrame, warehouse: Warehouse) -> None:
     """Merge one extract into the table of current customers, and quarantine its rows without an id."""
     set_aside = warehouse.quarantine("customers").append_missing(batch.where("customer_id IS NULL"))
-    size = warehouse.table("customers").upsert(batch.where("customer_id IS NOT NULL"), ["customer_id"], VERSION_ORDER)
-    log.info("there are now %d customers; %d more rows without an id were set aside", size, set_aside)
+    customers = warehouse.keyed_table("customers", "customer_id")
+    touched = customers.upsert(batch.where("customer_id IS NOT NULL"), VERSION_ORDER)
+    log.info("rewrote %d buckets of customers; %d more rows without an id were set aside", len(touched), set_aside)
 
 
 def merge_history(batch: DataFrame, warehouse: Warehouse) -> None:
-    """Bring the history up to date with one extract, working out only the customers that it mentions.
+    """Bring the history up to date with one extract, working out only the buckets of its customers.
 
     Rows that changed nothing are not in the history, but a late row from before one of them makes it
     matter again. So all sightings are kept in a table of their own, and extracts may come in any order.
     """
-    sightings, history = warehouse.table("customer_sightings"), warehouse.table("customer_history")
-    identified = batch.where("customer_id IS NOT NULL").distinct()
-    sightings.create_if_missing(identified.schema)
+    sightings = warehouse.keyed_table("customer_sightings", "customer_id")
+    history = warehouse.keyed_table("customer_history", "customer_id")
+    touched = sightings.merge(batch.where("customer_id IS NOT NULL"), lambda rows: rows.distinct())
     with temporary_scratch():
-        mentioned = KeyFilter.of(identified, ["customer_id"], sightings.read()) if history.exists() else None
-        relevant = mentioned.touched if mentioned else lambda rows: rows
-        sightings.insert(identified.subtract(relevant(sightings.read())))
-        revised = version_history(relevant(sightings.read()), "customer_id", "inserted_at")
-        history.replace(mentioned.untouched(history.read()).unionByName(revised) if mentioned else revised)
+        revised = version_history(sightings.read(touched), "customer_id", "inserted_at")
+        history.create_if_missing(revised.schema, sightings.bucket_count)
+        history.replace_buckets(revised)
 
 
 def customer_upsert(
@@ -96,7 +94,7 @@ def customer_upsert(
     warehouse = Warehouse(spark, warehouse_dir)
     for batch in time_batches(customer_rows(spark, source_dir), "inserted_at", cutoffs, since):
         merge_customers(batch, warehouse)
-    return warehouse.table("customers").read()
+    return warehouse.keyed_table("customers", "customer_id").read()
 
 
 def customer_history(
@@ -111,7 +109,7 @@ def customer_history(
     warehouse = Warehouse(spark, warehouse_dir)
     for batch in time_batches(customer_rows(spark, source_dir), "inserted_at", cutoffs, since):
         merge_history(batch, warehouse)
-    return warehouse.table("customer_history").read()
+    return warehouse.keyed_table("customer_history", "customer_id").read()
 
 
 def customer_snapshot_diff(spark: SparkSession, source_dir: str, *, since: datetime = LAST_FULL_EXTRACT) -> DataFrame:

@@ -36,3 +36,20 @@ SELECT partnerid, year(createdat)::INTEGER AS order_year, companyname,
 FROM (SELECT *, row_number() OVER (PARTITION BY salesorderid) AS item_no FROM ({SALES_BUSINESS}))
 GROUP BY ALL
 """
+
+WIDE_SALES = """
+SELECT CASE WHEN COLUMNS(*)::VARCHAR <> '' THEN COLUMNS(*) END FROM (
+    SELECT o.salesorderid, o.createdby, o.createdat, o.changedby, o.changedat, o.fiscvariant, o.fiscalyearperiod,
+           o.noteid, o.partnerid, o.salesorg, o.currency AS order_currency, o.grossamount AS order_grossamount,
+           o.netamount AS order_netamount, o.taxamount AS order_taxamount, o.lifecyclestatus, o.billingstatus,
+           o.deliverystatus, i.salesorderitem, i.productid, i.currency AS item_currency,
+           i.grossamount AS item_grossamount, i.netamount AS item_netamount, i.taxamount AS item_taxamount,
+           i.itematpstatus, i.opitempos, i.quantity, i.quantityunit, i.deliverydate,
+           p.partnerid AS businesspartner_id, p.partnerrole, p.emailaddress, p.phonenumber, p.faxnumber, p.webaddress,
+           p.addressid, p.companyname, p.legalform, p.createdby AS bp_createdby, p.createdat AS bp_createdat,
+           p.changedby AS bp_changedby, p.changedat AS bp_changedat, p.currency AS businesspartner_currency
+    FROM (FROM erp_headers WHERE header_type = 'order') o
+    JOIN erp_sales_order_items i ON i.salesorderid = o.salesorderid
+    LEFT JOIN (FROM erp_headers WHERE header_type = 'partner') p ON p.partnerid = o.partnerid
+)
+"""

@@ -1,4 +1,4 @@
-"""The ERP sales tables, read from an export in the `orders`, `lineitem` and `customer` layout.
+"""The ERP sales tables, in the system's own layout or from an export as `orders`, `lineitem` and `customer`.
 
 The export holds amounts as doubles. They become exact decimals here, halves going away from zero; one that
 is not finite or too large becomes null, and so does every amount that is computed from it.
@@ -10,11 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from loadwright.operators.columns import project_columns
 from loadwright.operators.partitioning import fill_cores
+from loadwright.sources.jdbc import Database
 from loadwright.sources.tables import read_table
 
 AMOUNT = DecimalType(15, 2)
 
+# The columns of an order, an order item and a business partner in the ERP system.
+ORDER_COLUMNS = """
+    salesorderid createdby createdat changedby changedat fiscvariant fiscalyearperiod noteid partnerid salesorg
+    currency grossamount netamount taxamount lifecyclestatus billingstatus deliverystatus
+""".split()
+ITEM_COLUMNS = """
+    salesorderid salesorderitem productid currency grossamount netamount taxamount itematpstatus opitempos quantity
+    quantityunit deliverydate
+""".split()
+PARTNER_COLUMNS = """
+    partnerid partnerrole emailaddress phonenumber faxnumber webaddress addressid companyname legalform createdby
+    createdat changedby changedat currency
+""".split()
+
+
+def own_tables(spark: SparkSession, source: Database | str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Orders, items and partners with all their columns. Orders and partners share one table of headers."""
+    headers, kind = read_table(spark, source, "erp_headers"), F.col("header_type")
+    return (
+        project_columns(headers.where(kind == "order"), ORDER_COLUMNS),
+        project_columns(fill_cores(read_table(spark, source, "erp_sales_order_items")), ITEM_COLUMNS),
+        project_columns(headers.where(kind == "partner"), PARTNER_COLUMNS),
+    )
+
 
 def sales_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "orders").select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.amounts import total
-from loadwright.jobs.erp.extracts import business_partners, sales_order_items, sales_orders
+from loadwright.jobs.erp.extracts import business_partners, own_tables, sales_order_items, sales_orders
 from loadwright.operators.conform import DeclaredSchema
 from loadwright.operators.skew import salted_join
 from loadwright.plans.loads import staged_append
@@ -85,7 +85,7 @@ def partner_years(orders: DataFrame, items: DataFrame, partners: DataFrame) -> D
 
 def product_sales_load(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: Database | str,
     warehouse_dir: str | None = None,
     *,
     destination: Database | str | None = None,
@@ -98,7 +98,7 @@ def product_sales_load(
 
 def sales_business_load(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: Database | str,
     warehouse_dir: str | None = None,
     *,
     destination: Database | str | None = None,
@@ -109,6 +109,19 @@ def sales_business_load(
     return _load(Warehouse(spark, warehouse_dir), destination, "sales_business", wide, run_id)
 
 
+def erp_sales_wide_load(
+    spark: SparkSession,
+    source_dir: Database | str,
+    warehouse_dir: str | None = None,
+    *,
+    destination: Database | str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Flatten the ERP's own orders, items and partners into the full 42-column table, through staged CSV."""
+    wide = sales_business(*own_tables(spark, source_dir))
+    return _load(Warehouse(spark, warehouse_dir), destination, "erp_sales_wide", wide, run_id)
+
+
 def partner_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarize sales per business partner and year, counting each order's amount once."""
     return partner_years(*_erp_tables(spark, source_dir))

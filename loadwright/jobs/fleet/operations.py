@@ -91,9 +91,9 @@ def rcp_transaction_upsert(
     The versions stored from `since` on are merged in batches that end at `cutoffs`; the split does not
     affect the result. The table has all source columns, of which the main ones are returned.
     """
-    target = Warehouse(spark, warehouse_dir).table("route_transactions")
+    target = Warehouse(spark, warehouse_dir).keyed_table("route_transactions", "transaction_id")
     for batch in time_batches(read_table(spark, source_dir, "customer_rcp"), "audit_load_dtm", cutoffs, since):
-        target.upsert(batch, ["transaction_id"], VERSION_ORDER)
+        target.upsert(batch, VERSION_ORDER)
     return target.read().select(TRANSACTION_SUMMARY)
 
 
@@ -115,8 +115,8 @@ def stream_vehicle_status(
     The table is the only state: merging by version is unaffected by order and by replayed batches.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    job, target = StreamJob(warehouse, "vehicle_status", every), warehouse.table("vehicle_status")
+    job, target = StreamJob(warehouse, "vehicle_status", every), warehouse.keyed_table("vehicle_status", "vehicle_id")
     updates = job.read_table(source_dir, "customer_rcp", VEHICLE_STATUS_COLUMNS).where("vehicle_id IS NOT NULL")
     target.create_if_missing(updates.schema)
-    job.run(Flow("status", updates, lambda batch, _: target.upsert(batch, ["vehicle_id"], VERSION_ORDER)))
+    job.run(Flow("status", updates, lambda batch, _: target.upsert(batch, VERSION_ORDER)))
     return target.read()

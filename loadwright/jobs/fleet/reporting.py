@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.operators.columns import project_columns, stringify_columns
+from loadwright.operators.ordering import top_per_group
 from loadwright.operators.skew import spread_join
 from loadwright.sinks.base import Target
 from loadwright.sources.jdbc import Database
@@ -45,7 +47,7 @@ def ticket_route_pairs(tickets: DataFrame, routes: DataFrame, limit: int | None
 
 def customer_rcp_replica(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: Database | str,
     warehouse_dir: str | None = None,
     *,
     destination: Database | str | None = None,
@@ -59,7 +61,7 @@ def customer_rcp_replica(
 
 def customer_truck_load(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: Database | str,
     warehouse_dir: str | None = None,
     *,
     limit: int = 1000,
@@ -77,10 +79,12 @@ def customer_truck_full_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _some_pairs(tickets: DataFrame, routes: DataFrame, limit: int) -> DataFrame:
-    """Every shared site gives at least one pair, so only the rows of `limit` such sites need joining."""
-    ticketed, routed = (side.select("site_cd").distinct() for side in (tickets, routes))
-    sites = ticketed.join(routed, "site_cd").orderBy("site_cd").limit(limit)
-    return tickets.join(sites, "site_cd").join(routes.join(sites, "site_cd"), "site_cd").limit(limit)
+    """No site needs more than `limit` rows of either side, and each task keeps only that many before the shuffle."""
+    tickets, routes = (
+        top_per_group(side, ["site_cd"], [F.xxhash64(*side.columns)], limit, "rank").drop("rank")
+        for side in (tickets, routes)
+    )
+    return tickets.join(routes, "site_cd").limit(limit)
 
 
 def _tickets_and_routes(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.operators.key_filter import KeyFilter
 from loadwright.operators.profiling import stacked
 from loadwright.operators.skew import spread_join
+from loadwright.scratch import snapshot
 
 COMBINATION_COLUMNS = {
     "order_item_id": "string",
@@ -46,12 +47,22 @@ def combination_schema() -> StructType:
 def new_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The combinations of an item, its order and a payment in which at least one has `is_new` set.
 
-    Whichever piece comes last completes a combination, so each is new exactly once. When the orders that
-    have a new piece fit a broadcast, all other orders' rows are dropped before the shuffle.
+    Whichever piece comes last completes a combination, so each is new exactly once. It is counted under the first
+    source in which its piece is new, and a piece joins only under those sources that have something new for its
+    order. So combinations of old pieces are never formed again, however large the batch.
     """
-    sides = [rows.selectExpr(*ORDER_TABLES[table], f"is_new AS new_{table}") for table, rows in sources.items()]
-    new_pieces = stacked(rows.where("is_new").select("order_id") for rows in sources.values())
-    if changed := KeyFilter.of(new_pieces, ["order_id"], *sides):
-        sides = [changed.touched(side) for side in sides]
-    any_new = " OR ".join(f"new_{table}" for table in sources)
-    return spread_join(sides, "order_id").where(any_new).select(*COMBINATION_COLUMNS)
+    changes = stacked(
+        rows.where("is_new AND order_id IS NOT NULL").select(_change(F.lit(number)))
+        for number, rows in enumerate(sources.values())
+    )
+    changed, sides = snapshot(changes.distinct()).rows, []
+    for number, (table, rows) in enumerate(sources.items()):
+        if_new, if_old = list(range(number + 1)), [other for other in range(len(sources)) if other != number]
+        roles = rows.withColumn("first_new", F.explode(F.when(F.col("is_new"), F.lit(if_new)).otherwise(F.lit(if_old))))
+        pieces = roles.select(*ORDER_TABLES[table], _change(F.col("first_new"))).drop("order_id")
+        sides.append(pieces.join(changed, "change", "left_semi"))
+    return spread_join(sides, "change").withColumn("order_id", F.col("change.order_id")).select(*COMBINATION_COLUMNS)
+
+
+def _change(source_number: Column) -> Column:
+    return F.struct("order_id", source_number.alias("source_number")).alias("change")

@@ -84,12 +84,12 @@ def order_payments_incremental_load(
 def append_duplicates_cleanup(spark: SparkSession, warehouse_dir: str, *, table: str = "order_payments") -> DataFrame:
     """Rewrite a table that repeated appends have filled with copies, keeping each distinct row once.
 
-    Returns the cleaned rows with their `copies_removed`. The table forgets which loads it has had, so
-    run this between transfers and not between a transfer and its retry.
+    Returns the cleaned rows with their `copies_removed`. The table remembers the loads that it has had, so a
+    later retry of one adds nothing.
     """
     target = Warehouse(spark, warehouse_dir).table(table)
     stored, before = target.read(), target.count()
     distinct = stored.groupBy(*map(identifier, stored.columns)).agg((F.count("*") - 1).alias("copies_removed"))
-    after = target.replace(distinct.drop("copies_removed"))
+    after = target.rewrite(distinct.drop("copies_removed"))
     log.info("cleaned %s: %d rows before, %d after", target, before, after)
     return distinct

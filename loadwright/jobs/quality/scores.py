@@ -67,7 +67,8 @@ def stream_quality_gate(
     There is no watermark: a late row revises its period's verdict. The state is two rows per day.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    job, target = StreamJob(warehouse, "period_verdicts", every), warehouse.table("period_verdicts")
+    job = StreamJob(warehouse, "period_verdicts", every)
+    target = warehouse.keyed_table("period_verdicts", "period_start")
     verdicts = period_verdicts(job.read_table(source_dir, RAW_TABLE, RAW_COLUMNS), RETAIL_SALES, threshold)
-    job.run(job.updating("verdicts", verdicts, target, ["period_start"], growing="row_count"))
+    job.run(job.updating("verdicts", verdicts, target, growing="row_count"))
     return target.read()

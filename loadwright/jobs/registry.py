@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from loadwright.jobs.customers.activity import customer_overview, stream_customer_tickets
 from loadwright.jobs.customers.identity import customer_identity_clusters
 from loadwright.jobs.customers.versions import customer_history, customer_snapshot_diff, customer_upsert
-from loadwright.jobs.erp.sales import partner_sales_summary, product_sales_load, sales_business_load
+from loadwright.jobs.erp.sales import (
+    erp_sales_wide_load,
+    partner_sales_summary,
+    product_sales_load,
+    sales_business_load,
+)
 from loadwright.jobs.fleet.operations import (
     fleet_site_summary,
     rcp_transaction_upsert,
@@ -79,6 +84,7 @@ from loadwright.jobs.retail.reports import (
     warehouse_model_build,
 )
 from loadwright.jobs.retail.streams import stream_retail_daily_totals
+from loadwright.jobs.staging.declared import declared_table_load
 from loadwright.jobs.staging.landings import csv_schema_inference, stage_manifest
 from loadwright.jobs.staging.loads import (
     staged_load_audit,
@@ -118,6 +124,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         csv_type_drift,
         product_sales_load,
         sales_business_load,
+        erp_sales_wide_load,
         partner_sales_summary,
         customer_rcp_replica,
         customer_truck_load,
@@ -143,6 +150,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         staged_load_audit,
         stream_ingest_new_files,
         staged_load_resume,
+        declared_table_load,
         customer_upsert,
         customer_history,
         customer_snapshot_diff,

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from loadwright.errors import SpecError
 from loadwright.functions.amounts import MONEY_TOTAL, total
 from loadwright.jobs.retail.schema import RETAIL_SALES, raw_sales, typed_sales
-from loadwright.jobs.staging.landings import retail_landings
+from loadwright.jobs.staging.landings import retail_records
 from loadwright.operators.conform import conforming_rows, rejected_rows
 from loadwright.operators.csv_records import checked_records
 from loadwright.operators.partitioning import fill_cores
 from loadwright.plans.loads import staged_refresh
 from loadwright.session import concurrently
+from loadwright.sources.jdbc import Database
 from loadwright.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,11 +57,15 @@ def reconcile_by_store(raw: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def retail_sales_refresh(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, catalog_schema: str | None = None
+    spark: SparkSession,
+    source_dir: Database | str,
+    warehouse_dir: str | None = None,
+    *,
+    destination: Database | str | None = None,
 ) -> DataFrame:
     """Replace the typed sales table from its raw text through staged CSV, skipping rows that do not fit."""
     warehouse = Warehouse(spark, warehouse_dir)
-    target = warehouse.target(SALES_TABLE, catalog_schema)
+    target = warehouse.target(SALES_TABLE, destination)
     staged_refresh(fill_cores(raw_sales(spark, source_dir)), RETAIL_SALES, warehouse.stage(SALES_TABLE), target)
     return target.read()
 
@@ -73,16 +78,12 @@ def retail_rejects_export(spark: SparkSession, source_dir: str, warehouse_dir: s
     return quarantine.read()
 
 
-def retail_load_reconciliation(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Show per store how many rows and how much money the refresh lost by skipping rows.
-
-    With `warehouse_dir` the source is compared with the stored table, and without it with what a refresh
-    would load now.
-    """
-    raw = raw_sales(spark, source_dir)
-    if warehouse_dir is None:
-        return reconcile_by_store(raw, conforming_rows(raw, RETAIL_SALES))
-    return reconcile_by_store(raw, Warehouse(spark, warehouse_dir).table(SALES_TABLE).read())
+def retail_load_reconciliation(
+    spark: SparkSession, source_dir: Database | str, warehouse_dir: str, *, destination: Database | str | None = None
+) -> DataFrame:
+    """Show per store how many rows and how much money are in the source but not in the table that was loaded."""
+    loaded = Warehouse(spark, warehouse_dir).target(SALES_TABLE, destination).read()
+    return reconcile_by_store(raw_sales(spark, source_dir), loaded)
 
 
 def retail_month_backfill(
@@ -97,7 +98,7 @@ def retail_month_backfill(
         raise SpecError(f"months must be written yyyy-MM: {', '.join(malformed)}")
     chosen = F.coalesce(F.col("sale_month").isin(list(months)), F.lit(False)) if months else F.lit(True)
     target = Warehouse(spark, warehouse_dir).partitioned_table(MONTHLY_TABLE, "sale_month")
-    target.replace_partitions(typed_sales(spark, source_dir).where(chosen), also_empty=months)
+    target.replace_partitions(typed_sales(spark, source_dir, months), also_empty=months)
     return (
         target.read()
         .groupBy("sale_month")
@@ -118,16 +119,16 @@ def retail_sales_merge(
     if not files:
         raw = raw_sales(spark, source_dir)
         _merge(warehouse, "source", "inserted_at", conforming_rows(raw, RETAIL_SALES), rejected_rows(raw, RETAIL_SALES))
-    with checked_records(retail_landings(spark, source_dir, files), RETAIL_SALES).cached() as records:
+    with checked_records(retail_records(spark, source_dir, files), RETAIL_SALES).cached() as records:
         _merge(warehouse, "stage", "landed_at", records.good("landed_at"), records.bad())
-    return warehouse.table(MERGED_TABLE).read()
+    return warehouse.keyed_table(MERGED_TABLE, "record_id").read()
 
 
 def _merge(warehouse: Warehouse, origin: str, arrived_at: str, good: DataFrame, bad: DataFrame) -> None:
     versions = good.select(*RETAIL_SALES.names, F.lit(origin).alias("origin"), F.col(arrived_at).alias("arrived_at"))
     has_id = F.col("record_id").isNotNull()
     writes = [
-        lambda: warehouse.table(MERGED_TABLE).upsert(versions.where(has_id), ["record_id"], ARRIVAL_ORDER),
+        lambda: warehouse.keyed_table(MERGED_TABLE, "record_id").upsert(versions.where(has_id), ARRIVAL_ORDER),
         lambda: warehouse.quarantine(f"{MERGED_TABLE}_without_id").append_missing(versions.where(~has_id)),
         lambda: warehouse.quarantine(f"{MERGED_TABLE}_from_{origin}").append_missing(bad),
     ]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, VarcharType
@@ -36,7 +40,11 @@ def raw_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, RAW_TABLE)
 
 
-def typed_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The till records that conform, typed, with their `inserted_at` and their `sale_month`."""
-    typed = conforming_rows(raw_sales(spark, source_dir), RETAIL_SALES)
+def typed_sales(spark: SparkSession, source_dir: str, months: Sequence[str] = ()) -> DataFrame:
+    """The till records that conform, typed, with `inserted_at` and `sale_month`; by default of all `months`."""
+    raw = raw_sales(spark, source_dir)
+    if months:
+        # Unlike a test of the typed date, this one reaches the scan.
+        raw = raw.where(reduce(operator.or_, (F.col("sale_date").startswith(month) for month in months)))
+    typed = conforming_rows(raw, RETAIL_SALES)
     return typed.withColumn("sale_month", month_text(F.col("sale_date")))

@@ -19,12 +19,13 @@ def stream_retail_daily_totals(
     There is no watermark: a row revises its day however late it comes. The state is one row per store and day.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    job, target = StreamJob(warehouse, "retail_daily_totals", every), warehouse.table("retail_daily_totals")
+    job = StreamJob(warehouse, "retail_daily_totals", every)
     raw = job.read_table(source_dir, RAW_TABLE, RAW_COLUMNS)
     day = ["sale_date", "store_id"]
+    target = warehouse.keyed_table("retail_daily_totals", *day)
     totals = conforming_rows(raw, RETAIL_SALES).groupBy(*day).agg(*sales_measures())
     job.run(
-        job.updating("totals", totals, target, day, growing="row_count"),
+        job.updating("totals", totals, target, growing="row_count"),
         job.appending("rejects", rejected_rows(raw, RETAIL_SALES), warehouse.quarantine("retail_daily_totals")),
     )
     return target.read()

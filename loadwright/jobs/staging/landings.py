@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from loadwright.errors import MissingInputError
 from loadwright.functions.text import file_name
-from loadwright.operators.csv_records import inferred_columns
-from loadwright.operators.partitioning import fill_cores
-from loadwright.sources.csv_files import list_files, read_landings
+from loadwright.operators.csv_records import inferred_columns, split_files
+from loadwright.sources.csv_files import list_files, read_records
 from loadwright.sources.tables import read_table
 
 LANDINGS_TABLE = "landed_files"
@@ -24,11 +23,14 @@ def of_feed(landings: DataFrame, feed: str) -> DataFrame:
     return landings.where(F.col("feed") == feed).select("file_id", "file_path", "landed_at", "file_text")
 
 
-def retail_landings(spark: SparkSession, source_dir: str, files: Sequence[str] = ()) -> DataFrame:
-    """Every landing of the retail feed; or else the named `files`, plain or gzipped, in `source_dir`."""
-    if files:
-        return read_landings(spark, [f"{source_dir}/{name}" for name in dict.fromkeys(files)])
-    return of_feed(fill_cores(read_table(spark, source_dir, LANDINGS_TABLE)), "retail")
+def retail_landings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landing of the retail feed."""
+    return of_feed(read_table(spark, source_dir, LANDINGS_TABLE), "retail")
+
+
+def retail_records(spark: SparkSession, source_dir: str, files: Sequence[str] = ()) -> DataFrame:
+    """The records of all retail landings; or else of the named `files`, plain or gzipped, in `source_dir`."""
+    return read_records(spark, source_dir, files) if files else split_files(retail_landings(spark, source_dir))
 
 
 def manifest(landings: DataFrame) -> DataFrame:
@@ -73,4 +75,4 @@ def stage_manifest(
 
 def csv_schema_inference(spark: SparkSession, source_dir: str, *, files: Sequence[str] = ()) -> DataFrame:
     """Infer each staged retail file's column names and types, to show those that drift from the schema."""
-    return inferred_columns(retail_landings(spark, source_dir, files).select("file_id", "file_text"))
+    return inferred_columns(retail_records(spark, source_dir, files).drop("file_path", "landed_at"))

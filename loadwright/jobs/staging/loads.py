@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loadwright.jobs.retail.schema import RETAIL_SALES
 from loadwright.jobs.staging.landings import (
@@ -17,20 +17,20 @@ from loadwright.jobs.staging.landings import (
     LANDINGS_COLUMNS,
     LANDINGS_TABLE,
     of_feed,
-    retail_landings,
+    retail_records,
 )
-from loadwright.operators.csv_records import checked_records
+from loadwright.operators.csv_records import checked_records, split_files
 from loadwright.operators.ordering import OrderedGroups
+from loadwright.operators.versions import first_per_key
 from loadwright.plans.file_loads import load_skipping_errors, load_whole_files
-from loadwright.sources.csv_files import as_landings
-from loadwright.streaming.dedup import first_arrivals
+from loadwright.sources.csv_files import numbered_records, raw_records
 from loadwright.streaming.runner import Flow, StreamJob
 from loadwright.warehouse import Warehouse
 
 
-def load_audit(landings: DataFrame) -> DataFrame:
+def load_audit(records: DataFrame) -> DataFrame:
     """Each landing's record counts, and the target's size around it if all are loaded in landing order."""
-    counts = checked_records(landings.select(*LANDING_ORDER, "file_text"), RETAIL_SALES).counts()
+    counts = checked_records(records.drop("file_path"), RETAIL_SALES).counts()
     running = OrderedGroups.of(counts, [], LANDING_ORDER).with_running_total("rows_after", F.col("loaded_rows"))
     return running.rows.select(
         *counts.drop("landed_at").columns,
@@ -50,7 +50,7 @@ def staged_load_skip_errors(
     """Append the good records of the staged retail files, and quarantine the bad ones with their reasons."""
     warehouse = Warehouse(spark, warehouse_dir)
     target = warehouse.table("staged_sales")
-    records = checked_records(retail_landings(spark, source_dir, files), RETAIL_SALES)
+    records = checked_records(retail_records(spark, source_dir, files), RETAIL_SALES)
     load_skipping_errors(records, "file_id", target, warehouse.quarantine("staged_sales"), run_id)
     return target.read()
 
@@ -66,7 +66,7 @@ def staged_load_strict(
     """Append each staged retail file whole or not at all, and report the files that a bad record kept out."""
     warehouse = Warehouse(spark, warehouse_dir)
     target = warehouse.table("staged_sales_strict")
-    records = checked_records(retail_landings(spark, source_dir, files), RETAIL_SALES)
+    records = checked_records(retail_records(spark, source_dir, files), RETAIL_SALES)
     load_whole_files(records, "file_id", target, warehouse.quarantine("aborted_files"), run_id)
     return target.read()
 
@@ -76,7 +76,7 @@ def staged_load_audit(
 ) -> DataFrame:
     """Record for each staged file its records staged, loaded and rejected, and the target's size around it."""
     audit = Warehouse(spark, warehouse_dir).table("staged_load_audit")
-    audit.replace(load_audit(retail_landings(spark, source_dir, files)))
+    audit.replace(load_audit(retail_records(spark, source_dir, files)))
     return audit.read()
 
 
@@ -94,16 +94,21 @@ def stream_ingest_new_files(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     job, target = StreamJob(warehouse, "ingested_sales", every), warehouse.table("ingested_sales")
-    if pattern:
-        landings = as_landings(job.read_texts(source_dir, pattern))
-    else:
-        landings = of_feed(job.read_table(source_dir, LANDINGS_TABLE, LANDINGS_COLUMNS), "retail")
-        landings = first_arrivals(landings, ["file_path"])
+    paths, quarantine = warehouse.table("ingested_paths"), warehouse.quarantine("ingested_sales")
+
+    def load(records: DataFrame, load_id: str) -> None:
+        load_skipping_errors(checked_records(records, RETAIL_SALES), "file_path", target, quarantine, load_id)
 
-    def load(batch: DataFrame, load_id: str) -> None:
-        records = checked_records(batch, RETAIL_SALES)
-        load_skipping_errors(records, "file_path", target, warehouse.quarantine("ingested_sales"), load_id)
+    def load_new_paths(landings: DataFrame, load_id: str) -> None:
+        earliest = first_per_key(landings.select("file_path", *LANDING_ORDER), ["file_path"], LANDING_ORDER)
+        paths.append(earliest.join(paths.read(), "file_path", "left_anti") if paths.exists() else earliest, load_id)
+        load(split_files(landings.join(paths.read_load(load_id), "file_id", "left_semi")), load_id)
 
-    target.create_if_missing(StructType([landings.schema["file_path"], *RETAIL_SALES.storage]))
-    job.run(Flow("files", landings, load))
+    target.create_if_missing(StructType([StructField("file_path", StringType()), *RETAIL_SALES.storage]))
+    if pattern:
+        raw = raw_records(job.watch_files(source_dir, pattern), source_dir)
+        job.run(Flow("files", raw, lambda batch, load_id: load(numbered_records(batch, spark), load_id)))
+    else:
+        landed = of_feed(job.read_table(source_dir, LANDINGS_TABLE, LANDINGS_COLUMNS), "retail")
+        job.run(Flow("files", landed, load_new_paths))
     return target.read()

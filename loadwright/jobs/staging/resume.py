@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from loadwright.jobs.retail.schema import RETAIL_SALES
 from loadwright.jobs.staging.landings import LANDING_ORDER, retail_landings
-from loadwright.operators.csv_records import checked_records
+from loadwright.operators.csv_records import checked_records, split_files
 from loadwright.operators.versions import first_per_key
 from loadwright.plans.file_loads import load_skipping_errors
 from loadwright.scratch import snapshot
@@ -60,7 +60,7 @@ class ResumableLoad:
         """Load the records of the files that the run has claimed, if it has claimed any."""
         if str(run_no) in self.claims.load_ids():
             claimed = landings.join(self.claims.read_load(str(run_no)), "file_id", "left_semi")
-            records = checked_records(claimed, RETAIL_SALES)
+            records = checked_records(split_files(claimed), RETAIL_SALES)
             load_skipping_errors(records, "file_path", self.target, self.quarantine, str(run_no))
 
     def loaded_files(self) -> DataFrame:

@@ -33,8 +33,6 @@ SELECT * REPLACE (
 ) FROM ({ORDER_PAYMENTS})
 """
 
-CUSTOMER_TICKETS_OF_TWO_DAYS = f"{CUSTOMER_TICKETS} UNION ALL {CUSTOMER_TICKETS}"
-
 _UNCHANGED = "0::BIGINT, 0::BIGINT"
 _ROUNDED = """
     count(*) FILTER (abs(round({0})) >= 1e10), count(*) FILTER (abs(round({0})) < 1e10 AND round({0}) <> {0})

@@ -1,6 +1,6 @@
-"""CSV files that are rows of a table: splitting them into records, checking those, and inferring types.
+"""The records of CSV files as rows: checking them against a schema, and inferring their types.
 
-`files` has a `file_text` column. Its other columns identify the file and are passed on to its records.
+`records` has a `record_text` and its `record_no`, 0 for the header. Its other columns identify the file.
 """
 
 from __future__ import annotations
@@ -16,7 +16,10 @@ from loadwright.functions.conversions import NULL_TOKENS, NUMBER_FORM, real_date
 from loadwright.functions.csv_text import csv_fields, csv_records
 from loadwright.functions.sql_text import identifier
 from loadwright.operators.conform import REASONS, DeclaredSchema, as_declared, conforms, reasons
+from loadwright.session import shuffle_width
 
+RECORD_COLUMNS = ("record_no", "record_text")
+RECORDS_PER_PORTION = 2_000
 WRONG_FIELD_COUNT = "record:field_count"
 INTEGER_FORM = r"^-?[0-9]{1,18}\z"
 
@@ -25,7 +28,7 @@ INTEGER_FORM = r"^-?[0-9]{1,18}\z"
 class CheckedRecords:
     """Records as text, each with its `record_no` from 1 and its `reasons`, which are empty if it is good.
 
-    A file without records has one row in which both are null, so that it is still accounted for.
+    Every file also has one row in which both are null, so that one without records is still accounted for.
     """
 
     rows: DataFrame
@@ -61,12 +64,18 @@ class CheckedRecords:
             self.rows.unpersist()
 
 
-def checked_records(files: DataFrame, declared: DeclaredSchema) -> CheckedRecords:
+def split_files(files: DataFrame) -> DataFrame:
+    """The records of files that are rows of a table, with a `file_id` and a `file_text`, dealt evenly over tasks."""
+    records = F.posexplode_outer(csv_records(F.col("file_text"))).alias("record_no", "record_text")
+    portion = F.floor(F.col("record_no") / RECORDS_PER_PORTION)
+    split = files.select("*", records).drop("file_text")
+    return split.repartition(shuffle_width(files.sparkSession), "file_id", portion)
+
+
+def checked_records(records: DataFrame, declared: DeclaredSchema) -> CheckedRecords:
     """Bind the fields of every record after the header to `declared` by position, and check them."""
-    file_columns = _file_columns(files)
-    split = files.withColumn("_records", csv_records(F.col("file_text"))).selectExpr(
-        *file_columns, "posexplode_outer(slice(_records, 2, array_size(_records))) AS (_position, record_text)"
-    )
+    file_columns = _file_columns(records)
+    split = records.withColumns({name: F.when(F.col("record_no") > 0, F.col(name)) for name in RECORD_COLUMNS})
     # Yielding the fields from a generator stops Catalyst from copying the parser into every filter above.
     fields = split.withColumn("_fields", F.explode(F.array(csv_fields(F.col("record_text")))))
     by_position = [f"get(_fields, {n}) AS {identifier(name)}" for n, name in enumerate(declared.names)]
@@ -79,7 +88,7 @@ def checked_records(files: DataFrame, declared: DeclaredSchema) -> CheckedRecord
     )
     rows = texts.withColumn(REASONS, verdict).select(
         *file_columns,
-        (F.col("_position") + 1).cast("bigint").alias("record_no"),
+        F.col("record_no").cast("bigint"),
         F.when(F.col(REASONS) != "", F.col("record_text")).alias("record_text"),
         *declared.names,
         REASONS,
@@ -87,24 +96,19 @@ def checked_records(files: DataFrame, declared: DeclaredSchema) -> CheckedRecord
     return CheckedRecords(rows, file_columns, declared)
 
 
-def inferred_columns(files: DataFrame) -> DataFrame:
+def inferred_columns(records: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest of bigint, double, date and string that fits all its values.
 
     Records with another number of fields than the header are ignored, and null tokens are not values.
     """
-    file_columns = _file_columns(files)
+    file_columns = _file_columns(records)
     cells = (
-        files.withColumn("_records", csv_records(F.col("file_text")))
-        .withColumn("_header", csv_fields(F.get("_records", 0)))
-        .select(*file_columns, "_header", F.posexplode_outer("_records").alias("_record_no", "_record"))
-        .withColumn("_fields", F.explode(F.array(csv_fields(F.col("_record")))))
-        # A plain `=` would push a null test, and with it a second parse, down to the scan.
-        .where("array_size(_fields) <=> array_size(_header)")
-        .select(*file_columns, "_header", "_record_no", F.posexplode("_fields").alias("_position", "cell"))
-        .selectExpr("*", "_position + 1 AS column_no", "_header[_position] AS column_name")
+        records.withColumn("_fields", F.explode(F.array(csv_fields(F.col("record_text")))))
+        .withColumn("_width", F.array_size("_fields"))
+        .select(*file_columns, "record_no", "_width", F.posexplode("_fields").alias("_position", "cell"))
     )
     cell = F.col("cell")
-    is_value = (F.col("_record_no") > 0) & ~cell.isin(*NULL_TOKENS)
+    is_value = (F.col("record_no") > 0) & ~cell.isin(*NULL_TOKENS)
     values = F.count_if(is_value)
     narrowest = (
         F.when(values == 0, "empty")
@@ -113,9 +117,13 @@ def inferred_columns(files: DataFrame) -> DataFrame:
         .when(F.count_if(is_value & real_date("cell").isNotNull()) == values, "date")
         .otherwise("string")
     )
-    per_column = cells.groupBy(*file_columns, "column_no", "column_name")
-    return per_column.agg(narrowest.alias("inferred_type"), values.alias("value_count"))
+    per_column = cells.groupBy(*file_columns, "_width", (F.col("_position") + 1).alias("column_no")).agg(
+        F.max(F.when(F.col("record_no") == 0, cell)).alias("column_name"),
+        narrowest.alias("inferred_type"),
+        values.alias("value_count"),
+    )
+    return per_column.where("column_name IS NOT NULL").drop("_width")
 
 
-def _file_columns(files: DataFrame) -> tuple[str, ...]:
-    return tuple(name for name in files.columns if name != "file_text")
+def _file_columns(records: DataFrame) -> tuple[str, ...]:
+    return tuple(name for name in records.columns if name not in RECORD_COLUMNS)

@@ -13,7 +13,7 @@ on one key nor on a join to an aggregate. Hence three joins:
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -100,12 +100,26 @@ def with_lanes(sides: Sequence[DataFrame], key: str) -> list[DataFrame]:
     All other keys stay in lane 0 and are not copied.
     """
     spark = sides[0].sparkSession
-    hot = _HotKeys.among(key_fanout(sides, key), rows_per_task(spark)) if _hash_alike(sides, key) else None
-    if hot:
+    if hot := _exploding_keys(sides, key):
         # An explicit task count keeps adaptive execution from merging lanes, whose input is small.
         return [side.repartition(shuffle_width(spark), key, LANE) for side in hot.spread(sides, key)]
-    tasks = tasks_to_fill_cores(*sides)
-    return [(side.repartition(tasks, key) if tasks else side).withColumn(LANE, F.lit(0)) for side in sides]
+    return [side.withColumn(LANE, F.lit(0)) for side in _over_cores(sides, key)]
+
+
+def spread_query(sides: Sequence[DataFrame], key: str, query: Callable[[Sequence[DataFrame]], DataFrame]) -> DataFrame:
+    """`query(sides)` with hot keys spread. It must inner-join all sides on `key`, and else only select that.
+
+    The lane travels inside the key, so the query need not know of it.
+    """
+    hot = _exploding_keys(sides, key)
+    if not hot:
+        return query(_over_cores(sides, key))
+    laned_key = F.when(F.isnotnull(key), F.struct(F.col(key).alias("_key"), LANE))
+    laned = [side.withColumn(key, laned_key).drop(LANE).dropna(subset=key) for side in hot.spread(sides, key)]
+    result = query([side.repartition(shuffle_width(side.sparkSession), key) for side in laned])
+    by_position = result.toDF(*(f"c{number}" for number in range(len(result.columns))))
+    unpacked = [f"{name}._key" if kind.startswith("struct<_key:") else name for name, kind in by_position.dtypes]
+    return by_position.select(unpacked).toDF(*result.columns)
 
 
 def spread_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
@@ -144,6 +158,16 @@ def splittable(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate.withColumns({key: F.greatest(key, key) for key in keys})
 
 
+def _exploding_keys(sides: Sequence[DataFrame], key: str) -> _HotKeys | None:
+    floor = rows_per_task(sides[0].sparkSession)
+    return _HotKeys.among(key_fanout(sides, key), floor) if _hash_alike(sides, key) else None
+
+
+def _over_cores(sides: Sequence[DataFrame], key: str) -> list[DataFrame]:
+    tasks = tasks_to_fill_cores(*sides)
+    return [side.repartition(tasks, key) if tasks else side for side in sides]
+
+
 def _hash_alike(sides: Sequence[DataFrame], key: str) -> bool:
     """Equal keys have equal fingerprints only if they are of one type."""
     return len({side.select(key).schema[0].dataType for side in sides}) == 1

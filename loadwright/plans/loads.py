@@ -12,8 +12,6 @@ from pyspark.sql.types import StringType
 from loadwright.operators.columns import project_columns, rename_columns
 from loadwright.operators.conform import DeclaredSchema, conform_strictly, conforming_rows
 from loadwright.sinks.base import Target
-from loadwright.sinks.catalog import CatalogTable
-from loadwright.sinks.folder import FolderTable
 from loadwright.sinks.stage import Stage
 from loadwright.sources.csv_files import MALFORMED_RECORD, read_staged
 
@@ -66,9 +64,7 @@ def direct_append(
     return report
 
 
-def staged_refresh(
-    extract: DataFrame, declared: DeclaredSchema, stage: Stage, target: FolderTable | CatalogTable
-) -> LoadReport:
+def staged_refresh(extract: DataFrame, declared: DeclaredSchema, stage: Stage, target: Target) -> LoadReport:
     """Stage the declared columns of `extract` and replace `target` with the rows that conform."""
     export = stage.export(project_columns(extract, declared.names))
     staged = read_staged(export.folder, declared.names, strict=False)

@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadwright.errors import LoadError, error_message
+from loadwright.operators.ordering import top_per_group
 from loadwright.plans.loads import LoadReport, direct_append, staged_append
 from loadwright.plans.specs import SpecFile, TransferSpec
 from loadwright.session import concurrently
@@ -70,6 +74,11 @@ class Transfers:
         errors = concurrently(self.warehouse.spark, [partial(self._attempt, name, run_id) for name in names])
         return {name: error for name, error in zip(names, errors, strict=True) if error}
 
+    def outcomes(self, run_id: str) -> DataFrame:
+        """The audit row of each spec's last attempt in a run. No attempt follows one that loaded."""
+        attempts = self.audit.read().where(F.col("run_id") == run_id)
+        return top_per_group(attempts, ["spec_name"], [F.col("status") != "loaded"], 1, "rank").drop("rank")
+
     def _attempt(self, name: str, run_id: str) -> str | None:
         try:
             self.run(name, run_id)
@@ -79,11 +88,15 @@ class Transfers:
 
     def _load(self, spec: TransferSpec, run_id: str) -> LoadReport:
         target = self.target(spec.name)
+        # Each attempt notes the target's size before it writes, in case it stops between its load and its audit row.
+        attempts = self.warehouse.root / "attempts" / quote(f"{spec.name}/{run_id}", safe="")
         if target.exists() and (loaded := target.rows_of_load(run_id)) is not None:
             log.info("run %s has already loaded %d rows into %s", run_id, loaded, target)
-            after = target.count()
-            return LoadReport(loaded, loaded, after - loaded, after)
+            noted = attempts.latest_version()
+            before = int(noted.read_text()) if noted else target.count() - loaded
+            return LoadReport(loaded, loaded, before, before + loaded)
         extract = spec.extract(self.warehouse.spark, self.source)
+        attempts.next_version().write_text(str(target.count() if target.exists() else 0))
         if spec.staged:
             return staged_append(extract, spec.declared, self.warehouse.stage(spec.name), target, run_id)
         return direct_append(extract, spec.declared, target, run_id)

@@ -26,6 +26,10 @@ class Target(ABC):
     def rows_of_load(self, load_id: str) -> int | None:
         """How many rows the load added; None if it has not happened."""
 
+    @abstractmethod
+    def replace(self, rows: DataFrame) -> int:
+        """Make `rows` the whole content of the table, all at once, and return their number."""
+
     @abstractmethod
     def _create(self, schema: StructType) -> None: ...
 

@@ -13,14 +13,15 @@ from loadwright.operators.counting import RowCounter
 from loadwright.sinks.base import Target, in_table_layout
 
 LOAD_PROPERTY = "loadwright.load."
+PENDING_PROPERTY = "loadwright.pending"
 VERSION_MARK = ".version-"
 
 
 class CatalogTable(Target):
     """A catalog table. Choose it, with a transactional format, on stores that cannot rename atomically.
 
-    Finished loads are noted in the table's properties right after their rows are committed. A stop
-    between those two steps is the one case in which a retry repeats a load.
+    A load first notes in the table's properties that it is pending, and how many rows there were. If it stops,
+    the next access tells from the row count whether its commit happened. So there must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, name: str, table_format: str | None = None) -> None:
@@ -38,9 +39,9 @@ class CatalogTable(Target):
         return self.spark.table(self.name)
 
     def rows_of_load(self, load_id: str) -> int | None:
-        properties = self._sql("SHOW TBLPROPERTIES IDENTIFIER(:name)")
-        noted = properties.where(F.col("key") == LOAD_PROPERTY + load_id).first()
-        return int(noted["value"]) if noted else None
+        self._settle_pending()
+        noted = self._property(LOAD_PROPERTY + load_id)
+        return int(noted) if noted else None
 
     def replace(self, rows: DataFrame) -> int:
         """Write `rows` to a new folder beside the table's own, and then point the table at it.
@@ -48,6 +49,7 @@ class CatalogTable(Target):
         The table keeps its columns, and its old files stay until their owner removes them.
         """
         self.create_if_missing(rows.schema)
+        self._settle_pending()
         details = self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)").where("col_name = 'Location'")
         folder = f"{details.collect()[-1].data_type.partition(VERSION_MARK)[0]}{VERSION_MARK}{uuid.uuid4().hex}"
         counter = RowCounter()
@@ -60,11 +62,27 @@ class CatalogTable(Target):
         self.spark.catalog.createTable(self.name, source=self.table_format, schema=schema)
 
     def _write(self, rows: DataFrame, load_id: str) -> int:
+        self._settle_pending()
+        self._set_properties({PENDING_PROPERTY: f"{self.count()} {load_id}"})
         counter = RowCounter()
         counter.watch(in_table_layout(rows, self.schema())).write.insertInto(self.name)
-        note = f"{literal(LOAD_PROPERTY + load_id)} = '{counter.count}'"
-        self._sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({note})")
+        self._set_properties({PENDING_PROPERTY: "", LOAD_PROPERTY + load_id: counter.count})
         return counter.count
 
+    def _settle_pending(self) -> None:
+        if pending := self._property(PENDING_PROPERTY):
+            rows_before, _, load_id = pending.partition(" ")
+            self.spark.catalog.refreshTable(self.name)
+            added = self.count() - int(rows_before)
+            self._set_properties({PENDING_PROPERTY: ""} | ({LOAD_PROPERTY + load_id: added} if added > 0 else {}))
+
+    def _property(self, key: str) -> str | None:
+        noted = self._sql("SHOW TBLPROPERTIES IDENTIFIER(:name)").where(F.col("key") == key).first()
+        return noted["value"] if noted else None
+
+    def _set_properties(self, values: dict[str, object]) -> None:
+        assignments = ", ".join(f"{literal(key)} = {literal(str(value))}" for key, value in values.items())
+        self._sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({assignments})")
+
     def _sql(self, statement: str) -> DataFrame:
         return self.spark.sql(statement, {"name": self.name})

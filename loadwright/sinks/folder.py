@@ -12,26 +12,27 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.errors import MissingInputError
 from loadwright.files import VERSION_PREFIX, Location
 from loadwright.operators.counting import RowCounter
-from loadwright.operators.key_filter import KeyFilter
-from loadwright.operators.partitioning import estimated_bytes
 from loadwright.operators.versions import latest_per_key
 from loadwright.scratch import snapshot, temporary_scratch
+from loadwright.session import concurrently, shuffle_width
 from loadwright.sinks.base import Target, in_table_layout, nullable
 
 SCHEMA_FILE = "_schema.json"
 LOAD_PREFIX = "load="
 FULL_LOAD = "full"
-SMALL_BATCH_SHARE = 0.1
+ABSORBED_FILE = "_absorbed_loads.json"
+BUCKET = "key_bucket"
 
 
 class FolderTable(Target):
-    """A table that is appended to, replaced or merged into."""
+    """A table that is appended to or replaced."""
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
@@ -65,7 +66,9 @@ class FolderTable(Target):
         return _scan(_load_folder(current, load_id), _read_schema(current))
 
     def rows_of_load(self, load_id: str) -> int | None:
-        return self.read_load(load_id).count() if _load_folder(self._current(), load_id).exists() else None
+        if _load_folder(self._current(), load_id).exists():
+            return self.read_load(load_id).count()
+        return self._absorbed_loads().get(load_id)
 
     def append_missing(self, rows: DataFrame) -> int:
         """Append those of `rows` that the table does not hold yet, counting repeats. Needs no load id."""
@@ -77,27 +80,15 @@ class FolderTable(Target):
             _write_schema(draft, rows.schema)
             return _write_counting(rows, _load_folder(draft, FULL_LOAD))
 
-    def merge(self, batch: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the table by `resolve` of its rows and the batch's, and return its new row count.
-
-        `resolve` must treat each key by itself and leave rows that it has already resolved as they are.
-        If the batch is small beside the table and its keys fit a broadcast, only the stored rows of those
-        keys go through `resolve`, and the rest is copied without a shuffle.
-        """
-        if not self.load_ids():
-            return self.replace(resolve(batch))
-        stored = self.read()
-        with temporary_scratch():
-            if estimated_bytes(batch) < estimated_bytes(stored) * SMALL_BATCH_SHARE:
-                batch = snapshot(batch).rows
-                if changed := KeyFilter.of(batch, keys, stored):
-                    revised = resolve(changed.touched(stored).unionByName(batch))
-                    return self.replace(changed.untouched(stored).unionByName(revised))
-            return self.replace(resolve(stored.unionByName(batch)))
-
-    def upsert(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> int:
-        """Keep the greatest row per key by `order`. Batches may come in any order and more than once."""
-        return self.merge(batch, keys, lambda rows: latest_per_key(rows, keys, order))
+    def rewrite(self, rows: DataFrame) -> int:
+        """Like `replace`, for `rows` that stand for the loads so far: a retry of any of them still adds nothing."""
+        load_ids = self.load_ids()
+        counts = concurrently(self.folder.spark, [self.read_load(load_id).count for load_id in load_ids])
+        absorbed = self._absorbed_loads() | dict(zip(load_ids, counts, strict=True))
+        with self.folder.next_version().publishing() as draft:
+            _write_schema(draft, rows.schema)
+            (draft / ABSORBED_FILE).write_text(json.dumps(absorbed))
+            return _write_counting(rows, _load_folder(draft, FULL_LOAD))
 
     def superseded(self) -> list[Location]:
         """The folders that are no longer part of the table, for a retention job to remove."""
@@ -111,6 +102,10 @@ class FolderTable(Target):
         with _load_folder(self._current(), load_id).publishing() as draft:
             return _write_counting(in_table_layout(rows, self.schema()), draft)
 
+    def _absorbed_loads(self) -> dict[str, int]:
+        noted = self._current() / ABSORBED_FILE
+        return json.loads(noted.read_text()) if noted.exists() else {}
+
     def _current(self) -> Location:
         return _required_version(self.folder)
 
@@ -125,9 +120,12 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         """The rows as of now. A filter on the partition column prunes folders."""
         schema = _read_schema(_required_version(self.folder))
-        current = {partition.name: partition.path for partition in self._oldest_first()}
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*current.values()).select(schema.fieldNames())
+        return reader.parquet(*self.current_paths().values()).select(schema.fieldNames())
+
+    def current_paths(self) -> dict[str, str]:
+        """The folder that now holds each partition, by its name."""
+        return {partition.name: partition.path for partition in self._oldest_first()}
 
     def replace_partitions(self, rows: DataFrame, also_empty: Iterable[str] = ()) -> None:
         """Replace, all at once, the partitions that `rows` fall into and those named in `also_empty`."""
@@ -148,6 +146,67 @@ class PartitionedTable:
         return self.folder.glob(f"{VERSION_PREFIX}*/{self.partition_column}=*")
 
 
+class KeyedTable:
+    """A table that is merged into, partitioned by a hash of its `keys`. A batch rewrites only its own buckets.
+
+    The number of buckets is fixed when the table is created, by default at the session's shuffle partitions.
+    """
+
+    def __init__(self, folder: Location, keys: Sequence[str]) -> None:
+        self.folder = folder
+        self.keys = keys
+        self.partitions = PartitionedTable(folder, BUCKET)
+
+    def exists(self) -> bool:
+        return self.folder.latest_version() is not None
+
+    def create_if_missing(self, schema: StructType, bucket_count: int | None = None) -> None:
+        if not (self.folder / "_layout").exists():
+            with (self.folder / "_layout").publishing() as draft:
+                (draft / "buckets").write_text(str(bucket_count or shuffle_width(self.folder.spark)))
+        if not self.exists():
+            with self.folder.next_version().publishing() as draft:
+                _write_schema(draft, nullable(schema).add(BUCKET, "integer"))
+        elif BUCKET not in _read_schema(self.folder.latest_version()).fieldNames():
+            self.replace_buckets(FolderTable(self.folder).read())
+
+    @property
+    def bucket_count(self) -> int:
+        return int((self.folder / "_layout" / "buckets").read_text())
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows as of now, by default of all buckets."""
+        schema, paths = _read_schema(_required_version(self.folder)), self.partitions.current_paths()
+        chosen = paths.keys() if buckets is None else paths.keys() & {f"{BUCKET}={bucket}" for bucket in buckets}
+        reader = self.folder.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(paths[name] for name in chosen)).drop(BUCKET)
+
+    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """Replace the buckets that `batch` falls into by `resolve` of their rows and its own, and return them.
+
+        `resolve` must treat each key by itself and leave rows that it has already resolved as they are. A table
+        that was stored without buckets is given them first.
+        """
+        self.create_if_missing(batch.schema)
+        with temporary_scratch():
+            changes = snapshot(resolve(batch), spark=self.folder.spark).rows
+            touched = sorted(changes.agg(F.collect_set(self._bucket())).first()[0])
+            if touched:
+                self.replace_buckets(resolve(self.read(touched).unionByName(changes)))
+        return touched
+
+    def upsert(self, batch: DataFrame, order: Sequence[str]) -> list[int]:
+        """Keep the greatest row per key by `order`. Batches may come in any order and more than once."""
+        return self.merge(batch, lambda rows: latest_per_key(rows, self.keys, order))
+
+    def replace_buckets(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the buckets that they fall into."""
+        self.partitions.replace_partitions(rows.withColumn(BUCKET, self._bucket()))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.bucket_count)).cast("int")
+
+
 def _required_version(folder: Location) -> Location:
     current = folder.latest_version()
     if current is None:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from loadwright.errors import LoadError
 from loadwright.scratch import Snapshot, snapshot, temporary_scratch
 from loadwright.sinks.base import Target
-from loadwright.sources.jdbc import Database, scan_table
+from loadwright.sources.jdbc import Database, scan_whole_table
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +29,15 @@ class JdbcTable(Target):
     and notes the load in the ledger `<name>_loads`.
     """
 
-    def __init__(
-        self, spark: SparkSession, database: Database, name: str, batch_size: int = 1000, writers: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, database: Database, name: str) -> None:
         self.spark = spark
         self.database = database
         self.name = name
         self._ledger = name + LEDGER_SUFFIX
-        self._write_options = {**database.options, "batchsize": str(batch_size), "numPartitions": str(writers)}
+        self._write_options = database.options | {
+            "batchsize": str(database.batch_size),
+            "numPartitions": str(database.connections),
+        }
 
     def __str__(self) -> str:
         return self.name
@@ -45,7 +46,7 @@ class JdbcTable(Target):
         return self._has_table(self.name)
 
     def read(self) -> DataFrame:
-        return scan_table(self.spark, self.database, self.name)
+        return scan_whole_table(self.spark, self.database, self.name)
 
     def count(self) -> int:
         return self._count(self.name)
@@ -57,22 +58,27 @@ class JdbcTable(Target):
             noted = transaction.first_value(f"SELECT row_count FROM {self._ledger} WHERE load_id = ?", load_id)
         return None if noted is None else int(noted)
 
+    def replace(self, rows: DataFrame) -> int:
+        """Swap all rows in one transaction. The table keeps its columns, indexes and grants."""
+        self.create_if_missing(rows.schema)
+        return self._write(self._by_name(rows), uuid.uuid4().hex, replacing=True)
+
     def _create(self, schema: StructType) -> None:
         no_rows = self.spark.range(0).select([F.lit(None).cast(c.dataType).alias(c.name) for c in schema])
         no_rows.write.jdbc(self.database.url, self.name, properties=self.database.options)
 
-    def _write(self, rows: DataFrame, load_id: str) -> int:
+    def _write(self, rows: DataFrame, load_id: str, replacing: bool = False) -> int:
         # The rows are fixed first, so that every attempt sends the same ones, and so that the limit on
         # connections does not throttle the stages that compute them.
         with temporary_scratch():
             ready = snapshot(rows)
             for _ in range(STAGING_ATTEMPTS):
-                if self._load_through_staging(ready, load_id):
+                if self._load_through_staging(ready, load_id, replacing):
                     return ready.count
                 log.warning("a retried task repeated rows on their way to %s; staging them again", self)
         raise LoadError(f"could not stage exactly {ready.count} rows for {self}")
 
-    def _load_through_staging(self, ready: Snapshot, load_id: str) -> bool:
+    def _load_through_staging(self, ready: Snapshot, load_id: str, replacing: bool) -> bool:
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         try:
             self._fill(staging, ready.rows)
@@ -85,6 +91,8 @@ class JdbcTable(Target):
             with self.database.transaction(self.spark) as transaction:
                 columns = ", ".join(map(transaction.quote, ready.rows.columns))
                 transaction.execute(f"INSERT INTO {self._ledger} VALUES (?, ?)", load_id, ready.count)
+                if replacing:
+                    transaction.execute(f"DELETE FROM {self.name}")
                 transaction.execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
             return True
         finally:

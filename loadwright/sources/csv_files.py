@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadwright.errors import MissingInputError
 from loadwright.files import Location
+from loadwright.scratch import snapshot
 
 # The dialect in which any text survives a write and a read: quotes are doubled rather than escaped with
 # a backslash, and nothing is trimmed.
@@ -58,20 +60,43 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_landings(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The named files, one row each, in the shape of the table of landed files."""
-    return as_landings(spark.read.text(list(paths), wholetext=True))
+def read_records(spark: SparkSession, stage_dir: str, names: Sequence[str]) -> DataFrame:
+    """The `numbered_records` of the named files of a stage. It is an error if one is missing."""
+    files = [Location(spark, stage_dir) / name for name in dict.fromkeys(names)]
+    if missing := [file.name for file in files if not file.exists()]:
+        raise MissingInputError(f"not staged in {stage_dir}: {', '.join(missing)}")
+    return numbered_records(raw_records(spark.read, [file.path for file in files]), spark)
 
 
-def as_landings(whole_texts: DataFrame) -> DataFrame:
-    """`file_id`, `file_path`, `landed_at` and `file_text` from a batch or streaming whole-text scan."""
-    return whole_texts.select(
+def raw_records(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """`file_id`, `file_path`, `landed_at` and the `record_text` of every record, headers included, in file order.
+
+    Spark's reader finds where records end, without holding more than one. Under a schema of one field, it hands
+    over the text of any wider record as it stands.
+    """
+    settings = EXPORT_DIALECT | {"header": False, "multiLine": True, "columnNameOfCorruptRecord": "whole"}
+    records = reader.schema("field string, whole string").options(**settings, columnPruning=False).csv(paths)
+    field = F.regexp_replace("field", r"\r\z", "")
+    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    text = F.coalesce(F.regexp_replace("whole", r"^\n+", ""), F.when(field.rlike('[",]'), quoted), field)
+    return records.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_path"),
         _utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("value").alias("file_text"),
+        text.alias("record_text"),
     )
 
 
+def numbered_records(raw: DataFrame, spark: SparkSession) -> DataFrame:
+    """Give `raw_records` their `record_no` in their file, 0 for the header.
+
+    One task must read a whole gzipped file, but the records are written down, so that many tasks share the rest.
+    """
+    stored = snapshot(raw.where("record_text != ''").withColumn("_row", F.monotonically_increasing_id()), spark=spark)
+    starts = stored.rows.groupBy("file_id").agg(F.min("_row").alias("_first_row"))
+    numbered = stored.rows.join(snapshot(starts).rows, "file_id").withColumn("record_no", F.expr("_row - _first_row"))
+    return numbered.drop("_row", "_first_row")
+
+
 def _utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))

@@ -14,23 +14,35 @@ from pyspark.sql.types import NumericType
 
 from loadwright.errors import SpecError, error_message
 
+DATABASE_PREFIX = "env:"
 FETCH_SIZE = 10_000
+# The JDBC type numbers of BIGINT, CHAR, NUMERIC, DECIMAL, INTEGER, SMALLINT, VARCHAR and NVARCHAR.
+SPLITTABLE_TYPES = (-5, 1, 2, 3, 4, 5, 12, -9)
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address and its connection properties. Neither is ever printed, as both can hold secrets."""
+    """A JDBC address and its connection properties. Neither is ever printed, as both can hold secrets.
+
+    Rows are inserted `batch_size` at a time, and up to `connections` tasks read or write a table at once.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    batch_size: int = field(default=1000, repr=False)
+    connections: int = field(default=8, repr=False)
 
     @classmethod
     def from_environment(cls, prefix: str) -> Database:
-        """Read `<prefix>_URL` and, where they are set, `<prefix>_USER` and `<prefix>_PASSWORD`."""
+        """Read `<prefix>_URL` and, where they are set, `_USER`, `_PASSWORD`, `_BATCH_SIZE` and `_CONNECTIONS`."""
         if f"{prefix}_URL" not in os.environ:
             raise SpecError(f"the environment variable {prefix}_URL is not set")
-        login = {key: os.environ.get(f"{prefix}_{key.upper()}") for key in ("user", "password")}
-        return cls(os.environ[f"{prefix}_URL"], {key: value for key, value in login.items() if value})
+
+        def given(*keys: str) -> dict[str, str]:
+            return {key: value for key in keys if (value := os.environ.get(f"{prefix}_{key.upper()}"))}
+
+        sizes = {key: int(value) for key, value in given("batch_size", "connections").items()}
+        return cls(os.environ[f"{prefix}_URL"], given("user", "password"), **sizes)
 
     @property
     def options(self) -> dict[str, str]:
@@ -75,6 +87,17 @@ class Transaction:
             result = statement.executeQuery()
             return result.getString(1) if result.next() else None
 
+    def values(self, sql: str) -> list[str]:
+        """The first column of a short result, as text."""
+        with closing(self._prepare(sql, ())) as statement:
+            result = statement.executeQuery()
+            return [result.getString(1) for _ in iter(result.next, False)]
+
+    def column_types(self, table: str) -> dict[str, int]:
+        with closing(self._prepare(f"SELECT * FROM {table} WHERE 1 = 0", ())) as statement:
+            about = statement.executeQuery().getMetaData()
+            return {about.getColumnLabel(n + 1): about.getColumnType(n + 1) for n in range(about.getColumnCount())}
+
     def _prepare(self, sql: str, parameters: Sequence[object]):
         statement = self._connection.prepareStatement(sql)
         for position, value in enumerate(parameters, start=1):
@@ -99,6 +122,14 @@ def scan_query(
     return scan_table(spark, database, f"({query}) source_query", split_column, readers)
 
 
+def scan_whole_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
+    """`scan_table` split on the first column that the database can sort, which as a rule is the table's key."""
+    with database.transaction(spark) as transaction:
+        types = transaction.column_types(table)
+    split_column = next((name for name, kind in types.items() if kind in SPLITTABLE_TYPES), None)
+    return scan_table(spark, database, table, split_column, database.connections)
+
+
 def scan_table(
     spark: SparkSession, database: Database, table: str, split_column: str | None = None, readers: int = 8
 ) -> DataFrame:
@@ -113,9 +144,15 @@ def scan_table(
     split = next((column for column in whole.schema if column.name.lower() == split_column.lower()), None)
     if split is None:
         raise SpecError(f"the source has no column {split_column} to split on")
-    with database.transaction(spark) as transaction:
-        column = transaction.quote(split.name)
-        cuts = _cut_points(transaction, table, column, isinstance(split.dataType, NumericType), readers)
+    try:
+        with database.transaction(spark) as transaction:
+            column = transaction.quote(split.name)
+            values = transaction.values(range_ends_sql(table, column, readers))[:-1]
+    except (Py4JJavaError, PySparkException):
+        with database.transaction(spark) as transaction:
+            values = _range_ends_by_paging(transaction, table, column, readers)
+    is_numeric = isinstance(split.dataType, NumericType)
+    cuts = [value if is_numeric else "'" + value.replace("'", "''") + "'" for value in dict.fromkeys(values)]
     if not cuts:
         return whole
     inner = [f"{column} > {low} AND {column} <= {high}" for low, high in zip(cuts, cuts[1:])]
@@ -123,17 +160,15 @@ def scan_table(
     return spark.read.jdbc(database.url, table, predicates=ranges, properties=database.options)
 
 
-def _cut_points(transaction: Transaction, table: str, column: str, numeric: bool, readers: int) -> list[str]:
-    """SQL literals that divide `column` into even ranges, found and ordered by the database itself."""
-    step = int(transaction.first_value(f"SELECT COUNT({column}) FROM {table}")) // readers
-    cuts: list[str] = []
-    while step and len(cuts) < readers - 1:
-        remaining = f"{column} > {cuts[-1]}" if cuts else f"{column} IS NOT NULL"
-        value = transaction.first_value(
-            f"SELECT {column} FROM {table} WHERE {remaining} "
-            f"ORDER BY {column} OFFSET {step - 1} ROWS FETCH NEXT 1 ROWS ONLY"
-        )
-        if value is None:
-            break
-        cuts.append(value if numeric else "'" + value.replace("'", "''") + "'")
-    return cuts
+def range_ends_sql(table: str, column: str, ranges: int) -> str:
+    """One statement for the last value of each of `ranges` even ranges, in the database's own order."""
+    numbered = f"SELECT {column}, NTILE({ranges}) OVER (ORDER BY {column}) AS range_no FROM {table}"
+    return f"SELECT MAX({column}) FROM ({numbered} WHERE {column} IS NOT NULL) n GROUP BY range_no ORDER BY range_no"
+
+
+def _range_ends_by_paging(transaction: Transaction, table: str, column: str, ranges: int) -> list[str]:
+    """The same but for the last, with a statement each, for databases without window functions."""
+    step = int(transaction.first_value(f"SELECT COUNT({column}) FROM {table}")) // ranges
+    ordered = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+    pages = (f"{ordered} OFFSET {n * step - 1} ROWS FETCH NEXT 1 ROWS ONLY" for n in range(1, ranges) if step)
+    return [value for page in pages for value in transaction.values(page)]

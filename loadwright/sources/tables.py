@@ -1,4 +1,8 @@
-"""Source tables that were exported to a folder as Parquet."""
+"""Source tables, wherever they are kept.
+
+A source is a folder of `<table>.parquet`, `catalog:SCHEMA` for a schema in the session's catalog, or a relational
+database, given as a `Database` or as `env:NAME` for the one whose address is in `NAME_URL`.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.session import concurrently
+from loadwright.sources.jdbc import DATABASE_PREFIX, Database, scan_whole_table
+
+CATALOG_PREFIX = "catalog:"
+
+
+def as_database(source: Database | str) -> Database | None:
+    """The database that `source` stands for, if it is one."""
+    if isinstance(source, str) and source.startswith(DATABASE_PREFIX):
+        return Database.from_environment(source.removeprefix(DATABASE_PREFIX))
+    return source if isinstance(source, Database) else None
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -17,14 +31,19 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{str(source_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, source: Database | str, name: str) -> DataFrame:
     """The table `name` with the columns and types that it was stored with. An unreadable one is an error."""
-    return spark.read.parquet(table_path(source_dir, name))
+    if database := as_database(source):
+        rows = scan_whole_table(spark, database, name)
+        return rows.toDF(*map(str.lower, rows.columns))
+    if str(source).startswith(CATALOG_PREFIX):
+        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+    return spark.read.parquet(table_path(source, name))
 
 
-def read_tables(spark: SparkSession, source_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+def read_tables(spark: SparkSession, source: Database | str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Several tables by name, each opened once."""
-    readers = {name: partial(read_table, spark, source_dir, name) for name in names}
+    readers = {name: partial(read_table, spark, source, name) for name in names}
     return dict(zip(readers, concurrently(spark, readers.values()), strict=True))
 
 

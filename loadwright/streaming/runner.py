@@ -4,30 +4,28 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from loadwright.errors import LoadError
 from loadwright.files import Location
 from loadwright.scratch import snapshot, temporary_scratch
 from loadwright.session import scoped_settings, shuffle_width
 from loadwright.sinks.base import Target
-from loadwright.sinks.folder import FolderTable
+from loadwright.sinks.folder import KeyedTable
 from loadwright.sources.tables import table_path
 from loadwright.warehouse import Warehouse
 
 # A backlog is worked off in this many batches or more, so that a stop does not cost all of it.
 BACKLOG_BATCHES = 3
 BYTES_PER_TASK_AND_BATCH = 256 * 1024 * 1024
-# Input bytes per state partition: the least that is worth one, and the most that one keeps in the heap.
-MIN_STATE_PARTITION_BYTES = 2 * 1024 * 1024
-HEAP_STATE_BYTES = 32 * 1024 * 1024
 
 STATE_STORE = "spark.sql.streaming.stateStore"
 # No job here may drop a late row, so state never expires and is kept on disk rather than in the heap.
-LARGE_STATE = {
+STATE_ON_DISK = {
     f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -60,40 +58,43 @@ class StreamJob:
         self.spark = warehouse.spark
         self.folder = warehouse.stream(name)
         self.every = every
-        self._input_bytes: float = 0
 
     def read_table(self, source_dir: str, name: str, columns: str) -> DataFrame:
-        """A source table as a stream. A folder is watched for new files; a single file is replayed once."""
+        """A source table as a stream. A folder is watched for new files; a single file is replayed once.
+
+        What is new in a single file that has changed since cannot be told, so that is an error.
+        """
         source = Location(self.spark, table_path(source_dir, name))
         if not source.is_file():
             return self._watching(source).schema(columns).parquet(source.path)
-        self._input_bytes += source.size_bytes()
-        parts = self.folder / "replay" / name
+        parts, version = self.folder / "replay" / name, f"{source.size_bytes()} bytes at {source.modified_at()}"
         if not parts.exists():
             rows = self.spark.read.schema(columns).parquet(source.path)
             with parts.publishing() as draft:
                 rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(draft.path)
+                (draft / "_source").write_text(version)
+        if not (parts / "_source").exists() or (parts / "_source").read_text() != version:
+            raise LoadError(f"{source} has changed since it was streamed; deliver new rows as new files in a folder")
         per_batch = math.ceil(len(parts.glob("*.parquet")) / BACKLOG_BATCHES)
         return self.spark.readStream.schema(columns).option("maxFilesPerTrigger", per_batch).parquet(parts.path)
 
-    def read_texts(self, folder: str, pattern: str) -> DataFrame:
-        """The files below `folder` whose names match `pattern`, as a stream of whole texts."""
-        reader = self._watching(Location(self.spark, folder))
-        return reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).text(folder, wholetext=True)
+    def watch_files(self, folder: str, pattern: str) -> DataStreamReader:
+        """A reader for the files below `folder` whose names match `pattern`."""
+        return self._watching(Location(self.spark, folder)).options(pathGlobFilter=pattern, recursiveFileLookup=True)
 
     def appending(self, name: str, stream: DataFrame, target: Target) -> Flow:
         """A flow that appends every row of `stream` to `target` exactly once."""
         target.create_if_missing(stream.schema)
         return Flow(name, stream, target.insert)
 
-    def updating(self, name: str, totals: DataFrame, target: FolderTable, keys: Sequence[str], growing: str) -> Flow:
+    def updating(self, name: str, totals: DataFrame, target: KeyedTable, growing: str) -> Flow:
         """A flow that merges the changed groups of a streaming aggregate into `target`.
 
         `growing` is a column that rises with every change, such as a row count. It tells the newer of two
         rows, so a replayed batch does no harm.
         """
         target.create_if_missing(totals.schema)
-        return Flow(name, totals, lambda changed, _: target.upsert(changed, keys, [growing]), "update")
+        return Flow(name, totals, lambda changed, _: target.upsert(changed, [growing]), "update")
 
     def rereading(self, write: BatchWriter) -> BatchWriter:
         """Wrap a writer that reads its batch more than once or joins it.
@@ -124,7 +125,6 @@ class StreamJob:
                 query.stop()
 
     def _watching(self, folder: Location) -> DataStreamReader:
-        self._input_bytes = math.inf
         limit = BYTES_PER_TASK_AND_BATCH * shuffle_width(self.spark)
         if not self.every:
             limit = min(limit, folder.size_bytes() // BACKLOG_BATCHES + 1)
@@ -132,12 +132,8 @@ class StreamJob:
         return self.spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
 
     def _state_settings(self) -> dict[str, object]:
-        """Every state partition costs a commit per batch, so input that cannot grow gets only what it needs."""
-        width = shuffle_width(self.spark)
-        if self._input_bytes < width * HEAP_STATE_BYTES:
-            needed = 2 + int(self._input_bytes // MIN_STATE_PARTITION_BYTES)
-            return {"spark.sql.shuffle.partitions": min(width, needed)}
-        return {key: value for key, value in LARGE_STATE.items() if self.spark.conf.get(key, None) is None}
+        """The same at every input size, because a checkpoint fixes them for good."""
+        return {key: value for key, value in STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
 
     def _start(self, flow: Flow) -> StreamingQuery:
         checkpoint = self.folder / "checkpoints" / flow.name

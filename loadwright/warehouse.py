@@ -8,7 +8,7 @@ from loadwright.files import Location
 from loadwright.scratch import scratch_folder
 from loadwright.sinks.base import Target
 from loadwright.sinks.catalog import CatalogTable
-from loadwright.sinks.folder import FolderTable, PartitionedTable
+from loadwright.sinks.folder import FolderTable, KeyedTable, PartitionedTable
 from loadwright.sinks.jdbc import JdbcTable
 from loadwright.sinks.stage import Stage
 from loadwright.sources.jdbc import Database
@@ -31,6 +31,9 @@ class Warehouse:
     def partitioned_table(self, name: str, partition_column: str) -> PartitionedTable:
         return PartitionedTable(self.root / "tables" / name, partition_column)
 
+    def keyed_table(self, name: str, *keys: str) -> KeyedTable:
+        return KeyedTable(self.root / "tables" / name, keys)
+
     def target(self, name: str, destination: Database | str | None) -> Target:
         """The table `name` in a database, in a schema of the session's catalog, or else in this warehouse."""
         if isinstance(destination, Database):

@@ -175,6 +175,13 @@ ODD_ROWS = {
         for tax in (0.005, NAN)
     ],
     "customer": [dict(c_custkey=-1, c_name="", c_mktsegment=" ")],
+    "erp_headers": [
+        *(dict(header_type="order", salesorderid=-1, partnerid=partner) for partner in (-1, -2, None)),
+        *(dict(header_type="partner", partnerid=-1, companyname=name) for name in AWKWARD_TEXTS),
+        dict(header_type="partner", companyname="without an id"),
+        dict(header_type="Order", salesorderid=-1),
+    ],
+    "erp_sales_order_items": 7 * [dict(salesorderid=-1, salesorderitem=1, deliverydate=date(9999, 12, 31))],
 }
 TABLES = tuple(ODD_ROWS)
 

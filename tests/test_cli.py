@@ -17,7 +17,7 @@ def test_a_job_runs_with_its_parameters_as_options(spark, warehouse, tmp_path):
     where = ["--source-dir", source, "--warehouse-dir", warehouse.root.path, "--output", output]
     assert main(["customer_upsert", *where, "--since", "2025-06-01"]) == 0
     assert rows_of(spark.read.parquet(output), "customer_id") == [("new",)]
-    assert warehouse.table("customers").count() == 1
+    assert warehouse.keyed_table("customers", "customer_id").read().count() == 1
 
 
 def test_a_failed_gate_gives_a_failing_exit_code(spark, odd_source):

@@ -24,10 +24,11 @@ STATEMENTS = {
     "customer_tickets_load": transfers_sql.STAGED_CUSTOMER_TICKETS,
     "customer_full_lakehouse_load": transfers_sql.CUSTOMER_FULL_AS_TEXT,
     "order_payments_lakehouse_load": transfers_sql.ORDER_PAYMENTS_IN_WHOLE_UNITS,
-    "customer_tickets_lakehouse_load": transfers_sql.CUSTOMER_TICKETS_OF_TWO_DAYS,
+    "customer_tickets_lakehouse_load": transfers_sql.CUSTOMER_TICKETS,
     "transfer_preflight": transfers_sql.LOSSES_TO_WHOLE_UNITS,
     "product_sales_load": erp_sql.PRODUCT_SALES,
     "sales_business_load": erp_sql.SALES_BUSINESS,
+    "erp_sales_wide_load": erp_sql.WIDE_SALES,
     "partner_sales_summary": erp_sql.PARTNER_YEARS,
     "customer_rcp_replica": fleet_sql.ROUTES_AS_TEXT,
     "customer_truck_full_join": fleet_sql.TICKET_ROUTE_PAIRS,
@@ -37,7 +38,6 @@ STATEMENTS = {
     "stream_vehicle_status": fleet_sql.VEHICLE_STATUS,
     "retail_sales_refresh": retail_sql.CONFORMING_SALES,
     "retail_rejects_export": retail_sql.REJECTED_SALES,
-    "retail_load_reconciliation": retail_sql.STORE_RECONCILIATION,
     "retail_sales_merge": merge_sql.MERGED_RECORDS,
     "retail_sales_rollup": retail_sql.SALES_ROLLUP,
     "sales_rep_ranking": retail_sql.REP_RANKING,
@@ -102,3 +102,9 @@ def test_job_matches_its_sql(spark, any_source, empty_source, job):
             JOBS[job](spark, any_source)
         return
     assert_same_as_sql(JOBS[job](spark, any_source), any_source, STATEMENTS[job])
+
+
+def test_the_reconciliation_of_a_refresh_matches_its_sql(spark, any_source, warehouse):
+    JOBS["retail_sales_refresh"](spark, any_source, warehouse.root.path)
+    reconciled = JOBS["retail_load_reconciliation"](spark, any_source, warehouse.root.path)
+    assert_same_as_sql(reconciled, any_source, retail_sql.STORE_RECONCILIATION)

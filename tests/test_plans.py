@@ -6,27 +6,35 @@ import re
 
 import pytest
 
+from loadwright.jobs.fleet.reporting import ticket_route_pairs
 from loadwright.jobs.registry import JOBS
+from loadwright.jobs.retail.loads import reconcile_by_store
 from loadwright.jobs.retail.schema import RETAIL_SALES, raw_sales, typed_sales
-from loadwright.jobs.staging.landings import retail_landings
+from loadwright.jobs.staging.landings import retail_records
 from loadwright.operators.conform import rejected_rows
 from loadwright.operators.csv_records import checked_records
 from loadwright.session import scoped_settings
+from loadwright.sources.tables import read_table
 
 # Jobs that write nothing, so that their whole work is in the plan of their result.
 READ_ONLY_JOBS = """
     approx_amount_quantiles approx_column_cardinality approx_hot_keys approx_join_size changed_files
     csv_schema_inference customer_overview customer_snapshot_diff duplicate_key_audit fleet_site_summary
     gate_coverage gated_job_runs join_fanout_audit lineage_downstream load_freshness order_payment_reconciliation
-    partner_sales_summary profile_tables referential_integrity_audit retail_load_reconciliation
+    partner_sales_summary profile_tables referential_integrity_audit
     retail_sales_rollup sales_rep_ranking sample_reply_audit stage_manifest stratified_preview_sample
     top_products_by_region vehicle_down_spells
 """.split()
 # The per-row work of the jobs that do write.
 LOAD_STEPS = {
     "typed sales": typed_sales,
+    "sales of a month": lambda spark, source: typed_sales(spark, source, ["2025-06"]),
+    "reconciled sales": lambda spark, source: reconcile_by_store(raw_sales(spark, source), typed_sales(spark, source)),
+    "some truck pairs": lambda spark, source: ticket_route_pairs(
+        read_table(spark, source, "truck_tickets"), read_table(spark, source, "customer_rcp"), 1000
+    ),
     "rejected sales": lambda spark, source: rejected_rows(raw_sales(spark, source), RETAIL_SALES),
-    "checked records": lambda spark, source: checked_records(retail_landings(spark, source), RETAIL_SALES).rows,
+    "checked records": lambda spark, source: checked_records(retail_records(spark, source), RETAIL_SALES).rows,
 }
 LARGEST_COMPILED_METHOD = 8000
 
@@ -66,3 +74,11 @@ def test_work_stays_in_compiled_jvm_code_and_in_equi_joins(explain, job):
 def test_filters_and_column_choices_reach_the_scan(explain, job, pushed_filter, unread_column):
     plan = explain(job)["formatted"]
     assert pushed_filter in plan and unread_column not in plan
+
+
+def test_a_backfill_scans_only_for_its_months(explain):
+    assert "StringStartsWith(sale_date,2025-06)" in explain("sales of a month")["formatted"]
+
+
+def test_a_limited_truck_load_cuts_each_site_before_the_shuffle(explain):
+    assert explain("some truck pairs")["formatted"].count("1000, Partial") == 2

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from loadwright.errors import MissingInputError, SpecError
+from loadwright.errors import LoadError, MissingInputError, SpecError
 from loadwright.jobs.customers import equivalent_sql as customers_sql
 from loadwright.jobs.customers.versions import customer_rows, merge_customers, merge_history
 from loadwright.jobs.orders import equivalent_sql as orders_sql
@@ -19,14 +19,26 @@ from loadwright.jobs.orders.maintenance import (
 from loadwright.jobs.quality.audits import value_domain_checks
 from loadwright.jobs.quality.publishing import quality_gated_publish
 from loadwright.jobs.retail import loads as retail
+from loadwright.jobs.staging.declared import declared_table_load
 from loadwright.jobs.staging.landings import find_compressed, stage_manifest
 from loadwright.jobs.staging.loads import staged_load_skip_errors, staged_load_strict
 from loadwright.jobs.staging.resume import staged_load_resume
 from loadwright.operators.batches import time_batches
+from loadwright.operators.csv_records import split_files
 from loadwright.sinks.folder import FolderTable
-from loadwright.sources.csv_files import list_files
-from tests.odd_rows import EARLY, GOOD, HEADER, LATE
-from tests.support import Stop, assert_same_as_sql, final_plan, frame, query, rows_of, stopping, write_source
+from loadwright.sources.csv_files import list_files, read_records
+from tests.odd_rows import AWKWARD_TEXTS, EARLY, GOOD, HEADER, LATE
+from tests.support import (
+    Stop,
+    assert_same_as_sql,
+    final_plan,
+    frame,
+    partition_sizes,
+    query,
+    rows_of,
+    stopping,
+    write_source,
+)
 
 
 def sale(day, amount, **more):
@@ -47,8 +59,9 @@ def test_customer_extracts_may_come_in_any_order_and_twice(spark, odd_source, wa
     for batch in (third, first, second, third):
         merge_customers(batch, warehouse)
         merge_history(batch, warehouse)
-    assert_same_as_sql(warehouse.table("customers").read(), odd_source, customers_sql.CURRENT_CUSTOMERS)
-    assert_same_as_sql(warehouse.table("customer_history").read(), odd_source, customers_sql.CUSTOMER_VERSIONS)
+    current, history = (warehouse.keyed_table(name, "customer_id") for name in ("customers", "customer_history"))
+    assert_same_as_sql(current.read(), odd_source, customers_sql.CURRENT_CUSTOMERS)
+    assert_same_as_sql(history.read(), odd_source, customers_sql.CUSTOMER_VERSIONS)
     without_id = "SELECT * FROM crm_customers WHERE customer_id IS NULL"
     assert_same_as_sql(warehouse.quarantine("customers").read(), odd_source, without_id)
 
@@ -61,7 +74,7 @@ def test_a_stopped_incremental_load_is_completed_and_a_repeat_adds_nothing(spark
     assert_same_as_sql(loaded, odd_source, orders_sql.COMBINATIONS_BY_RUN)
 
 
-def test_only_orders_with_a_new_piece_are_combined_again(spark, monkeypatch):
+def test_only_orders_with_a_new_piece_are_combined_again(spark, request):
     newest = {"order_items": 7, "customer_orders": 8, "customer_payments": 7}
     sources = {
         table: spark.range(100_000).selectExpr(*(f"id AS {name}" for name in names), f"id = {newest[table]} AS is_new")
@@ -71,10 +84,10 @@ def test_only_orders_with_a_new_piece_are_combined_again(spark, monkeypatch):
     assert rows_of(combined, "order_id") == [(7,), (8,)]
     assert "LeftSemi" in final_plan(combined)
 
-    monkeypatch.setattr("loadwright.operators.key_filter.MAX_BROADCAST_HASHES", 1)
+    request.getfixturevalue("tiny_tasks")
     without_broadcast = new_combinations(sources)
     assert rows_of(without_broadcast) == rows_of(combined)
-    assert "LeftSemi" not in final_plan(without_broadcast)
+    assert "LeftSemi" in final_plan(without_broadcast)
 
 
 def test_cleanup_keeps_each_distinct_row_once(spark, warehouse):
@@ -184,3 +197,38 @@ def test_every_counted_domain_failure_is_exported(spark, odd_source, warehouse):
     per_column = exported.groupBy("table_name", "column_name").count()
     assert rows_of(per_column) == rows_of(counts.drop("row_count", "null_rows"))
     assert ("customer_orders", "o5", "total_amount", "1000.01") in rows_of(exported)
+
+
+def test_a_retry_after_cleanups_does_not_bring_the_copies_back(spark, warehouse):
+    table, rows = warehouse.table("order_payments"), frame(spark, "a string", [("x",), ("x",)])
+    table.append(rows, "run a")
+    for _ in range(2):
+        append_duplicates_cleanup(spark, warehouse.root.path)
+    assert (table.append(rows, "run a"), table.count()) == (2, 1)
+
+
+def test_a_streamed_file_has_the_records_of_its_text_and_many_tasks_share_a_large_text(spark, tmp_path):
+    quoted = ['"' + text.replace('"', '""') + '"' for text in AWKWARD_TEXTS]
+    awkward = "".join(f"{field},plain,{field}{ending}" for field in quoted for ending in ("\n", "\r\n", "\n\n\r\n"))
+    text = f"{HEADER}\n{awkward * 10}lone\r\n" + "\n".join([GOOD] * 20_000)
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress(text.encode()))
+    landed = split_files(frame(spark, "file_id bigint, file_text string", [(1, text)]))
+    streamed = read_records(spark, str(tmp_path), ["large.csv.gz"])
+    assert rows_of(streamed, "record_no", "record_text") == rows_of(landed, "record_no", "record_text")
+    assert max(partition_sizes(landed)) < 10_000
+
+
+def test_named_files_load_into_any_declared_table_under_either_policy(spark, warehouse, database, tmp_path):
+    (tmp_path / "a.csv").write_text('id,day\n"x\ny",1970-01-11\nz,never\n')
+
+    def load(**options):
+        declared = dict(table="days", columns="id VARCHAR(3), day DATE", destination=database, run_id="today")
+        return declared_table_load(spark, str(tmp_path), warehouse.root.path, **declared, **options)
+
+    with pytest.raises(MissingInputError, match="b.csv"):
+        load(files=["a.csv", "b.csv"])
+    assert not warehouse.root.exists()
+    with pytest.raises(LoadError, match="1 bad records"):
+        load(files=["a.csv"])
+    assert rows_of(warehouse.quarantine("days").read(), "record_no", "reasons") == [(2, "day:bad_date")]
+    assert rows_of(load(files=["a.csv"], on_error="continue")) == [("day", 2, 1, 1, 1, 10), ("id", 2, 0, 1, 1, 3)]

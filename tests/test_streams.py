@@ -10,30 +10,32 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadwright.errors import LoadError
 from loadwright.jobs.registry import JOBS
 from loadwright.jobs.retail.equivalent_sql import REJECTED_SALES
 from loadwright.jobs.staging.equivalent_sql import GOOD_RECORDS
 from loadwright.jobs.staging.loads import stream_ingest_new_files
 from loadwright.session import scoped_settings
-from loadwright.sinks.folder import FolderTable
+from loadwright.sinks.folder import FolderTable, KeyedTable
 from loadwright.streaming.dedup import first_arrivals
 from tests.odd_rows import GOOD, HEADER
-from tests.support import add_source_file, assert_same_as_sql, query, rows_of, stopping
+from tests.support import add_source_file, assert_same_as_sql, query, rows_of, stopping, write_source
 from tests.test_equivalent_sql import STATEMENTS
 
 UNKNOWN_TICKETS = """
 SELECT DISTINCT * EXCLUDE (inserted_at) FROM support_tickets ANTI JOIN crm_customers USING (customer_id)
 """
 
+APPEND, MERGE = (FolderTable, "_write"), (KeyedTable, "merge")
 # Per job: its streamed tables, its static ones, and the kind of write after which it is stopped.
 STREAMS = {
-    "stream_payment_dedup": (["customer_payments"], [], "_write"),
-    "stream_order_payments": (["order_items", "customer_orders", "customer_payments"], [], "_write"),
-    "stream_customer_tickets": (["support_tickets"], ["crm_customers"], "_write"),
-    "stream_change_impacts": (["change_events"], ["catalog_assets"], "_write"),
-    "stream_retail_daily_totals": (["raw_retail_sales"], [], "replace"),
-    "stream_quality_gate": (["raw_retail_sales"], [], "replace"),
-    "stream_vehicle_status": (["customer_rcp"], [], "replace"),
+    "stream_payment_dedup": (["customer_payments"], [], APPEND),
+    "stream_order_payments": (["order_items", "customer_orders", "customer_payments"], [], APPEND),
+    "stream_customer_tickets": (["support_tickets"], ["crm_customers"], APPEND),
+    "stream_change_impacts": (["change_events"], ["catalog_assets"], APPEND),
+    "stream_retail_daily_totals": (["raw_retail_sales"], [], MERGE),
+    "stream_quality_gate": (["raw_retail_sales"], [], MERGE),
+    "stream_vehicle_status": (["customer_rcp"], [], MERGE),
 }
 QUARANTINES = {
     "stream_customer_tickets": ("tickets_without_customer", UNKNOWN_TICKETS),
@@ -50,7 +52,7 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, odd_source, warehouse,
         add_source_file(source, name, records if name in static else records[::-2])
 
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": 2}):
-        with pytest.raises(StreamingQueryException, match="Stop"), stopping(FolderTable, write, after=True):
+        with pytest.raises(StreamingQueryException, match="Stop"), stopping(*write, after=True):
             JOBS[job](spark, str(source), warehouse.root.path)
         assert spark.streams.active == []
         for name in streamed:
@@ -132,3 +134,11 @@ def test_a_stage_folder_can_be_watched_and_old_time_stamps_do_not_matter(spark,
     assert ingest_after_landing("other.txt.gz", 1.7e9, GOOD) == 1
     assert ingest_after_landing("b.csv.gz", 1e9, GOOD, GOOD) == 3
     assert rows_of(warehouse.quarantine("ingested_sales").read(), "record_text") == [("bad",)]
+
+
+def test_a_single_source_file_that_has_changed_is_refused(spark, warehouse, tmp_path):
+    source = write_source(tmp_path / "source", customer_payments=[dict(payment_id="a")])
+    JOBS["stream_payment_dedup"](spark, source, warehouse.root.path)
+    write_source(tmp_path / "source", customer_payments=[dict(payment_id="a"), dict(payment_id="b")])
+    with pytest.raises(LoadError, match="has changed"):
+        JOBS["stream_payment_dedup"](spark, source, warehouse.root.path)

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -14,8 +15,8 @@ from loadwright.jobs.transfers.databases import database_query_extract
 from loadwright.scratch import snapshot, temporary_scratch
 from loadwright.sinks.catalog import CatalogTable
 from loadwright.sinks.jdbc import JdbcTable
-from loadwright.sources.jdbc import Database
-from tests.support import frame, partition_sizes, rows_of
+from loadwright.sources.jdbc import Database, range_ends_sql
+from tests.support import Stop, frame, partition_sizes, rows_of, stopping
 
 
 @pytest.fixture(params=["folder", "catalog", "database"])
@@ -64,7 +65,6 @@ def test_insert_matches_by_name_and_needs_the_table_and_its_columns(spark, targe
     assert rows_of(target.read(), *"abcde", "extra") == [(None,) * 6, (*values, None)]
 
 
-@pytest.mark.parametrize("target", ["folder", "catalog"], indirect=True)
 def test_replacing_can_read_the_old_rows_and_keeps_them_on_failure(spark, target):
     target.replace(spark.range(2))
     with pytest.raises(PySparkException, match="last row"):
@@ -92,13 +92,38 @@ def test_files_that_a_killed_run_left_are_not_part_of_the_table(spark, warehouse
 
 @pytest.mark.parametrize("stored_keys", [3, 50_000], ids=["large batch", "small batch"])
 def test_upsert_keeps_the_greatest_version_of_each_key(spark, warehouse, tiny_tasks, stored_keys):
-    table = warehouse.table("versions")
-    table.upsert(spark.range(stored_keys).selectExpr("nullif(id, 0) AS key", "5 AS version"), ["key"], ["version"])
-    batch = snapshot(frame(spark, "key bigint, version int", [(None, 6), (1, 4), (2, 7), (2, 8), (-1, 1)]).coalesce(1))
-    assert [table.upsert(batch.rows, ["key"], ["version"]) for _ in range(2)] == [stored_keys + 1] * 2
+    table = warehouse.keyed_table("versions", "key")
+    table.upsert(spark.range(stored_keys).selectExpr("nullif(id, 0) AS key", "5 AS version"), ["version"])
+    for _ in range(2):
+        table.upsert(frame(spark, "key bigint, version int", [(None, 6), (1, 4), (2, 7), (2, 8), (-1, 1)]), ["version"])
+        assert table.read().count() == stored_keys + 1
     assert rows_of(table.read().where("version != 5 OR key = 1")) == [(None, 6), (-1, 1), (1, 5), (2, 8)]
 
 
+def test_a_batch_of_one_key_rewrites_one_bucket_of_an_adopted_table(spark, warehouse):
+    warehouse.table("versions").append(spark.range(1000).selectExpr("id AS key", "1 AS version"))
+    table = warehouse.keyed_table("versions", "key")
+    table.upsert(frame(spark, "key bigint, version int", []), ["version"])
+    before = set(table.read().inputFiles())
+    table.upsert(frame(spark, "key bigint, version int", [(7, 2)]), ["version"])
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (table.bucket_count, 1)
+    assert rows_of(table.read().groupBy("version").count()) == [(1, 999), (2, 1)]
+
+
+@pytest.mark.parametrize(("at_call", "after"), [(1, True), (2, False)], ids=["before its commit", "after its commit"])
+def test_a_stopped_catalog_load_counts_once_even_after_another(spark, at_call, after):
+    table = CatalogTable(spark, f"t_{uuid.uuid4().hex[:8]}")
+    with pytest.raises(Stop), stopping(CatalogTable, "_set_properties", at_call, after):
+        table.append(spark.range(3), "run a")
+    table.append(spark.range(2), "run b")
+    assert (table.append(spark.range(3), "run a"), table.count()) == (3, 5)
+
+
+def test_one_statement_finds_all_range_ends():
+    table = "(SELECT nullif(range, 0) AS id FROM range(101)) numbers"
+    assert duckdb.sql(range_ends_sql(table, "id", 4)).fetchall() == [(25,), (50,), (75,), (100,)]
+
+
 def test_partitions_are_replaced_without_touching_others(spark, warehouse):
     table, columns = warehouse.partitioned_table("monthly", "month"), "month string, value int"
     table.replace_partitions(frame(spark, columns, []))
@@ -194,6 +219,8 @@ def test_credentials_come_from_the_environment_and_are_never_printed(monkeypatch
     # A made-up address and password.
     monkeypatch.setenv("CRM_URL", "jdbc:none://host.example")
     monkeypatch.setenv("CRM_PASSWORD", "not-a-password")
+    monkeypatch.setenv("CRM_BATCH_SIZE", "100")
     database = Database.from_environment("CRM")
+    assert JdbcTable(None, database, "any")._write_options["batchsize"] == "100"
     assert database.properties == {"password": "not-a-password"}
     assert repr(database) == "Database()"

@@ -16,12 +16,12 @@ from loadwright.jobs.fleet.reporting import customer_rcp_replica, customer_truck
 from loadwright.jobs.retail.equivalent_sql import CONFORMING_SALES
 from loadwright.jobs.retail.loads import retail_sales_refresh
 from loadwright.jobs.transfers.databases import reverse_sync
-from loadwright.jobs.transfers.equivalent_sql import ORDER_PAYMENTS_IN_WHOLE_UNITS
-from loadwright.jobs.transfers.loads import order_payments_lakehouse_load, run_transfer_specs
+from loadwright.jobs.transfers.equivalent_sql import ORDER_PAYMENTS_IN_WHOLE_UNITS, STAGED_ORDER_PAYMENTS
+from loadwright.jobs.transfers.loads import order_payments_lakehouse_load, order_payments_load, run_transfer_specs
 from loadwright.jobs.transfers.preflight import csv_type_drift, transfer_preflight
 from loadwright.plans.transfers import Transfers
 from loadwright.sources.tables import read_table
-from tests.support import Stop, assert_same_as_sql, query, rows_of, stopping, write_source
+from tests.support import Stop, assert_same_as_sql, data_dir, query, rows_of, stopping, write_source
 
 STORED = datetime(2025, 1, 1)
 POINTS = {"query": "SELECT customer_id, loyalty_points FROM crm_customers;", "tables": ["crm_customers"]}
@@ -122,7 +122,7 @@ def test_loads_and_refreshes_reach_a_catalog_schema(spark, odd_source):
     spark.sql(f"CREATE SCHEMA {schema}")
     for _ in range(2):
         order_payments_lakehouse_load(spark, odd_source, destination=schema, run_id="today")
-        retail_sales_refresh(spark, odd_source, catalog_schema=schema)
+        retail_sales_refresh(spark, odd_source, destination=schema)
     assert_same_as_sql(spark.table(f"{schema}.order_payments_lakehouse"), odd_source, ORDER_PAYMENTS_IN_WHOLE_UNITS)
     assert_same_as_sql(spark.table(f"{schema}.retail_sales"), odd_source, CONFORMING_SALES)
 
@@ -162,3 +162,28 @@ def test_the_wide_sales_table_tells_clashing_columns_apart(spark):
     wide = sales_business(orders, items, partners).first()
     assert (wide.order_currency, wide.item_currency, wide.businesspartner_currency) == ("EUR", "USD", "GBP")
     assert (wide.createdby, wide.bp_createdby, wide.businesspartner_id) == ("o", "p", 7)
+
+
+def test_a_retry_reports_one_row_with_its_original_counts(run, config):
+    config.write_text(json.dumps({"points": SPECS["bad_query"]}))
+    assert rows_of(run(run_id="monday", fail_on_error=False), "status") == [("failed",)]
+    config.write_text(json.dumps({"points": SPECS["points"]}))
+    with pytest.raises(Stop), stopping(Transfers, "_record"):
+        run(run_id="monday")
+    run(run_id="tuesday")
+    assert rows_of(run(run_id="monday"), "status", "rows_before", "rows_loaded", "rows_after") == [("loaded", 0, 2, 2)]
+
+
+def test_a_built_in_spec_runs_unchanged_on_a_catalog_and_a_database(spark, database):
+    folder, schema = data_dir("sf0.001"), f"s_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE SCHEMA {schema}")
+    for name in ("order_items", "customer_orders", "customer_payments"):
+        rows = read_table(spark, folder, name).drop("inserted_at")
+        rows.write.saveAsTable(f"{schema}.{name}")
+        columns = ", ".join(f"{column} {kind.replace('string', 'VARCHAR(200)')}" for column, kind in rows.dtypes)
+        with database.transaction(spark) as transaction:
+            transaction.execute(f"CREATE TABLE {name} ({columns})")
+        reverse_sync(spark, f"catalog:{schema}", table=name, destination=database)
+        assert rows_of(read_table(spark, database, name)) == rows_of(rows)
+    for source in (f"catalog:{schema}", database):
+        assert_same_as_sql(order_payments_load(spark, source), folder, STAGED_ORDER_PAYMENTS)
