@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from loadwright.llm.text.arrays import bounds_of, expand, hash_spans, hash_windows, run_starts
+from loadwright.llm.text.arrays import GOLDEN_RATIO, bounds_of, mix, run_starts
 from loadwright.llm.text.batches import factorize
 from loadwright.llm.text.words import Tokenizer, Words
 
@@ -81,10 +82,7 @@ class SubwordFeatures:
         examples[terms] = np.arange(len(terms))
 
         uses, parts = [(words.texts, terms)], [(np.arange(len(vocabulary)), vocabulary)]
-        characters = _characters(words, examples)
-        for length in self.ngram_lengths:
-            ngrams, bounds = hash_windows(*characters, length)
-            parts.append((np.repeat(np.arange(len(vocabulary)), np.diff(bounds)), ngrams))
+        parts.extend(_ngrams(*_characters(words, examples), self.ngram_lengths))
 
         term_count = len(vocabulary)
         if self.word_pairs:
@@ -93,24 +91,40 @@ class SubwordFeatures:
             uses.append((pair_texts, term_count + pair_terms))
             parts.append((term_count + np.arange(len(pairs)), pairs))
             for stutter in term_count + np.flatnonzero(pairs == STUTTER):
-                parts.append((np.full(STUTTER_FEATURES - 1, stutter), np.arange(1, STUTTER_FEATURES, dtype=np.uint64)))
+                more = mix(np.arange(1, STUTTER_FEATURES, dtype=np.uint64))
+                parts.append((np.full(len(more), stutter), more))
             term_count += len(pairs)
 
         use_texts, use_terms = (np.concatenate(column, dtype=np.int32) for column in zip(*uses, strict=True))
         part_terms, hashes = map(np.concatenate, zip(*parts, strict=True))
-        features = (hashes % np.uint64(self.buckets)).astype(np.int32)
+        features = ((hashes >> 32) * np.uint64(self.buckets) >> 32).astype(np.int32)
         return Bags(len(texts), term_count, use_texts, use_terms, part_terms.astype(np.int32), features)
 
 
 def _characters(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each character of the `chosen` words and for their edges, and the bounds between the words."""
-    lengths = words.ends[chosen] - words.starts[chosen]
-    bounds = bounds_of(lengths + 2)
-    word, position = expand(lengths)
-    marked = np.full(bounds[-1], WORD_EDGE, np.uint8)
-    marked[bounds[word] + position + 1] = words.data[words.starts[chosen][word] + position]
-    cuts = np.append(np.flatnonzero(marked & 0xC0 != 0x80), len(marked))
-    return hash_spans(marked, cuts[:-1], cuts[1:]), np.searchsorted(cuts, bounds)
+    """Each character and edge of the `chosen` words as a number made of its bytes, and which word it belongs to."""
+    lengths = words.ends[chosen] - words.starts[chosen] + 2
+    bounds = bounds_of(lengths)
+    sources = np.arange(bounds[-1]) + np.repeat(words.starts[chosen] - bounds[:-1] - 1, lengths)
+    marked = words.data.take(sources, mode="clip")
+    marked[bounds[:-1]] = marked[bounds[1:] - 1] = WORD_EDGE
+
+    cuts = np.flatnonzero(marked & 0xC0 != 0x80)
+    four_bytes_at = np.ndarray(len(marked), "<u4", np.append(marked, np.zeros(3, np.uint8)), strides=(1,))
+    codes = four_bytes_at[cuts] << (32 - 8 * np.diff(cuts, append=len(marked))).astype(np.uint32)
+    owners = np.repeat(np.arange(len(chosen), dtype=np.int32), np.diff(np.searchsorted(cuts, bounds)))
+    return codes.astype(np.uint64), owners
+
+
+def _ngrams(codes: np.ndarray, owners: np.ndarray, lengths: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the `lengths`, the word and the hash of every run of that many characters within a word."""
+    hashes = np.full(len(codes) + 1, GOLDEN_RATIO)
+    for length in range(1, max(lengths, default=0) + 1):
+        hashes = (hashes[:-1] ^ codes[length - 1 :]) * GOLDEN_RATIO
+        hashes ^= hashes >> 32
+        if length in lengths:
+            within = owners[: len(hashes)] == owners[length - 1 :]
+            yield owners[length - 1 :][within], hashes[within]
 
 
 def _word_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:

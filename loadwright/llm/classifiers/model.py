@@ -17,6 +17,9 @@ from loadwright.llm.text.batches import sized_batches
 from loadwright.llm.text.words import Tokenizer
 from loadwright.scratch import snapshot, temporary_scratch
 
+# The larger a batch, the more often its words repeat, and each distinct one is taken apart only once.
+SCORING_BYTES = 1024 * 1024
+
 
 @dataclass(frozen=True)
 class SampleLimits:
@@ -82,7 +85,7 @@ class SubwordClassifier:
         @F.arrow_udf("double")
         def subword_score(texts: pa.Array) -> pa.Array:
             means = [np.zeros(0)]
-            for batch in sized_batches([pa.record_batch({"text": texts})]):
+            for batch in sized_batches([pa.record_batch({"text": texts})], SCORING_BYTES):
                 bags = features.bags(batch["text"])
                 means.append(bags.total(weights.value) / bags.sizes)
             return pa.array(probability(np.concatenate(means) + intercept))
