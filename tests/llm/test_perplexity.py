@@ -16,7 +16,7 @@ from loadwright.files import Location
 from loadwright.llm.perplexity.counts import text_counts
 from loadwright.llm.perplexity.kneser_ney import KneserNey
 from loadwright.llm.perplexity.rules import QualityRules
-from tests.llm.corpora import corpus, edited, prose
+from tests.llm.corpora import corpus, edited, prose, words
 from tests.support import frame, in_order, rows_of
 
 COLUMNS = "doc_id long, text string, lang string"
@@ -85,7 +85,7 @@ def test_perplexities_equal_the_textbook_whether_the_model_is_broadcast_or_joine
 def test_each_language_rejects_its_own_outliers_on_both_sides(spark):
     draw = random.Random(0)
     noise = [" ".join("".join(draw.choices(string.ascii_letters, k=6)) for _ in range(400)) for _ in range(31)]
-    templated = prose(100, 0).replace(" ", " | | | ")
+    templated = " | | | ".join(dict.fromkeys(words(100, 0)))
     rows = [(0, prose(400, n), "xx") for n in range(100)] + [(0, text, None) for text in noise[1:]]
     rows += [(1, noise[0], "xx"), (2, templated, "xx"), (0, templated, "too rare for a band")]
     rejected = QualityRules().judge(frame(spark, COLUMNS, rows)).where("NOT kept")
