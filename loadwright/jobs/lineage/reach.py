@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.jobs.lineage.catalog import lineage_graph, lineage_links, read_catalog
 from loadwright.jobs.quality.job_gates import run_decisions
 from loadwright.operators.graph.model import reversed_edges, without_self_loops
-from loadwright.operators.graph.reach import Reach
+from loadwright.operators.graph.reach import Reach, successor_leaders
 from loadwright.operators.graph.traversal import distances, nearest_seed
 from loadwright.operators.skew import lookup_join
+from loadwright.scratch import snapshot
 
 IMPACT_DEPTH = 3
 REPORT_GROUP = "report"
@@ -31,28 +32,32 @@ def downstream_assets(jobs: DataFrame, assets: DataFrame, max_depth: int = IMPAC
 
 
 def blast_radius(assets: DataFrame) -> DataFrame:
-    """Per job: all the assets it reaches, those too deep for an impact report, the reports, and the depth."""
+    """Per job: all the assets it reaches, those too deep for an impact report, the reports, and the depth.
+
+    Jobs that feed the same assets share one search. A job that this search comes back to is taken off its own totals.
+    """
     graph = lineage_graph(assets, "is_job", "asset_group")
-    jobs = graph.nodes.where("is_job").selectExpr("node", "asset_id AS job_id")
-    reports = graph.nodes.where(F.col("asset_group") == REPORT_GROUP).selectExpr("node", "true AS is_report")
-    reach = Reach.search(jobs, graph.edges)
-    # Assets that the same jobs reach at the same distance are counted together before the jobs are told apart.
-    alike = (
-        reach.arrivals.join(reports, "node", "left")
-        .groupBy("block", "value", "distance")
-        .agg(F.count("*").alias("assets"), F.count("is_report").alias("reports"))
-    )
-    measured = (
-        reach.per_origin(alike, ["distance", "assets", "reports"])
-        .groupBy("job_id")
-        .agg(
-            F.sum("assets").alias("reach_count"),
-            F.sum(F.when(F.col("distance") > IMPACT_DEPTH, F.col("assets"))).alias("beyond_three"),
-            F.sum("reports").alias("report_count"),
-            F.max("distance").alias("max_depth"),
+    nodes = graph.nodes.withColumn("is_report", F.col("asset_group").eqNullSafe(REPORT_GROUP))
+    jobs = nodes.where("is_job")
+    led = snapshot(successor_leaders(jobs, graph.edges)).rows
+    reach = Reach.search(led.where("node = leader"), graph.edges, round_trips=True)
+    shared = lookup_join(led, _totals_per_leader(reach, nodes.where("is_report")), ["leader"])
+    round_trips = reach.distances_of(led, "leader").selectExpr("node", "distance AS round_trip")
+
+    def less_itself(total: str, is_counted: str) -> Column:
+        return F.expr(f"coalesce({total}, 0) - if({is_counted}, 1, 0)").alias(total)
+
+    return (
+        jobs.join(shared, "node", "left")
+        .join(round_trips, "node", "left")
+        .select(
+            F.col("asset_id").alias("job_id"),
+            less_itself("reach_count", "round_trip > 0"),
+            less_itself("beyond_three", f"round_trip > {IMPACT_DEPTH}"),
+            less_itself("report_count", "round_trip > 0 AND is_report"),
+            less_itself("max_depth", "round_trip = max_depth AND deepest_assets = 1"),
         )
     )
-    return jobs.select("job_id").join(measured, "job_id", "left").fillna(0)
 
 
 def root_sources(assets: DataFrame) -> DataFrame:
@@ -96,3 +101,25 @@ def lineage_root_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def gate_failure_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow failed quality gates through the lineage to every asset that must wait, and name the cause."""
     return blocked_assets(read_catalog(spark, source_dir))
+
+
+def _totals_per_leader(reach: Reach, reports: DataFrame) -> DataFrame:
+    # Assets that the same leaders reach at the same distance are counted together before those are told apart.
+    alike = (
+        reach.arrivals.join(reports.select("node", "is_report"), "node", "left")
+        .groupBy("block", "value", "distance")
+        .agg(F.count("*").alias("assets"), F.count("is_report").alias("reports"))
+    )
+    return (
+        reach.per_origin(alike, ["distance", "assets", "reports"])
+        .groupBy("leader", "distance")
+        .agg(F.sum("assets").alias("assets"), F.sum("reports").alias("reports"))
+        .groupBy("leader")
+        .agg(
+            F.sum("assets").alias("reach_count"),
+            F.sum(F.when(F.col("distance") > IMPACT_DEPTH, F.col("assets"))).alias("beyond_three"),
+            F.sum("reports").alias("report_count"),
+            F.max("distance").alias("max_depth"),
+            F.max_by("assets", "distance").alias("deepest_assets"),
+        )
+    )

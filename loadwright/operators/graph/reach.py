@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.graph.traversal import HOPS_PER_SNAPSHOT, Propagation
+from loadwright.operators.skew import lookup_join
 from loadwright.scratch import snapshot
 
 BLOCK_SIZE = 64
@@ -29,14 +30,17 @@ class Reach:
     arrivals: DataFrame
 
     @classmethod
-    def search(cls, origins: DataFrame, edges: DataFrame) -> Reach:
-        """Follow `edges` to their end from the `node` of each row of `origins`."""
+    def search(cls, origins: DataFrame, edges: DataFrame, round_trips: bool = False) -> Reach:
+        """Follow `edges` to their end from the `node` of each row of `origins`.
+
+        With `round_trips`, an origin on a cycle also arrives at its own node.
+        """
         numbered = snapshot(origins.withColumn("_origin", F.monotonically_increasing_id())).rows
         frontier = numbered.selectExpr(
             f"_origin div {BLOCK_SIZE} AS block", "node", f"shiftleft(1L, int(_origin % {BLOCK_SIZE})) AS value"
         )
         spreading = Propagation(edges, F.col("value"), F.bit_or, ["block"])
-        arrivals, depth = frontier.withColumn("distance", F.lit(0)), 0
+        arrivals, depth = frontier.where(F.lit(not round_trips)).withColumn("distance", F.lit(0)), 0
         while True:
             on_last_hop = F.col("hop") == HOPS_PER_SNAPSHOT
             # Blocks whose search has ended receive nothing more, so their arrivals need not be shuffled again.
@@ -63,6 +67,29 @@ class Reach:
             .drop("_origin")
         )
 
+    def distances_of(self, pairs: DataFrame, key: str) -> DataFrame:
+        """Those `pairs` of an origin's `key` and a `node` in which the one reaches the other, with the `distance`."""
+        placed = pairs.join(self.origins.select(key, "_origin"), key)
+        return (
+            placed.withColumn("block", F.expr(f"_origin div {BLOCK_SIZE}"))
+            .join(self.arrivals, ["block", "node"])
+            .where(f"getbit(value, int(_origin % {BLOCK_SIZE})) = 1")
+            .select(*pairs.columns, "distance")
+        )
+
+
+def successor_leaders(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `node` that has successors, and as its `leader` the least of `nodes` with just the same ones.
+
+    Round trips included, such nodes reach the same nodes at the same distances, so one search serves them all. Sets
+    of successors are compared by a 128-bit hash, for which each edge must occur once.
+    """
+    outgoing = edges.withColumnRenamed("src", "node").join(nodes, "node", "left_semi")
+    halves = {f"half_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "dst")) for seed in range(2)}
+    hashed = outgoing.groupBy("node").agg(*(half.alias(name) for name, half in halves.items()))
+    leaders = hashed.groupBy(*halves).agg(F.min("node").alias("leader"))
+    return lookup_join(hashed, leaders, list(halves)).select("node", "leader")
+
 
 def _first_arrivals(spreading: Propagation, earlier: DataFrame, frontier: DataFrame) -> DataFrame:
     """For each of the next few hops, the origins that it brings to a node for the first time."""

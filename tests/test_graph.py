@@ -5,8 +5,9 @@ from collections import defaultdict
 
 import pytest
 
+from loadwright.jobs.lineage.reach import blast_radius
 from loadwright.operators.graph.components import connected_components, strong_components
-from loadwright.operators.graph.reach import Reach
+from loadwright.operators.graph.reach import Reach, successor_leaders
 from loadwright.operators.graph.traversal import distances, longest_paths, nearest_seed
 from loadwright.scratch import snapshot
 from loadwright.session import scoped_settings
@@ -79,6 +80,26 @@ def test_a_search_has_no_depth_limit_and_stops_on_a_long_cycle(spark):
     assert rows_of(reach.arrivals, "node", "distance") == [(n, n) for n in range(1, 38)]
 
 
+def test_nodes_with_the_same_successors_have_one_leader(spark):
+    edges = [(n, hub) for n in range(200) for hub in (500, 501)] + [(200, 500), (201, 501), (202, 501), (500, 0)]
+    leaders = successor_leaders(spark.range(204).toDF("node"), as_edges(spark, edges))
+    assert rows_of(leaders) == [*((n, 0) for n in range(200)), (200, 200), (201, 201), (202, 201)]
+
+
+def test_jobs_that_share_a_search_count_each_other_but_never_themselves(spark):
+    feeds = {"a": "h", "b": "h", "c": "h", "h": "ib", "i": "j", "j": "a", "s": "s", "t": "s", "z": ""}
+    rows = [(name, name not in "hij", "report" if name in "aj" else None, list(fed)) for name, fed in feeds.items()]
+    assets = frame(spark, "asset_id string, is_job boolean, asset_group string, downstream_ids array<string>", rows)
+    assert rows_of(blast_radius(assets)) == [
+        ("a", 4, 0, 1, 3),
+        ("b", 4, 1, 2, 4),
+        ("c", 5, 1, 2, 4),
+        ("s", 0, 0, 0, 0),
+        ("t", 1, 0, 0, 1),
+        ("z", 0, 0, 0, 0),
+    ]
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", -1])
 def test_every_hop_is_computed_once(spark, broadcast_limit):
     edges, origins = snapshot(as_edges(spark, TANGLE)).rows, spark.range(53).selectExpr("id AS origin", "id AS node")
