@@ -18,6 +18,7 @@ from loadwright.jobs.synthetic.values import email_address, phone_number, proper
 from loadwright.operators.batches import wall_clock
 from loadwright.operators.profiling import per_table
 from loadwright.session import concurrently, rows_per_task, shuffle_width
+from loadwright.sinks.folder import FolderTable
 from loadwright.sources.jdbc import Database
 from loadwright.sources.tables import read_table
 from loadwright.warehouse import Warehouse
@@ -189,14 +190,19 @@ def source_population(
     if len(sizes) < len(LISTING):
         sizes = dict.fromkeys(LISTING, read_table(spark, source_dir, "crm_customers").count()) | sizes
     warehouse, generated = Warehouse(spark, warehouse_dir), Population(spark, sizes, seed, as_of).tables()
+    load_id, inserted = f"population-{seed}-{as_of}", {}
 
-    def insert(kind: str, table: str) -> None:
-        inserted = warehouse.target(table, destination).append(generated[kind], f"population-{seed}-{as_of}")
-        log.info("inserted %d rows into %s", inserted, table)
+    def insert(kind: str, table: str) -> DataFrame:
+        target = warehouse.target(table, destination)
+        log.info("inserted %d rows into %s", target.append(generated[kind], load_id), table)
+        # Only a folder keeps each load apart. Elsewhere the same rows are drawn again.
+        is_apart = isinstance(target, FolderTable) and load_id in target.load_ids()
+        return target.read_load(load_id) if is_apart else generated[kind]
 
     for wave in WAVES:
-        concurrently(spark, [partial(insert, kind, table) for kind, table in wave.items()])
-    return per_table({kind: _listed(generated[kind], shown) for kind, shown in LISTING.items()})
+        inserts = [partial(insert, kind, table) for kind, table in wave.items()]
+        inserted.update(zip(wave, concurrently(spark, inserts), strict=True))
+    return per_table({kind: _listed(inserted[kind], shown) for kind, shown in LISTING.items()})
 
 
 def _listed(rows: DataFrame, shown: tuple[str, ...]) -> DataFrame:

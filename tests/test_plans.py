@@ -7,6 +7,7 @@ import re
 import pytest
 
 from loadwright.jobs.fleet.reporting import ticket_route_pairs
+from loadwright.jobs.learning.labels import fill_categories
 from loadwright.jobs.registry import JOBS
 from loadwright.jobs.retail.loads import reconcile_by_store
 from loadwright.jobs.retail.schema import RETAIL_SALES, raw_sales, typed_sales
@@ -33,6 +34,10 @@ LOAD_STEPS = {
     "some truck pairs": lambda spark, source: ticket_route_pairs(
         read_table(spark, source, "truck_tickets"), read_table(spark, source, "customer_rcp"), 1000
     ),
+    "filled categories": lambda spark, source: fill_categories(
+        raw_sales(spark, source),
+        raw_sales(spark, source).selectExpr("product_name", "category known_category", "category predicted_category"),
+    ),
     "rejected sales": lambda spark, source: rejected_rows(raw_sales(spark, source), RETAIL_SALES),
     "checked records": lambda spark, source: checked_records(retail_records(spark, source), RETAIL_SALES).rows,
 }
@@ -82,3 +87,12 @@ def test_a_backfill_scans_only_for_its_months(explain):
 
 def test_a_limited_truck_load_cuts_each_site_before_the_shuffle(explain):
     assert explain("some truck pairs")["formatted"].count("1000, Partial") == 2
+
+
+def test_only_sales_without_a_category_are_joined_to_their_product(explain):
+    assert "PushedFilters: [IsNull(category)]" in explain("filled categories")["formatted"]
+
+
+def test_a_population_is_listed_from_its_stored_rows(explain):
+    plan = explain("source_population")["formatted"]
+    assert "Scan parquet" in plan and "Range" not in plan
