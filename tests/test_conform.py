@@ -11,7 +11,7 @@ from loadwright.errors import SchemaError
 from loadwright.functions.conversions import NULL_TOKENS, Conversion
 from loadwright.operators.columns import normalize_nulls, project_columns, stringify_columns
 from loadwright.operators.conform import DeclaredSchema, conform_strictly
-from loadwright.operators.csv_records import checked_records
+from loadwright.operators.csv_records import checked_records, split_files
 from loadwright.session import scoped_settings
 from tests.support import frame, rows_of
 
@@ -57,7 +57,8 @@ def test_a_bad_record_does_not_affect_its_neighbours(spark):
         '2",2024-01-02,3.0,1',
         "i,2024-01-02,1,1,1",
     ]
-    records = checked_records(frame(spark, "file int, file_text string", [(1, "\n".join(lines))]), DECLARED)
+    files = frame(spark, "file_id int, file_text string", [(1, "\n".join(lines))])
+    records = checked_records(split_files(files), DECLARED)
     assert rows_of(records.good()) == [
         ('2"', DAY, 3, Decimal("1.00")),
         ("a", DAY, 3, Decimal("9.99")),

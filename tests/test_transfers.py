@@ -16,8 +16,17 @@ from loadwright.jobs.fleet.reporting import customer_rcp_replica, customer_truck
 from loadwright.jobs.retail.equivalent_sql import CONFORMING_SALES
 from loadwright.jobs.retail.loads import retail_sales_refresh
 from loadwright.jobs.transfers.databases import reverse_sync
-from loadwright.jobs.transfers.equivalent_sql import ORDER_PAYMENTS_IN_WHOLE_UNITS, STAGED_ORDER_PAYMENTS
-from loadwright.jobs.transfers.loads import order_payments_lakehouse_load, order_payments_load, run_transfer_specs
+from loadwright.jobs.transfers.equivalent_sql import (
+    CUSTOMER_TICKETS,
+    ORDER_PAYMENTS_IN_WHOLE_UNITS,
+    STAGED_ORDER_PAYMENTS,
+)
+from loadwright.jobs.transfers.loads import (
+    customer_tickets_lakehouse_load,
+    order_payments_lakehouse_load,
+    order_payments_load,
+    run_transfer_specs,
+)
 from loadwright.jobs.transfers.preflight import csv_type_drift, transfer_preflight
 from loadwright.plans.transfers import Transfers
 from loadwright.sources.tables import read_table
@@ -187,3 +196,12 @@ def test_a_built_in_spec_runs_unchanged_on_a_catalog_and_a_database(spark, datab
         assert rows_of(read_table(spark, database, name)) == rows_of(rows)
     for source in (f"catalog:{schema}", database):
         assert_same_as_sql(order_payments_load(spark, source), folder, STAGED_ORDER_PAYMENTS)
+
+
+def test_each_run_of_the_ticket_load_appends_its_pairs_once(spark, odd_source, warehouse):
+    pairs = len(query(odd_source, CUSTOMER_TICKETS))
+    sizes = [
+        customer_tickets_lakehouse_load(spark, odd_source, warehouse.root.path, run_id=run_id).count()
+        for run_id in ("monday", "monday", "tuesday")
+    ]
+    assert pairs and sizes == [pairs, pairs, 2 * pairs]
