@@ -12,7 +12,7 @@ from loadwright.llm.text.words import Tokenizer
 GOOD_FROM = 0.7
 # Junk shows in case, punctuation and word order, so all three are kept.
 FEATURES = SubwordFeatures(Tokenizer(), ngram_lengths=(2, 3, 4), word_pairs=True)
-TRAINER = Trainer(prior=0.9)
+TRAINER = Trainer(prior=0.9, excerpts=True)
 # Junk marks most words of a document, so it takes fewer examples than a rare word does.
 LIMITS = SampleLimits(documents_per_label=1_500, bytes_per_label=3 * 1024 * 1024)
 

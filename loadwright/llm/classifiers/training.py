@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ SIGNIFICANT = 3.84
 PSEUDO_COUNT = 4
 # The mean of fewer features than this is noisy, so such a text counts for less.
 FULL_WEIGHT_FEATURES = 2_000
+# About two sentences.
+EXCERPT_WORDS = 24
 
 
 @dataclass(frozen=True)
@@ -50,10 +53,14 @@ class Trainer:
     equal step sizes would memorize its other, rare words first. A `selective` trainer therefore scales each
     embedding's step by how clearly its feature goes with one label, as in Wang and Manning (2012), down to zero
     where that may be chance.
+
+    The mean of a short text strays far further than those of whole documents. Where a label shows throughout a text,
+    a trainer with `excerpts` therefore also learns from one short passage of each.
     """
 
     prior: float = 0.5
     selective: bool = False
+    excerpts: bool = False
     damping: float = 1e-3
     dimensions: int = 8
     batch_size: int = 32
@@ -70,6 +77,9 @@ class Trainer:
             random.normal(size=(self.dimensions, 2)),
             np.log([1 - self.prior, self.prior]),
         )
+        if self.excerpts:
+            passages = pa.array([_excerpt(text, random) for text in texts.to_pylist()], texts.type)
+            texts, labels = pa.concat_arrays([texts, passages]), np.tile(labels, 2)
         if len(labels):
             groups = np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / self.batch_size))
             self._descend(network, [(features.bags(texts.take(rows)), labels[rows]) for rows in groups], random)
@@ -102,6 +112,12 @@ class Trainer:
                 network.bias[:] -= bias_rate * bias_gradient * towards_one
 
 
+def _excerpt(text: str, random: np.random.Generator) -> str:
+    words = re.findall(r"\S+\s*", text)
+    first = random.integers(max(len(words) - EXCERPT_WORDS, 0) + 1)
+    return "".join(words[first : first + EXCERPT_WORDS])
+
+
 def _evidence(examples: Sequence[tuple[Bags, np.ndarray]], buckets: int) -> np.ndarray:
     """Per feature, from 0 to 1, how far the labels of the texts that have it diverge from the labels of all."""
     seen, positive = np.zeros(buckets), np.zeros(buckets)
