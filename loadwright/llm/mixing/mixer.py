@@ -11,12 +11,9 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.documents import word_count
 from loadwright.llm.mixing.balancing import MAX_ITERATIONS, balance
-from loadwright.operators.ordering import OrderedGroups, top_per_group
-from loadwright.operators.skew import fair_share, lookup_join
+from loadwright.llm.mixing.rounding import is_rounded_up, rounding_rules
 from loadwright.scratch import settle, snapshot
 
-# How many documents next in line are tried against what is left of a group's target.
-RUNNERS_UP = 64
 DRAW_BITS = 52
 
 
@@ -57,10 +54,10 @@ class Mixer:
             margin: targets[name].select(_boxed("group").alias(margin), "target") for margin, name in margins.items()
         }
         rates = balance(cells, wanted, self.max_copies, self.max_iterations).drop("size")
-        winners = settle(docs.sparkSession, partial(_extra_copies, takeable.join(rates, cell), "margin_0")).rows
+        rules = settle(docs.sparkSession, partial(rounding_rules, takeable.join(rates, cell), "margin_0")).rows
 
-        rated = described.join(rates, cell, "left").join(winners, "margin_0", "left")
-        extra = F.when((_priority() <= F.col("cutoff")) | F.array_contains("picked", _priority()), 1).otherwise(0)
+        rated = described.join(rates, cell, "left").join(rules, "margin_0", "left")
+        extra = F.when(is_rounded_up(), 1).otherwise(0)
         rate = F.when(F.col("size") > 0, F.col("rate"))
         result = rated.select("doc", "size", rate.alias("rate"), (F.floor(rate) + extra).cast("int").alias("copies"))
         return result.fillna(0, ["rate", "copies"])
@@ -75,55 +72,3 @@ class Mixer:
 def _boxed(name: str) -> Column:
     """In a struct, null equals null."""
     return F.struct(F.col(name).alias("value"))
-
-
-def _priority() -> Column:
-    """Pareto sampling (Rosén, 1997): in this order, a document is rounded up about as often as its rate asks."""
-    fraction, draw = F.col("rate") % 1, F.col("draw")
-    return F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
-
-
-def _extra_copies(rated: DataFrame, group: str) -> DataFrame:
-    """Per group, which rates are rounded up: those with a priority up to `cutoff`, and the few `picked` after it.
-
-    Independent coin flips would miss the target of a small group by far. Instead documents are rounded up in order of
-    priority for as long as they fit into the tokens that the group is owed.
-    """
-    owed = F.sum(F.col("size") * (F.col("rate") % 1)).alias("owed")
-    entrants = rated.groupBy(group, _priority().alias("priority")).agg(F.sum("size").alias("size"), owed)
-    queue = snapshot(entrants.where("priority IS NOT NULL"))
-    debts = queue.rows.groupBy(group).agg(F.round(F.sum("owed")).cast("long").alias("owed"))
-
-    hot_from = fair_share(rated.sparkSession, queue.count)
-    ordered = OrderedGroups.of(queue.rows.drop("owed"), [group], ["priority"], hot_from)
-    fits = F.col("so_far") <= F.col("owed")
-    cutoffs = snapshot(
-        lookup_join(ordered.with_running_total("so_far", F.col("size")).rows, debts, [group])
-        .groupBy(group)
-        .agg(
-            F.max(F.when(fits, F.col("priority")).otherwise(0)).alias("cutoff"),
-            F.min(F.col("owed") - F.when(fits, F.col("so_far")).otherwise(0)).alias("gap"),
-        )
-    ).rows
-
-    waiting = queue.rows.join(cutoffs, group).where("priority > cutoff")
-    next_up = top_per_group(waiting, [group], ["priority"], RUNNERS_UP, "place")
-    runners_up = F.sort_array(F.collect_list(F.struct("priority", "size")))
-    picked = next_up.groupBy(group).agg(_closing_gap(runners_up, F.first("gap")).alias("picked"))
-    return cutoffs.drop("gap").join(picked, group, "left")
-
-
-def _closing_gap(runners_up: Column, gap: Column) -> Column:
-    """The priorities of those that fit into the `gap`, and then of one that overshoots by less than it would leave."""
-
-    def taking(reach: int):
-        def take(state: Column, runner: Column) -> Column:
-            is_new = ~F.array_contains(state["picked"], runner["priority"])
-            picked = F.array_append(state["picked"], runner["priority"])
-            taken = F.struct((state["gap"] - runner["size"]).alias("gap"), picked.alias("picked"))
-            return F.when(is_new & (runner["size"] <= reach * state["gap"]), taken).otherwise(state)
-
-        return take
-
-    start = F.struct(gap.alias("gap"), F.array().cast("array<double>").alias("picked"))
-    return F.aggregate(runners_up, F.aggregate(runners_up, start, taking(1)), taking(2))["picked"]
