@@ -54,11 +54,14 @@ def _newton_steps(cells: DataFrame, margin: str, wanted: DataFrame, cap: float)
     below_cap = F.when(F.col("rate") < cap, tokens)
     sums = cells.groupBy(margin).agg(F.sum(tokens).alias("taken"), F.sum(below_cap).alias("free"))
     newton = F.try_divide(target - taken, F.when(F.col("free") > 0, F.col("free")).otherwise(taken))
-    step = F.when(target > 0, _damped(newton)).otherwise(float("-inf"))
+    step = F.when(target > 0, _in_log_space(newton)).otherwise(float("-inf"))
     unmet = F.abs(target - taken) > TOLERANCE * target
     return sums.join(wanted, margin).select(margin, step.alias("step"), unmet.alias("unmet"))
 
 
-def _damped(step: Column) -> Column:
-    """The tokens taken grow exponentially, so a full step upwards would overshoot."""
-    return F.when(step > 0, F.log1p(step)).otherwise(F.greatest(step, F.lit(-1.0)))
+def _in_log_space(step: Column) -> Column:
+    """Apply Newton's step to exp(multiplier), in which the tokens taken are linear until a rate meets the cap.
+
+    A step that would take that factor to zero or below divides it by e instead.
+    """
+    return F.when(step > -1, F.log1p(step)).otherwise(-1.0)

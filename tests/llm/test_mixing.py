@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright.errors import SpecError
 from loadwright.llm.jobs import source_mix, source_targets
+from loadwright.llm.mixing.balancing import balance
 from loadwright.llm.mixing.mixer import Mixer
 from tests.llm.corpora import corpus
 from tests.support import frame, rows_of
@@ -81,3 +82,9 @@ def test_the_mix_repeats_odd_rows_and_leaves_out_empty_ones(spark):
     mixed = Mixer().mix(docs, {"lang": targets(spark, xx=100_008.0)})
     assert mixed.columns == [*docs.columns, "copy_no"]
     assert Counter(rows_of(mixed, "doc_id", "copy_no")) == {(1, 1): 2, (1, 2): 2, (None, 1): 1, (None, 2): 1}
+
+
+def test_one_step_meets_targets_far_above_and_below_the_prior(spark):
+    cells = frame(spark, "group string, size long, prior double", [("up", 100, 0.01), ("down", 10**6, 1.0)])
+    rates = balance(cells, {"group": targets(spark, up=250.0, down=10.0)}, cap=3, max_iterations=2)
+    assert dict(rows_of(rates, "group", "rate")) == pytest.approx({"up": 2.5, "down": 1e-5})
