@@ -96,7 +96,8 @@ from loadwright.jobs.staging.resume import staged_load_resume
 from loadwright.jobs.synthetic.lookalikes import learned_sample_customers
 from loadwright.jobs.synthetic.population import source_population
 from loadwright.jobs.synthetic.replies import sample_records_load, sample_reply_audit
-from loadwright.jobs.transfers.databases import database_query_extract, reverse_sync
+from loadwright.jobs.transfers.compaction import table_compaction
+from loadwright.jobs.transfers.databases import database_full_refresh, database_query_extract, reverse_sync
 from loadwright.jobs.transfers.loads import (
     customer_full_lakehouse_load,
     customer_full_load,
@@ -120,6 +121,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         run_transfer_specs,
         reverse_sync,
         database_query_extract,
+        database_full_refresh,
+        table_compaction,
         transfer_preflight,
         csv_type_drift,
         product_sales_load,

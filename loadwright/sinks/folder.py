@@ -23,6 +23,7 @@ from loadwright.operators.versions import latest_per_key
 from loadwright.scratch import snapshot, temporary_scratch
 from loadwright.session import concurrently, shuffle_width
 from loadwright.sinks.base import Target, in_table_layout, nullable
+from loadwright.sources.csv_files import list_files
 
 SCHEMA_FILE = "_schema.json"
 LOAD_PREFIX = "load="
@@ -54,6 +55,14 @@ class FolderTable(Target):
     def count(self) -> int:
         return self.read().count() if self.load_ids() else 0
 
+    def files(self) -> DataFrame:
+        """`list_files` of the data files that the table now reads."""
+        return list_files(self.folder.spark, self._current().path)
+
+    def is_partitioned(self) -> bool:
+        """Whether the folder holds a `PartitionedTable`, whose latest version is only a part of its rows."""
+        return any(not part.name.startswith(LOAD_PREFIX) for part in self.folder.glob(f"{VERSION_PREFIX}*/*=*"))
+
     def load_ids(self) -> list[str]:
         """The loads that make up the table; none if it does not exist."""
         current = self.folder.latest_version()

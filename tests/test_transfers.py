@@ -15,7 +15,7 @@ from loadwright.jobs.fleet import equivalent_sql as fleet_sql
 from loadwright.jobs.fleet.reporting import customer_rcp_replica, customer_truck_load
 from loadwright.jobs.retail.equivalent_sql import CONFORMING_SALES
 from loadwright.jobs.retail.loads import retail_sales_refresh
-from loadwright.jobs.transfers.databases import reverse_sync
+from loadwright.jobs.transfers.databases import database_full_refresh, reverse_sync
 from loadwright.jobs.transfers.equivalent_sql import (
     CUSTOMER_TICKETS,
     ORDER_PAYMENTS_IN_WHOLE_UNITS,
@@ -205,3 +205,15 @@ def test_each_run_of_the_ticket_load_appends_its_pairs_once(spark, odd_source, w
         for run_id in ("monday", "monday", "tuesday")
     ]
     assert pairs and sizes == [pairs, pairs, 2 * pairs]
+
+
+def test_a_full_refresh_validates_first_and_leaves_nothing_of_earlier_runs(spark, source, warehouse, database, config):
+    def refresh(*names):
+        return rows_of(database_full_refresh(spark, source, database, config=config, names=names, batch_size=1))
+
+    with pytest.raises(SpecError, match="bad_query"):
+        refresh("points", "bad_query")
+    assert not warehouse.target("points", database).exists()
+    assert refresh("points") == [("points", "points", 0, 2, 1, 1, 1), ("points", "who", 0, 2, 2, 2, 4)]
+    config.write_text(json.dumps({"points": SPECS["points"] | {"query": "SELECT 'a', 1 WHERE false"}}))
+    assert refresh("points") == [("points", "points", 2, 0, 0, 0, 0), ("points", "who", 2, 0, 0, 0, 0)]
