@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,9 @@ FULL_WEIGHT_FEATURES = 2_000
 # About two sentences.
 EXCERPT_WORDS = 24
 
+# Some texts and their labels.
+Batch = tuple[Bags, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Network:
@@ -82,12 +85,15 @@ class Trainer:
             texts, labels = pa.concat_arrays([texts, passages]), np.tile(labels, 2)
         if len(labels):
             groups = np.array_split(random.permutation(len(labels)), math.ceil(len(labels) / self.batch_size))
-            self._descend(network, [(features.bags(texts.take(rows)), labels[rows]) for rows in groups], random)
+            self._descend(network, ((features.bags(texts.take(rows)), labels[rows]) for rows in groups), random)
         return network
 
-    def _descend(self, network: Network, examples: list[tuple[Bags, np.ndarray]], random: np.random.Generator) -> None:
+    def _descend(self, network: Network, examples: Iterable[Batch], random: np.random.Generator) -> None:
         buckets = len(network.embeddings)
-        rates = self.embedding_rate * (_evidence(examples, buckets) if self.selective else np.ones(buckets))
+        rates = self.embedding_rate * np.ones(buckets)
+        if self.selective:
+            examples = list(examples)
+            rates *= _evidence(examples, buckets)
         learning = rates > 0
         batches = [(*bags.restricted(learning), bags.sizes, labels) for bags, labels in examples]
         embedding_squares, output_squares = np.full(buckets, self.damping**2), np.full(2, self.damping**2)
@@ -118,7 +124,7 @@ def _excerpt(text: str, random: np.random.Generator) -> str:
     return "".join(words[first : first + EXCERPT_WORDS])
 
 
-def _evidence(examples: Sequence[tuple[Bags, np.ndarray]], buckets: int) -> np.ndarray:
+def _evidence(examples: Sequence[Batch], buckets: int) -> np.ndarray:
     """Per feature, from 0 to 1, how far the labels of the texts that have it diverge from the labels of all."""
     seen, positive = np.zeros(buckets), np.zeros(buckets)
     everything = np.ones(buckets, bool)
