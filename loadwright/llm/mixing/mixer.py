@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.documents import word_count
 from loadwright.llm.mixing.balancing import MAX_ITERATIONS, balance
-from loadwright.llm.mixing.rounding import is_rounded_up, rounding_rules
+from loadwright.llm.mixing.rounding import rounding_rules, with_rounded_up
 from loadwright.scratch import settle, snapshot
 
 DRAW_BITS = 52
@@ -56,8 +56,8 @@ class Mixer:
         rates = balance(cells, wanted, self.max_copies, self.max_iterations).drop("size")
         rules = settle(docs.sparkSession, partial(rounding_rules, takeable.join(rates, cell), "margin_0")).rows
 
-        rated = described.join(rates, cell, "left").join(rules, "margin_0", "left")
-        extra = F.when(is_rounded_up(), 1).otherwise(0)
+        rated = with_rounded_up(described.join(rates, cell, "left"), rules, "margin_0")
+        extra = F.col("rounded_up").cast("int")
         rate = F.when(F.col("size") > 0, F.col("rate"))
         result = rated.select("doc", "size", rate.alias("rate"), (F.floor(rate) + extra).cast("int").alias("copies"))
         return result.fillna(0, ["rate", "copies"])

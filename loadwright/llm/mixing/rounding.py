@@ -2,7 +2,10 @@
 
 Independent coin flips would miss the target of a small group by far. Instead documents are rounded up in order of a
 random priority for as long as they fit into the tokens that their group is owed. That needs no sort of the corpus: a
-histogram of the priorities tells in which bin the tokens run out, and only the documents around there are shuffled.
+histogram of the priorities tells in which bin the tokens run out, and only the documents around there are sorted.
+
+A document that does not fit is passed over, and the same is done with all that still fit, until none does. Only then
+may one more document overshoot the target, if by no more than would be left without it.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loadwright.scratch import snapshot
 
-# How many documents next in line are tried against what is left of a group's target.
+# How many documents behind its cutoff a pass tries one by one. That saves passes and has no bearing on the result.
 RUNNERS_UP = 64
 # Bins widen by a sixteenth each, from this distance to a priority of 1 outwards. That makes about 600 of them.
 FINEST_DISTANCE = 1e-6
@@ -20,13 +23,41 @@ BIN_GROWTH = 1 / 16
 
 
 def rounding_rules(rated: DataFrame, group: str) -> DataFrame:
-    """Per group, which rates are rounded up: those with a priority up to `cutoff`, and the few `picked` after it.
+    """Which rates are rounded up: per group, a row with the `cutoff` of priorities, and one for each `picked` after it.
 
     `rated` has a positive `size`, a `rate` and a `draw` strictly between 0 and 1. Rows of one priority fare alike.
     """
     owed = (F.col("size") * (F.col("rate") % 1)).alias("owed")
     entrants = rated.select(group, "size", owed, _priority().alias("priority")).where("priority IS NOT NULL")
-    queue = snapshot(entrants.withColumn("bin", _bin(F.col("priority")))).rows
+    binned = snapshot(entrants.withColumn("bin", _bin(F.col("priority")))).rows
+    debts = snapshot(binned.groupBy(group).agg(F.round(F.sum("owed")).cast("long").alias("debt"))).rows
+    queue = binned.join(debts, group)
+
+    outcome = _one_pass(queue, group)
+    rules = outcome.select(group, "cutoff")
+    behind = queue.join(rules, group).where("priority > cutoff")
+    waiting = behind.groupBy(group, "debt", "bin", "priority").agg(F.sum("size").alias("size"))
+    while True:
+        judged = snapshot(_after_pass(waiting, outcome, group), counting=F.expr("NOT taken AND size <= debt"))
+        picks = judged.rows.where("taken").select(group, F.col("priority").alias("picked"))
+        rules, waiting = rules.unionByName(picks, allowMissingColumns=True), judged.rows.where("NOT taken")
+        if not judged.count:
+            overshooting = waiting.groupBy(group).agg(F.min("priority").alias("picked"))
+            return rules.unionByName(overshooting, allowMissingColumns=True)
+        outcome = _one_pass(waiting.where("size <= debt"), group)
+
+
+def with_rounded_up(rated: DataFrame, rules: DataFrame, group: str) -> DataFrame:
+    """Add `rounded_up`, the verdict of the `rounding_rules`, to rows with a `rate` and a `draw`."""
+    cutoffs = rules.where("cutoff IS NOT NULL").select(group, "cutoff")
+    picks = rules.where("picked IS NOT NULL").select(group, "picked", F.col("picked").alias("priority"))
+    placed = rated.withColumn("priority", _priority()).join(cutoffs, group, "left")
+    verdict = F.expr("(priority <= cutoff) IS TRUE OR picked IS NOT NULL")
+    return placed.join(picks, [group, "priority"], "left").select(*rated.columns, verdict.alias("rounded_up"))
+
+
+def _one_pass(queue: DataFrame, group: str) -> DataFrame:
+    """Per group, the `cutoff` up to which all fit into its `debt`, the runners-up `picked`, and the `gap` left."""
     contested = queue.join(snapshot(_contested_bins(queue, group)).rows, [group, "bin"])
     distinct = contested.groupBy(group, "unspent", "settled", "priority").agg(F.sum("size").alias("size"))
 
@@ -35,15 +66,20 @@ def rounding_rules(rated: DataFrame, group: str) -> DataFrame:
     placed = lined_up.withColumn("place", F.sum((~fits).cast("int")).over(in_line))
     runner_up = F.when(F.col("place").between(1, RUNNERS_UP), F.struct("priority", "size"))
     last_gap = F.min(F.when(fits, F.col("gap")).otherwise(F.col("unspent")))
-    return placed.groupBy(group).agg(
+    outcome = placed.groupBy(group).agg(
         F.max(F.when(fits, F.col("priority")).otherwise(F.col("settled"))).alias("cutoff"),
-        _closing_gap(F.sort_array(F.collect_list(runner_up)), last_gap).alias("picked"),
+        _closing_gap(F.sort_array(F.collect_list(runner_up)), last_gap).alias("closing"),
     )
+    return snapshot(outcome.select(group, "cutoff", "closing.*")).rows
 
 
-def is_rounded_up() -> Column:
-    """The verdict on a row with a `rate` and a `draw` that is joined to its group's `rounding_rules`."""
-    return (_priority() <= F.col("cutoff")) | F.array_contains("picked", _priority())
+def _after_pass(waiting: DataFrame, outcome: DataFrame, group: str) -> DataFrame:
+    """Those `waiting` that a pass has `taken`, and those that may yet fit or overshoot their group's new `debt`."""
+    taken = F.expr("(size <= debt AND (priority <= cutoff OR array_contains(picked, priority))) IS TRUE")
+    judged = waiting.join(outcome, group, "left").select(
+        group, "bin", "priority", "size", taken.alias("taken"), F.coalesce("gap", "debt").alias("debt")
+    )
+    return judged.where("taken OR size <= 2 * debt")
 
 
 def _priority() -> Column:
@@ -63,15 +99,15 @@ def _contested_bins(queue: DataFrame, group: str) -> DataFrame:
 
     Each has the greatest priority that is `settled` before them, and the tokens that are `unspent` there.
     """
-    totals = F.sum("size").alias("size"), F.sum("owed").alias("owed"), F.count("*").alias("documents")
-    bins = queue.groupBy(group, "bin").agg(*totals, F.max("priority").alias("priority"))
+    totals = F.sum("size").alias("size"), F.count("*").alias("documents")
+    bins = queue.groupBy(group, "debt", "bin").agg(*totals, F.max("priority").alias("priority"))
     whole = Window.partitionBy(group)
 
     def before(total: Column) -> Column:
         return F.coalesce(total.over(whole.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    debt = F.round(F.sum("owed").over(whole)).cast("long")
-    entered = bins.withColumns({"unspent": debt - before(F.sum("size")), "settled": before(F.max("priority"))})
+    unspent = F.col("debt") - before(F.sum("size"))
+    entered = bins.withColumns({"unspent": unspent, "settled": before(F.max("priority"))})
     is_reached = F.col("unspent") >= 0
     marked = entered.withColumns(
         {
@@ -84,16 +120,11 @@ def _contested_bins(queue: DataFrame, group: str) -> DataFrame:
 
 
 def _closing_gap(runners_up: Column, gap: Column) -> Column:
-    """The priorities of those that fit into the `gap`, and then of one that overshoots by less than it would leave."""
-
-    def taking(reach: int):
-        def take(state: Column, runner: Column) -> Column:
-            is_new = ~F.array_contains(state["picked"], runner["priority"])
-            picked = F.array_append(state["picked"], runner["priority"])
-            taken = F.struct((state["gap"] - runner["size"]).alias("gap"), picked.alias("picked"))
-            return F.when(is_new & (runner["size"] <= reach * state["gap"]), taken).otherwise(state)
+    """The priorities of those that are `picked` in turn because they fit, and the `gap` that they leave."""
 
-        return take
+    def take(state: Column, runner: Column) -> Column:
+        picked = F.array_append(state["picked"], runner["priority"])
+        taken = F.struct((state["gap"] - runner["size"]).alias("gap"), picked.alias("picked"))
+        return F.when(runner["size"] <= state["gap"], taken).otherwise(state)
 
-    start = F.struct(gap.alias("gap"), F.array().cast("array<double>").alias("picked"))
-    return F.aggregate(runners_up, F.aggregate(runners_up, start, taking(1)), taking(2))["picked"]
+    return F.aggregate(runners_up, F.struct(gap.alias("gap"), F.array().cast("array<double>").alias("picked")), take)

@@ -72,6 +72,15 @@ def test_documents_at_the_cap_leave_the_rest_of_the_target_to_the_others(spark):
     assert rows_of(mixed, "doc.doc_id", "copies") == [(1, 3), (2, 2), (3, 0)]
 
 
+def test_a_very_long_document_does_not_keep_its_source_from_the_target(spark):
+    sizes, wanted = [400] * 2_000 + [200_000], {f"source{n}": 360_000.0 for n in range(20)}
+    members = [(source, size) for source in wanted for size in sizes]
+    docs = frame(spark, "doc_id long, source string, size long", [(n, *member) for n, member in enumerate(members)])
+    mixed = Mixer(F.col("size")).copies(docs, {"source": targets(spark, **wanted)})
+    taken = mixed.groupBy("doc.source").agg(F.sum(F.col("size") * F.col("copies")))
+    assert dict(taken.collect()) == wanted
+
+
 def test_a_target_beyond_the_cap_is_an_error(spark):
     with pytest.raises(SpecError, match="not met"):
         Mixer(max_iterations=3).copies(corpus(spark, [(1, "two words")]), {"lang": targets(spark, xx=7.0)})

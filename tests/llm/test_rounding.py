@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 
-from loadwright.llm.mixing.rounding import RUNNERS_UP, is_rounded_up, rounding_rules
+from loadwright.llm.mixing.rounding import rounding_rules, with_rounded_up
 from tests.support import frame, rows_of
 
 
@@ -22,7 +22,7 @@ def rounded_up_by_sorting(rows):
         gap -= sizes[line[-1]]
         taken.add(line.pop())
     for reach in (1, 2):
-        for priority in reversed(line[-RUNNERS_UP:]):
+        for priority in reversed(line):
             if priority not in taken and sizes[priority] <= reach * gap:
                 gap -= sizes[priority]
                 taken.add(priority)
@@ -42,11 +42,14 @@ def test_the_same_documents_are_rounded_up_as_by_sorting(spark):
         "nearly none": documents(200, 1 + 1e-12),
         "whole rates": documents(20, 0.0, 2.0),
         **{f"{count} documents": documents(count, chance.random()) for count in range(1, 150, 4)},
+        "one too long": documents(2_000, 0.3613) + [(200_000, 0.3613, 0.1)],
+        "too long only together": documents(2_000, 0.3613) + [(100, 0.3613, 0.1), (100, 0.3613, 0.3)] * 2_000,
+        "many too long": documents(500, 0.0113) + [(10**6 + n, 0.0013, chance.random() / 9) for n in range(500)],
     }
     numbered = {name: [(n, *row) for n, row in enumerate(rows)] for name, rows in groups.items()}
     records = [(name, *row) for name, rows in numbered.items() for row in rows]
     rated = frame(spark, "source string, id long, size long, rate double, draw double", records)
 
-    found = rated.join(rounding_rules(rated, "source"), "source").where(is_rounded_up())
+    found = with_rounded_up(rated, rounding_rules(rated, "source"), "source").where("rounded_up")
     expected = [(name, n) for name, rows in numbered.items() for n in rounded_up_by_sorting(rows)]
     assert rows_of(found, "source", "id") == sorted(expected)
