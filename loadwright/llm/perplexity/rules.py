@@ -29,7 +29,10 @@ class QualityRules:
     repeated phrases. Among the rest, a language's band reaches `fence` interquartile ranges beyond the quartiles of
     its log perplexities per word. Below it lies templated text and above it noise. A band rejects outliers rather
     than a fixed share, so a clean corpus loses next to nothing. It is wider for texts of under `settled_words`, whose
-    perplexity varies more by chance, and a language with under `min_band_documents` such texts has none.
+    perplexity varies more by chance.
+
+    A language in which under `min_band_documents` texts pass the base rules takes the quartiles of all languages
+    together. A model of few texts half knows them by heart, so that band is the wider the fewer they are.
 
     A null text is empty and fails the base rules. Null is a language of its own. Every row is counted and judged,
     also a repeated one or one without an id.
@@ -56,18 +59,15 @@ class QualityRules:
         words, score = F.col("n_words"), F.col("log_perplexity")
         base_failed = (words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * words)
 
-        rounded = F.exp(F.round(F.log(score) / RESOLUTION) * RESOLUTION)
-        quartiles = F.percentile(rounded, [0.25, 0.75]).alias("quartiles")
-        languages = measured.where(~base_failed).groupBy("language").agg(quartiles, F.count("*").alias("documents"))
-        bands = snapshot(languages.where(F.col("documents") >= self.min_band_documents)).rows
+        bands = snapshot(self._bands(measured.where(~base_failed))).rows
         lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
         widening = F.sqrt(F.greatest(self.settled_words / (words + 1), F.lit(1)))
-        reach = self.fence * (upper * (1 + RESOLUTION) - lower) * widening
+        reach = self.fence * (upper * (1 + RESOLUTION) - lower) * widening * F.col("rarity")
         return measured.join(bands, "language", "left").select(
             *ROW_KEY,
             *COUNT_NAMES,
             base_failed.alias("base_failed"),
-            (~base_failed & F.coalesce(score.between(lower - reach, upper + reach), F.lit(True))).alias("kept"),
+            (~base_failed & score.between(lower - reach, upper + reach)).alias("kept"),
             score,
             (lower - reach).alias("band_low"),
             (upper + reach).alias("band_high"),
@@ -77,6 +77,18 @@ class QualityRules:
         """The rows, unchanged, that `judge` keeps."""
         return without(docs, self.judge(docs, model).where("NOT kept"))
 
+    def _bands(self, passed: DataFrame) -> DataFrame:
+        """Per language, the `quartiles` that it is judged by, and the factor by which its `rarity` widens its band."""
+        rounded = F.exp(F.round(F.log("log_perplexity") / RESOLUTION) * RESOLUTION)
+        quartiles = F.percentile(rounded, [0.25, 0.75])
+        languages = passed.groupBy("language").agg(quartiles.alias("own"), F.count("*").alias("documents"))
+        shortfall = self.min_band_documents / F.col("documents")
+        return languages.crossJoin(passed.agg(quartiles.alias("pooled"))).select(
+            "language",
+            F.when(shortfall > 1, F.col("pooled")).otherwise(F.col("own")).alias("quartiles"),
+            F.sqrt(F.greatest(shortfall, F.lit(1))).alias("rarity"),
+        )
+
 
 def _texts(docs: DataFrame) -> DataFrame:
     texts = fill_cores(docs.select(F.col("doc_id").cast("long"), "text", "lang"))

@@ -93,6 +93,16 @@ def test_each_language_rejects_its_own_outliers_on_both_sides(spark):
     assert rows_of(sides) == [(1, False, False, True), (2, False, True, False)]
 
 
+def test_a_rare_language_is_judged_by_the_widened_band_of_all_languages(spark):
+    # Made up for the test: prose with random symbols stuck to its words.
+    draw = random.Random(0)
+    junk = " ".join(word + "".join(draw.choices("$%&*@", k=3)) for word in words(400, 0))
+    rows = [(0, prose(400, n), "xx" if n < 40 else "rare") for n in range(55)] + [(1, junk, "rare")]
+    judged = QualityRules().judge(frame(spark, COLUMNS, rows))
+    assert rows_of(judged.where("NOT kept"), "doc_id", "base_failed") == [(1, False)]
+    assert judged.where("band_low IS NULL OR band_high IS NULL").isEmpty()
+
+
 def test_the_base_rules_are_exact_at_their_limits(spark):
     twice = "p q r s t p q r s t"
     good = [(1, prose(10, 0)), (1, prose(10, 0)), (None, f"{twice} {prose(40, 1)}"), (2, prose(200_000, 2))]
