@@ -19,6 +19,8 @@ from loadwright.scratch import snapshot
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 MAX_TURNS = 2_000
 TURN_ORDER = ("unnumbered", "turn", "role", "text")
+# Whether a part resumes a message of the part before it, and whether its last message runs on into the next.
+OPEN_EDGES = ("resumes", "runs_on")
 
 
 def format_chats(
@@ -28,7 +30,8 @@ def format_chats(
 
     The result has `conv_id`, `part`, `n_parts`, `n_messages`, `text` and `loss_spans`: the `start`, from 0, and
     `length` in characters of each text of the `trained_roles`. A conversation of more than `max_turns` turns comes
-    as several parts, numbered from 0, so that no task has to hold it whole.
+    as several parts, numbered from 0, so that no task has to hold it whole. Put end to end, their texts are that of
+    the whole conversation: a message may run on into the next part, and is counted in the one where it begins.
 
     Turns are ordered by `turn`, null last, and then by role and text. A null role or text is empty, a repeated row
     is another turn, and the rows without a `conv_id` are one conversation.
@@ -41,25 +44,33 @@ def format_chats(
     )
     collected = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
     parts = _in_parts(cleaned, max_turns).groupBy("conv_id", "part", "n_parts")
-    chats = parts.agg(_merged(collected).alias("messages"))
-    pieces = F.flatten(F.transform("messages", lambda message: _pieces(message, trained_roles)))
-    return chats.withColumn("pieces", pieces).select(
+    chats = parts.agg(_merged(collected).alias("messages"), *(F.bool_or(edge).alias(edge) for edge in OPEN_EDGES))
+
+    def pieces_of(message: Column, number: Column) -> Column:
+        resumes, runs_on = F.col("resumes") & (number == 0), F.col("runs_on") & (number == F.size("messages") - 1)
+        return _pieces(message, trained_roles, resumes, runs_on)
+
+    return chats.withColumn("pieces", F.flatten(F.transform("messages", pieces_of))).select(
         "conv_id",
         "part",
         "n_parts",
-        F.size("messages").cast("long").alias("n_messages"),
+        (F.size("messages") - F.col("resumes").cast("long")).alias("n_messages"),
         F.expr("array_join(transform(pieces, piece -> concat(piece.before, piece.text, piece.after)), '') AS text"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
     )
 
 
 def parse_chat(text: Column) -> Column:
-    """The turns of a formatted text as an array of `role` and `text`: the inverse of `format_chats`."""
+    """The turns of a formatted text as an array of `role` and `text`: the inverse of `format_chats`.
+
+    In a part that is read by itself, the turns of a message that began in an earlier part have a null role.
+    """
 
     def turns_of(message: Column) -> Column:
-        header = F.substring_index(message, "\n", 1)
-        role = F.url_decode(F.substr(header, F.lit(len(START) + 1)))
-        texts = F.split(F.substr(message, F.length(header) + 2), re.escape(SEPARATOR))
+        header, is_resumed = F.substring_index(message, "\n", 1), message.startswith(SEPARATOR)
+        role = F.when(~is_resumed, F.url_decode(F.substr(header, F.lit(len(START) + 1))))
+        skipped = F.when(is_resumed, len(SEPARATOR)).otherwise(F.length(header) + 1)
+        texts = F.split(F.substr(message, skipped + 1), re.escape(SEPARATOR))
         return F.transform(texts, lambda escaped: F.struct(role.alias("role"), unescape(escaped).alias("text")))
 
     return F.flatten(F.transform(F.array_remove(F.split(text, re.escape(END)), ""), turns_of))
@@ -80,18 +91,26 @@ def unescape(text: Column) -> Column:
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part` and `n_parts`. Only the turns of overlong conversations have to be numbered for it."""
+    """Add `part`, `n_parts` and the `OPEN_EDGES`. Only the turns of overlong conversations have to be numbered for it."""
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.ceil(F.count("*") / max_turns).alias("n_parts"))
     overlong, is_listed = snapshot(sizes.where("n_parts > 1")), F.col("conv_id").eqNullSafe(F.col("long_id"))
     single = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    single |= dict.fromkeys(OPEN_EDGES, F.lit(False))
     if not overlong.count:
         return turns.withColumns(single)
 
     distinct = turns.join(overlong.rows, is_listed).groupBy("conv_id", *TURN_ORDER, "n_parts").count()
     ordered = OrderedGroups.of(snapshot(distinct).rows, ["conv_id"], TURN_ORDER, hot_from=max_turns)
-    numbers = F.explode(F.sequence(F.col("so_far") - F.col("count"), F.col("so_far") - 1))
-    numbered = ordered.with_running_total("so_far", F.col("count")).rows.withColumn("number", numbers)
-    parted = numbered.select(*turns.columns, F.floor(F.col("number") / max_turns).alias("part"), "n_parts")
+    role, number = F.col("role"), F.col("number")
+    placed = ordered.with_previous("before", role).with_next("after", role).with_running_total("so_far", F.col("count"))
+    first, last = F.col("so_far") - F.col("count"), F.col("so_far") - 1
+    parted = placed.rows.withColumn("number", F.explode(F.sequence(first, last))).select(
+        *turns.columns,
+        F.floor(number / max_turns).alias("part"),
+        "n_parts",
+        ((number % max_turns == 0) & ((number > first) | role.eqNullSafe(F.col("before")))).alias("resumes"),
+        (((number + 1) % max_turns == 0) & ((number < last) | role.eqNullSafe(F.col("after")))).alias("runs_on"),
+    )
     return turns.join(overlong.rows, is_listed, "left_anti").withColumns(single).unionByName(parted)
 
 
@@ -108,15 +127,15 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _pieces(message: Column, trained_roles: Sequence[str]) -> Column:
-    """Each text of a message with the markers `before` and `after` it."""
+def _pieces(message: Column, trained_roles: Sequence[str], resumes: Column, runs_on: Column) -> Column:
+    """Each text of a message with the markers `before` and `after` it. Its header or end may lie in another part."""
     header = F.concat(F.lit(START), F.url_encode(message["role"]), F.lit("\n"))
     return F.transform(
         message["texts"],
         lambda text, number: F.struct(
-            F.when(number == 0, header).otherwise(SEPARATOR).alias("before"),
+            F.when((number == 0) & ~resumes, header).otherwise(SEPARATOR).alias("before"),
             text.alias("text"),
-            F.when(number == F.size(message["texts"]) - 1, END).otherwise("").alias("after"),
+            F.when((number == F.size(message["texts"]) - 1) & ~runs_on, END).otherwise("").alias("after"),
             message["role"].isin(*trained_roles).alias("trained"),
         ),
     )

@@ -150,23 +150,18 @@ def chat_digests(chats: DataFrame) -> DataFrame:
 
     A digest needs its whole text, so the parts of an overlong conversation are put together for it.
     """
-    parts = chats.withColumn("turns", parse_chat(F.col("text"))).select(
-        *("conv_id", "part", "n_parts", "n_messages"),
-        F.size("turns").cast("long").alias("n_turns"),
-        F.length("text").cast("long").alias("formatted_chars"),
-        F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS transcript"),
-        masked_text(F.col("text"), F.col("loss_spans")).alias("masked"),
-    )
-    sums = [F.sum(name).alias(name) for name in ("n_messages", "n_turns", "formatted_chars")]
-    texts = [F.expr(f"listagg({name}) WITHIN GROUP (ORDER BY part) AS {name}") for name in ("transcript", "masked")]
-    overlong = parts.where("n_parts > 1").groupBy("conv_id").agg(*sums, *texts)
-    return parts.where("n_parts = 1").drop("part", "n_parts").unionByName(overlong).select(
+    parts = chats.withColumn("masked", masked_text(F.col("text"), F.col("loss_spans"))).drop("loss_spans")
+    texts = [F.expr(f"listagg({name}) WITHIN GROUP (ORDER BY part) AS {name}") for name in ("text", "masked")]
+    overlong = parts.where("n_parts > 1").groupBy("conv_id").agg(F.sum("n_messages").alias("n_messages"), *texts)
+    whole = parts.where("n_parts = 1").select(overlong.columns).unionByName(overlong)
+    transcript = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
+    return whole.withColumn("turns", parse_chat(F.col("text"))).select(
         "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(transcript, 256).alias("turns_sha256"),
         F.length("masked").cast("long").alias("loss_chars"),
         F.sha2("masked", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.length("text").cast("long").alias("formatted_chars"),
         "n_messages",
     )
 

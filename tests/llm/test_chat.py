@@ -44,8 +44,19 @@ def test_an_overlong_conversation_is_cut_into_parts_that_lose_nothing(spark, tin
     parts = format_chats(table, max_turns=10)
     sizes = [size for *_, size in rows_of(parts.select("conv_id", "part", F.size(parse_chat(F.col("text")))))]
     assert sizes == [10, 10, 5, 10, 10, 10, 10, 5, 1]
-    columns = "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"
-    assert rows_of(chat_digests(parts), *columns) == rows_of(chat_digests(format_chats(table)), *columns)
+    assert rows_of(chat_digests(parts)) == rows_of(chat_digests(format_chats(table)))
+
+
+def test_messages_run_on_across_the_cuts_between_parts(spark, tiny_tasks):
+    draw, rows = random.Random(0), []
+    for turn in range(90):
+        role, text = draw.choice(["user", "assistant", "assistant", None]), draw.choice(["", "100%", *FRAGMENTS])
+        rows += [(draw.choice([None, 1]), turn, role, text)] * draw.choice([1, 1, 1, 7])
+    table = turns(spark, rows)
+    parts, whole = format_chats(table, max_turns=3), format_chats(table)
+    joined = parts.groupBy("conv_id").agg(F.expr("listagg(text) WITHIN GROUP (ORDER BY part)").alias("text"))
+    assert rows_of(joined) == rows_of(whole, "conv_id", "text")
+    assert rows_of(chat_digests(parts)) == rows_of(chat_digests(whole))
 
 
 def test_formatting_and_reading_back_take_one_shuffle_and_no_python(spark):
