@@ -32,9 +32,10 @@ TABLE_BODY = rf"\bcreate\s[\w\s]*?table\s+(?:if not exists\s+)?(?:{NAME}\.?)++\s
 TABLE_CONSTRAINT = r"^\s*(?:constraint\s|(?:primary|foreign)\s+key\b|(?:unique|check)\s*\(|$)"
 TYPED_COLUMN = rf"^\s*({NAME})\s+({TYPE})"
 ALTERATION = rf"^(?:{NAME}\.?)++\s+(add|drop|alter)\s+column\s+({NAME})\s*(?:(?:set data )?type\s+)?({TYPE})?"
+# The list must reach its end: brackets that are unbalanced or too deep would otherwise hide the columns after them.
 SELECT_LIST = (
     rf"^\s*(?=create\b|with\b|select\b)(?:(?!select\b){STEP}|,)*+select\s*+(?:distinct\b)?"
-    rf"((?:(?!(?:from|union)\b){STEP}|,)*+)"
+    rf"((?:(?!(?:from|union)\b){STEP}|,)*+)(?=(?:from|union)\b|;|\z)"
 )
 OUTPUT_NAME = rf"""(?:^\s*(?:{NAME}\.)*|[\w)"`\]]\s+)(?!end\s*$)({NAME})\s*$"""
 CAST_TYPE = rf"^\s*(?:try_)?cast\s*\((?:(?!as\b){STEP})*+as\s+({TYPE})\s*\)\s*(?:as\s+)?{NAME}\s*$"

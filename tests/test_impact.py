@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from loadwright.functions.definitions import declared_columns
+from loadwright.functions.definitions import MAX_NESTING, declared_columns
 from loadwright.jobs.impact.analysis import impact_summary
 from loadwright.jobs.impact.columns import column_change_impact, column_changes
 from loadwright.jobs.impact.links import asset_link
@@ -150,6 +150,26 @@ def test_queries_views_alterations_and_plain_lists_are_understood(spark):
     assert changes == [(n, *case[3]) for n, case in enumerate(cases)]
 
 
+def test_a_select_list_that_cannot_be_read_to_its_end_is_unparsed(spark):
+    def nested(depth):
+        return "trim(" * depth + "x" + ")" * depth
+
+    dropped, unparsed = ("c", "dropped"), (None, "unparsed")
+    cases = [
+        *((nested(MAX_NESTING), ending, dropped) for ending in (" from t", " union select 1", ";", "\n", "")),
+        (nested(MAX_NESTING + 1), " from t", unparsed),
+        ("trim(x", " from t", unparsed),
+        ("x)", " from t", unparsed),
+    ]
+    rows = [
+        (n, 1, "t", "t.sql", f"select a, {value} as b, c{ending}", f"select a, {value} as b{ending}")
+        for n, (value, ending, _) in enumerate(cases)
+    ]
+    columns = "edit_id int, event_id int, asset_id string, file_path string, text_before string, text_after string"
+    changes = rows_of(column_changes(frame(spark, columns, rows)), "edit_id", "column_name", "change_type")
+    assert changes == [(n, *case[2]) for n, case in enumerate(cases)]
+
+
 def test_a_push_event_without_an_id_has_its_impacts_counted(spark, tmp_path):
     job = dict(asset_id="j", item_name="load", is_job=True, connection_type="scheduler", downstream_ids=["t"])
     source = write_source(tmp_path, catalog_assets=[job, dict(asset_id="t", item_name="t", is_job=False)])
