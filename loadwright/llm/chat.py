@@ -91,7 +91,7 @@ def unescape(text: Column) -> Column:
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part`, `n_parts` and the `OPEN_EDGES`. Only the turns of overlong conversations have to be numbered for it."""
+    """Add `part`, `n_parts` and the `OPEN_EDGES`. Only the turns of overlong conversations have to be numbered."""
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.ceil(F.count("*") / max_turns).alias("n_parts"))
     overlong, is_listed = snapshot(sizes.where("n_parts > 1")), F.col("conv_id").eqNullSafe(F.col("long_id"))
     single = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
