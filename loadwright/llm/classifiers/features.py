@@ -63,7 +63,9 @@ class Bags:
         features, renumbered = factorize(self.part_features[parts])
         uses = np.bincount(self.part_terms[parts], minlength=self.term_count)[self.use_terms] > 0
         matrices = self.use_texts[uses], self.use_terms[uses], self.part_terms[parts], renumbered
-        return Bags(self.text_count, self.term_count, *matrices), features
+        # Training holds these for its whole sample, and most indexes of a batch fit into one or two bytes.
+        narrow = (indexes.astype(np.min_scalar_type(indexes.max(initial=0))) for indexes in matrices)
+        return Bags(self.text_count, self.term_count, *narrow), features
 
 
 @dataclass(frozen=True)

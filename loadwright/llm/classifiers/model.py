@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import json
+import sys
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -71,7 +73,10 @@ class SubwordClassifier:
         example, with its greatest label and its least text. Without examples every text scores the prior.
         """
         sample = limits.draw(docs, labels)
-        return cls(features, trainer.fit(features, sample["text"].combine_chunks(), sample["label"].to_numpy()))
+        network = trainer.fit(features, sample["text"].combine_chunks(), sample["label"].to_numpy())
+        del sample
+        _release_freed_memory()
+        return cls(features, network)
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """The probability of label 1 for the whole `text`. Null and empty texts get that of the bias alone.
@@ -112,3 +117,10 @@ class SubwordClassifier:
         vectors = rows["vector"].combine_chunks().flatten().to_numpy()
         embeddings[rows["bucket"].to_numpy()] = vectors.reshape(-1, embeddings.shape[1])
         return cls(features, Network(embeddings, np.array(saved["output"]), np.array(saved["bias"])))
+
+
+def _release_freed_memory() -> None:
+    """Arrow's and glibc's allocators would keep what training has freed, out of the JVM's reach, for the whole job."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))

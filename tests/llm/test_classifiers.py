@@ -1,6 +1,9 @@
 """The subword classifiers: held-out accuracy, misspellings and odd rows."""
 
+import ctypes
+import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +50,18 @@ def test_both_classes_are_recognized_in_held_out_documents(spark, job, label, le
     assert len(recalls) == 2 and all(recall >= least for _, recall in recalls), recalls
 
 
+def test_training_gives_its_working_memory_back_to_the_system(spark):
+    def resident_kb():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1])
+
+    table = frame(spark, "doc_id long, text string, quality int", [(n, prose(400, n), n % 2) for n in range(1_000)])
+    quality.fit_quality(table, table)
+    after_training = resident_kb()
+    pa.default_memory_pool().release_unused()
+    ctypes.CDLL(None).malloc_trim(0)
+    assert after_training - resident_kb() < 10_000
+
+
 def test_unseen_misspellings_score_like_the_words_that_they_resemble(spark, model):
     misspelled = ("SNORKLEWIFF", "snorkl3whiff", "grumblesnatchers", "grumbelsnatch")
     assert min(scores(spark, model, [f"{prose(20, 5_000)} {word}!" for word in misspelled])) > 0.5
