@@ -2,7 +2,8 @@
 
 Lines are reduced to 128-bit hashes, range-partitioned by hash, and sorted within a partition by hash, document
 and position. One pass over that order finds each hash's first document, which keeps its lines. The decisions come
-back as one small bitmap per affected document, so no line's text is ever shuffled to reach them.
+back as one small bitmap per affected document, so no line's text is ever shuffled to reach them. To apply them, the
+affected documents are shuffled once; nearly all others go straight from the scan to the result.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.documents import ROW_KEY, join_verdicts, keyed_texts
+from loadwright.operators.key_sieve import KeySieve
 from loadwright.operators.skew import fair_share, hot_group_test
 from loadwright.scratch import Snapshot, settle, snapshot
 from loadwright.session import shuffle_width
@@ -55,7 +57,7 @@ class LineDeduplicator:
 
     def kept_lines(self, docs: DataFrame) -> DataFrame:
         """Each row as the struct `doc`, its `n_lines`, and the array of the lines that it has `kept`."""
-        split = join_verdicts(docs, self.keep_bitmaps(docs), "left").withColumn("lines", _lines("doc.text"))
+        split = _with_bitmaps(docs, self.keep_bitmaps(docs)).withColumn("lines", _lines("doc.text"))
         lines, keep = F.col("lines"), F.col("keep")
 
         def kept_in(word: Column) -> Column:
@@ -95,6 +97,15 @@ def _lines(text: str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _with_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Each row as the struct `doc`, and its bitmap `keep` or null."""
+    hashed = F.xxhash64(F.col("doc_id").cast("long"))
+    affected = KeySieve.of(bitmaps, hashed, bitmaps.count())
+    # A merge join would sort the texts, and bitmaps are far larger in a broadcast than their files let Spark expect.
+    joined = join_verdicts(affected.candidates(docs, hashed), bitmaps.hint("shuffle_hash"), "left")
+    return joined.select("doc", "keep").union(affected.others(docs, hashed).select(F.struct("*"), F.lit(None)))
+
+
 def _streamed(lines: DataFrame) -> DataFrame:
     """Add the `first_doc` of each line's hash and its number of `documents`. The windows reuse the one sort."""
     order = F.desc("doc_id"), F.asc("line_no")

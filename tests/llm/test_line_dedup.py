@@ -2,7 +2,7 @@
 
 from loadwright.llm.line_dedup import LineDeduplicator
 from tests.llm.corpora import corpus
-from tests.support import final_plan, in_order, rows_of
+from tests.support import final_plan, in_order, rows_of, shuffled_rows
 
 FORTY = "é" + "b" * 39
 
@@ -41,3 +41,10 @@ def test_a_line_of_most_documents_is_treated_like_a_rarer_one(spark, tiny_tasks)
     expected = [(n, [FORTY] * (n == 199) + [f"{n // 5:040}"] * (n % 5 == 4)) for n in range(200)]
     assert rows_of(kept, "doc.doc_id", "kept") == expected
     assert "Python" not in final_plan(kept)
+
+
+def test_documents_that_lose_no_line_stay_out_of_the_shuffle(spark, tiny_tasks):
+    docs = corpus(spark, [(n, f"{n}\n{FORTY}" if n < 100 else str(n)) for n in range(2_000)])
+    result = LineDeduplicator().deduplicate(docs.withColumn("doc_id", docs.doc_id.cast("int")))
+    assert shuffled_rows(result) < 400
+    assert rows_of(result, "doc_id", "text") == [(n, f"{n}\n{FORTY}" if n == 99 else str(n)) for n in range(2_000)]

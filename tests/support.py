@@ -97,6 +97,19 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """The number of rows that go through the shuffles of the plan when it is run."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
