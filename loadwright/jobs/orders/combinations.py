@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadwright.operators.key_sieve import KeySieve
 from loadwright.operators.profiling import stacked
-from loadwright.operators.skew import spread_join
-from loadwright.scratch import snapshot
+from loadwright.operators.skew import key_fanout, spread_join
 
 COMBINATION_COLUMNS = {
     "order_item_id": "string",
@@ -48,21 +48,22 @@ def new_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The combinations of an item, its order and a payment in which at least one has `is_new` set.
 
     Whichever piece comes last completes a combination, so each is new exactly once. It is counted under the first
-    source in which its piece is new, and a piece joins only under those sources that have something new for its
-    order. So combinations of old pieces are never formed again, however large the batch.
+    source in which its piece is new, so combinations of old pieces are never formed again, however large the batch.
+
+    Which orders gain combinations, and under which sources, is worked out on hashes alone. The pieces are then sieved
+    as they are scanned, and shuffled only for the one exact join.
     """
-    changes = stacked(
-        rows.where("is_new AND order_id IS NOT NULL").select(_change(F.lit(number)))
-        for number, rows in enumerate(sources.values())
-    )
-    changed, sides = snapshot(changes.distinct()).rows, []
+    arrivals = stacked(rows.where("is_new AND order_id IS NOT NULL").select("order_id") for rows in sources.values())
+    order_id, count = F.col("order_id").cast(arrivals.schema["order_id"].dataType), arrivals.count()
+    changed, sides = KeySieve.of(arrivals, F.xxhash64(order_id), count), []
     for number, (table, rows) in enumerate(sources.items()):
         if_new, if_old = list(range(number + 1)), [other for other in range(len(sources)) if other != number]
-        roles = rows.withColumn("first_new", F.explode(F.when(F.col("is_new"), F.lit(if_new)).otherwise(F.lit(if_old))))
-        pieces = roles.select(*ORDER_TABLES[table], _change(F.col("first_new"))).drop("order_id")
-        sides.append(pieces.join(changed, "change", "left_semi"))
-    return spread_join(sides, "change").withColumn("order_id", F.col("change.order_id")).select(*COMBINATION_COLUMNS)
-
+        first_new = F.explode(F.when(F.col("is_new"), F.lit(if_new)).otherwise(F.lit(if_old)))
+        pieces = changed.candidates(rows.where("order_id IS NOT NULL"), F.xxhash64(order_id))
+        change = F.struct(order_id.alias("order_id"), "first_new").alias("change")
+        sides.append(pieces.withColumn("first_new", first_new).select(*ORDER_TABLES[table], change).drop("order_id"))
 
-def _change(source_number: Column) -> Column:
-    return F.struct("order_id", source_number.alias("source_number")).alias("change")
+    complete = KeySieve.of(key_fanout(sides, "change").where("joined_rows > 0"), F.col("fingerprint"), count)
+    # Spark's size estimates miss both the copies and the sieves, so they are no ground for a broadcast.
+    joined = spread_join([complete.candidates(side, F.xxhash64("change")).hint("merge") for side in sides], "change")
+    return joined.withColumn("order_id", F.col("change.order_id")).select(*COMBINATION_COLUMNS)

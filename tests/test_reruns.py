@@ -36,6 +36,7 @@ from tests.support import (
     partition_sizes,
     query,
     rows_of,
+    shuffled_rows,
     stopping,
     write_source,
 )
@@ -90,6 +91,17 @@ def test_only_orders_with_a_new_piece_are_combined_again(spark, request):
     assert "LeftSemi" in final_plan(without_broadcast)
 
 
+def test_the_pieces_of_new_orders_are_shuffled_once_and_older_ones_are_not(spark, tiny_tasks):
+    sources = {
+        table: spark.range(5_000).selectExpr(*(f"id AS {name}" for name in names), "id >= 4000 AS is_new")
+        for table, names in ORDER_TABLES.items()
+    }
+    orders = sources["customer_orders"]
+    combined = new_combinations(sources | {"customer_orders": orders.withColumn("order_id", orders[0].cast("int"))})
+    assert shuffled_rows(combined) < 3_300
+    assert rows_of(combined, "order_id") == [(number,) for number in range(4_000, 5_000)]
+
+
 def test_cleanup_keeps_each_distinct_row_once(spark, warehouse):
     table, rows = warehouse.table("order_payments"), frame(spark, "a string", [("x",), ("x",), ("X",), (None,)])
     table.append(rows)
