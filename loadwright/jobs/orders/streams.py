@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.jobs.orders.combinations import ORDER_TABLES, combination_schema, declared_columns, new_combinations
+from loadwright.operators.key_sieve import KeySieve
 from loadwright.scratch import snapshot
 from loadwright.streaming.dedup import first_arrivals
 from loadwright.streaming.runner import Flow, StreamJob
@@ -33,7 +34,7 @@ def stream_order_payments(
 
     A stream-to-stream join would hold every row in the state store for ever, and all rows of a bulk order
     in one task. So the store keeps only ids, to drop repeats. The pieces wait in a table, from which each batch
-    picks those of its own orders in one scan. Hot orders are spread over many tasks.
+    picks those of its own orders in one scan, without shuffling it. Hot orders are spread over many tasks.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     job = StreamJob(warehouse, "order_payments", every)
@@ -47,9 +48,10 @@ def stream_order_payments(
     arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
 
     def combine(batch: DataFrame, load_id: str) -> None:
-        pieces.append(batch.drop("source_id").withColumn("load_id", F.lit(load_id)), load_id)
-        orders = snapshot(pieces.read_load(load_id).select("order_id").distinct()).rows
-        of_those_orders = snapshot(pieces.read().join(orders, "order_id", "left_semi")).rows
+        count = pieces.append(batch.drop("source_id").withColumn("load_id", F.lit(load_id)), load_id)
+        hashed = F.xxhash64("order_id")
+        orders = KeySieve.of(pieces.read_load(load_id).where("order_id IS NOT NULL"), hashed, count)
+        of_those_orders = snapshot(orders.candidates(pieces.read(), hashed)).rows
         known = of_those_orders.withColumn("is_new", F.col("load_id") == load_id)
         sources = {table: known.where(F.col("source_table") == table) for table in ORDER_TABLES}
         target.insert(new_combinations(sources), load_id)

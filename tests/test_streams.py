@@ -15,11 +15,12 @@ from loadwright.jobs.registry import JOBS
 from loadwright.jobs.retail.equivalent_sql import REJECTED_SALES
 from loadwright.jobs.staging.equivalent_sql import GOOD_RECORDS
 from loadwright.jobs.staging.loads import stream_ingest_new_files
+from loadwright.scratch import snapshot
 from loadwright.session import scoped_settings
 from loadwright.sinks.folder import FolderTable, KeyedTable
 from loadwright.streaming.dedup import first_arrivals
 from tests.odd_rows import GOOD, HEADER
-from tests.support import add_source_file, assert_same_as_sql, query, rows_of, stopping, write_source
+from tests.support import add_source_file, assert_same_as_sql, query, rows_of, shuffled_rows, stopping, write_source
 from tests.test_equivalent_sql import STATEMENTS
 
 UNKNOWN_TICKETS = """
@@ -105,6 +106,23 @@ def test_redelivered_rows_are_thinned_out_before_the_shuffle(spark, tmp_path):
     assert running.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 50
 
 
+def test_a_batch_picks_its_waiting_pieces_without_shuffling_them(spark, warehouse, tmp_path, tiny_tasks, monkeypatch):
+    source, shuffled = tmp_path / "source", []
+
+    def measured(rows):
+        shuffled.append(shuffled_rows(rows))
+        return snapshot(rows)
+
+    monkeypatch.setattr("loadwright.jobs.orders.streams.snapshot", measured)
+    add_source_file(source, "customer_orders", [dict(order_id=f"o{n}") for n in range(500)])
+    add_source_file(source, "order_items", [dict(order_item_id=f"i{n}", order_id=f"o{n}") for n in range(500)])
+    for n in (1, 2):
+        add_source_file(source, "customer_payments", [dict(payment_id=f"p{n}", order_id=f"o{n}")])
+        result = JOBS["stream_order_payments"](spark, str(source), warehouse.root.path)
+    assert rows_of(result, "order_item_id", "payment_id") == [("i1", "p1"), ("i2", "p2")]
+    assert set(shuffled) == {0}
+
+
 def test_each_path_is_ingested_from_exactly_one_of_its_landings(spark, any_source, warehouse):
     by_landing, loaded = defaultdict(Counter), defaultdict(Counter)
     for file_id, *values in query(any_source, GOOD_RECORDS):
