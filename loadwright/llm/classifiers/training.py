@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import mmap
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -76,7 +77,7 @@ class Trainer:
     def fit(self, features: SubwordFeatures, texts: pa.Array, labels: np.ndarray) -> Network:
         random = np.random.default_rng(self.seed)
         network = Network(
-            np.zeros((features.buckets, self.dimensions), np.float32),
+            _mapped_zeros(features.buckets, self.dimensions),
             random.normal(size=(self.dimensions, 2)),
             np.log([1 - self.prior, self.prior]),
         )
@@ -118,6 +119,12 @@ class Trainer:
                 network.bias[:] -= bias_rate * bias_gradient * towards_one
 
 
+def _mapped_zeros(rows: int, columns: int) -> np.ndarray:
+    """A table in pages of its own, which go back to the system with it. The allocator's heap might keep them."""
+    pages = mmap.mmap(-1, rows * columns * np.dtype(np.float32).itemsize, access=mmap.ACCESS_COPY)
+    return np.frombuffer(pages, np.float32).reshape(rows, columns)
+
+
 def _excerpt(text: str, random: np.random.Generator) -> str:
     words = re.findall(r"\S+\s*", text)
     first = random.integers(max(len(words) - EXCERPT_WORDS, 0) + 1)
