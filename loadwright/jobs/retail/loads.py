retail_sales_merge: stop repeating passes over the same rows

Symptom: The merge validated the raw table three times, parsed staged files in several writes at once, resolved a new table's first batch twice, and reread every batch to list its buckets.
Evidence: On 1,559,303 raw rows (the large input) it read 11,037,396 rows in 26 stages, 12 of them scans, and shuffled 810 MB.
Fix: One pass now finds the rows for both quarantines, and the staged records are cached before the quarantine writes start. KeyedTable.merge writes a new table straight from the resolved batch, and notes a later batch's buckets while saving it.
Effect: at 1 GB of input CPU 1488 -> 1296 s, shuffle 8.41 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.52 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6205 -> 4099 s, shuffle 50.63 -> 41.72 GB, spill 0.00 -> 0.00 GB, read 23.45 -> 16.31 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 1617 -> 1449 s, shuffle 8.32 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.52 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,10 +13,11 @@ from loadwright.errors import SpecError
 from loadwright.functions.amounts import MONEY_TOTAL, total
 from loadwright.jobs.retail.schema import RETAIL_SALES, raw_sales, typed_sales
 from loadwright.jobs.staging.landings import retail_records
-from loadwright.operators.conform import conforming_rows, rejected_rows
+from loadwright.operators.conform import conforming_rows, conforms, rejected_rows
 from loadwright.operators.csv_records import checked_records
 from loadwright.operators.partitioning import fill_cores
 from loadwright.plans.loads import staged_refresh
+from loadwright.scratch import snapshot, temporary_scratch
 from loadwright.session import concurrently
 from loadwright.sources.jdbc import Database
 from loadwright.warehouse import Warehouse
@@ -29,6 +30,7 @@ MERGED_TABLE = "retail_records"
 
 # The later arrival wins. At the same instant "stage" sorts after "source", so a correction does.
 ARRIVAL_ORDER = ("arrived_at", "origin")
+ARRIVAL_COLUMNS = {"source": "inserted_at", "stage": "landed_at"}
 
 
 def reconcile_by_store(raw: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -56,6 +58,12 @@ def reconcile_by_store(raw: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
+def unmergeable_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that a merge leaves out, untouched: those that do not conform or have no id."""
+    record_id = RETAIL_SALES.conversions(raw)["record_id"].unchecked()
+    return raw.where(record_id.isNull() | ~conforms(raw, RETAIL_SALES))
+
+
 def retail_sales_refresh(
     spark: SparkSession,
     source_dir: Database | str,
@@ -118,18 +126,34 @@ def retail_sales_merge(
     warehouse = Warehouse(spark, warehouse_dir)
     if not files:
         raw = raw_sales(spark, source_dir)
-        _merge(warehouse, "source", "inserted_at", conforming_rows(raw, RETAIL_SALES), rejected_rows(raw, RETAIL_SALES))
+        _merge(warehouse, "source", conforming_rows(raw, RETAIL_SALES))
+        with temporary_scratch():
+            left_out = snapshot(unmergeable_rows(raw)).rows
+            _set_aside(
+                warehouse, "source", conforming_rows(left_out, RETAIL_SALES), rejected_rows(left_out, RETAIL_SALES)
+            )
     with checked_records(retail_records(spark, source_dir, files), RETAIL_SALES).cached() as records:
-        _merge(warehouse, "stage", "landed_at", records.good("landed_at"), records.bad())
+        # The merge fills the cache. Writes that started beside it would each parse the files again.
+        _merge(warehouse, "stage", records.good("landed_at"))
+        _set_aside(warehouse, "stage", records.good("landed_at"), records.bad())
     return warehouse.keyed_table(MERGED_TABLE, "record_id").read()
 
 
-def _merge(warehouse: Warehouse, origin: str, arrived_at: str, good: DataFrame, bad: DataFrame) -> None:
-    versions = good.select(*RETAIL_SALES.names, F.lit(origin).alias("origin"), F.col(arrived_at).alias("arrived_at"))
-    has_id = F.col("record_id").isNotNull()
+def _merge(warehouse: Warehouse, origin: str, good: DataFrame) -> None:
+    with_id = _versions(good, origin).where("record_id IS NOT NULL")
+    warehouse.keyed_table(MERGED_TABLE, "record_id").upsert(with_id, ARRIVAL_ORDER)
+
+
+def _set_aside(warehouse: Warehouse, origin: str, good: DataFrame, bad: DataFrame) -> None:
+    """Quarantine the `bad` records, and those of the `good` ones that have no id."""
+    without_id = _versions(good, origin).where("record_id IS NULL")
     writes = [
-        lambda: warehouse.keyed_table(MERGED_TABLE, "record_id").upsert(versions.where(has_id), ARRIVAL_ORDER),
-        lambda: warehouse.quarantine(f"{MERGED_TABLE}_without_id").append_missing(versions.where(~has_id)),
+        lambda: warehouse.quarantine(f"{MERGED_TABLE}_without_id").append_missing(without_id),
         lambda: warehouse.quarantine(f"{MERGED_TABLE}_from_{origin}").append_missing(bad),
     ]
     concurrently(warehouse.spark, writes)
+
+
+def _versions(good: DataFrame, origin: str) -> DataFrame:
+    arrived_at = ARRIVAL_COLUMNS[origin]
+    return good.select(*RETAIL_SALES.names, F.lit(origin).alias("origin"), F.col(arrived_at).alias("arrived_at"))

@@ -12,7 +12,7 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -194,12 +194,18 @@ class KeyedTable:
         """Replace the buckets that `batch` falls into by `resolve` of their rows and its own, and return them.
 
         `resolve` must treat each key by itself and leave rows that it has already resolved as they are. A table
-        that was stored without buckets is given them first.
+        that was stored without buckets is given them first. A new table is simply the resolved batch.
         """
+        is_new = not self.exists()
         self.create_if_missing(batch.schema)
+        if is_new:
+            self.replace_buckets(resolve(batch))
+            return sorted(int(name.removeprefix(f"{BUCKET}=")) for name in self.partitions.current_paths())
         with temporary_scratch():
-            changes = snapshot(resolve(batch), spark=self.folder.spark).rows
-            touched = sorted(changes.agg(F.collect_set(self._bucket())).first()[0])
+            written = Observation()
+            resolved = resolve(batch).observe(written, F.collect_set(self._bucket()).alias("buckets"))
+            changes = snapshot(resolved, spark=self.folder.spark).rows
+            touched = sorted(written.get["buckets"])
             if touched:
                 self.replace_buckets(resolve(self.read(touched).unionByName(changes)))
         return touched

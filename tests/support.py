@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -110,6 +111,18 @@ def shuffled_rows(result: DataFrame) -> int:
     return below(result._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def tallied(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a tally that rises each time one of them is read."""
+    tally = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(chunks):
+        for chunk in chunks:
+            tally.add(len(chunk))
+            yield chunk
+
+    return rows.mapInArrow(count, rows.schema), tally
+
+
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]

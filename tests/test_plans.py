@@ -9,7 +9,7 @@ import pytest
 from loadwright.jobs.fleet.reporting import ticket_route_pairs
 from loadwright.jobs.learning.labels import fill_categories
 from loadwright.jobs.registry import JOBS
-from loadwright.jobs.retail.loads import reconcile_by_store
+from loadwright.jobs.retail.loads import reconcile_by_store, unmergeable_rows
 from loadwright.jobs.retail.schema import RETAIL_SALES, raw_sales, typed_sales
 from loadwright.jobs.staging.landings import retail_records
 from loadwright.operators.conform import rejected_rows
@@ -39,6 +39,7 @@ LOAD_STEPS = {
         raw_sales(spark, source).selectExpr("product_name", "category known_category", "category predicted_category"),
     ),
     "rejected sales": lambda spark, source: rejected_rows(raw_sales(spark, source), RETAIL_SALES),
+    "unmergeable sales": lambda spark, source: unmergeable_rows(raw_sales(spark, source)),
     "checked records": lambda spark, source: checked_records(retail_records(spark, source), RETAIL_SALES).rows,
 }
 LARGEST_COMPILED_METHOD = 8000

@@ -38,6 +38,7 @@ from tests.support import (
     rows_of,
     shuffled_rows,
     stopping,
+    tallied,
     write_source,
 )
 
@@ -147,6 +148,28 @@ def test_merging_again_changes_neither_the_table_nor_its_quarantines(spark, ware
     assert [warehouse.quarantine(name).count() for name in quarantines] == [1, 1, 1]
 
 
+def test_both_quarantines_of_a_merge_share_one_pass_over_the_source(spark, warehouse, tmp_path, monkeypatch):
+    without_id = [sale("2025-01-01", "3", record_id=missing) for missing in (None, None, "", "NULL", "null")]
+    bad = [sale("never", "4"), sale("never", "4"), sale(None, "x", record_id=None), sale(None, "5", record_id="R" * 51)]
+    sales = [sale("2025-01-01", "1"), sale("2025-01-01", "2"), sale(None, None, record_id=" "), *without_id, *bad]
+    source = write_source(tmp_path / "source", raw_retail_sales=sales, landed_files=[])
+    raw, read = tallied(retail.raw_sales(spark, source))
+    monkeypatch.setattr(retail, "raw_sales", lambda *_: raw)
+
+    for run in (1, 2):
+        merged = retail.retail_sales_merge(spark, source, warehouse.root.path)
+        assert rows_of(merged, "record_id", "total_amount") == [(" ", None), ("R1", 2)]
+        set_aside = warehouse.quarantine(f"{retail.MERGED_TABLE}_without_id").read()
+        assert rows_of(set_aside, "record_id", "total_amount", "origin") == [(None, 3, "source")] * 5
+        assert rows_of(warehouse.quarantine(f"{retail.MERGED_TABLE}_from_source").read(), "record_id", "reasons") == [
+            (None, "total_amount:bad_number"),
+            ("R1", "sale_date:bad_date"),
+            ("R1", "sale_date:bad_date"),
+            ("R" * 51, "record_id:too_long"),
+        ]
+        assert read.value == run * 2 * len(sales)
+
+
 @pytest.mark.parametrize("write", [1, 2, 3, 4], ids=["claim", "rows", "rejects", "ledger"])
 def test_a_file_load_can_stop_at_any_write(spark, warehouse, tmp_path, write):
     first = [landing(1, "a", GOOD, GOOD, "bad"), landing(2, "empty")]

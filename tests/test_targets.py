@@ -100,6 +100,22 @@ def test_upsert_keeps_the_greatest_version_of_each_key(spark, warehouse, tiny_ta
     assert rows_of(table.read().where("version != 5 OR key = 1")) == [(None, 6), (-1, 1), (1, 5), (2, 8)]
 
 
+@pytest.mark.parametrize("keys", [[], [None, None, 1, 2, 2]], ids=["no rows", "nulls and repeats"])
+def test_the_batch_that_creates_a_table_is_resolved_once(spark, warehouse, keys):
+    table, resolved = warehouse.keyed_table("keys", "key"), []
+    batch = frame(spark, "key bigint", [(key,) for key in keys])
+
+    def resolve(rows):
+        resolved.append(rows)
+        return rows.distinct()
+
+    touched = table.merge(batch, resolve)
+    assert rows_of(table.read(touched)) == rows_of(batch.distinct())
+    assert len(resolved) == 1
+    assert table.merge(batch, resolve) == touched
+    assert rows_of(table.read()) == rows_of(batch.distinct())
+
+
 def test_a_batch_of_one_key_rewrites_one_bucket_of_an_adopted_table(spark, warehouse):
     warehouse.table("versions").append(spark.range(1000).selectExpr("id AS key", "1 AS version"))
     table = warehouse.keyed_table("versions", "key")
