stream_order_payments: search and count a batch's pieces once

Symptom: Every batch went over its pieces five times per source. It counted and sieved orders that the stream had just counted and sieved, and it counted the join keys twice.
Evidence: On 799,556 source rows in four batches (the large input) it read 18,787,451 rows in 97 stages, 65 of them scans, and shuffled 194 MB.
Fix: Results are handed on instead of computed again. The stream tells new_combinations that its pieces are already sieved, and one saved key count now serves both the join's sieve and spread_join's search for hot orders. order_payments_incremental_load shares the single key count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1284 -> 1092 s, shuffle 2.01 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 5.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 108 -> 108 MB; at 6 GB of input CPU 3820 -> 3003 s, shuffle 11.75 -> 10.79 GB, spill 0.00 -> 0.00 GB, read 45.42 -> 29.89 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 189 -> 189 MB; with hot keys, at 1 GB of input CPU 1687 -> 1388 s, shuffle 1.96 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 5.56 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from loadwright.operators.key_sieve import KeySieve
 from loadwright.operators.profiling import stacked
 from loadwright.operators.skew import key_fanout, spread_join
+from loadwright.scratch import snapshot
 
 COMBINATION_COLUMNS = {
     "order_item_id": "string",
@@ -44,7 +45,7 @@ def combination_schema() -> StructType:
     return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in COMBINATION_COLUMNS.items()))
 
 
-def new_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
+def new_combinations(sources: Mapping[str, DataFrame], sieved_for: int | None = None) -> DataFrame:
     """The combinations of an item, its order and a payment in which at least one has `is_new` set.
 
     Whichever piece comes last completes a combination, so each is new exactly once. It is counted under the first
@@ -52,18 +53,28 @@ def new_combinations(sources: Mapping[str, DataFrame]) -> DataFrame:
 
     Which orders gain combinations, and under which sources, is worked out on hashes alone. The pieces are then sieved
     as they are scanned, and shuffled only for the one exact join.
+
+    Sources that are already narrowed down to the orders of about `sieved_for` new pieces are not searched for those
+    orders again. The number only sizes a sieve, and never changes the result.
     """
     arrivals = stacked(rows.where("is_new AND order_id IS NOT NULL").select("order_id") for rows in sources.values())
-    order_id, count = F.col("order_id").cast(arrivals.schema["order_id"].dataType), arrivals.count()
-    changed, sides = KeySieve.of(arrivals, F.xxhash64(order_id), count), []
+    order_id, count = F.col("order_id").cast(arrivals.schema["order_id"].dataType), sieved_for
+    if count is None:
+        count = arrivals.count()
+        changed = KeySieve.of(arrivals, F.xxhash64(order_id), count)
+        sources = {table: changed.candidates(rows, F.xxhash64(order_id)) for table, rows in sources.items()}
+
+    sides = []
     for number, (table, rows) in enumerate(sources.items()):
         if_new, if_old = list(range(number + 1)), [other for other in range(len(sources)) if other != number]
         first_new = F.explode(F.when(F.col("is_new"), F.lit(if_new)).otherwise(F.lit(if_old)))
-        pieces = changed.candidates(rows.where("order_id IS NOT NULL"), F.xxhash64(order_id))
+        pieces = rows.where("order_id IS NOT NULL")
         change = F.struct(order_id.alias("order_id"), "first_new").alias("change")
         sides.append(pieces.withColumn("first_new", first_new).select(*ORDER_TABLES[table], change).drop("order_id"))
 
-    complete = KeySieve.of(key_fanout(sides, "change").where("joined_rows > 0"), F.col("fingerprint"), count)
+    fanout = snapshot(key_fanout(sides, "change").where("joined_rows > 0")).rows
+    complete = KeySieve.of(fanout, F.col("fingerprint"), count)
     # Spark's size estimates miss both the copies and the sieves, so they are no ground for a broadcast.
-    joined = spread_join([complete.candidates(side, F.xxhash64("change")).hint("merge") for side in sides], "change")
+    matching = [complete.candidates(side, F.xxhash64("change")).hint("merge") for side in sides]
+    joined = spread_join(matching, "change", fanout)
     return joined.withColumn("order_id", F.col("change.order_id")).select(*COMBINATION_COLUMNS)

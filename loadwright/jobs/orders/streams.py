@@ -54,7 +54,7 @@ def stream_order_payments(
         of_those_orders = snapshot(orders.candidates(pieces.read(), hashed)).rows
         known = of_those_orders.withColumn("is_new", F.col("load_id") == load_id)
         sources = {table: known.where(F.col("source_table") == table) for table in ORDER_TABLES}
-        target.insert(new_combinations(sources), load_id)
+        target.insert(new_combinations(sources, sieved_for=count), load_id)
 
     target.create_if_missing(combination_schema())
     job.run(Flow("pieces", first_arrivals(arrivals, ["source_table", "source_id"]), combine))

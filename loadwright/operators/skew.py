@@ -92,7 +92,7 @@ def hot_group_test(rows: DataFrame, keys: Sequence[str], floor: int | None = Non
     return F.xxhash64(*keys).isin(list(hot.side_rows)) if hot else None
 
 
-def with_lanes(sides: Sequence[DataFrame], key: str) -> list[DataFrame]:
+def with_lanes(sides: Sequence[DataFrame], key: str, fanout: DataFrame | None = None) -> list[DataFrame]:
     """Add a `lane` to each side, such that an inner join on (`key`, `lane`) equals the one on `key`.
 
     A hot key's work is cut into a grid with one axis per side. A row takes one position on its own
@@ -100,7 +100,8 @@ def with_lanes(sides: Sequence[DataFrame], key: str) -> list[DataFrame]:
     All other keys stay in lane 0 and are not copied.
     """
     spark = sides[0].sparkSession
-    if hot := _exploding_keys(sides, key):
+    hot = _exploding_keys(sides, key) if fanout is None else _HotKeys.among(fanout, rows_per_task(spark))
+    if hot:
         # An explicit task count keeps adaptive execution from merging lanes, whose input is small.
         return [side.repartition(shuffle_width(spark), key, LANE) for side in hot.spread(sides, key)]
     return [side.withColumn(LANE, F.lit(0)) for side in _over_cores(sides, key)]
@@ -122,9 +123,12 @@ def spread_query(sides: Sequence[DataFrame], key: str, query: Callable[[Sequence
     return by_position.select(unpacked).toDF(*result.columns)
 
 
-def spread_join(sides: Sequence[DataFrame], key: str) -> DataFrame:
-    """The many-to-many inner join of all `sides` on `key`, with hot keys spread over many tasks."""
-    return reduce(lambda left, right: left.join(right, [key, LANE]), with_lanes(sides, key)).drop(LANE)
+def spread_join(sides: Sequence[DataFrame], key: str, fanout: DataFrame | None = None) -> DataFrame:
+    """The many-to-many inner join of all `sides` on `key`, with hot keys spread over many tasks.
+
+    A caller that already has the `key_fanout` of the sides passes it as `fanout`, which saves a pass over each.
+    """
+    return reduce(lambda left, right: left.join(right, [key, LANE]), with_lanes(sides, key, fanout)).drop(LANE)
 
 
 def salted_join(

@@ -25,6 +25,7 @@ from loadwright.jobs.staging.loads import staged_load_skip_errors, staged_load_s
 from loadwright.jobs.staging.resume import staged_load_resume
 from loadwright.operators.batches import time_batches
 from loadwright.operators.csv_records import split_files
+from loadwright.session import ROWS_PER_TASK, scoped_settings
 from loadwright.sinks.folder import FolderTable
 from loadwright.sources.csv_files import list_files, read_records
 from tests.odd_rows import AWKWARD_TEXTS, EARLY, GOOD, HEADER, LATE
@@ -103,6 +104,18 @@ def test_the_pieces_of_new_orders_are_shuffled_once_and_older_ones_are_not(spark
     assert rows_of(combined, "order_id") == [(number,) for number in range(4_000, 5_000)]
 
 
+@pytest.mark.parametrize(("options", "passes"), [({}, 4), ({"sieved_for": 601}, 2)], ids=["all pieces", "sieved"])
+def test_one_count_of_the_pieces_both_sieves_them_and_spreads_a_bulk_order(spark, options, passes):
+    sizes, sources, reads = {"order_items": 300, "customer_orders": 1, "customer_payments": 300}, {}, {}
+    for table, names in ORDER_TABLES.items():
+        values = ["0 AS order_id" if name == "order_id" else f"id AS {name}" for name in names]
+        sources[table], reads[table] = tallied(spark.range(sizes[table]).selectExpr(*values, "true AS is_new"))
+    with scoped_settings(spark, {ROWS_PER_TASK: 1000}):
+        per_task = partition_sizes(new_combinations(sources, **options))
+    assert sum(per_task) == 300 * 300 and max(per_task) < sum(per_task) / 3
+    assert [reads[table].value for table in sizes] == [passes * size for size in sizes.values()]
+
+
 def test_cleanup_keeps_each_distinct_row_once(spark, warehouse):
     table, rows = warehouse.table("order_payments"), frame(spark, "a string", [("x",), ("x",), ("X",), (None,)])
     table.append(rows)

@@ -5,6 +5,7 @@ import os
 import time
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from loadwright.jobs.registry import JOBS
 from loadwright.jobs.retail.equivalent_sql import REJECTED_SALES
 from loadwright.jobs.staging.equivalent_sql import GOOD_RECORDS
 from loadwright.jobs.staging.loads import stream_ingest_new_files
+from loadwright.operators.key_sieve import KeySieve
 from loadwright.scratch import snapshot
 from loadwright.session import scoped_settings
 from loadwright.sinks.folder import FolderTable, KeyedTable
@@ -123,6 +125,29 @@ def test_a_batch_picks_its_waiting_pieces_without_shuffling_them(spark, warehous
     assert set(shuffled) == {0}
 
 
+def test_a_batch_looks_for_its_orders_once_whatever_their_ids(spark, warehouse, tmp_path, monkeypatch):
+    source, build_sieve = tmp_path / "source", Mock(wraps=KeySieve.of)
+
+    def combined_after(table, records):
+        add_source_file(source, table, records)
+        with scoped_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+            result = JOBS["stream_order_payments"](spark, str(source), warehouse.root.path)
+        return rows_of(result, "order_item_id", "payment_id")
+
+    def pieces(id_column, prefix):
+        return [{id_column: f"{prefix}{n}", "order_id": order} for n, order in enumerate(["o", "", None])] * 2
+
+    monkeypatch.setattr(KeySieve, "of", build_sieve)
+    add_source_file(source, "customer_orders", [dict(order_id=order) for order in ("o", "", None)])
+    add_source_file(source, "order_items", pieces("order_item_id", "i"))
+    payments, late = pieces("payment_id", "p"), dict(payment_id="q", order_id="o")
+    assert combined_after("customer_payments", payments) == [("i0", "p0"), ("i1", "p1")]
+    assert combined_after("customer_payments", payments) == [("i0", "p0"), ("i1", "p1")]
+    assert combined_after("customer_payments", [late]) == [("i0", "p0"), ("i0", "q"), ("i1", "p1")]
+    # Each of the three batches needs one sieve for its orders and one for those that gain a combination.
+    assert build_sieve.call_count == 3 * 2
+
+
 def test_each_path_is_ingested_from_exactly_one_of_its_landings(spark, any_source, warehouse):
     by_landing, loaded = defaultdict(Counter), defaultdict(Counter)
     for file_id, *values in query(any_source, GOOD_RECORDS):
